@@ -4,5 +4,40 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need NumPy and Arrow but not this package.
+from forewatch.functions.statistics import DEFAULT_STATISTICS
+from forewatch.ml.forest import ForestSettings
+from forewatch.ml.linear import LinearModel
+from forewatch.ml.training import RiskModel, TrainedModel, TrainingSet, build_pipeline, train
+from forewatch.operators.features import scoring_features, window_features
+from forewatch.operators.metrics import alert_breakdown, threshold_table
+from forewatch.operators.ranking import operating_points
+from forewatch.operators.series import Series, intake
+from forewatch.operators.windows import flattened_windows, raw_windows
+from forewatch.pipeline import EarlyWarning, run_early_warning
+from forewatch.spec import SeriesSpec
+
+__all__ = [
+    "DEFAULT_STATISTICS",
+    "EarlyWarning",
+    "ForestSettings",
+    "LinearModel",
+    "RiskModel",
+    "Series",
+    "SeriesSpec",
+    "TrainedModel",
+    "TrainingSet",
+    "alert_breakdown",
+    "build_pipeline",
+    "flattened_windows",
+    "intake",
+    "operating_points",
+    "raw_windows",
+    "run_early_warning",
+    "scoring_features",
+    "threshold_table",
+    "train",
+    "window_features",
+]
+
+# Task code travels with its job, so executors need NumPy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

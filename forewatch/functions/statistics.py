@@ -43,10 +43,12 @@ def population_std(windows: np.ndarray) -> np.ndarray:
 def trend(windows: np.ndarray) -> np.ndarray:
     """The least-squares change per row; 0 for windows of a single row."""
     size = windows.shape[1]
-    half = size // 2
-    # Rows equally far from the middle have opposite weights, so they are taken in pairs.
-    rises = windows[:, ::-1][:, :half] - windows[:, :half]
-    distances = np.arange(size - 1, 0, -2, dtype=float)
+    if size == 1:
+        return np.zeros(len(windows))
+    # Rows equally far from the middle have opposite weights, so they are taken in pairs. A middle
+    # row pairs with itself: it weighs nothing, but still spoils the result if it is missing.
+    distances = np.arange(size - 1, -1, -2, dtype=float)
+    rises = windows[:, ::-1][:, : len(distances)] - windows[:, : len(distances)]
     return np.einsum("ij,j->i", rises, distances / (distances @ distances))
 
 

@@ -3,8 +3,9 @@
 All models of an experiment are fitted in the same passes over the data and ranked in one job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import product
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,64 +15,77 @@ from forewatch.functions.numeric import flag
 from forewatch.ml.linear import LinearModel
 from forewatch.ml.logistic import fit_terms
 from forewatch.operators.blocks import Selection
-from forewatch.operators.features import feature_names, window_features
+from forewatch.operators.features import feature_names, features_by_horizon, window_features
 from forewatch.operators.ranking import operating_points, roc_auc
 from forewatch.operators.series import Series
-from forewatch.operators.splits import DEFAULT_TEST_FRACTION, is_test, split_by_time, time_block
+from forewatch.operators.splits import (
+    DEFAULT_TEST_FRACTION,
+    is_test,
+    split_by_time,
+    time_block,
+    training_count,
+)
 from forewatch.sources.literal import small_table
 from forewatch.sources.scratch import materialize
 
+# What a window is to a trial.
+_ROLES = _TRAINING, _TEST, _UNLABELLED = range(3)
+
 
 class Trial(NamedTuple):
-    """What to train on, the part to test on, and the values that name the trial in the result."""
+    """What to train on (features, then label), the parts to test on, and the trial's name."""
 
     training: Selection
-    test_part: int
+    test_parts: Collection[int]
     tags: Sequence[Any]
 
+    def test_label(self) -> Column:
+        """The label of the trial's test windows; null on all others."""
+        return F.when(F.col("_part").isin(*self.test_parts), F.col(self.training.columns[-1]))
+
+    def sizes(self) -> Column:
+        """Aggregates the numbers of training, test and positive test windows."""
+        n_train, label = F.count_if(F.col("_part").isin(*self.training.parts)), self.test_label()
+        return F.array(n_train, F.count(label), F.count_if(label == 1))
+
 
 def run_trials(
     windows: DataFrame, part: Column, trials: Sequence[Trial], tag_schema: str
 ) -> DataFrame:
     """Each trial's tags, window counts and test ROC-AUC; null if a side lacks a class."""
     windows = materialize(windows.withColumn("_part", part))
+    areas = _test_areas(windows, trials)
+    sizes = windows.agg(*(trial.sizes() for trial in trials)).first()
+    rows = [(*trial.tags, *sizes[n], areas.get(n)) for n, trial in enumerate(trials)]
+    schema = f"{tag_schema}, n_train bigint, n_test bigint, n_test_positive bigint, roc_auc double"
+    return small_table(windows.sparkSession, rows, schema)
+
+
+def _test_areas(windows: DataFrame, trials: Sequence[Trial]) -> dict[int, float | None]:
+    """The ROC-AUC of each trial that can be fitted, by its number."""
     trainings = list(dict.fromkeys(trial.training for trial in trials))
     fitted = dict(zip(trainings, fit_terms(windows, trainings, F.col("_part")), strict=True))
-
-    scored = [
-        windows.where(F.col("_part") == trial.test_part).select(
-            F.lit(number).alias("trial"), "label", LinearModel(terms).probability().alias("score")
+    outcomes = [
+        F.struct(
+            F.lit(number).alias("trial"),
+            trial.test_label().alias("label"),
+            LinearModel(terms).probability().alias("score"),
         )
         for number, trial in enumerate(trials)
         if (terms := fitted[trial.training])
     ]
-    areas = {}
-    if scored:
-        points = operating_points(reduce(DataFrame.union, scored), ["trial"])
-        areas = dict(points.groupBy("trial").agg(roc_auc()).collect())
-
-    sizes = windows.groupBy("_part").agg(F.count("*"), F.sum("label")).collect()
-    n_rows = {number: count for number, count, _ in sizes}
-    n_positive = {number: count for number, _, count in sizes}
-    rows = [
-        (
-            *trial.tags,
-            sum(n_rows.get(training_part, 0) for training_part in trial.training.parts),
-            n_rows.get(trial.test_part, 0),
-            n_positive.get(trial.test_part, 0),
-            areas.get(number),
-        )
-        for number, trial in enumerate(trials)
-    ]
-    schema = f"{tag_schema}, n_train bigint, n_test bigint, n_test_positive bigint, roc_auc double"
-    return small_table(windows.sparkSession, rows, schema)
+    if not outcomes:
+        return {}
+    tested = windows.where(F.col("_part").isin({p for trial in trials for p in trial.test_parts}))
+    scored = tested.select(F.inline(F.array(*outcomes))).dropna(subset=["label"])
+    return dict(operating_points(scored, ["trial"]).groupBy("trial").agg(roc_auc()).collect())
 
 
 def walk_forward(series: Series, n_blocks: int = 5) -> DataFrame:
     """Train on each growing stretch of history and test on every later block."""
-    features = tuple(feature_names(series.spec.sensors))
+    columns = (*feature_names(series.spec.sensors), "label")
     trials = [
-        Trial(Selection(features, range(through + 1)), later, (through, later))
+        Trial(Selection(columns, range(through + 1)), [later], (through, later))
         for through in range(n_blocks)
         for later in range(through + 1, n_blocks)
     ]
@@ -79,14 +93,12 @@ def walk_forward(series: Series, n_blocks: int = 5) -> DataFrame:
     return run_trials(window_features(series), time_block(n_blocks), trials, tags)
 
 
-def leave_one_sensor_out(
-    series: Series, test_fraction: float = DEFAULT_TEST_FRACTION
-) -> DataFrame:
+def leave_one_sensor_out(series: Series, test_fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
     """Train with all sensors (`none` left out) and without each one in turn."""
     sensors = series.spec.sensors
     kept = {"none": sensors} | {gone: [s for s in sensors if s != gone] for gone in sensors}
     trials = [
-        Trial(Selection(tuple(feature_names(used))), 1, [name])
+        Trial(Selection((*feature_names(used), "label"), (_TRAINING,)), [_TEST], [name])
         for name, used in kept.items()
         if used
     ]
@@ -100,17 +112,34 @@ def search_window_shapes(
     horizons: Sequence[int],
     test_fraction: float = DEFAULT_TEST_FRACTION,
 ) -> DataFrame:
-    """Train and test once for every combination of window size and horizon."""
-    features = tuple(feature_names(series.spec.sensors))
-    shapes = [(size, horizon) for size in sizes for horizon in horizons]
-    tables = (
-        window_features(series.rewindowed(*shape)).withColumn("_shape", F.lit(number))
-        for number, shape in enumerate(shapes)
-    )
-    windows = split_by_time(reduce(DataFrame.union, tables), test_fraction)
+    """Train and test once for every combination of window size and horizon.
+
+    Horizons share their features. So a window is stored once, and its part tells its size and the
+    role that it has under each horizon.
+    """
+    features = feature_names(series.spec.sensors)
+    kinds = [list(kind) for kind in product(sizes, *[_ROLES] * len(horizons))]
+
+    def role(horizon: int) -> Column:
+        index, total = F.col("window_idx"), F.col("n_rows") - F.col("size") - (horizon - 1)
+        trains = index < training_count(total, test_fraction)
+        return F.when(trains, _TRAINING).when(index < total, _TEST).otherwise(_UNLABELLED)
+
+    def parts(size: int, place: int, wanted: int) -> tuple[int, ...]:
+        return tuple(n for n, kind in enumerate(kinds) if (kind[0], kind[place]) == (size, wanted))
+
     trials = [
-        Trial(Selection(features, (2 * number,)), 2 * number + 1, shape)
-        for number, shape in enumerate(shapes)
+        Trial(
+            Selection((*features, f"label_{horizon}"), parts(size, place, _TRAINING)),
+            parts(size, place, _TEST),
+            (size, horizon),
+        )
+        for size in sizes
+        for place, horizon in enumerate(horizons, start=1)
     ]
-    part = 2 * F.col("_shape") + flag(is_test())
-    return run_trials(windows, part, trials, "window_size int, horizon int")
+    tables = (
+        features_by_horizon(series.rewindowed(size), horizons).withColumn("size", F.lit(size))
+        for size in sizes
+    )
+    part = F.array_position(F.lit(kinds), F.array("size", *map(role, horizons))) - 1
+    return run_trials(reduce(DataFrame.union, tables), part, trials, "window_size int, horizon int")

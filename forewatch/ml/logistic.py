@@ -21,25 +21,25 @@ PENALTY = 1.0
 
 
 def fit_terms(
-    rows: DataFrame, wanted: Sequence[Selection], part: Column | None = None
+    rows: DataFrame, selections: Sequence[Selection], part: Column | None = None
 ) -> list[list[Term] | None]:
-    """Fit one model per selection of features and parts, all in the same passes over `rows`.
+    """Fit one model per selection, all in the same passes over `rows`.
 
-    Each gets its own filling and scaling. A selection that lacks a class gives None.
+    A selection's columns are the features and then the label. Each model gets its own filling and
+    scaling. A selection that lacks a class gives None.
     """
-    selections = [Selection([*features, "label"], parts) for features, parts in wanted]
     columns = sorted({name for selection in selections for name in selection.columns})
     with Blocks(rows, columns, part) as blocks:
         summaries = summarise_columns(blocks, selections)
         medians = exact_quantiles(blocks, selections, summaries, [0.5])
         scales = {
-            number: scales_from(wanted[number].columns, summary, medians[number])
+            number: scales_from(selections[number].columns[:-1], summary, medians[number])
             for number, summary in enumerate(summaries)
             if _has_both_classes(summary)
         }
         problems = [(selections[n], _objective(scales[n], summaries[n])) for n in scales]
-        optima = dict(zip(scales, minimise(blocks, problems), strict=True))
-    return [_terms(scales[n], optima[n]) if n in optima else None for n in range(len(wanted))]
+        fitted = {n: _terms(scales[n], best) for n, best in zip(scales, minimise(blocks, problems))}
+    return [fitted.get(number) for number in range(len(selections))]
 
 
 def fit_terms_in_memory(features: Sequence[str], rows: np.ndarray) -> list[Term] | None:
@@ -76,7 +76,7 @@ class BalancedLogistic(Estimator):
         self.features = list(features)
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        [terms] = fit_terms(dataset, [Selection(self.features)])
+        [terms] = fit_terms(dataset, [Selection([*self.features, "label"])])
         if terms is None:
             raise ValueError("training needs windows of both classes")
         return LinearModel(terms)

@@ -66,7 +66,7 @@ def _fit_across_tasks(data: TrainingSet, series: DataFrame, schema: str) -> Stor
     spark = series.sparkSession
     models = StoredTable(spark, scratch_path(spark))
     for number, (page, part) in enumerate(pages(series, _LONG_SERIES_AT_ONCE)):
-        wanted = [Selection(data.features, [index]) for index in range(len(page))]
+        wanted = [Selection([*data.features, "label"], [index]) for index in range(len(page))]
         rows = [(*key, terms) for key, terms in zip(page, fit_terms(data.train, wanted, part))]
         models.append(small_table(spark, rows, schema), f"page-{number}")
     return models

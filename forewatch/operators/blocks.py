@@ -7,6 +7,7 @@ and can be merged. Every pass runs where the blocks are, and only the merged ans
 import io
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
 from typing import NamedTuple, Self
 
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from forewatch.functions.arrow import as_matrix
+
 # Up to so many partitions report their answers directly; more are merged by executors first.
 _DIRECT_PARTITIONS = 16
 _SCHEMA = "id int, array binary"
@@ -42,8 +45,9 @@ class Blocks:
     def __init__(self, rows: DataFrame, columns: Sequence[str], part: Column | None = None):
         self._index = {name: number for number, name in enumerate(columns)}
         part = F.lit(0) if part is None else part.cast("int")
-        numbers = rows.select(part.alias("_part"), *columns).dropna(subset=["_part"])
-        self._blocks = numbers.mapInArrow(_pack, _SCHEMA)
+        numbers = F.array(*columns).cast("array<double>").alias("numbers")
+        chosen = rows.select(part.alias("part"), numbers).dropna(subset=["part"])
+        self._blocks = chosen.mapInArrow(partial(_pack, width=len(columns)), _SCHEMA)
 
     def __enter__(self) -> Self:
         self._partitions = self._blocks.persist().rdd.getNumPartitions()
@@ -91,12 +95,14 @@ def pages(groups: DataFrame, size: int) -> Iterator[tuple[Sequence[Row], Column]
         yield page, F.coalesce(*(F.when(key == value, n) for n, value in enumerate(values)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Blocks are stored column by column."""
     for batch in batches:
-        parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        block = np.array(columns, dtype=float)
-        block[np.isinf(block)] = np.nan
-        yield from _encode((p, block.compress(parts == p, axis=1)) for p in np.unique(parts))
+        parts, rows = batch["part"].to_numpy(), as_matrix(batch["numbers"], width)
+        for part in np.unique(parts):
+            block = np.ascontiguousarray(rows[parts == part].T)
+            block[np.isinf(block)] = np.nan
+            yield from _encode([(part, block)])
 
 
 def _merge_by_id(arrays: Iterable[tuple[int, np.ndarray]], merge: Merge) -> dict[int, np.ndarray]:

@@ -3,11 +3,19 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from forewatch.functions.arrow import nullable
 from forewatch.functions.statistics import DEFAULT_STATISTICS, Statistic
 from forewatch.operators.series import Series
-from forewatch.operators.sliding import WindowFunction, double_fields, nullable, slide
-from forewatch.operators.windows import has_history, labelled_windows, window_index
+from forewatch.operators.sliding import WindowFunction, double_fields, slide
+from forewatch.operators.windows import (
+    has_history,
+    has_horizon,
+    horizon_label,
+    labelled_windows,
+    window_index,
+)
 
 
 def feature_names(
@@ -35,6 +43,28 @@ def window_features(
     return labelled_windows(series, feature_function(series.spec.sensors, statistics))
 
 
+def features_by_horizon(series: Series, horizons: Sequence[int]) -> DataFrame:
+    """Features, `n_rows` and a `label_<horizon>` each, which is null while too few rows follow."""
+    spec = series.spec
+    names = {f"label_{horizon}": horizon for horizon in horizons}
+    rows = series.ordered.neighbourhoods(
+        spec.window - 1,
+        max(horizons),
+        lambda rows: {
+            name: F.when(has_horizon(horizon), horizon_label(spec.label, horizon, rows))
+            for name, horizon in names.items()
+        },
+    )
+    return slide(
+        rows,
+        spec.sensors,
+        spec.window,
+        feature_function(spec.sensors),
+        at=has_history(spec.window) & has_horizon(min(horizons)),
+        keep=[*spec.keys, window_index(spec), "n_rows", *names],
+    )
+
+
 def scoring_features(
     series: Series, where: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:

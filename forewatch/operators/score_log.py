@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forewatch.functions.numeric import flag
 from forewatch.functions.scores import DEFAULT_THRESHOLD, alert, is_probability, predicted_class
 from forewatch.operators.groups import latest_rows
 from forewatch.operators.ordered import Over, as_of, running_min
@@ -86,18 +87,18 @@ def with_outcomes(predictions: DataFrame, series: Series) -> DataFrame:
 
 
 def backfill_labels(stored: StoredTable, log: DataFrame, series: Series) -> None:
-    """Merge into `stored` the predictions that are new or whose outcome has become known."""
-    source = F.col("label_source")
-    predictions = once_each(
-        log, *PREDICTION[1:], F.when(has_label(), F.col("true_label")).alias("label")
-    )
-    logged = predictions.dropna(subset=["label"]).withColumn("label_source", F.lit("logged"))
-    known = stored.read(or_like=logged)
+    """Merge into `stored` the predictions that are new or whose outcome has changed.
 
-    waiting = predictions.where(F.col("label").isNull()).drop("label")
-    waiting = waiting.join(known.where(source != "pending"), "score_id", "left_anti")
-    derived = with_outcomes(waiting, series).withColumn(
+    Derived labels are derived anew on every run, because late readings can overturn them.
+    """
+    predictions = once_each(log, *PREDICTION[1:], "true_label")
+    logged = predictions.where(has_label()).select(
+        *PREDICTION, F.col("true_label").alias("label"), F.lit("logged").alias("label_source")
+    )
+    unlabelled = predictions.where(flag(has_label()) == 0).select(*PREDICTION)
+    derived = with_outcomes(unlabelled, series).withColumn(
         "label_source", F.when(F.col("label").isNull(), "pending").otherwise("derived")
     )
-    changes = logged.unionByName(derived).join(known, ["score_id", "label_source"], "left_anti")
-    stored.upsert(changes.select(logged.columns), ["score_id"])
+    current = logged.unionByName(derived)
+    changes = current.subtract(stored.read()) if stored.exists() else current
+    stored.upsert(changes, ["score_id"])

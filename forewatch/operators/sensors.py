@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
+from forewatch.functions.arrow import in_lists, nullable
 from forewatch.operators.series import Series
-from forewatch.operators.sliding import WindowFunction, double_fields, in_lists, nullable, slide
+from forewatch.operators.sliding import WindowFunction, double_fields, slide
 
 
 def onset_profile(series: Series, lookback: int = 50) -> DataFrame:

@@ -28,9 +28,9 @@ class Series:
         """The rows of all series."""
         return self.ordered.rows()
 
-    def rewindowed(self, window: int, horizon: int) -> Self:
-        """The same rows, to be cut into other windows."""
-        spec = replace(self.spec, window=window, horizon=horizon)
+    def rewindowed(self, window: int) -> Self:
+        """The same rows, to be cut into windows of another size."""
+        spec = replace(self.spec, window=window)
         spec.validate(self.rows())
         return replace(self, spec=spec)
 

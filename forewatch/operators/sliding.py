@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from forewatch.functions.arrow import as_matrix
 from forewatch.operators.ordered import OWN
 
 # Values per sensor that are laid out as windows at once; small enough to stay in the CPU cache.
 _VALUES_AT_ONCE = 65_536
+_NUMBERS = "_numbers"
 
 
 class WindowFunction(NamedTuple):
@@ -32,16 +34,6 @@ def double_fields(names: Iterable[str]) -> list[StructField]:
     return [StructField(name, DoubleType()) for name in names]
 
 
-def nullable(values: np.ndarray) -> pa.Array:
-    """An Arrow column with nulls in place of NaN and infinite values."""
-    return pa.array(values, pa.float64(), mask=~np.isfinite(values))
-
-
-def in_lists(values: pa.Array, length: int) -> pa.Array:
-    """An Arrow column of arrays, each holding the next `length` values."""
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
-
-
 def slide(
     neighbourhoods: DataFrame,
     sensors: Sequence[str],
@@ -58,17 +50,13 @@ def slide(
     """
     kept = neighbourhoods.select(*keep).schema
     schema = StructType([*kept, *function.fields])
-    inputs = [f"_value_{number}" for number in range(len(sensors))]
-    rows = neighbourhoods.select(
-        *keep,
-        F.coalesce(F.col(OWN) & at, F.lit(False)).alias("_wanted"),
-        F.col("pos").alias("_pos"),
-        *(F.col(sensor).alias(name) for sensor, name in zip(sensors, inputs)),
-    )
-    kept_names, names, compute = kept.names, schema.names, function.compute
+    # One array rather than a column each: Spark sizes up every Arrow column after every row.
+    missing_steps = F.when(F.col(OWN) & at, size - 1 - F.col("pos"))
+    rows = neighbourhoods.select(*keep, F.array(*sensors, missing_steps).alias(_NUMBERS))
+    kept_names, names, compute, width = kept.names, schema.names, function.compute, len(sensors)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ends, windows in _windows(batches, inputs, size):
+        for ends, windows in _windows(batches, width, size):
             with np.errstate(all="ignore"):
                 columns = [*ends.select(kept_names).columns, *compute(windows)]
             yield pa.RecordBatch.from_arrays(columns, names)
@@ -77,24 +65,22 @@ def slide(
 
 
 def _windows(
-    batches: Iterator[pa.RecordBatch], inputs: Sequence[str], size: int
+    batches: Iterator[pa.RecordBatch], n_sensors: int, size: int
 ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Yield the wanted rows with their windows, carrying history from batch to batch."""
     steps = np.arange(size)[:, None]
     at_once = max(1, _VALUES_AT_ONCE // size)
-    history = np.full((len(inputs), size - 1), np.nan)
+    history = np.full((n_sensors, size - 1), np.nan)
     for batch in batches:
-        fresh = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
+        *fresh, missing_steps = as_matrix(batch[_NUMBERS], n_sensors + 1).T
         values = np.hstack([history, fresh])
         history = values[:, batch.num_rows :]
-        wanted = np.flatnonzero(batch["_wanted"].to_numpy(zero_copy_only=False))
+        wanted = np.flatnonzero(~np.isnan(missing_steps))
         for start in range(0, len(wanted), at_once):
             chosen = wanted[start : start + at_once]
-            ends = batch.take(chosen)
             # Steps are the slow axis, so a statistic runs as a few long vector operations.
             stacked = values.take(steps + chosen, axis=1)
-            missing_steps = size - 1 - ends["_pos"].to_numpy()
-            if missing_steps.max() > 0:
-                stacked[:, steps < missing_steps] = np.nan
+            if missing_steps[chosen].max() > 0:
+                stacked[:, steps < missing_steps[chosen]] = np.nan
             stacked.flags.writeable = False
-            yield ends, [sensor.T for sensor in stacked]
+            yield batch.take(chosen), [sensor.T for sensor in stacked]

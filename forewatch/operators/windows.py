@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
+from forewatch.functions.arrow import in_lists, nullable
 from forewatch.functions.numeric import flag, ratio
 from forewatch.operators.ordered import Over, running_min
 from forewatch.operators.series import Series
-from forewatch.operators.sliding import WindowFunction, double_fields, in_lists, nullable, slide
+from forewatch.operators.sliding import WindowFunction, double_fields, slide
 from forewatch.spec import SeriesSpec
 
 

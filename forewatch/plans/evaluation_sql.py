@@ -44,7 +44,8 @@ GROUP BY model_name, asset_id"""
 _CLASSES = f"""{SCORED},
 classes AS (
     SELECT model_name, class, count(*) FILTER (label = class AND predicted = class) AS hits,
-           count(*) FILTER (predicted = class) AS called, count(*) FILTER (label = class) AS support,
+           count(*) FILTER (predicted = class) AS called,
+           count(*) FILTER (label = class) AS support,
            {share("hits", "called")} AS precision, {share("hits", "support")} AS recall,
            {share("2 * hits", "called + support")} AS f1
     FROM (SELECT *, (score > 0.5)::INT AS predicted, unnest([0, 1]) AS class FROM scored)

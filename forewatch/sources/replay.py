@@ -28,10 +28,12 @@ def replay(
     """
     files = FileSystem(spark, folder)
     for name, order in arrival_order.items():
-        if not files.exists(f"{folder}/{name}/waiting/_SUCCESS"):
-            _divide(read_table(spark, data_dir, name), order, deliveries).write.parquet(
-                f"{folder}/{name}/waiting", mode="append", partitionBy="delivery"
-            )
+        rows, waiting = read_table(spark, data_dir, name), f"{folder}/{name}/waiting"
+        if not files.exists(f"{waiting}/_SUCCESS"):
+            _divide(rows, order, deliveries).write.parquet(waiting, "append", "delivery")
+            if not files.names(waiting):
+                # An empty table still arrives, as an empty file, so that the job makes its tables.
+                rows.write.parquet(f"{waiting}/delivery=0")
         files.make_folder(f"{folder}/{name}/inbox")
     streams = [read_arrivals(spark, f"{folder}/{name}/inbox", name) for name in arrival_order]
 

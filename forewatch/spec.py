@@ -29,6 +29,11 @@ class SeriesSpec:
     window: int = 30
     horizon: int = 10
 
+    def __post_init__(self) -> None:
+        for name in ("sensors", "keys", "order_by"):
+            columns = getattr(self, name)
+            object.__setattr__(self, name, (columns,) if isinstance(columns, str) else (*columns,))
+
     @property
     def time(self) -> str:
         """The clock column."""

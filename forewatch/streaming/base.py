@@ -6,10 +6,11 @@ through one task; this way a busy machine is spread out exactly as it is in a ba
 """
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -152,14 +154,15 @@ class SettlingJob(StreamJob):
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only then."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def without_repeats(
@@ -172,6 +175,8 @@ def without_repeats(
     """
     if remember is None:
         return stream.dropDuplicates([identity])
-    timed = stream.withColumn("_arrived", F.timestamp_micros(to_micros(F.col(arrival))))
+    # A watermark starts at 1970 and would discard anything older, so the count starts at year 1.
+    since_year_one = to_micros(F.col(arrival) + (date(1970, 1, 1) - date.min))
+    timed = stream.withColumn("_arrived", F.timestamp_micros(since_year_one))
     marked = timed.withWatermark("_arrived", f"{remember // MICROSECOND} microseconds")
     return marked.dropDuplicatesWithinWatermark([identity]).drop("_arrived")

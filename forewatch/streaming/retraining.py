@@ -35,7 +35,7 @@ class RetrainingPolicy:
     Attributes:
         drift_limit: The stability index of a batch's scores above which they have drifted.
         max_auc_drop: How far a batch's ROC-AUC may fall below the champion's accepted one.
-        min_windows: Batches with fewer scores are too small to judge.
+        min_windows: Batches with fewer scores never start a retraining.
         training_batches: How many of the latest batches a challenger learns from.
         test_fraction: The newest share of the latest batch, on which both models are compared.
     """
@@ -166,7 +166,8 @@ class AdaptiveScoring(ForwardOnlyJob):
         [cut] = latest.agg(F.percentile_approx(arrived, 1 - self.policy.test_fraction)).first()
         recent = self._examples.read(self._examples.batches()[-self.policy.training_batches :])
         # Training labels must be complete before the first test window ends.
-        [terms] = fit_terms(recent.where(F.col("closed_by") < cut), [Selection(self._features)])
+        training = recent.where(F.col("closed_by") < cut)
+        [terms] = fit_terms(training, [Selection([*self._features, "label"])])
         if terms is None:
             return champion, {}
         models = {"champion": champion.terms, "challenger": terms}
