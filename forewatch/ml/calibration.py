@@ -5,24 +5,21 @@ rows with a `score` and a 0/1 `label`, for each group of `keys` on its own.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import sigmoid, whole_quotient
 from forewatch.ml.newton import LogLoss, minimise
-from forewatch.operators.blocks import Blocks, Selection, pages
+from forewatch.operators.blocks import Blocks, Selection, fit_groups
 from forewatch.operators.chunks import CHUNK, GROUP, split_large_groups
 from forewatch.operators.ordered import OrderedRows, Over, as_of, running_max, running_min
 from forewatch.operators.quantiles import Summary, summarise_columns
 from forewatch.operators.ranking import score_counts
 from forewatch.operators.splits import DEFAULT_TEST_FRACTION, training_count
-from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import materialize, scratch_path
-from forewatch.sources.store import StoredTable
+from forewatch.sources.scratch import materialize
 
 _SIGMOIDS_AT_ONCE = 256
 _CHUNKS_POOLED_AT_ONCE = 1_024
@@ -49,24 +46,16 @@ def _fittable(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_platt(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `slope` and `offset` of each group's sigmoid (Platt, 1999)."""
-    spark = fitting.sparkSession
-    schema = f"{fitting.select(*keys).schema.toDDL()}, slope double, offset double"
-    sigmoids = StoredTable(spark, scratch_path(spark))
-    for number, (page, part) in enumerate(pages(_fittable(fitting, keys), _SIGMOIDS_AT_ONCE)):
-        rows = _fit_sigmoids(fitting, page, part)
-        sigmoids.append(small_table(spark, rows, schema), f"page-{number}")
-    return sigmoids.read(or_like=small_table(spark, [], schema))
-
-
-def _fit_sigmoids(fitting: DataFrame, page: Sequence[Row], part: Column) -> Iterator[list[Any]]:
-    columns = ["score", "label"]
-    selections = [Selection(columns, [number]) for number in range(len(page))]
-    with Blocks(fitting, columns, part) as blocks:
-        objectives = list(map(_platt_objective, summarise_columns(blocks, selections)))
-        optima = minimise(blocks, list(zip(selections, objectives)))
-    for key, objective, (weight, intercept) in zip(page, objectives, optima):
+    groups, schema = _fittable(fitting, keys), "slope double, offset double"
+    return fit_groups(fitting, groups, ["score", "label"], _fit_sigmoids, schema, _SIGMOIDS_AT_ONCE)
+
+
+def _fit_sigmoids(blocks: Blocks, selections: Sequence[Selection]) -> Iterator[tuple[float, float]]:
+    objectives = list(map(_platt_objective, summarise_columns(blocks, selections)))
+    optima = minimise(blocks, list(zip(selections, objectives)))
+    for objective, (weight, intercept) in zip(objectives, optima):
         slope = weight / objective.spread[0]
-        yield [*key, slope, intercept - slope * objective.centre[0]]
+        yield slope, intercept - slope * objective.centre[0]
 
 
 def _platt_objective(summary: Summary) -> LogLoss:

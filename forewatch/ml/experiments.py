@@ -4,17 +4,18 @@ All models of an experiment are fitted in the same passes over the data and rank
 """
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import flag
-from forewatch.ml.linear import LinearModel
+from forewatch.ml.linear import Term
 from forewatch.ml.logistic import fit_terms
-from forewatch.operators.blocks import Selection
+from forewatch.operators.blocks import Blocks, Question, Selection
 from forewatch.operators.features import feature_names, features_by_horizon, window_features
 from forewatch.operators.ranking import operating_points, roc_auc
 from forewatch.operators.series import Series
@@ -39,14 +40,11 @@ class Trial(NamedTuple):
     test_parts: Collection[int]
     tags: Sequence[Any]
 
-    def test_label(self) -> Column:
-        """The label of the trial's test windows; null on all others."""
-        return F.when(F.col("_part").isin(*self.test_parts), F.col(self.training.columns[-1]))
-
     def sizes(self) -> Column:
         """Aggregates the numbers of training, test and positive test windows."""
-        n_train, label = F.count_if(F.col("_part").isin(*self.training.parts)), self.test_label()
-        return F.array(n_train, F.count(label), F.count_if(label == 1))
+        trains, tests = (F.col("_part").isin(*p) for p in (self.training.parts, self.test_parts))
+        positive = F.col(self.training.columns[-1]) == 1
+        return F.array(F.count_if(trains), F.count_if(tests), F.count_if(tests & positive))
 
 
 def run_trials(
@@ -64,21 +62,26 @@ def run_trials(
 def _test_areas(windows: DataFrame, trials: Sequence[Trial]) -> dict[int, float | None]:
     """The ROC-AUC of each trial that can be fitted, by its number."""
     trainings = list(dict.fromkeys(trial.training for trial in trials))
-    fitted = dict(zip(trainings, fit_terms(windows, trainings, F.col("_part")), strict=True))
-    outcomes = [
-        F.struct(
-            F.lit(number).alias("trial"),
-            trial.test_label().alias("label"),
-            LinearModel(terms).probability().alias("score"),
-        )
-        for number, trial in enumerate(trials)
-        if (terms := fitted[trial.training])
-    ]
-    if not outcomes:
-        return {}
-    tested = windows.where(F.col("_part").isin({p for trial in trials for p in trial.test_parts}))
-    scored = tested.select(F.inline(F.array(*outcomes))).dropna(subset=["label"])
-    return dict(operating_points(scored, ["trial"]).groupBy("trial").agg(roc_auc()).collect())
+    columns = sorted({name for training in trainings for name in training.columns})
+    with Blocks(windows, columns, F.col("_part")) as blocks:
+        fitted = dict(zip(trainings, fit_terms(blocks, trainings), strict=True))
+        tests = {
+            number: Question(training._replace(parts=test_parts), partial(_label_and_score, terms))
+            for number, (training, test_parts, _) in enumerate(trials)
+            if (terms := fitted[training])
+        }
+        points = operating_points(blocks.derive(tests, ["label", "score"]), ["id"])
+        return dict(points.groupBy("id").agg(roc_auc()).collect())
+
+
+def _label_and_score(terms: Sequence[Term], rows: np.ndarray) -> np.ndarray:
+    *weighted, intercept = terms
+    log_odds = intercept.weight + sum(
+        term.weight * (np.nan_to_num(values, nan=term.fill_value) - term.centre) / term.spread
+        for term, values in zip(weighted, rows.T)
+    )
+    with np.errstate(over="ignore"):
+        return np.array([rows[:, -1], 1 / (1 + np.exp(-log_odds))])
 
 
 def walk_forward(series: Series, n_blocks: int = 5) -> DataFrame:

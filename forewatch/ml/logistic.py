@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from forewatch.ml.linear import INTERCEPT, LinearModel, Term
 from forewatch.ml.newton import LogLoss, minimise, minimise_in_memory
@@ -20,28 +20,32 @@ from forewatch.operators.quantiles import (
 PENALTY = 1.0
 
 
-def fit_terms(
-    rows: DataFrame, selections: Sequence[Selection], part: Column | None = None
-) -> list[list[Term] | None]:
-    """Fit one model per selection, all in the same passes over `rows`.
+def fit_terms(blocks: Blocks, selections: Sequence[Selection]) -> list[list[Term] | None]:
+    """Fit one model per selection, all in the same passes over the blocks.
 
     A selection's columns are the features and then the label. Each model gets its own filling and
-    scaling. A selection that lacks a class gives None.
+    scaling, and its terms end with the intercept. A selection that lacks a class gives None.
     """
-    columns = sorted({name for selection in selections for name in selection.columns})
-    with Blocks(rows, columns, part) as blocks:
-        summaries = summarise_columns(blocks, selections)
-        medians = exact_quantiles(blocks, selections, summaries, [0.5])
-        scales = {
-            number: scales_from(selections[number].columns[:-1], summary, medians[number])
-            for number, summary in enumerate(summaries)
-            if _has_both_classes(summary)
-        }
-        problems = [(selections[n], _objective(scales[n], summaries[n])) for n in scales]
-        fitted = {n: _terms(scales[n], best) for n, best in zip(scales, minimise(blocks, problems))}
+    summaries = summarise_columns(blocks, selections)
+    medians = exact_quantiles(blocks, selections, summaries, [0.5])
+    scales = {
+        number: scales_from(selections[number].columns[:-1], summary, medians[number])
+        for number, summary in enumerate(summaries)
+        if _has_both_classes(summary)
+    }
+    problems = [(selections[n], _objective(scales[n], summaries[n])) for n in scales]
+    fitted = {n: _terms(scales[n], best) for n, best in zip(scales, minimise(blocks, problems))}
     return [fitted.get(number) for number in range(len(selections))]
 
 
+def fit_model(rows: DataFrame, features: Sequence[str]) -> LinearModel | None:
+    """One model on all rows, or None if they lack a class."""
+    columns = [*features, "label"]
+    with Blocks(rows, columns) as blocks:
+        [terms] = fit_terms(blocks, [Selection(columns)])
+    return None if terms is None else LinearModel(terms)
+
+
 def fit_terms_in_memory(features: Sequence[str], rows: np.ndarray) -> list[Term] | None:
     """The same fit on a matrix of the features and then the label, for use inside a task."""
     summary = summarise_matrix(rows)
@@ -76,7 +80,7 @@ class BalancedLogistic(Estimator):
         self.features = list(features)
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        [terms] = fit_terms(dataset, [Selection([*self.features, "label"])])
-        if terms is None:
+        model = fit_model(dataset, self.features)
+        if model is None:
             raise ValueError("training needs windows of both classes")
-        return LinearModel(terms)
+        return model

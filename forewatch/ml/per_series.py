@@ -11,14 +11,13 @@ from forewatch.functions.numeric import sigmoid
 from forewatch.ml.linear import TERM_SCHEMA
 from forewatch.ml.logistic import fit_terms, fit_terms_in_memory
 from forewatch.ml.training import TrainingSet
-from forewatch.operators.blocks import Selection, pages
+from forewatch.operators.blocks import fit_groups
 from forewatch.operators.chunks import sizing
 from forewatch.operators.splits import is_training
-from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import materialize, scratch_path
-from forewatch.sources.store import StoredTable
+from forewatch.sources.scratch import materialize
 
 _LONG_SERIES_AT_ONCE = 32
+_TERMS = f"terms array<struct<{TERM_SCHEMA}>>"
 
 
 def fit_per_series(data: TrainingSet) -> tuple[DataFrame, DataFrame]:
@@ -38,19 +37,23 @@ def fit_per_series(data: TrainingSet) -> tuple[DataFrame, DataFrame]:
     limit = sizing(sizes.sparkSession, data.sizes["n_train"]).whole_rows
     long_series = sizes.where(F.col("n_train") > limit)
 
-    key_fields = sizes.select(keys).schema.toDDL()
-    schema = f"{key_fields}, terms array<struct<{TERM_SCHEMA}>>"
     short_rows = data.train.join(F.broadcast(long_series.select(keys)), keys, "left_anti")
-    models = _fit_in_tasks(data, short_rows, schema)
-    spread = _fit_across_tasks(data, long_series.where(fittable).select(keys), schema)
-    models = models.unionByName(spread.read(or_like=models))
+    long_models = fit_groups(
+        data.train,
+        long_series.where(fittable).select(keys),
+        [*data.features, "label"],
+        lambda blocks, selections: ([terms] for terms in fit_terms(blocks, selections)),
+        _TERMS,
+        _LONG_SERIES_AT_ONCE,
+    )
+    models = _fit_in_tasks(short_rows, keys, list(data.features)).unionByName(long_models)
     return sizes.select(*keys, "n_train").join(models, keys), sizes.where(~fittable)
 
 
-def _fit_in_tasks(data: TrainingSet, rows: DataFrame, schema: str) -> DataFrame:
-    keys, features = list(data.keys), list(data.features)
+def _fit_in_tasks(rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
     columns = [*features, "label"]
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(f"{rows.select(keys).schema.toDDL()}, {_TERMS}")
+    layout = to_arrow_schema(schema)
 
     def fit(series: pa.Table) -> pa.Table:
         matrix = np.array([series[name].to_numpy() for name in columns], dtype=float).T
@@ -62,16 +65,6 @@ def _fit_in_tasks(data: TrainingSet, rows: DataFrame, schema: str) -> DataFrame:
     return models.dropna(subset=["terms"])
 
 
-def _fit_across_tasks(data: TrainingSet, series: DataFrame, schema: str) -> StoredTable:
-    spark = series.sparkSession
-    models = StoredTable(spark, scratch_path(spark))
-    for number, (page, part) in enumerate(pages(series, _LONG_SERIES_AT_ONCE)):
-        wanted = [Selection([*data.features, "label"], [index]) for index in range(len(page))]
-        rows = [(*key, terms) for key, terms in zip(page, fit_terms(data.train, wanted, part))]
-        models.append(small_table(spark, rows, schema), f"page-{number}")
-    return models
-
-
 def score_per_series(data: TrainingSet, models: DataFrame) -> DataFrame:
     """The test windows of every series that has a model, with `n_train` and `score`."""
 

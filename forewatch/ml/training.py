@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forewatch.ml.forest import BalancedForest, ForestSettings, gini_importances
+from forewatch.ml.forest import BalancedForest, ForestModel, ForestSettings
 from forewatch.ml.logistic import BalancedLogistic
 from forewatch.ml.scaling import FillAndScale
 from forewatch.operators.features import feature_names, scoring_features, window_features
@@ -128,7 +128,8 @@ class TrainedModel:
 
     def top_features(self, count: int = 10) -> DataFrame:
         """The features that a forest relies on most; no rows for the logistic model."""
-        importances = gini_importances(self.pipeline, self.data.features)
+        classifier = self.pipeline.stages[-1]
+        importances = classifier.importances() if isinstance(classifier, ForestModel) else {}
         ranked = sorted(importances, key=lambda name: (-importances[name], name))[:count]
         rows = [(rank, name, importances[name]) for rank, name in enumerate(ranked, start=1)]
         schema = "rank int, feature string, importance double"

@@ -8,15 +8,17 @@ import io
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice
-from typing import NamedTuple, Self
+from itertools import batched
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.arrow import as_matrix
+from forewatch.sources.literal import small_table
+from forewatch.sources.scratch import scratch_path
 
 # Up to so many partitions report their answers directly; more are merged by executors first.
 _DIRECT_PARTITIONS = 16
@@ -58,19 +60,10 @@ class Blocks:
 
     def ask(self, questions: Mapping[int, Question], merge: Merge) -> dict[int, np.ndarray]:
         """Answer all questions in one pass. One whose selection has no rows gets no answer."""
-        plan = [
-            (number, set(selection.parts), [self._index[c] for c in selection.columns], answer)
-            for number, (selection, answer) in questions.items()
-        ]
+        answer = self._answering(questions)
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            answers = (
-                (number, answer(block[columns].T))
-                for part, block in _decode(batches)
-                for number, parts, columns, answer in plan
-                if part in parts
-            )
-            return _encode(_merge_by_id(answers, merge).items())
+            return _encode(_merge_by_id(answer(batches), merge).items())
 
         def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _encode(_merge_by_id(_decode(batches), merge).items())
@@ -82,17 +75,57 @@ class Blocks:
             answers = answers.repartition("id").mapInArrow(merge_all, _SCHEMA)
         return _merge_by_id(((n, _from_bytes(data)) for n, data in answers.collect()), merge)
 
+    def derive(self, questions: Mapping[int, Question], columns: Sequence[str]) -> DataFrame:
+        """Turn answers that hold the given columns back into rows, with the question's `id`."""
+        answer, names = self._answering(questions), ["id", *columns]
+
+        def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, values in answer(batches):
+                yield pa.record_batch([np.full(values.shape[1], number, np.int32), *values], names)
 
-def pages(groups: DataFrame, size: int) -> Iterator[tuple[Sequence[Row], Column]]:
-    """Go through distinct keys `size` at a time, with the `part` that numbers a page's groups.
+        schema = ", ".join(["id int", *(f"{name} double" for name in columns)])
+        return self._blocks.mapInArrow(to_rows, schema)
 
-    Answers come back per group, so this bounds what one pass returns however many groups exist.
+    def _answering(
+        self, questions: Mapping[int, Question]
+    ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]:
+        plan = [
+            (number, set(selection.parts), [self._index[c] for c in selection.columns], answer)
+            for number, (selection, answer) in questions.items()
+        ]
+        return lambda batches: (
+            (number, answer(block[columns].T))
+            for part, block in _decode(batches)
+            for number, parts, columns, answer in plan
+            if part in parts
+        )
+
+
+def fit_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    columns: Sequence[str],
+    fit: Callable[[Blocks, Sequence[Selection]], Iterable[Sequence[Any]]],
+    result_schema: str,
+    at_once: int,
+) -> DataFrame:
+    """Each distinct key in `groups`, with the values that `fit` gives for its rows.
+
+    Answers come back per group, so the groups are taken `at_once` at a time and each lot's results
+    are stored. That bounds what is held in one place, however many groups there are.
     """
-    remaining = groups.toLocalIterator()
-    while page := list(islice(remaining, size)):
-        key = F.struct(*groups.columns)
-        values = (F.struct(*map(F.lit, row)).cast(groups.schema.toNullable()) for row in page)
-        yield page, F.coalesce(*(F.when(key == value, n) for n, value in enumerate(values)))
+    spark, key = rows.sparkSession, F.struct(*groups.columns)
+    schema, folder = f"{groups.schema.toDDL()}, {result_schema}", scratch_path(spark)
+    results = small_table(spark, [], schema)
+    for lot in batched(groups.toLocalIterator(), at_once):
+        members = (F.struct(*map(F.lit, row)).cast(groups.schema.toNullable()) for row in lot)
+        part = F.coalesce(*(F.when(key == member, n) for n, member in enumerate(members)))
+        with Blocks(rows, columns, part) as blocks:
+            fitted = fit(blocks, [Selection(columns, [n]) for n in range(len(lot))])
+            finished = [(*group, *values) for group, values in zip(lot, fitted, strict=True)]
+        small_table(spark, finished, schema).write.parquet(folder, mode="append")
+        results = spark.read.schema(schema).parquet(folder)
+    return results
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -23,12 +23,13 @@ CHUNK_ROWS_SETTING = "spark.forewatch.chunkRows"
 # Chunks grow rather than outnumber this, which bounds the broadcast cuts and the chunk totals.
 MAX_CHUNKS = 2**20
 
-_CHUNKS_PER_PARTITION = 8
-_MIN_CHUNK_ROWS = 2_048
-_USUAL_MAX_CHUNK_ROWS = 250_000
-# Splitting costs extra stages, which only pays for groups of more chunks and more rows than this.
-_WHOLE_GROUP_CHUNKS = 4
-_WHOLE_GROUP_ROWS = 65_536
+# A group stays whole up to half an average shuffle partition, but within these limits: below the
+# first, splitting costs more than it saves, and the second keeps a group within a task's memory.
+_WHOLE_ROWS_AT_LEAST = 2**16
+_WHOLE_ROWS_AT_MOST = 2**20
+# A group just beyond that size is cut into so many chunks, or fewer if chunks have to be larger.
+_CHUNKS_AT_LIMIT = 16
+_FEWEST_CHUNKS_AT_LIMIT = 4
 _SAMPLES_PER_CHUNK = 16
 
 
@@ -39,24 +40,45 @@ class Sizing(NamedTuple):
     whole_rows: int
 
 
+class Layout(NamedTuple):
+    """How large groups were cut.
+
+    Rows that tie in the order always share a chunk. `crowded` says that some are so many that
+    they overfill theirs.
+    """
+
+    chunk_rows: int
+    partitions: int
+    crowded: bool
+
+    def gather(self, chunked: DataFrame) -> DataFrame:
+        """Bring each chunk into one task. The fixed count keeps Spark from merging them again."""
+        return chunked.repartition(self.partitions, GROUP, CHUNK)
+
+
 class Split(NamedTuple):
     """Rows of small groups, and rows of large ones with GROUP and CHUNK. Either may be absent."""
 
     whole: DataFrame | None
-    chunked: DataFrame | None
-    chunk_rows: int
+    chunked: DataFrame | None = None
+    layout: Layout | None = None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sizing(spark: SparkSession, total_rows: int) -> Sizing:
     """Sizes under which no group outweighs an average shuffle partition."""
-    fewest = math.ceil(total_rows / MAX_CHUNKS)
     if fixed := spark.conf.get(CHUNK_ROWS_SETTING, None):
-        chunk_rows = max(int(fixed), fewest)
-        return Sizing(chunk_rows, _WHOLE_GROUP_CHUNKS * chunk_rows)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = total_rows // (partitions * _CHUNKS_PER_PARTITION)
-    chunk_rows = max(min(share, _USUAL_MAX_CHUNK_ROWS), _MIN_CHUNK_ROWS, fewest)
-    return Sizing(chunk_rows, max(_WHOLE_GROUP_CHUNKS * chunk_rows, _WHOLE_GROUP_ROWS))
+        whole_rows, chunk_rows = 0, int(fixed)
+    else:
+        share = total_rows // (2 * shuffle_partitions(spark))
+        whole_rows = min(max(share, _WHOLE_ROWS_AT_LEAST), _WHOLE_ROWS_AT_MOST)
+        chunk_rows = whole_rows // _CHUNKS_AT_LIMIT
+    chunk_rows = max(chunk_rows, math.ceil(total_rows / MAX_CHUNKS))
+    return Sizing(chunk_rows, max(whole_rows, _FEWEST_CHUNKS_AT_LIMIT * chunk_rows))
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Split:
@@ -65,14 +87,24 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     total, largest = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
     sizes = sizing(rows.sparkSession, total)
     if keys and largest <= sizes.whole_rows:
-        return Split(rows, None, sizes.chunk_rows)
+        return Split(rows)
 
-    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     # Stored, so that every branch of the plan and every retried task sees the same cuts.
-    cuts = materialize(_sample_cuts(rows, keys, place, sizes))
+    cuts = materialize(_sample_cuts(rows, keys, place_in(order), sizes))
+    n_cuts = F.size(_CUTS)
+    repeats = n_cuts > F.size(F.array_distinct(F.transform(_CUTS, lambda cut: F.xxhash64(cut))))
+    shape = cuts.agg(F.max(n_cuts), F.sum(n_cuts + 1), F.max(repeats))
+    most_cuts, n_chunks, crowded = shape.first()
+    if n_chunks is None:
+        return Split(rows)
     whole, large = _attach_cuts(rows, cuts, keys)
-    most_cuts = 2 * largest // sizes.chunk_rows + 1
-    return Split(whole, _find_chunk(large, place, most_cuts), sizes.chunk_rows)
+    layout = Layout(sizes.chunk_rows, min(n_chunks, shuffle_partitions(rows.sparkSession)), crowded)
+    return Split(whole, _find_chunk(large, place_in(order), most_cuts), layout)
+
+
+def place_in(order: Sequence[str]) -> Column:
+    """One value that sorts as the order columns do together."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Column, sizes: Sizing) -> DataFrame:
@@ -86,7 +118,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Column, sizes: Siz
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
-            .where(2 * F.size(_CUTS) >= sizes.whole_rows // sizes.chunk_rows)
+            .where(F.size(_CUTS) + 1 >= sizes.whole_rows // sizes.chunk_rows)
         )
     else:
         cuts = (

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from forewatch.operators.chunks import shuffle_partitions
+
 _MAX_INLINE_OPTIONS = 1_000
 
 
@@ -40,7 +42,7 @@ def for_each_option(
     if len(listed) <= inline_limit:
         text = f"[{','.join(entry for (entry,) in listed)}]"
         return rows.select("*", F.inline(F.from_json(F.lit(text), ArrayType(options.schema))))
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows.sparkSession)
     copies = options.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     spread = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     return spread.join(copies, "_lane").drop("_lane")

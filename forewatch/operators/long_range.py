@@ -1,103 +1,106 @@
 """Trailing means over spans of time, which show drift that is too slow for a window of rows.
 
-A range frame costs as much per row as it holds rows, so it grows with the square of the sampling
-rate. Each mean is the difference of two running totals instead: up to now, and up to a span ago.
+A sliding range frame costs as much per row as it holds rows, so it grows with the square of the
+sampling rate. Here each mean comes from running totals, at the same cost however long the span.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forewatch.functions.clock import MICROSECOND, to_micros
 from forewatch.functions.numeric import flag
-from forewatch.operators.ordered import Over, as_of, running_sum
+from forewatch.operators.ordered import OrderedRows, Over, running_sum
 from forewatch.operators.series import Series
+from forewatch.sources.scratch import materialize
+from forewatch.spec import SeriesSpec
 
 _PARTS = ("coarse", "medium", "fine")
 
 
 def trailing_means(series: Series, spans: Mapping[str, timedelta]) -> DataFrame:
     """For each row and named span, `n_<span>` and `<sensor>__mean_<span>` over (t - span, t]."""
-    spec, ordered = series.spec, series.ordered
-    addends = {"_rows": F.lit(1)}
-    for sensor in spec.sensors:
-        addends[f"_{sensor}_count"] = flag(F.col(sensor).isNotNull())
-        addends |= {f"_{sensor}_{part}": v for part, v in zip(_PARTS, _split(F.col(sensor)))}
-    lookbacks = {"now": 0} | {name: span // MICROSECOND for name, span in spans.items()}
-
-    def with_addends(rows: DataFrame) -> DataFrame:
-        at = to_micros(F.col(spec.time)).alias("_at")
-        return rows.select(*spec.keys, spec.time, at, *(v.alias(k) for k, v in addends.items()))
-
-    whole, chunked = ordered.whole, ordered.chunked
-    if whole is not None:
-        whole = _totals_by_frame(with_addends(whole), spec.keys, list(addends), lookbacks)
-    if chunked is not None:
-        chunked = _totals_by_lookup(with_addends(chunked), spec.keys, list(addends), lookbacks)
-    totals = replace(ordered, whole=whole, chunked=chunked).rows()
-
-    def within(addend: str, span: str) -> Column:
-        return F.col(f"{addend}_now") - F.zeroifnull(f"{addend}_{span}")
+    spec = series.spec
+    lengths = {name: span // MICROSECOND for name, span in spans.items()}
+    if min(lengths.values()) <= 0:
+        raise ValueError("a span must be longer than zero")
+    totals = series.ordered.map_parts(
+        partial(_totals_by_difference, spec=spec, lengths=lengths),
+        partial(_totals_by_entry_and_exit, spec=spec, lengths=lengths),
+    )
 
     def mean(sensor: str, span: str) -> Column:
-        total = reduce(operator.add, (within(f"_{sensor}_{part}", span) for part in _PARTS))
-        return F.try_divide(total, within(f"_{sensor}_count", span)).alias(f"{sensor}__mean_{span}")
+        total = reduce(operator.add, (F.col(f"{sensor}_{part}_{span}") for part in _PARTS))
+        return F.try_divide(total, f"{sensor}_count_{span}").alias(f"{sensor}__mean_{span}")
 
-    return totals.select(
+    return totals.rows().select(
         *spec.keys,
         spec.time,
-        *(within("_rows", span).alias(f"n_{span}") for span in spans),
+        *(f"n_{span}" for span in spans),
         *(mean(sensor, span) for sensor in spec.sensors for span in spans),
     )
 
 
-def _split(value: Column) -> tuple[Column, Column, Column]:
-    """Three parts that add up to the value, summed apart so that differences keep their digits.
+def _addends(spec: SeriesSpec) -> dict[str, Column]:
+    """What a row adds to the totals.
 
-    Multiples of a power of two add without rounding, and a spike only disturbs the coarse part.
+    A value is summed in three parts, so that taking it away again loses no digits: multiples of a
+    power of two add without rounding, and a spike disturbs only the coarse part.
     """
-    coarse = F.rint(value / 2.0**16) * 2.0**16
-    medium = F.rint((value - coarse) * 2.0**10) / 2.0**10
-    return coarse, medium, value - coarse - medium
+    addends = {"n": F.lit(1)}
+    for sensor in spec.sensors:
+        value = F.col(sensor)
+        coarse = F.rint(value * 2.0**-16) * 2.0**16
+        medium = F.rint((value - coarse) * 2.0**10) * 2.0**-10
+        addends[f"{sensor}_count"] = flag(value.isNotNull())
+        for part, share in zip(_PARTS, (coarse, medium, value - coarse - medium)):
+            addends[f"{sensor}_{part}"] = share
+    return addends
 
 
-def _totals_by_frame(
-    rows: DataFrame, keys: Sequence[str], addends: Sequence[str], lookbacks: Mapping[str, int]
+def _totals_by_difference(
+    rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]
 ) -> DataFrame:
-    """The totals for series that fit in a task, by frames that only ever grow."""
-    totals = {}
-    for name, lookback in lookbacks.items():
-        frame = Window.partitionBy(*keys).orderBy("_at")
-        frame = frame.rangeBetween(Window.unboundedPreceding, -lookback)
-        totals |= {f"{addend}_{name}": F.sum(addend).over(frame) for addend in addends}
-    return rows.withColumns(totals).drop("_at", *addends)
+    """For series that fit in a task: the total up to now, less the total up to a span ago."""
+    addends = _addends(spec)
+    timeline = Window.partitionBy(*spec.keys).orderBy("_at")
+
+    def totals(lookback: int) -> dict[str, Column]:
+        frame = timeline.rangeBetween(Window.unboundedPreceding, -lookback)
+        return {name: F.sum(name).over(frame) for name in addends}
+
+    rows = rows.withColumns({"_at": to_micros(F.col(spec.time)), **addends}).withColumns(
+        {
+            f"{name}_{span}": total
+            for span, length in {"_now": 0, **lengths}.items()
+            for name, total in totals(length).items()
+        }
+    )
+    differences = (
+        f"zeroifnull(`{name}__now`) - zeroifnull(`{name}_{span}`) AS `{name}_{span}`"
+        for span in lengths
+        for name in addends
+    )
+    return rows.select(*spec.keys, spec.time, *map(F.expr, differences))
 
 
-def _totals_by_lookup(
-    rows: DataFrame, keys: Sequence[str], addends: Sequence[str], lookbacks: Mapping[str, int]
+def _totals_by_entry_and_exit(
+    rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]
 ) -> DataFrame:
-    """The totals for longer series, where the moment a span ago can lie in any chunk."""
-    identity = [name for name in rows.columns if name != "_at" and name not in addends]
-    lookback = F.col("_lookback")
-    probes = rows.select(
-        *identity, "_at", F.explode(F.lit(sorted(set(lookbacks.values())))).alias("_lookback")
-    )
-    found = as_of(
-        probes.withColumn("_at", F.col("_at") - lookback),
-        rows.select(*keys, "_at", *addends),
-        keys,
-        "_at",
-        **{f"{addend}_total": running_sum(F.col(addend), Over.EARLIER) for addend in addends},
-    )
-    return found.groupBy(*identity).agg(
-        *(
-            F.max(F.when(lookback == micros, F.col(f"{addend}_total"))).alias(f"{addend}_{name}")
-            for name, micros in lookbacks.items()
-            for addend in addends
-        )
-    )
+    """For split series: a row enters every total at its time and leaves each one a span later."""
+    delay = F.col("_delay")
+    readings = materialize(rows.select(*spec.keys, spec.time, *spec.sensors))
+    moves = readings.withColumn("_delay", F.explode(F.lit([0, *set(lengths.values())])))
+    moves = moves.withColumns({"_at": to_micros(F.col(spec.time)) + delay, "_enters": delay == 0})
+    signs = {span: flag(delay == 0) - flag(delay == length) for span, length in lengths.items()}
+    totals = {
+        f"{name}_{span}": running_sum(sign * addend, Over.SO_FAR)
+        for name, addend in _addends(spec).items()
+        for span, sign in signs.items()
+    }
+    summed = OrderedRows.of(moves, spec.keys, ["_at", "_enters"]).running(**totals).rows()
+    return summed.where("_enters").select(*spec.keys, spec.time, *totals)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import whole_quotient
-from forewatch.operators.chunks import CHUNK, GROUP, split_large_groups
+from forewatch.operators.chunks import CHUNK, GROUP, Layout, place_in, split_large_groups
 from forewatch.operators.groups import latest_rows
 from forewatch.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ class OrderedRows:
     order: Sequence[str]
     whole: DataFrame | None
     chunked: DataFrame | None = None
-    chunk_rows: int = 0
+    layout: Layout | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -79,22 +79,42 @@ class OrderedRows:
         parts = (part.drop(GROUP, CHUNK) for part in (self.whole, self.chunked) if part is not None)
         return reduce(DataFrame.unionByName, parts)
 
+    def map_parts(
+        self,
+        to_whole: Callable[[DataFrame], DataFrame],
+        to_chunked: Callable[[DataFrame], DataFrame],
+    ) -> Self:
+        """Treat the small groups in one way and the large ones in another."""
+        return replace(
+            self,
+            whole=None if self.whole is None else to_whole(self.whole),
+            chunked=None if self.chunked is None else to_chunked(self.chunked),
+        )
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a change that filters rows or adds columns, one row at a time."""
-        return self._apply(change, change)
+        return self.map_parts(change, change)
+
+    def stored(self) -> Self:
+        """Compute the large groups now. Worthwhile if the rows go on to be used several times."""
+        return self.map_parts(lambda rows: rows, materialize)
 
     def latest(self, version: str) -> Self:
-        """Keep, among rows that tie in the order, the one with the highest version."""
+        """Among rows that tie in the order, which must not be null, keep the highest version."""
 
-        def within_group(rows: DataFrame) -> DataFrame:
-            place = F.struct(*self.order)
-            window = Window.partitionBy(*self.keys).orderBy(*self.order, version)
+        def last_of_ties(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            place = place_in(self.order)
+            window = Window.partitionBy(*partition).orderBy(*self.order, version)
             superseded = F.lead(place).over(window).eqNullSafe(place)
             return rows.withColumn("_old", superseded).where(~F.col("_old")).drop("_old")
 
-        # Ties share a chunk however many they are, so they must shrink before the shuffle.
-        identity = [GROUP, CHUNK, *self.keys, *self.order]
-        return self._apply(within_group, lambda rows: latest_rows(rows, identity, version))
+        def within_chunk(rows: DataFrame) -> DataFrame:
+            if self.layout.crowded:
+                # A flood of copies has to shrink in the map tasks, at the cost of a shuffle.
+                return latest_rows(rows, [GROUP, CHUNK, *self.keys, *self.order], version)
+            return last_of_ties(self.layout.gather(rows), [GROUP, CHUNK])
+
+        return self.map_parts(lambda rows: last_of_ties(rows, self.keys), within_chunk)
 
     def numbered(self) -> Self:
         """Add `pos`, which counts a group's rows from 0, and the group's size `n_rows`."""
@@ -112,7 +132,7 @@ class OrderedRows:
                 }
             )
 
-        return self._apply(within_group, lambda rows: self._across_chunks(rows, columns))
+        return self.map_parts(within_group, lambda rows: self._across_chunks(rows, columns))
 
     def with_neighbours(self, behind: int, ahead: int, columns: FrameColumns) -> Self:
         """Add window expressions that look at most so many rows back and forth. Needs `pos`."""
@@ -124,23 +144,12 @@ class OrderedRows:
 
         Every row marked OWN directly follows the `behind` rows before it in its group.
         """
-        in_order = self._framed(behind, ahead, columns)._apply(
+        in_order = self._framed(behind, ahead, columns).map_parts(
             lambda rows: rows.sortWithinPartitions(*self.keys, *self.order),
             lambda rows: rows.sortWithinPartitions(GROUP, CHUNK, "pos"),
         )
         return in_order.rows()
 
-    def _apply(
-        self,
-        to_whole: Callable[[DataFrame], DataFrame],
-        to_chunked: Callable[[DataFrame], DataFrame],
-    ) -> Self:
-        return replace(
-            self,
-            whole=None if self.whole is None else to_whole(self.whole),
-            chunked=None if self.chunked is None else to_chunked(self.chunked),
-        )
-
     def _windowed(self, spec: Running, partition: Sequence[str]) -> Column:
         return spec.aggregate(spec.value).over(_frame(partition, self.order, spec.over))
 
@@ -156,7 +165,7 @@ class OrderedRows:
             )
             combined[name] = spec.combine(F.col(here), F.col(elsewhere))
         carried = rows.groupBy(GROUP, CHUNK).agg(*totals).withColumns(outside)
-        joined = rows.withColumns(inside).join(carried, [GROUP, CHUNK], "left")
+        joined = self.layout.gather(rows).withColumns(inside).join(carried, [GROUP, CHUNK], "left")
         return joined.withColumns(combined).drop(*inside, *outside)
 
     def _framed(self, behind: int, ahead: int, columns: FrameColumns) -> Self:
@@ -165,16 +174,17 @@ class OrderedRows:
             return rows.withColumns({OWN: F.lit(True), **columns(window)})
 
         def chunk_at(offset: int) -> Column:
-            return whole_quotient(F.greatest(F.col("pos") + offset, F.lit(0)), self.chunk_rows)
+            pos = F.greatest(F.col("pos") + offset, F.lit(0))
+            return whole_quotient(pos, self.layout.chunk_rows)
 
         def with_overlap(rows: DataFrame) -> DataFrame:
             needed_in = F.sequence(chunk_at(-ahead), chunk_at(behind))
             window = Window.partitionBy(GROUP, CHUNK).orderBy("pos")
             own = F.col(CHUNK) == chunk_at(0)
-            copies = rows.withColumn(CHUNK, F.explode(needed_in))
+            copies = self.layout.gather(rows.withColumn(CHUNK, F.explode(needed_in)))
             return copies.withColumns({OWN: own, **columns(window)})
 
-        return self._apply(within_group, with_overlap)
+        return self.map_parts(within_group, with_overlap)
 
 
 def _frame(partition: Sequence[str], order: Sequence[str], over: Over) -> WindowSpec:

@@ -56,9 +56,10 @@ def curves(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _pairs_won_and_all() -> tuple[Column, Column]:
     """Positive-negative pairs, doubled so that a tie counts as a whole number."""
-    beaten_twice = 2 * F.col("true_positives") - F.col("positives")
-    won = F.sum(F.col("negatives").cast("decimal(18,0)") * beaten_twice.cast("decimal(18,0)"))
-    return won, F.sum("positives").cast(BIG_COUNT) * F.sum("negatives") * 2
+    positives = F.nullif(F.col("positives"), F.lit(0)).cast("decimal(18,0)")
+    outscored_twice = (2 * F.col("false_positives") - F.col("negatives")).cast("decimal(18,0)")
+    pairs = F.sum("positives").cast(BIG_COUNT) * F.sum("negatives") * 2
+    return pairs - F.sum(positives * outscored_twice), pairs
 
 
 def roc_auc() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forewatch.functions.clock import MICROSECOND, floor_time, from_micros, to_micros
 from forewatch.functions.numeric import total_of
+from forewatch.operators.chunks import shuffle_partitions
 from forewatch.operators.series import clean_rows
 from forewatch.spec import SeriesSpec
 
@@ -52,7 +53,7 @@ def resample(rows: DataFrame, spec: SeriesSpec, step: timedelta, carry_slots: in
 
 def _all_slots(slots: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Every slot between each series' ends, made piecewise so that a long span is shared out."""
-    partitions = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(slots.sparkSession)
     ends = slots.groupBy(*keys).agg(F.min("_slot").alias("first"), F.max("_slot").alias("last"))
     piece_starts = F.sequence("first", "last", F.lit(_SLOTS_PER_PIECE * width))
     pieces = ends.withColumn("first", F.explode(piece_starts))

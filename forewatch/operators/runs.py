@@ -58,6 +58,6 @@ def fault_runs(series: Series, min_rows: int = 5) -> DataFrame:
         for sensor in spec.sensors
         for name, at in (("pos", pos), ("ts", time))
     }
-    rows = series.ordered.with_neighbours(1, 1, edges).running(**starts).rows()
+    rows = series.ordered.with_neighbours(1, 1, edges).stored().running(**starts).rows()
     runs = rows.select(*spec.keys, F.inline(F.array(*map(run_closed_here, spec.sensors))))
     return runs.where(F.col("sensor").isNotNull())

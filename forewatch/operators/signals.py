@@ -2,7 +2,6 @@
 
 import operator
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import finite, whole_quotient
-from forewatch.operators.chunks import CHUNK, GROUP
+from forewatch.operators.chunks import CHUNK, GROUP, Layout
 from forewatch.operators.series import Series
+from forewatch.sources.scratch import materialize
 
 
 class LagTerm(NamedTuple):
@@ -69,22 +69,25 @@ def decayed_sums(series: Series, sensor: str, decays: Mapping[str, float]) -> Da
     inflow = F.when(pos > 0, F.zeroifnull(sensor)).otherwise(0.0)
     ordered = series.ordered.transform(lambda rows: rows.withColumns(dict.fromkeys(decays, inflow)))
     columns = [*spec.keys, "pos", spec.time, *decays]
-    whole, chunked = ordered.whole, ordered.chunked
-    if whole is not None:
-        in_order = whole.sortWithinPartitions(*spec.keys, *spec.order_by)
-        whole = _accumulate(in_order.select(columns), pos == 0, decays)
-    if chunked is not None:
-        chunked = _accumulate_chunks(chunked.select(GROUP, *columns), ordered.chunk_rows, decays)
-    return replace(ordered, whole=whole, chunked=chunked).rows().select(columns)
 
+    def whole_series(rows: DataFrame) -> DataFrame:
+        in_order = rows.sortWithinPartitions(*spec.keys, *spec.order_by)
+        return _accumulate(in_order.select(columns), pos == 0, decays)
 
-def _accumulate_chunks(rows: DataFrame, size: int, decays: Mapping[str, float]) -> DataFrame:
+    def split_series(rows: DataFrame) -> DataFrame:
+        return _accumulate_chunks(materialize(rows.select(GROUP, *columns)), ordered.layout, decays)
+
+    return ordered.map_parts(whole_series, split_series).rows().select(columns)
+
+
+def _accumulate_chunks(rows: DataFrame, layout: Layout, decays: Mapping[str, float]) -> DataFrame:
     """Seed each chunk with the level at the end of the one before.
 
     Those levels follow the same recurrence, one step per chunk, from what each chunk adds.
     """
+    size = layout.chunk_rows
     place = F.col("pos") % size
-    rows = rows.withColumn(CHUNK, whole_quotient(F.col("pos"), size)).repartition(GROUP, CHUNK)
+    rows = rows.withColumn(CHUNK, whole_quotient(F.col("pos"), size))
     added = rows.groupBy(GROUP, CHUNK).agg(
         *(
             F.sum(F.col(name) * F.pow(decay, size - 1 - place)).alias(f"_level_{name}")
@@ -96,7 +99,8 @@ def _accumulate_chunks(rows: DataFrame, size: int, decays: Mapping[str, float])
         F.col(CHUNK) == 0,
         {f"_level_{name}": decay**size for name, decay in decays.items()},
     )
-    seeded = rows.join(levels.withColumn(CHUNK, F.col(CHUNK) + 1), [GROUP, CHUNK], "left")
+    seeds = levels.withColumn(CHUNK, F.col(CHUNK) + 1)
+    seeded = layout.gather(rows).join(seeds, [GROUP, CHUNK], "left")
     for name, decay in decays.items():
         seed = F.when(place == 0, decay * F.col(f"_level_{name}"))
         seeded = seeded.withColumn(name, F.col(name) + F.zeroifnull(seed)).drop(f"_level_{name}")

@@ -1,12 +1,12 @@
 """Building, refreshing, describing and preparing feature tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewatch.functions import statistics
-from forewatch.functions.numeric import finite, flag
 from forewatch.ml.scaling import FillAndScale, FillAndScaleModel
 from forewatch.ml.training import TrainingSet
 from forewatch.operators.features import window_features
@@ -21,8 +21,8 @@ from forewatch.operators.series import intake, short_series
 from forewatch.operators.splits import is_training, split_by_time
 from forewatch.operators.windows import window_labels
 from forewatch.plans.common import FEATURES, Output, asset_series
+from forewatch.sources.events import ALL_EVENTS, USER_EVENTS, event_readings
 from forewatch.sources.tables import READINGS, read_table
-from forewatch.spec import SeriesSpec
 
 _SPLIT_WINDOW = ["asset_id", "window_idx", "split"]
 
@@ -64,44 +64,21 @@ def custom_window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_features(asset_series(spark, data_dir), chosen).drop("ts", "n_windows", "label")
 
 
-def _event_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events as readings, where an error with a value of 200 or more is an incident.
-
-    Repeated events all count. `copy` tells them apart by where they are stored, so that even a
-    flood of equal ones can be shared between tasks.
-    """
-    value, is_error = finite(F.col("value")), F.col("event_type") == "error"
-    return read_table(spark, data_dir, "events").select(
-        "user_id",
-        "ts",
-        "event_id",
-        value.alias("value"),
-        flag(is_error).alias("is_error"),
-        flag(is_error & (value >= 200)).alias("incident"),
-        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("copy"),
-    )
-
-
 def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features and labels for all events as one long series with no key to divide it by."""
-    spec = SeriesSpec(
-        sensors=["value", "is_error"], order_by=["ts", "event_id", "value", "is_error", "copy"]
-    )
-    return window_features(intake(_event_signals(spark, data_dir), spec)).drop("n_windows")
+    return window_features(intake(event_readings(spark, data_dir), ALL_EVENTS)).drop("n_windows")
 
 
 def event_window_features(
-    spark: SparkSession, data_dir: str, *, window: int = 20, horizon: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: int = USER_EVENTS.window,
+    horizon: int = USER_EVENTS.horizon,
 ) -> DataFrame:
     """Build features and labels for each user's events, from their values and the gaps between."""
-    spec = SeriesSpec(
-        sensors=["value"],
-        keys=["user_id"],
-        order_by=["ts", "event_id", "value", "incident", "copy"],
-        window=window,
-        horizon=horizon,
-    )
-    series = intake(_event_signals(spark, data_dir).dropna(subset=["user_id"]), spec)
+    spec = replace(USER_EVENTS, window=window, horizon=horizon)
+    series = intake(event_readings(spark, data_dir).dropna(subset=["user_id"]), spec)
     return window_features(series.with_gap_sensor("gap_s")).drop("n_windows")
 
 

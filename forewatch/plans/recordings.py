@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forewatch.operators.intervals import DEFAULT_LEAD_UP, label_samples
 from forewatch.operators.series import incident_rate, with_finite_sensors
 from forewatch.operators.signals import LagTerm, lagged_sums
+from forewatch.pipeline import run_early_warning
 from forewatch.plans.common import Output
 from forewatch.sources.csv_series import export_series
-from forewatch.sources.loggers import untimed_runs, with_time_axis
-from forewatch.sources.tables import READINGS, SENSORS, read_table
+from forewatch.sources.loggers import RECORDINGS, untimed_runs, with_time_axis
+from forewatch.sources.scratch import materialize
+from forewatch.sources.tables import SENSORS, read_table
 
 _SAMPLE = ["run_id", "sample_no"]
 
@@ -37,7 +39,7 @@ def labelled_series_export(
 ) -> DataFrame:
     """Give logger samples a time and an incident flag, export them as CSV and read them back."""
     runs = read_table(spark, data_dir, "logger_runs")
-    samples = with_finite_sensors(_labelled_samples(spark, data_dir, *SENSORS), READINGS)
+    samples = with_finite_sensors(_labelled_samples(spark, data_dir, *SENSORS), RECORDINGS)
     series = with_time_axis(samples, runs).select(*_SAMPLE, "ts", *SENSORS, "incident")
     output = Output(spark, out_dir)
     exported = export_series(series, output.path("export"))
@@ -49,6 +51,12 @@ def labelled_series_export(
     return exported
 
 
+def recording_early_warning(spark: SparkSession, data_dir: str, *, model: str = "lr") -> DataFrame:
+    """Run the main job on the recordings, with labels from the marked intervals."""
+    samples = materialize(_labelled_samples(spark, data_dir, *SENSORS).drop("ramp"))
+    return run_early_warning(samples, RECORDINGS, model).threshold_comparison()
+
+
 def leadup_ramp(spark: SparkSession, data_dir: str, *, lead_up: int = DEFAULT_LEAD_UP) -> DataFrame:
     """Grade each sample from 0 to 1 by how close the next incident is."""
     return _labelled_samples(spark, data_dir, lead_up=lead_up)

@@ -1,6 +1,6 @@
 """What the jobs in `recordings` return, in DuckDB SQL."""
 
-from forewatch.plans.common_sql import FINITE_SENSORS, SENSOR_COLUMNS, share
+from forewatch.plans.common_sql import FINITE_SENSORS, SENSOR_COLUMNS, share, windows_of
 
 _GRADED = f"""samples AS (SELECT DISTINCT run_id, sample_no, {FINITE_SENSORS} FROM logger_samples),
 lead_ups AS (
@@ -28,6 +28,15 @@ SELECT run_id, sample_no, origin + to_seconds(sample_no * step_seconds) AS ts, {
        incident
 FROM graded JOIN clocks USING (run_id) WHERE step_seconds > 0"""
 
+RECORDING_WINDOWS = f"""
+WITH {_GRADED},
+series AS (
+    SELECT *, sample_no AS ts, count(*) OVER (PARTITION BY run_id) AS n_rows,
+           row_number() OVER (PARTITION BY run_id ORDER BY sample_no) - 1 AS pos
+    FROM graded),
+{windows_of("run_id")}
+SELECT * FROM windows"""
+
 LEADUP_RAMP = f"WITH {_GRADED} SELECT run_id, sample_no, ramp, incident FROM graded"
 
 LAGGED_CHANNEL_SUMS = f"""

@@ -20,6 +20,7 @@ from forewatch.plans.common import (
     Output,
     asset_series,
 )
+from forewatch.sources.events import ALL_EVENTS, event_readings
 from forewatch.sources.tables import READINGS, read_table
 
 
@@ -55,6 +56,14 @@ def early_warning_logistic(
     return output.table("reports/quality").read()
 
 
+def single_series_early_warning(
+    spark: SparkSession, data_dir: str, *, model: str = "lr"
+) -> DataFrame:
+    """Run the main job on all events as one long series, to try to foresee severe errors."""
+    run = run_early_warning(event_readings(spark, data_dir), ALL_EVENTS, model)
+    return run.threshold_comparison()
+
+
 def model_training(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.clock import sample_time, step_seconds
+from forewatch.sources.tables import SENSORS
+from forewatch.spec import SeriesSpec
+
+# Samples as series, once they have been labelled.
+RECORDINGS = SeriesSpec(sensors=SENSORS, keys=("run_id",), order_by=("sample_no",))
 
 # What a run is taken to have if its start or its step was not noted.
 DEFAULT_START = "2023-01-01 00:00:00"

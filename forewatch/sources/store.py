@@ -161,11 +161,13 @@ class StoredTable:
     def _write(self, rows: DataFrame, batch: str | None) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
         folder = f"{self.path}/{name}"
+        # Measurements rarely repeat, and trying a dictionary on them doubles the time to write.
+        plain = {f"parquet.enable.dictionary#{c}": "false" for c, t in rows.dtypes if t == "double"}
         if self._partition is None:
-            rows.write.save(folder, **self._format)
+            rows.write.save(folder, **plain, **self._format)
             return {batch or "all": name}
         tagged = rows.withColumn(_PARTITION, self._partition)
-        tagged.write.save(folder, partitionBy=_PARTITION, **self._format)
+        tagged.write.save(folder, partitionBy=_PARTITION, **plain, **self._format)
         return {leaf.partition("=")[2]: f"{name}/{leaf}" for leaf in self._files.names(folder)}
 
     def _manifest(self) -> _Manifest:

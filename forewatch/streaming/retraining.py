@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from forewatch.functions.scores import DRIFT_LIMIT, alert, band_counts, stability_index
 from forewatch.ml.linear import LinearModel, Term
-from forewatch.ml.logistic import fit_terms
-from forewatch.operators.blocks import Selection
+from forewatch.ml.logistic import fit_model
 from forewatch.operators.features import feature_function, feature_names
 from forewatch.operators.ranking import operating_points, roc_auc
 from forewatch.operators.series import Series
@@ -166,16 +165,15 @@ class AdaptiveScoring(ForwardOnlyJob):
         [cut] = latest.agg(F.percentile_approx(arrived, 1 - self.policy.test_fraction)).first()
         recent = self._examples.read(self._examples.batches()[-self.policy.training_batches :])
         # Training labels must be complete before the first test window ends.
-        training = recent.where(F.col("closed_by") < cut)
-        [terms] = fit_terms(training, [Selection([*self._features, "label"])])
-        if terms is None:
+        challenger = fit_model(recent.where(F.col("closed_by") < cut), self._features)
+        if challenger is None:
             return champion, {}
-        models = {"champion": champion.terms, "challenger": terms}
+        models = {"champion": champion.terms, "challenger": challenger.terms}
         areas = self._rank(latest.where(arrived >= cut), models)
         if areas["champion"] is None:
             return champion, areas
         if areas["challenger"] > areas["champion"]:
-            champion = _Champion(champion.version + 1, terms)
+            champion = _Champion(champion.version + 1, challenger.terms)
         rescored = LinearModel(champion.terms).transform(fresh)
         bands = list(rescored.agg(*band_counts(F.col("score"))).first())
         return replace(champion, bands=bands, roc_auc=max(areas.values())), areas

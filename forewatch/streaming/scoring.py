@@ -57,6 +57,7 @@ class ForwardOnlyJob(StreamJob):
             .latest(spec.version)
             .running(_latest=running_max(time, Over.EARLIER), _first=running_min(serial, Over.ALL))
             .transform(lambda part: part.where(advances))
+            .stored()
             .numbered()
             .transform(lambda part: part.withColumn("serial", F.zeroifnull("_first") + part.pos))
         )

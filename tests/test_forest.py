@@ -9,7 +9,6 @@ import pytest
 
 from forewatch import ForestSettings, RiskModel, SeriesSpec, run_early_warning
 from forewatch.ml.attribution import read_trees, shapley_values
-from forewatch.ml.forest import gini_importances, groves_of
 from forewatch.plans import scoring, training
 from forewatch.plans.common import FEATURES, Output
 from tests.brute_force import logistic_scores, roc_auc, window_table
@@ -43,13 +42,13 @@ def test_the_planted_signal_is_found(run):
     assert (quality.n_train, quality.n_test) == (2388, 598)
     assert quality.roc_auc >= 0.95
     assert all(row.feature.startswith("signal") for row in run.model.top_features(4).collect())
-    importances = gini_importances(run.model.pipeline, run.model.data.features)
+    importances = run.model.pipeline.stages[-1].importances()
     assert sum(importances.values()) == pytest.approx(1)
     assert tuples(run.model.data.split_positions()) == [(2986, 2388)]
 
 
 def test_groves_share_out_the_trees_and_differ(run):
-    groves = groves_of(run.model.pipeline)
+    groves = run.model.pipeline.stages[-1].groves
     assert [grove.getNumTrees for grove in groves] == [25, 25]
     assert groves[0].featureImportances != groves[1].featureImportances
 
@@ -80,7 +79,7 @@ def test_bad_options_and_one_class_are_rejected(readings, options, complaint):
 def test_shapley_values_match_the_sum_over_all_coalitions(spark, run):
     width = len(run.model.data.features)
     background, *rows = np.random.default_rng(1).normal(1, 1.5, (3, width))
-    for tree in read_trees(spark, groves_of(run.model.pipeline)[0])[:3]:
+    for tree in read_trees(spark, run.model.pipeline.stages[-1].groves[0])[:3]:
         found = shapley_values(tree, background, np.array(rows))
         for row, values in zip(rows, found):
             worth = {

@@ -9,8 +9,10 @@ from pyspark.ml.feature import VectorAssembler
 from forewatch import LinearModel, build_pipeline
 from forewatch.ml.scaling import FillAndScale, Scale
 from forewatch.operators.splits import with_class_weights
-from forewatch.plans import training
+from forewatch.plans import recordings, training
 from forewatch.plans.common import FEATURES, Output
+from forewatch.plans.features_sql import SINGLE_SERIES_FEATURES
+from forewatch.plans.recordings_sql import RECORDING_WINDOWS
 from forewatch.plans.windows_sql import FLAT_WINDOWS
 from forewatch.sources.literal import small_table
 from forewatch.sources.tables import SENSORS
@@ -99,6 +101,28 @@ def test_main_job_with_its_reports(spark, awkward_tables, tmp_path):
     assert compared == [n / 10 for n in range(1, 10)]
 
 
+def assert_threshold_comparison(result, windows, n_windows, features):
+    trains = windows.window_idx < 4 * n_windows // 5
+    train, test = windows[trains], windows[~trains]
+    scores = logistic_scores(train, test, features)
+    assert [row[:5] for row in result.collect()] == [
+        (n / 10, len(train), len(test), test.label.sum(), (scores >= n / 10).sum())
+        for n in range(1, 10)
+    ]
+
+
+def test_main_job_on_one_series_without_a_key(spark, small_tables):
+    windows = run_sql(SINGLE_SERIES_FEATURES, small_tables).to_pandas()
+    result = training.single_series_early_warning(spark, small_tables)
+    assert_threshold_comparison(result, windows, len(windows), list(windows.filter(like="__")))
+
+
+def test_main_job_on_recordings(spark, awkward_tables):
+    windows = run_sql(RECORDING_WINDOWS, awkward_tables).to_pandas()
+    result = recordings.recording_early_warning(spark, awkward_tables)
+    assert_threshold_comparison(result, windows, windows.n_windows, FEATURES)
+
+
 def test_raw_windows_as_features(spark, awkward_tables, windows):
     flat = run_sql(FLAT_WINDOWS, awkward_tables).to_pandas().sort_values(WINDOW)
     values = pd.DataFrame(flat.flat_values.tolist()).add_prefix("value_")
