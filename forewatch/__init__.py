@@ -13,7 +13,8 @@ from forewatch.operators.metrics import alert_breakdown, threshold_table
 from forewatch.operators.ranking import operating_points
 from forewatch.operators.series import Series, intake
 from forewatch.operators.windows import flattened_windows, raw_windows
-from forewatch.pipeline import EarlyWarning, run_early_warning
+from forewatch.pipeline import EarlyWarning, run_early_warning, train_model
+from forewatch.sources.store import StoredTable
 from forewatch.spec import SeriesSpec
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "RiskModel",
     "Series",
     "SeriesSpec",
+    "StoredTable",
     "TrainedModel",
     "TrainingSet",
     "alert_breakdown",
@@ -36,6 +38,7 @@ __all__ = [
     "scoring_features",
     "threshold_table",
     "train",
+    "train_model",
     "window_features",
 ]
 

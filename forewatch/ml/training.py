@@ -32,15 +32,20 @@ from forewatch.spec import SeriesSpec
 _BY_MODEL = ["model_type"]
 
 
+def check_model_type(model_type: str) -> None:
+    """Raise ValueError unless it is `rf` (random forest) or `lr` (logistic regression)."""
+    if model_type not in ("rf", "lr"):
+        raise ValueError(f"model type must be 'rf' or 'lr', not {model_type!r}")
+
+
 def build_pipeline(
     model_type: str, features: Sequence[str], forest: ForestSettings = ForestSettings()
 ) -> Pipeline:
-    """Filling, scaling and a random forest (`rf`) or logistic regression (`lr`), unfitted."""
-    if model_type == "rf":
-        return Pipeline(stages=[FillAndScale(features), BalancedForest(features, forest)])
+    """Filling, scaling and the classifier, not yet fitted."""
+    check_model_type(model_type)
     if model_type == "lr":
         return Pipeline(stages=[BalancedLogistic(features)])
-    raise ValueError(f"model type must be 'rf' or 'lr', not {model_type!r}")
+    return Pipeline(stages=[FillAndScale(features), BalancedForest(features, forest)])
 
 
 @dataclass(frozen=True)

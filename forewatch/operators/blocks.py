@@ -71,8 +71,9 @@ class Blocks:
         answers = self._blocks.mapInArrow(answer_all, _SCHEMA)
         if self._partitions > _DIRECT_PARTITIONS:
             tasks = math.isqrt(self._partitions)
-            answers = answers.repartition(tasks).mapInArrow(merge_all, _SCHEMA)
-            answers = answers.repartition("id").mapInArrow(merge_all, _SCHEMA)
+            # By origin rather than in turn, so that a retried task's answers go to the same place.
+            for key in (F.spark_partition_id(), F.col("id")):
+                answers = answers.repartition(tasks, key).mapInArrow(merge_all, _SCHEMA)
         return _merge_by_id(((n, _from_bytes(data)) for n, data in answers.collect()), merge)
 
     def derive(self, questions: Mapping[int, Question], columns: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Keeping stored series and features current as readings arrive, come late or are corrected."""
 
 from collections import defaultdict
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forewatch.operators.features import feature_function, feature_names, window_features
-from forewatch.operators.groups import latest_rows, top_rows
-from forewatch.operators.series import Series, clean_rows, intake, with_finite_sensors
+from forewatch.operators.features import feature_function, feature_names
+from forewatch.operators.series import clean_rows, intake, with_finite_sensors
 from forewatch.operators.sliding import slide
 from forewatch.operators.windows import horizon_label, is_labelled
 from forewatch.sources.scratch import materialize, scratch_path
@@ -58,28 +58,32 @@ def merge_daily_arrivals(
 
 
 class FeatureTable:
-    """Stored window features, with the clean series that they come from, under one folder."""
+    """Stored window features, with the clean series that they come from, under one folder.
+
+    Both are partitioned by day. A third, small table counts each series' rows per day, so that a
+    refresh can tell which days it needs without reading the history.
+    """
 
     FIRST_BUILD = "first_build"
 
     def __init__(self, spark: SparkSession, path: str, spec: SeriesSpec):
+        if spec.version is None or len(spec.order_by) > 1:
+            raise ValueError("a feature table needs series ordered by time alone, with a version")
         self._spec = spec
         self._identity = [*spec.keys, spec.time]
-        self._features = feature_names(spec.sensors)
-        self._series = StoredTable(spark, f"{path}/series", partition_by=F.to_date(spec.time))
-        self._windows = StoredTable(spark, f"{path}/windows", partition_by=F.to_date(spec.time))
+        self._day = F.to_date(spec.time)
+        self._series = StoredTable(spark, f"{path}/series", partition_by=self._day)
+        self._day_sizes = StoredTable(spark, f"{path}/day_sizes")
+        self._windows = StoredTable(spark, f"{path}/windows", partition_by=self._day)
 
     def build(self, readings: DataFrame) -> None:
         """Store the first readings and all their windows, unless that is already done."""
         batch = self.FIRST_BUILD
+        if batch in self._windows.batches():
+            return
         self._series.replace(self._series.clustered(self._stamped(readings, batch)), batch)
-        windows = window_features(intake(readings, self._spec)).select(
-            *self._identity,
-            *self._features,
-            "label",
-            F.lit(batch).alias("created_in"),
-            F.lit(batch).alias("updated_in"),
-        )
+        self._day_sizes.replace(self._count_days(self._series.read(), batch), batch)
+        windows = self._affected_windows(self._series.read(), batch)
         self._windows.replace(self._windows.clustered(windows), batch)
 
     def refresh(self, readings: DataFrame, batch: str) -> None:
@@ -90,10 +94,15 @@ class FeatureTable:
         """
         if batch in self._windows.batches():
             return
-        self._series.merge(self._stamped(readings, batch), self._keep_winners, batch)
-        windows = self._windows_around_changes(batch).withColumns(
-            {"created_in": F.lit(batch), "updated_in": F.lit(batch)}
-        )
+        days = self._series.partitions_of(readings.dropna(subset=[self._spec.time]))
+        merged = self._keep_winners(self._series.read(days), self._stamped(readings, batch))
+        self._series.replace_partitions(self._series.clustered(merged), days, batch)
+
+        other_days = self._day_sizes.read().where(~F.col("day").isin(days))
+        recounted = self._count_days(self._series.read(days), batch)
+        self._day_sizes.replace(recounted.unionByName(other_days), batch)
+
+        windows = self._affected_windows(self._rows_near_changes(batch), batch)
         self._windows.merge(windows, self._keep_origin, batch)
 
     def read(self, batch: str) -> DataFrame:
@@ -103,8 +112,8 @@ class FeatureTable:
             .when(F.col("updated_in") == batch, "updated")
             .otherwise("unchanged")
         )
-        columns = [*self._identity, change.alias("change"), *self._features, "label"]
-        return self._windows.read().select(*columns)
+        values = [*feature_names(self._spec.sensors), "label"]
+        return self._windows.read().select(*self._identity, change.alias("change"), *values)
 
     def _stamped(self, readings: DataFrame, batch: str) -> DataFrame:
         spec = self._spec
@@ -112,43 +121,68 @@ class FeatureTable:
         return clean_rows(readings, spec).select(*columns, F.lit(batch).alias("loaded_in"))
 
     def _keep_winners(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        version = self._spec.version
-        unseen = new.join(stored, [*self._identity, version], "left_anti")
-        return latest_rows(stored.unionByName(unseen), self._identity, version)
+        held, offered, version = F.col("held"), F.col("offered"), self._spec.version
+        wins = held.isNull() | (offered[version] > held[version])
+        winner = F.when(wins, offered).otherwise(held).alias("winner")
+        return self._paired(stored, new).select(winner).select("winner.*")
 
     def _keep_origin(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        origins = stored.select(*self._identity, F.col("created_in").alias("_origin"))
-        rewritten = new.join(origins, self._identity, "left")
-        rewritten = rewritten.withColumn("created_in", F.coalesce("_origin", "created_in"))
-        return stored.join(new, self._identity, "left_anti").unionByName(rewritten.drop("_origin"))
-
-    def _changed_stretches(self, batch: str) -> Series:
-        """Each changed series from one window span before its first change."""
-        spec, stored = self._spec, self._series.read()
-        time, keys = F.col(spec.time), list(spec.keys)
-        changed = stored.where(F.col("loaded_in") == batch)
-        since = changed.groupBy(keys).agg(F.min(time).alias("_since"))
-        rows = stored.join(since, keys) if keys else stored.withColumn("_since", since.scalar())
-        earlier = time < F.col("_since")
-        lead_in = top_rows(rows.where(earlier), keys, [time.desc()], spec.span - 1).drop("rank")
-        return intake(materialize(rows.where(~earlier).unionByName(lead_in)), spec)
-
-    def _windows_around_changes(self, batch: str) -> DataFrame:
-        spec = self._spec
+        origin = F.coalesce("held.created_in", "offered.created_in")
+        winner = F.coalesce("offered", "held").withField("created_in", origin).alias("winner")
+        return self._paired(stored, new).select(winner).select("winner.*")
+
+    def _paired(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """For each series and time, the whole stored row as `held` and the new as `offered`."""
+        held = stored.select(*self._identity, F.struct(*new.columns).alias("held"))
+        offered = new.select(*self._identity, F.struct(*new.columns).alias("offered"))
+        return held.join(offered, self._identity, "full")
+
+    def _count_days(self, rows: DataFrame, batch: str) -> DataFrame:
+        return rows.groupBy(*self._spec.keys, self._day.cast("string").alias("day")).agg(
+            F.count("*").alias("n_rows"),
+            F.when(F.max(F.col("loaded_in") == batch), batch).alias("changed_in"),
+        )
+
+    def _rows_near_changes(self, batch: str) -> DataFrame:
+        """The days of each series that lie within one window span of a day the batch changed.
+
+        Days in between are left out. Windows that seem to bridge them hold no changed row.
+        """
+        keys, size, end = self._spec.keys, F.col("n_rows"), F.col("end")
+        changed = F.col("changed_in") == batch
+        # One row per day, so a series' partition stays small however dense the series is.
+        forward, backward = (Window.partitionBy(*keys).orderBy(by("day")) for by in (F.asc, F.desc))
+        since_change = (end - size) - F.max(F.when(changed, end)).over(forward)
+        until_change = F.min(F.when(changed, end - size)).over(backward) - end
+        near = materialize(
+            self._day_sizes.read()
+            .withColumn("end", F.sum(size).over(forward))
+            .withColumn("rows_between", F.least(since_change, until_change))
+            .where(F.col("rows_between") < self._spec.span - 1)
+            .select(*keys, "day")
+        )
+        rows = self._series.read({day for (day,) in near.select("day").distinct().collect()})
+        dated = rows.withColumn("day", self._day.cast("string"))
+        return materialize(dated.join(near, near.columns, "left_semi").drop("day"))
+
+    def _affected_windows(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The windows that have a row of the batch in their history or horizon."""
+        spec = replace(self._spec, version=None)
         behind, changed = spec.window - 1, F.col("loaded_in") == batch
-        rows = self._changed_stretches(batch).ordered.neighbourhoods(
-            behind,
-            spec.horizon,
-            lambda rows: {
+
+        def marks(rows: WindowSpec) -> dict[str, Column]:
+            until_horizon = rows.rowsBetween(Window.unboundedPreceding, spec.horizon)
+            return {
                 "label": horizon_label(spec.label, spec.horizon, rows),
-                "_affected": F.max(changed).over(rows.rowsBetween(-behind, spec.horizon)),
-            },
-        )
-        return slide(
-            rows,
+                "_last_change": F.max(F.when(changed, F.col("pos"))).over(until_horizon),
+            }
+
+        windows = slide(
+            intake(rows, spec).ordered.neighbourhoods(behind, spec.horizon, marks),
             spec.sensors,
             spec.window,
             feature_function(spec.sensors),
-            at=is_labelled(spec) & F.col("_affected"),
+            at=is_labelled(spec) & (F.col("_last_change") >= F.col("pos") - behind),
             keep=[*self._identity, "label"],
         )
+        return windows.withColumns({"created_in": F.lit(batch), "updated_in": F.lit(batch)})

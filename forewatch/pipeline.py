@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, check_thresholds
 from forewatch.ml.forest import ForestSettings
-from forewatch.ml.training import TrainedModel, TrainingSet, build_pipeline
-from forewatch.operators.features import feature_names
+from forewatch.ml.training import TrainedModel, TrainingSet, check_model_type, train
 from forewatch.operators.metrics import QUALITY_COLUMNS, threshold_table
 from forewatch.operators.series import Series, incident_rate, intake, short_series
 from forewatch.operators.splits import DEFAULT_TEST_FRACTION, check_test_fraction
@@ -44,6 +43,17 @@ class EarlyWarning:
         }
 
 
+def train_model(
+    readings: DataFrame,
+    spec: SeriesSpec,
+    model_type: str = "rf",
+    test_fraction: float = DEFAULT_TEST_FRACTION,
+    forest: ForestSettings = ForestSettings(),
+) -> TrainedModel:
+    """Fit a model to `readings`; it comes with both splits, the split positions and its scores."""
+    return run_early_warning(readings, spec, model_type, test_fraction, forest=forest).model
+
+
 def run_early_warning(
     readings: DataFrame,
     spec: SeriesSpec,
@@ -58,10 +68,10 @@ def run_early_warning(
     data is read; training data of only one class is rejected too.
     """
     spec.validate(readings)
-    pipeline = build_pipeline(model_type, feature_names(spec.sensors), forest)
+    check_model_type(model_type)
     check_test_fraction(test_fraction)
     check_thresholds(threshold)
 
     series = intake(readings, spec)
-    data = TrainingSet.of_series(series, test_fraction)
-    return EarlyWarning(series, TrainedModel(model_type, pipeline.fit(data.train), data), threshold)
+    model = train(TrainingSet.of_series(series, test_fraction), model_type, forest)
+    return EarlyWarning(series, model, threshold)

@@ -12,7 +12,7 @@ from forewatch.ml.training import TrainingSet, train
 from forewatch.operators.features import window_features
 from forewatch.operators.splits import DEFAULT_TEST_FRACTION, is_training, split_by_time
 from forewatch.operators.windows import raw_value_columns, raw_value_names
-from forewatch.pipeline import run_early_warning
+from forewatch.pipeline import run_early_warning, train_model
 from forewatch.plans.common import (
     CANDIDATE_HORIZONS,
     CANDIDATE_WINDOWS,
@@ -77,11 +77,11 @@ def model_training(
     """Split by time, fit a model and score every held-out window.
 
     Reports the test metrics, the per-class table and a forest's ten most important features. For
-    the fitted pipeline, both splits and the split positions, call `run_early_warning` itself.
+    the fitted pipeline, both splits and the split positions, call `train_model` itself.
     """
     spec = replace(READINGS, window=window, horizon=horizon)
     readings = read_table(spark, data_dir, "readings")
-    trained = run_early_warning(readings, spec, model, test_fraction).model
+    trained = train_model(readings, spec, model, test_fraction)
     Output(spark, out_dir).report(
         metrics=trained.metrics(),
         classes=trained.class_report(),

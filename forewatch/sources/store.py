@@ -49,6 +49,7 @@ class StoredTable:
         self._partition = None if partition_by is None else partition_by.cast("string")
         self._format = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
+        self._last_seen = _Manifest()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -56,21 +57,22 @@ class StoredTable:
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return self._manifest().batches
+        return list(self._manifest().batches)
 
     def properties(self) -> dict[str, Any]:
         """The facts that were stored along with the rows."""
-        return self._manifest().properties
+        return dict(self._manifest().properties)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
         return [f"{self.path}/{name}" for name in self._manifest().folders.values()]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders without current rows, which a retention job may clear between writes."""
+    def superseded(self) -> list[str]:
+        """Old manifests and unused folders, which a retention job may remove between writes."""
         current = {name.split("/")[1] for name in self._manifest().folders.values()}
-        written = self._files.names(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in current]
+        old = [f"manifests/{name}" for name in self._files.names(f"{self.path}/manifests")[:-1]]
+        old += [f"data/{n}" for n in self._files.names(f"{self.path}/data") if n not in current]
+        return [f"{self.path}/{name}" for name in old]
 
     def read(
         self, partitions: Collection[str] | None = None, *, or_like: DataFrame | None = None
@@ -114,8 +116,9 @@ class StoredTable:
             batches=manifest.batches + ([] if batch is None else [batch]),
             properties=manifest.properties | properties,
         )
-        name = f"{committed.version:012d}.json"
-        self._files.create_text(f"{self.path}/manifests", name, json.dumps(asdict(committed)))
+        text = json.dumps(asdict(committed))
+        self._files.create_text(f"{self.path}/manifests", _file_name(committed.version), text)
+        self._last_seen = _Manifest(**json.loads(text))
 
     def append(self, rows: DataFrame, batch: str, **properties: Any) -> None:
         """Add a batch to a table without `partition_by`; the batch is its own partition."""
@@ -171,8 +174,14 @@ class StoredTable:
         return {leaf.partition("=")[2]: f"{name}/{leaf}" for leaf in self._files.names(folder)}
 
     def _manifest(self) -> _Manifest:
-        folder = f"{self.path}/manifests"
-        names = self._files.names(folder)
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
+        """The newest manifest. They are only listed if the last one seen is no longer that."""
+        folder, seen = f"{self.path}/manifests", self._last_seen.version
+        present = (self._files.exists(f"{folder}/{_file_name(n)}") for n in (seen, seen + 1))
+        if list(present) != [True, False] and (names := self._files.names(folder)):
+            text = self._files.read_text(f"{folder}/{names[-1]}")
+            self._last_seen = _Manifest(**json.loads(text))
+        return self._last_seen
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -44,6 +44,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, StoredTable] = {}
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work; by default, the single input as it is."""
@@ -67,8 +68,10 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def table(self, name: str, partition_by: Column | None = None) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        """One of the job's tables. The first call for a name fixes its partitioning."""
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        return self._tables[name]
 
     def _run(self, rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -112,6 +115,7 @@ class SettlingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = HOUR):
         super().__init__(spark, folder)
         self.lateness = lateness
+        self._results = self.table("results", F.col("settled_in"))
 
     @abstractmethod
     def pieces(self, rows: DataFrame) -> DataFrame:
@@ -142,13 +146,14 @@ class SettlingJob(StreamJob):
         pieces = self.pieces(rows.where(expected))
         pieces = pieces.unionByName(carry.read(or_like=pieces))
         step = self.step(pieces, from_micros(F.lit(previous)), from_micros(F.lit(settled)))
-        results = self.table("results", F.when(step.is_final, batch).otherwise(self._OPEN))
-        results.replace_partitions(step.results, [self._OPEN], batch)
+        settled_in = F.when(step.is_final, batch).otherwise(self._OPEN)
+        results = step.results.withColumn("settled_in", settled_in)
+        self._results.replace_partitions(results, [self._OPEN], batch)
         carry.replace(step.carry, batch, settled=settled)
 
     def result(self) -> DataFrame:
         """The final results, and the open ones as they stand."""
-        return self.table("results").read()
+        return self._results.read().drop("settled_in")
 
 
 @contextmanager

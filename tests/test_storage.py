@@ -7,6 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from forewatch import SeriesSpec, intake, window_features
+from forewatch.operators.incremental import FeatureTable
 from forewatch.plans import (
     features,
     features_sql,
@@ -37,7 +39,7 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
     before, old_folders = table.read(), table.folders()
     table.replace(pairs(spark, b=2))
     assert (tuples(before), tuples(table.read())) == ([("a", 1)], [("b", 2)])
-    assert table.superseded_folders() == old_folders
+    assert table.superseded() == [f"{tmp_path}/manifests/000000000001.json", *old_folders]
 
 
 def test_a_batch_is_applied_once(spark, tmp_path):
@@ -104,6 +106,26 @@ def test_a_refresh_can_be_repeated_after_a_stop(spark, awkward_tables, tmp_path)
         assert_same_rows(refreshed, run_sql(features_sql.FEATURE_TABLE_REFRESH, awkward_tables))
 
 
+def test_a_refresh_reaches_exactly_one_span_across_sparse_days(spark, tmp_path):
+    spec = SeriesSpec(sensors=["x"], keys=["key"], version="version", window=3, horizon=2)
+
+    def readings(days, version):
+        rows = [(1, datetime(2024, 1, day), version, day * version, day % 7 // 6) for day in days]
+        schema = "key int, ts timestamp_ntz, version int, x double, incident int"
+        return small_table(spark, rows, schema)
+
+    first, corrections, stale = readings(range(1, 29), 2), readings([6, 21], 3), readings([13], 1)
+    table = FeatureTable(spark, str(tmp_path), spec)
+    table.build(first)
+    table.refresh(corrections.union(stale), "later")
+
+    refreshed = table.read("later")
+    rebuilt = window_features(intake(first.union(corrections), spec))
+    assert_same_rows(refreshed.drop("change"), rebuilt.drop("window_idx", "n_windows"))
+    updated = [row.ts.day for row in refreshed.where("change != 'unchanged'").collect()]
+    assert sorted(updated) == [*range(4, 9), *range(19, 24)]
+
+
 def test_labels_are_filled_in_as_readings_arrive(spark, awkward_tables, tmp_path):
     early, out_dir = str(tmp_path / "early"), str(tmp_path / "out")
     for name, kept in {"readings": "reading_id < 200", "score_log": "score_id < 500"}.items():
