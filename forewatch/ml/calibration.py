@@ -79,8 +79,7 @@ def fit_isotonic(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
     Pooling may be done in any order, so a large group is pooled chunk by chunk first. That leaves
     few steps, since n rows allow only about n**(2/3) different rates.
     """
-    usable = fitting.join(_fittable(fitting, keys), list(keys), "left_semi")
-    pools = score_counts(usable, keys).select(
+    pools = score_counts(fitting, keys).select(
         *keys,
         F.col("score").alias("low"),
         F.col("score").alias("high"),
@@ -93,7 +92,8 @@ def fit_isotonic(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
         chunked = _pool(chunked.drop(GROUP), [*keys, CHUNK]).withColumn(CHUNK, wider)
         pools = pools.unionByName(_pool(chunked, [*keys, CHUNK]).drop(CHUNK))
     rate = (F.col("positives") / F.col("n_rows")).alias("rate")
-    return _pool(pools, keys).select(*keys, "low", "high", rate)
+    steps = _pool(pools, keys).select(*keys, "low", "high", rate)
+    return steps.join(_fittable(fitting, keys), list(keys), "left_semi")
 
 
 def _pool(pools: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -204,12 +204,13 @@ def as_of(
     Facts whose `at` is no greater than the probe's are EARLIER, the others LATER. Both sides are
     sorted into one sequence, so no pairs are formed. The sides may share only `keys` and `at`.
     """
-    is_probe = F.col("_probe")
-    sequence = probes.withColumn("_probe", F.lit(True)).unionByName(
-        facts.withColumn("_probe", F.lit(False)), allowMissingColumns=True
+    # A fact's null turn sorts first. Probes at one place can go in any order, and so be cut apart.
+    is_probe = F.col("_turn").isNotNull()
+    sequence = probes.withColumn("_turn", F.hash(*probes.columns)).unionByName(
+        facts, allowMissingColumns=True
     )
     of_facts = {
         name: spec._replace(value=F.when(~is_probe, spec.value)) for name, spec in columns.items()
     }
-    ordered = OrderedRows.of(materialize(sequence), keys, [at, "_probe"])
+    ordered = OrderedRows.of(materialize(sequence), keys, [at, "_turn"])
     return ordered.running(**of_facts).rows().where(is_probe).select(*probes.columns, *columns)

@@ -95,17 +95,26 @@ def summarise(series: Series) -> DataFrame:
     return totals.withColumn("incident_rate", ratio(F.col("n_flagged"), F.col("n_rows")))
 
 
-def incident_rate(rows: DataFrame, label: str) -> DataFrame:
-    """One row: how many clean rows there are, and the share of them in an incident."""
-    n_rows = F.count("*")
-    return rows.agg(n_rows.alias("n_rows"), ratio(F.sum(label), n_rows).alias("incident_rate"))
+def series_lengths(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """For each series among clean rows, its `n_rows` and how many of them are flagged."""
+    return rows.groupBy(*spec.keys).agg(
+        F.count("*").alias("n_rows"), F.sum(spec.label).alias("n_flagged")
+    )
+
+
+def incident_rate(lengths: DataFrame) -> DataFrame:
+    """From `series_lengths`, the number of all rows and the share of them in an incident."""
+    n_rows = total_of(F.col("n_rows"))
+    rate = ratio(F.sum("n_flagged"), n_rows)
+    return lengths.agg(n_rows.alias("n_rows"), rate.alias("incident_rate"))
 
 
-def short_series(series: Series) -> DataFrame:
-    """The series that give no labelled window, with their lengths."""
+def short_series(series: Series, lengths: DataFrame | None = None) -> DataFrame:
+    """The series that give no labelled window. Pass their `series_lengths` if already known."""
     spec = series.spec
-    lengths = series.rows().groupBy(*spec.keys).agg(F.count("*").alias("n_rows"))
-    return lengths.where(F.col("n_rows") < spec.span)
+    if lengths is None:
+        lengths = series_lengths(series.rows(), spec)
+    return lengths.where(F.col("n_rows") < spec.span).select(*spec.keys, "n_rows")
 
 
 def audit(rows: DataFrame, spec: SeriesSpec, register: DataFrame | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from forewatch.functions.scores import DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, ch
 from forewatch.ml.forest import ForestSettings
 from forewatch.ml.training import TrainedModel, TrainingSet, check_model_type, train
 from forewatch.operators.metrics import QUALITY_COLUMNS, threshold_table
-from forewatch.operators.series import Series, incident_rate, intake, short_series
+from forewatch.operators.series import Series, incident_rate, intake, series_lengths, short_series
 from forewatch.operators.splits import DEFAULT_TEST_FRACTION, check_test_fraction
 from forewatch.operators.windows import label_balance
+from forewatch.sources.scratch import materialize
 from forewatch.spec import SeriesSpec
 
 
@@ -32,13 +33,14 @@ class EarlyWarning:
         table = threshold_table(self.model.points, ["model_type"], thresholds)
         columns = ["threshold", "n_train", "n_test", *QUALITY_COLUMNS]
         sized = self.model.data.with_sizes(table).select(columns)
-        return sized.orderBy("threshold").limit(len(thresholds))
+        return sized.repartition(1).sortWithinPartitions("threshold")
 
     def input_reports(self) -> dict[str, DataFrame]:
         """What went in: series too short to use, rows and incident rate, and class balance."""
+        lengths = materialize(series_lengths(self.series.rows(), self.series.spec))
         return {
-            "short_series": short_series(self.series),
-            "incident_rate": incident_rate(self.series.rows(), self.series.spec.label),
+            "short_series": short_series(self.series, lengths),
+            "incident_rate": incident_rate(lengths),
             "class_balance": label_balance(self.model.data.windows),
         }
 

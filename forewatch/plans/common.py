@@ -1,9 +1,9 @@
 """Where a job reads its series from and puts its tables and reports."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from forewatch.concurrency import side_by_side
 from forewatch.ml.linear import LinearModel
 from forewatch.operators.features import feature_names
 from forewatch.operators.series import Series, intake
-from forewatch.sources.scratch import unused_path
+from forewatch.sources.scratch import scratch_scope, unused_path
 from forewatch.sources.store import StoredTable
 from forewatch.sources.tables import READINGS, SENSORS, read_table
 
@@ -41,6 +41,17 @@ def stored_model(spark: SparkSession, data_dir: str) -> LinearModel:
     return LinearModel.from_table(read_table(spark, data_dir, "model_terms"), FEATURES)
 
 
+def clears_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose result is stored or small: drop its intermediate tables when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 class Output:
     """A job's output folder. Running the job again replaces what it published there."""
 

@@ -14,7 +14,7 @@ from forewatch.operators.score_log import (
     once_each,
     unusable_counts,
 )
-from forewatch.plans.common import Output
+from forewatch.plans.common import Output, clears_scratch
 from forewatch.sources.tables import read_table
 
 
@@ -26,6 +26,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return operating_points(_scored(spark, data_dir), MODEL)
 
 
+@clears_scratch
 def evaluation_report(
     spark: SparkSession,
     data_dir: str,

@@ -19,8 +19,7 @@ from forewatch.operators.profiles import (
 )
 from forewatch.operators.series import intake, short_series
 from forewatch.operators.splits import is_training, split_by_time
-from forewatch.operators.windows import window_labels
-from forewatch.plans.common import FEATURES, Output, asset_series
+from forewatch.plans.common import FEATURES, Output, asset_series, clears_scratch
 from forewatch.sources.events import ALL_EVENTS, USER_EVENTS, event_readings
 from forewatch.sources.tables import READINGS, read_table
 
@@ -42,6 +41,7 @@ def feature_table_build(
     return Output(spark, out_dir).publish("features", features, reports)
 
 
+@clears_scratch
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: str = "2024-03-04"
 ) -> DataFrame:
@@ -84,12 +84,14 @@ def event_window_features(
 
 def feature_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe each feature by its count, mean, spread, exact quartiles and range."""
-    series = asset_series(spark, data_dir)
-    profile = exact_profile(window_features(series), FEATURES)
+    windows = window_features(asset_series(spark, data_dir))
+    # The label is never missing, so its count is the size of the table.
+    described, is_label = exact_profile(windows, [*FEATURES, "label"]), F.col("feature") == "label"
+    profile = described.where(~is_label)
     measures = profile.drop("feature", "n_values").columns
     Output(spark, out_dir).report(
-        feature_table=window_labels(series).agg(
-            F.count("*").alias("n_windows"),
+        feature_table=described.where(is_label).select(
+            F.col("n_values").alias("n_windows"),
             F.lit(len(FEATURES)).alias("n_features"),
             F.lit(list(FEATURES)).alias("columns"),
         ),

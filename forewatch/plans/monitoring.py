@@ -14,13 +14,14 @@ from forewatch.operators.score_log import (
     labelled_scores,
     valid_scores,
 )
-from forewatch.plans.common import Output, asset_series
+from forewatch.plans.common import Output, asset_series, clears_scratch
 from forewatch.sources.store import StoredTable
 from forewatch.sources.tables import read_table
 
 _MODEL_PERIOD = [*MODEL, "period"]
 
 
+@clears_scratch
 def score_label_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forewatch.operators.intervals import DEFAULT_LEAD_UP, label_samples
-from forewatch.operators.series import incident_rate, with_finite_sensors
+from forewatch.operators.series import incident_rate, series_lengths, with_finite_sensors
 from forewatch.operators.signals import LagTerm, lagged_sums
 from forewatch.pipeline import run_early_warning
-from forewatch.plans.common import Output
+from forewatch.plans.common import Output, clears_scratch
 from forewatch.sources.csv_series import export_series
 from forewatch.sources.loggers import RECORDINGS, untimed_runs, with_time_axis
 from forewatch.sources.scratch import materialize
@@ -34,6 +34,7 @@ def _labelled_samples(
     return label_samples(samples, intervals, ["run_id"], "sample_no", lead_up)
 
 
+@clears_scratch
 def labelled_series_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -45,7 +46,7 @@ def labelled_series_export(
     exported = export_series(series, output.path("export"))
     output.report(
         untimed_runs=untimed_runs(read_table(spark, data_dir, "logger_samples"), runs),
-        incident_rate=incident_rate(exported, "incident"),
+        incident_rate=incident_rate(series_lengths(exported, RECORDINGS)),
         first_rows=exported.orderBy(_SAMPLE).limit(5),
     )
     return exported

@@ -11,7 +11,7 @@ from forewatch.ml.attribution import explain_scores
 from forewatch.ml.training import RiskModel, TrainingSet, train
 from forewatch.operators.features import scoring_features
 from forewatch.operators.score_log import MODEL, labelled_scores
-from forewatch.plans.common import Output, asset_series, stored_model
+from forewatch.plans.common import Output, asset_series, clears_scratch, stored_model
 from forewatch.sources.tables import READINGS, read_table
 
 
@@ -36,6 +36,7 @@ def alert_explanations(spark: SparkSession, data_dir: str, *, count: int = 3) ->
     return stored_model(spark, data_dir).explain_alerts(windows, ["asset_id", "ts"], count)
 
 
+@clears_scratch
 def saved_forest_latest_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from forewatch.operators.intervals import ticket_coverage
 from forewatch.operators.resample import resample
 from forewatch.operators.runs import incident_runs
 from forewatch.operators.series import audit, clean_rows, intake, preview, require_sound, summarise
-from forewatch.plans.common import Output, asset_series
+from forewatch.plans.common import Output, asset_series, clears_scratch
 from forewatch.sources.csv_series import line_schema, parse_lines
 from forewatch.sources.scratch import materialize
 from forewatch.sources.tables import READINGS, SENSORS, read_table
@@ -41,6 +41,7 @@ def csv_series_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.select("line_id", "asset_id", "status", *fields)
 
 
+@clears_scratch
 def series_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each day's arrivals, late rows and corrections included, into a stored series table."""
     readings = read_table(spark, data_dir, "readings")

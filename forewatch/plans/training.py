@@ -19,11 +19,13 @@ from forewatch.plans.common import (
     FEATURES,
     Output,
     asset_series,
+    clears_scratch,
 )
 from forewatch.sources.events import ALL_EVENTS, event_readings
 from forewatch.sources.tables import READINGS, read_table
 
 
+@clears_scratch
 def early_warning(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +107,7 @@ def logistic_coefficients(
     return Output(spark, out_dir).publish("model_terms", model.to_table(spark))
 
 
+@clears_scratch
 def forest_feature_importances(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """List the features that the forest relies on most."""
     return train(TrainingSet.of_series(asset_series(spark, data_dir)), "rf").top_features(count)
@@ -124,17 +127,20 @@ def forest_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.with_sizes(both).select("model_type", *data.sizes, *measures)
 
 
+@clears_scratch
 def walk_forward_validation(spark: SparkSession, data_dir: str, *, blocks: int = 5) -> DataFrame:
     """Train on growing stretches of history and test on each later one, to see quality age."""
     return walk_forward(asset_series(spark, data_dir), blocks)
 
 
+@clears_scratch
 def window_horizon_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the candidate window sizes and horizons, to choose how much history and notice to use."""
     series = asset_series(spark, data_dir)
     return search_window_shapes(series, CANDIDATE_WINDOWS, CANDIDATE_HORIZONS)
 
 
+@clears_scratch
 def sensor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which sensors matter by refitting without each one in turn."""
     return leave_one_sensor_out(asset_series(spark, data_dir))

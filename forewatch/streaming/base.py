@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -178,6 +180,14 @@ def without_repeats(
     Without `remember`, ids are kept for good, so a repeat is caught however late it comes. With
     it the state is bounded, and rows that lag the feed's `arrival` time by more are discarded.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[identity], return_index=True)
+            yield batch.take(firsts)
+
+    # On a stream Spark drops repeats only after the shuffle, which a flood of them would skew.
+    stream = stream.mapInArrow(thin_out, stream.schema)
     if remember is None:
         return stream.dropDuplicates([identity])
     # A watermark starts at 1970 and would discard anything older, so the count starts at year 1.

@@ -1,7 +1,8 @@
 """Small helpers for building inputs and looking at results."""
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -9,6 +10,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,18 +41,32 @@ class Stopped(Exception):
     """Stands in for a crash."""
 
 
-def stopping_at(table: str, batch: str):
-    """Fail after the named table has written a batch's files, but before it commits them."""
-    create = FileSystem.create_text
+def stopping_at(batch: str, *tables: str):
+    """Fail once per table: after it has written the batch's files, but before it commits them."""
+    create, waiting = FileSystem.create_text, set(tables)
 
     def create_or_stop(files: FileSystem, folder: str, name: str, text: str) -> None:
-        if folder.endswith(f"/{table}/manifests") and batch in json.loads(text)["batches"]:
-            raise Stopped(f"stopped at {batch}")
+        for table in list(waiting):
+            if folder.endswith(f"/{table}/manifests") and batch in json.loads(text)["batches"]:
+                waiting.remove(table)
+                raise Stopped(f"stopped at {batch}")
         create(files, folder, name, text)
 
     return patch.object(FileSystem, "create_text", create_or_stop)
 
 
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, work: Callable[[str], Any]
+) -> Iterator[dict[str, Future]]:
+    """Start `work` for the `name` of each selected test in a module; alone it leaves cores idle."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(c.callspec.params["name"] for c in cases if "name" in c.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Sequence[Any]]) -> None:
     """Store rows as one of the standard input tables."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

@@ -97,6 +97,27 @@ def test_a_burst_is_cut_as_evenly_as_a_steady_feed(spark):
     assert max(sizes) < 1_200
 
 
+@pytest.mark.parametrize("copies", [1, 5_000], ids=["few_ties", "flood"])
+def test_a_flood_of_copies_is_noticed_and_resolved(spark, copies):
+    rows = spark.range(10_000).select(
+        F.lit(1).alias("key"), F.greatest("id", F.lit(copies)).alias("at"), "id"
+    )
+    with chunks_of(spark, 500):
+        ordered = OrderedRows.of(rows, ["key"], ["at"])
+    assert ordered.layout.crowded == (copies > 1)
+    assert tuples(ordered.latest("id").rows()) == [(1, n, n) for n in range(copies, 10_000)]
+
+
+def test_probes_at_one_place_are_shared_between_tasks(spark):
+    probes = spark.range(8_000).withColumn("at", F.lit(5))
+    facts = small_table(spark, [(5,), (6,)], "at int")
+    with chunks_of(spark, 100):
+        found = as_of(probes, facts, [], "at", seen=running_sum(F.lit(1), Over.EARLIER))
+    per_task = found.groupBy(F.spark_partition_id(), "seen").count().collect()
+    assert {row.seen for row in per_task} == {1}
+    assert max(row["count"] for row in per_task) < 3_000
+
+
 @pytest.mark.parametrize("total", [10**5, 10**9, 10**13])
 def test_the_number_of_chunks_is_bounded(spark, total):
     assert total / sizing(spark, total).chunk_rows <= MAX_CHUNKS

@@ -1,6 +1,5 @@
 """Every job that has a statement in SQL returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,7 +8,7 @@ import pytest
 from forewatch.cli import jobs
 from forewatch.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, run_sql
-from tests.support import chunks_of, write_table
+from tests.support import chunks_of, started_together, write_table
 
 JOBS = jobs()
 STATEMENTS = {
@@ -37,15 +36,8 @@ def tables(request, spark, small_tables, awkward_tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
-    """The selected jobs, started together because each alone leaves most cores idle."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    )
-    with ThreadPoolExecutor(4) as pool:
-        yield {n: pool.submit(lambda job=JOBS[n]: job(spark, tables).toArrow()) for n in selected}
-        pool.shutdown(cancel_futures=True)
+    with started_together(request, lambda name: JOBS[name](spark, tables).toArrow()) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -89,7 +89,7 @@ def test_a_csv_export_changes_no_value(spark, tmp_path):
 
 def test_daily_merges_resume_at_the_first_missing_day(spark, awkward_tables, tmp_path):
     table = Output(spark, str(tmp_path)).table("series")
-    with stopping_at("series", "2024-03-04"), pytest.raises(Stopped):
+    with stopping_at("2024-03-04", "series"), pytest.raises(Stopped):
         series.series_upsert(spark, awkward_tables, str(tmp_path))
     done = table.batches()
     assert done[-1] == "2024-03-03"
@@ -99,7 +99,7 @@ def test_daily_merges_resume_at_the_first_missing_day(spark, awkward_tables, tmp
 
 
 def test_a_refresh_can_be_repeated_after_a_stop(spark, awkward_tables, tmp_path):
-    with stopping_at("windows", "2024-03-04"), pytest.raises(Stopped):
+    with stopping_at("2024-03-04", "windows"), pytest.raises(Stopped):
         features.feature_table_refresh(spark, awkward_tables, str(tmp_path))
     for _ in range(2):
         refreshed = features.feature_table_refresh(spark, awkward_tables, str(tmp_path))

@@ -20,51 +20,59 @@ from forewatch.streaming.monitoring import ScoreMonitor, ThresholdMetrics
 from forewatch.streaming.retraining import AdaptiveScoring, RetrainingPolicy
 from forewatch.streaming.scoring import LiveLabels, LiveScoring
 from tests.compare import assert_same_rows, run_sql
-from tests.support import stopping_at, tuples, write_table
+from tests.support import started_together, stopping_at, tuples, write_table
 
 # The awkward tables are stored shuffled, so in this order rows and their repeats come any time.
 ANY = "_metadata.row_index"
 
-# The job, the order of its feeds, the table whose commit fails, and what it must end up holding.
-CRASHES = [
-    (SeriesIngest, {"readings": ANY}, "quarantine", streams_sql.STREAM_SERIES_INGEST),
-    (FeatureStore, {"readings": ANY}, "features", streams_sql.STREAM_FEATURE_STORE),
-    (LiveFeatures, {"readings": "reading_id"}, "carry", streams_sql.STREAM_WINDOW_FEATURES),
-    (LongRangeStats, {"readings": "reading_id"}, "carry", streams_sql.STREAM_LONG_RANGE_STATS),
-    (LiveScoring, {"readings": "reading_id"}, "carry", streams_sql.STREAM_SCORING_ALERTS),
-    (LiveLabels, {"readings": "reading_id"}, "labels", streams_sql.STREAM_HORIZON_LABELS),
-    (ScoreMonitor, {"score_log": ANY}, "totals", streams_sql.STREAM_SCORE_MONITOR),
-    (ThresholdMetrics, {"score_log": ANY}, "totals", streams_sql.STREAM_THRESHOLD_METRICS),
-    (AlertEpisodes, {"score_log": "score_id"}, "carry", streams_sql.STREAM_ALERT_EPISODES),
-    (
+# The job, the order of its feeds, and the table whose commit fails.
+CRASHES = {
+    "series_ingest": (SeriesIngest, {"readings": ANY}, "quarantine"),
+    "feature_store": (FeatureStore, {"readings": ANY}, "features"),
+    "window_features": (LiveFeatures, {"readings": "reading_id"}, "carry"),
+    "long_range_stats": (LongRangeStats, {"readings": "reading_id"}, "carry"),
+    "scoring_alerts": (LiveScoring, {"readings": "reading_id"}, "carry"),
+    "horizon_labels": (LiveLabels, {"readings": "reading_id"}, "labels"),
+    "score_monitor": (ScoreMonitor, {"score_log": ANY}, "totals"),
+    "threshold_metrics": (ThresholdMetrics, {"score_log": ANY}, "totals"),
+    "alert_episodes": (AlertEpisodes, {"score_log": "score_id"}, "carry"),
+    "alert_ticket_match": (
         AlertTicketMatch,
         {"score_log": ANY, "incident_tickets": ANY},
         "matches",
-        streams_sql.STREAM_ALERT_TICKET_MATCH,
     ),
-]
+}
 
 START = datetime(2024, 3, 1)
 MINUTE = timedelta(minutes=1)
 
 
-@pytest.mark.parametrize(
-    ("kind", "feeds", "failing_table", "statement"), CRASHES, ids=[c[0].__name__ for c in CRASHES]
-)
-def test_a_job_resumes_after_a_crash(
-    spark, awkward_tables, tmp_path, kind, feeds, failing_table, statement
-):
-    def run():
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        kind, feeds, _ = CRASHES[name]
         model = [stored_model(spark, awkward_tables)] if kind is LiveScoring else []
-        job = kind(spark, str(tmp_path), *model)
-        order = {name: F.col(column) for name, column in feeds.items()}
-        replay(spark, awkward_tables, order, str(tmp_path / "feeds"), job.start, deliveries=4)
+        job = kind(spark, f"{root}/{name}", *model)
+        order = {table: F.col(column) for table, column in feeds.items()}
+        replay(spark, awkward_tables, order, f"{job.folder}/feeds", job.start, deliveries=4)
         return job.result()
 
-    with stopping_at(failing_table, "batch-1"):
+    def crash_and_resume(name):
         with pytest.raises(StreamingQueryException, match="stopped at batch-1"):
-            run()
-    assert_same_rows(run(), run_sql(statement, awkward_tables))
+            run(name)
+        return run(name)
+
+    failing = [f"{name}/{table}" for name, (_, _, table) in CRASHES.items()]
+    with stopping_at("batch-1", *failing), started_together(request, crash_and_resume) as started:
+        yield started
+
+
+@pytest.mark.parametrize("name", CRASHES)
+def test_a_job_resumes_after_a_crash(name, awkward_tables, resumed):
+    statement = getattr(streams_sql, f"STREAM_{name.upper()}")
+    assert_same_rows(resumed[name].result(), run_sql(statement, awkward_tables))
 
 
 def deliver(job, inbox, table, rows):
