@@ -146,9 +146,9 @@ def _attach_cuts(
 
 def _find_chunk(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row: a binary search, unrolled into projections."""
-    rows = rows.withColumn(CHUNK, F.lit(0))
+    rows = rows.withColumns({"_place": place, CHUNK: F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        passed = F.get(_CUTS, F.col(CHUNK) + (step - 1)) <= place
+        passed = F.get(_CUTS, F.col(CHUNK) + (step - 1)) <= F.col("_place")
         rows = rows.withColumn(CHUNK, F.col(CHUNK) + F.when(passed, step).otherwise(0))
-    return rows.drop(_CUTS)
+    return rows.drop(_CUTS, "_place")

@@ -35,7 +35,12 @@ def parse_lines(lines: DataFrame, sensors: Sequence[str], text: str = "raw_line"
     bad_label. No line can make the job fail.
     """
     schema = line_schema(sensors)
-    line = F.regexp_replace(text, r"\r\z", "")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Text compresses so well that a few splits can hold more parsing than their tasks should.
+        lines = lines.repartition(cores)
+    stored = F.col(text)
+    line = F.when(stored.endswith("\r"), F.left(stored, F.length(stored) - 1)).otherwise(stored)
     data = lines.where((line != "") & ~line.startswith("timestamp,"))
     data = data.withColumn("_fields", F.split(line, ",", len(schema) + 1))
 
