@@ -1,7 +1,8 @@
 """Turning scores into probabilities that mean what they say.
 
 Balanced class weights inflate the scores of a rare class. Both methods learn the correction from
-rows with a `score` and a 0/1 `label`, for each group of `keys` on its own.
+rows with a `score` and a 0/1 `label`, for each group on its own.
+There must be at least one key; for a single model, use a column with its name.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,7 @@ from forewatch.functions.numeric import sigmoid, whole_quotient
 from forewatch.ml.newton import LogLoss, minimise
 from forewatch.operators.blocks import Blocks, Selection, fit_groups
 from forewatch.operators.chunks import CHUNK, GROUP, split_large_groups
+from forewatch.operators.joins import join_on_keys
 from forewatch.operators.ordered import OrderedRows, Over, as_of, running_max, running_min
 from forewatch.operators.quantiles import Summary, summarise_columns
 from forewatch.operators.ranking import score_counts
@@ -70,7 +72,7 @@ def _platt_objective(summary: Summary) -> LogLoss:
 def apply_platt(scored: DataFrame, sigmoids: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `calibrated` to the rows of the groups that have a sigmoid."""
     calibrated = sigmoid(F.col("slope") * F.col("score") + F.col("offset")).alias("calibrated")
-    return scored.join(sigmoids, list(keys)).select(*scored.columns, calibrated)
+    return join_on_keys(scored, sigmoids, keys).select(*scored.columns, calibrated)
 
 
 def fit_isotonic(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +95,7 @@ def fit_isotonic(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
         pools = pools.unionByName(_pool(chunked, [*keys, CHUNK]).drop(CHUNK))
     rate = (F.col("positives") / F.col("n_rows")).alias("rate")
     steps = _pool(pools, keys).select(*keys, "low", "high", rate)
-    return steps.join(_fittable(fitting, keys), list(keys), "left_semi")
+    return join_on_keys(steps, _fittable(fitting, keys), keys, "left_semi")
 
 
 def _pool(pools: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import sigmoid
+from forewatch.functions.sql_text import sql_double, sql_sum
 from forewatch.ml.base import SmallModel, with_score
-from forewatch.ml.scaling import SCALE_SCHEMA, Scale, sql_double
+from forewatch.ml.scaling import SCALE_SCHEMA, Scale
 from forewatch.sources.literal import small_table
 
 INTERCEPT = "intercept"
@@ -54,7 +55,7 @@ class LinearModel(SmallModel):
 
     def log_odds(self) -> Column:
         """The sum of all contributions."""
-        return F.expr(" + ".join(term.contribution_sql() for term in self.terms) or "0d")
+        return F.expr(sql_sum([term.contribution_sql() for term in self.terms]))
 
     def probability(self) -> Column:
         """The chance of an incident."""
@@ -62,14 +63,13 @@ class LinearModel(SmallModel):
 
     def explain_alerts(self, windows: DataFrame, keep: Sequence[str], count: int = 3) -> DataFrame:
         """For each window with at least even odds, the `count` features that raise them most."""
-        reasons = ", ".join(
-            f"struct(-({term.contribution_sql()}) AS opposite, '{term.feature}' AS feature, "
-            f"`{term.feature}` IS NULL AS was_missing)"
+        reasons = (
+            F.struct(-F.expr(term.contribution_sql()), F.lit(term.feature), F.isnull(term.feature))
             for term in self.terms
             if term.feature != INTERCEPT
         )
         layout = "array<struct<opposite: double, feature: string, was_missing: boolean>>"
-        strongest = F.slice(F.sort_array(F.expr(f"array({reasons})").cast(layout)), 1, count)
+        strongest = F.slice(F.sort_array(F.array(*reasons).cast(layout)), 1, count)
         alerts = windows.where(self.log_odds() >= 0)
         return alerts.select(*keep, F.posexplode(strongest).alias("_index", "_reason")).select(
             *keep,

@@ -13,6 +13,7 @@ from forewatch.ml.logistic import fit_terms, fit_terms_in_memory
 from forewatch.ml.training import TrainingSet
 from forewatch.operators.blocks import fit_groups
 from forewatch.operators.chunks import sizing
+from forewatch.operators.joins import join_on_keys
 from forewatch.operators.splits import is_training
 from forewatch.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def fit_per_series(data: TrainingSet) -> tuple[DataFrame, DataFrame]:
     limit = sizing(sizes.sparkSession, data.sizes["n_train"]).whole_rows
     long_series = sizes.where(F.col("n_train") > limit)
 
-    short_rows = data.train.join(F.broadcast(long_series.select(keys)), keys, "left_anti")
+    short_rows = join_on_keys(data.train, F.broadcast(long_series), keys, "left_anti")
     long_models = fit_groups(
         data.train,
         long_series.where(fittable).select(keys),
@@ -47,7 +48,7 @@ def fit_per_series(data: TrainingSet) -> tuple[DataFrame, DataFrame]:
         _LONG_SERIES_AT_ONCE,
     )
     models = _fit_in_tasks(short_rows, keys, list(data.features)).unionByName(long_models)
-    return sizes.select(*keys, "n_train").join(models, keys), sizes.where(~fittable)
+    return join_on_keys(sizes.select(*keys, "n_train"), models, keys), sizes.where(~fittable)
 
 
 def _fit_in_tasks(rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -74,6 +75,6 @@ def score_per_series(data: TrainingSet, models: DataFrame) -> DataFrame:
     # The last term is the intercept, whose feature is always 1.
     contributions = F.zip_with(F.array(*data.features, F.lit(1.0)), "terms", contribution)
     log_odds = F.aggregate(contributions, F.lit(0.0), lambda total, value: total + value)
-    return data.test.join(models, list(data.keys)).select(
+    return join_on_keys(data.test, models, data.keys).select(
         *data.keys, "window_idx", "label", "n_train", sigmoid(log_odds).alias("score")
     )

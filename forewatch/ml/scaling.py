@@ -11,6 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewatch.functions.sql_text import sql_double, sql_name, sql_sum
 from forewatch.ml.base import SmallModel
 from forewatch.operators.blocks import Blocks, Selection
 from forewatch.operators.quantiles import Summary, exact_quantiles, summarise_columns
@@ -19,11 +20,6 @@ from forewatch.sources.literal import small_table
 SCALE_SCHEMA = "feature string, fill_value double, centre double, spread double"
 
 
-def sql_double(value: float) -> str:
-    """A SQL literal that reads back as exactly this double."""
-    return f"double('{float(value)!r}')"
-
-
 class Scale(NamedTuple):
     """How one feature is filled and standardised."""
 
@@ -32,9 +28,13 @@ class Scale(NamedTuple):
     centre: float
     spread: float
 
+    def value_sql(self) -> str:
+        """The feature, or null where it is missing."""
+        return f"nanvl({sql_name(self.feature)}, NULL)"
+
     def filled_sql(self) -> str:
         """The feature, or its fill value where it is missing."""
-        return f"coalesce(nanvl(`{self.feature}`, NULL), {sql_double(self.fill_value)})"
+        return f"coalesce({self.value_sql()}, {sql_double(self.fill_value)})"
 
     def standardised_sql(self) -> str:
         """The filled feature in spreads from its centre. A spread of 0 counts as 1."""
@@ -71,7 +71,7 @@ class FillAndScaleModel(SmallModel):
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Only fill, and count in `n_filled` how many features of each row were missing."""
-        missing = " + ".join(f"int(nanvl(`{s.feature}`, NULL) IS NULL)" for s in self.scales)
+        missing = sql_sum([f"int({scale.value_sql()} IS NULL)" for scale in self.scales])
         filled = {scale.feature: F.expr(scale.filled_sql()) for scale in self.scales}
         return rows.withColumns({"n_filled": F.expr(missing), **filled})
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forewatch.operators.joins import join_on_keys
 from forewatch.sources.scratch import materialize
 
 GROUP = "_group"
@@ -135,13 +136,8 @@ def _attach_cuts(
 ) -> tuple[DataFrame | None, DataFrame]:
     if not keys:
         return None, rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
-    renamed = {key: f"_cut_{key}" for key in keys}
-    cuts = F.broadcast(cuts.withColumnsRenamed(renamed))
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return (
-        rows.join(cuts, same_group, "left_anti"),
-        rows.join(cuts, same_group).drop(*renamed.values()),
-    )
+    cuts = F.broadcast(cuts)
+    return join_on_keys(rows, cuts, keys, "left_anti"), join_on_keys(rows, cuts, keys)
 
 
 def _find_chunk(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
@@ -151,4 +147,6 @@ def _find_chunk(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
         step = 1 << bit
         passed = F.get(_CUTS, F.col(CHUNK) + (step - 1)) <= F.col("_place")
         rows = rows.withColumn(CHUNK, F.col(CHUNK) + F.when(passed, step).otherwise(0))
-    return rows.drop(_CUTS, "_place")
+    # Each step uses the one before twice. The generator keeps the optimiser from tracing a join
+    # key or a filter back through them, which would take exponential time.
+    return rows.drop(_CUTS, "_place").withColumn(CHUNK, F.explode(F.array(CHUNK)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forewatch.operators.features import feature_function, feature_names
+from forewatch.operators.joins import join_on_keys
 from forewatch.operators.series import clean_rows, intake, with_finite_sensors
 from forewatch.operators.sliding import slide
 from forewatch.operators.windows import horizon_label, is_labelled
@@ -135,7 +136,7 @@ class FeatureTable:
         """For each series and time, the whole stored row as `held` and the new as `offered`."""
         held = stored.select(*self._identity, F.struct(*new.columns).alias("held"))
         offered = new.select(*self._identity, F.struct(*new.columns).alias("offered"))
-        return held.join(offered, self._identity, "full")
+        return join_on_keys(held, offered, self._identity, "full")
 
     def _count_days(self, rows: DataFrame, batch: str) -> DataFrame:
         return rows.groupBy(*self._spec.keys, self._day.cast("string").alias("day")).agg(
@@ -163,7 +164,7 @@ class FeatureTable:
         )
         rows = self._series.read({day for (day,) in near.select("day").distinct().collect()})
         dated = rows.withColumn("day", self._day.cast("string"))
-        return materialize(dated.join(near, near.columns, "left_semi").drop("day"))
+        return materialize(join_on_keys(dated, near, near.columns, "left_semi").drop("day"))
 
     def _affected_windows(self, rows: DataFrame, batch: str) -> DataFrame:
         """The windows that have a row of the batch in their history or horizon."""

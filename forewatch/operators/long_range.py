@@ -81,11 +81,11 @@ def _totals_by_difference(
         }
     )
     differences = (
-        f"zeroifnull(`{name}__now`) - zeroifnull(`{name}_{span}`) AS `{name}_{span}`"
+        (F.zeroifnull(f"{name}__now") - F.zeroifnull(f"{name}_{span}")).alias(f"{name}_{span}")
         for span in lengths
         for name in addends
     )
-    return rows.select(*spec.keys, spec.time, *map(F.expr, differences))
+    return rows.select(*spec.keys, spec.time, *differences)
 
 
 def _totals_by_entry_and_exit(

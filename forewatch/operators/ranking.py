@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import BIG_COUNT, ratio, rounded_ratio
+from forewatch.operators.joins import join_on_keys
 from forewatch.operators.ordered import OrderedRows, Over, running_sum
 from forewatch.sources.scratch import materialize
 
@@ -113,5 +114,5 @@ def estimated_roc_auc(
     coarse = estimates.where(~F.col("_precise"))
     if coarse.isEmpty():
         return accepted
-    exact = operating_points(scored.join(coarse, list(keys), "left_semi"), keys)
+    exact = operating_points(join_on_keys(scored, coarse, keys, "left_semi"), keys)
     return accepted.unionByName(exact.groupBy(*keys).agg(*measures))

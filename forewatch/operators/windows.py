@@ -116,21 +116,28 @@ def raw_value_columns(series: Series) -> DataFrame:
     return labelled_windows(series, function)
 
 
+def with_steps_to_incident(series: Series) -> Series:
+    """Add how many rows later the next flagged row comes, however far off; null if none does."""
+    flagged_pos = F.when(F.col(series.spec.label) == 1, F.col("pos"))
+    ordered = series.ordered.running(_next=running_min(flagged_pos, Over.LATER)).transform(
+        lambda rows: rows.withColumn("steps_to_incident", F.col("_next") - F.col("pos"))
+    )
+    return Series(series.spec, ordered)
+
+
 def labels_by_horizon(series: Series, horizons: Sequence[int]) -> DataFrame:
-    """A label per horizon and the rows until the next incident, however far off that is.
+    """A label per horizon, and `steps_to_incident`.
 
     A window needs only the shortest horizon to be complete; its other labels may be null.
     """
-    spec = series.spec
-    flagged_pos = F.when(F.col(spec.label) == 1, F.col("pos"))
-    rows = series.ordered.running(_next=running_min(flagged_pos, Over.LATER)).rows()
-    distance = F.col("_next") - F.col("pos")
+    spec, steps = series.spec, F.col("steps_to_incident")
+    rows = with_steps_to_incident(series).rows()
     return rows.where(has_history(spec.window) & has_horizon(min(horizons))).select(
         *spec.keys,
         window_index(spec),
         spec.time,
-        *(F.when(has_horizon(h), flag(distance <= h)).alias(f"label_{h}") for h in horizons),
-        distance.alias("steps_to_incident"),
+        *(F.when(has_horizon(h), flag(steps <= h)).alias(f"label_{h}") for h in horizons),
+        steps,
     )
 
 

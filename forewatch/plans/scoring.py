@@ -11,6 +11,7 @@ from forewatch.ml.attribution import explain_scores
 from forewatch.ml.training import RiskModel, TrainingSet, train
 from forewatch.operators.features import scoring_features
 from forewatch.operators.score_log import MODEL, labelled_scores
+from forewatch.operators.windows import with_steps_to_incident
 from forewatch.plans.common import Output, asset_series, clears_scratch, stored_model
 from forewatch.sources.tables import READINGS, read_table
 
@@ -36,6 +37,23 @@ def alert_explanations(spark: SparkSession, data_dir: str, *, count: int = 3) ->
     return stored_model(spark, data_dir).explain_alerts(windows, ["asset_id", "ts"], count)
 
 
+def recall_by_lead(
+    spark: SparkSession, data_dir: str, *, lookback: int = 50, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Show how early the stored model warns: its alert rate by the rows left until an incident."""
+    series = with_steps_to_incident(asset_series(spark, data_dir))
+    before_onset = (F.col("incident") == 0) & (F.col("steps_to_incident") <= lookback)
+    windows = scoring_features(series, before_onset, keep=["steps_to_incident"])
+    raised = alert(F.col("score"), threshold)
+    scored = stored_model(spark, data_dir).transform(windows)
+    return scored.groupBy("steps_to_incident").agg(
+        F.count("*").alias("n_windows"),
+        F.sum(raised).alias("n_alerts"),
+        F.avg(raised).alias("alert_rate"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 @clears_scratch
 def saved_forest_latest_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -13,3 +13,14 @@ SELECT asset_id, ts,
            AS rank,
        feature, contribution, value IS NULL AS was_missing
 FROM contributions WHERE log_odds >= 0 QUALIFY rank <= 3"""
+
+RECALL_BY_LEAD = f"""
+WITH {WINDOWS}, {CONTRIBUTIONS},
+leads AS (
+    SELECT quiet.asset_id, quiet.ts, min(flagged.pos - quiet.pos) AS steps_to_incident
+    FROM series quiet JOIN series flagged
+      ON flagged.asset_id = quiet.asset_id AND flagged.pos - quiet.pos BETWEEN 1 AND 50
+    WHERE quiet.incident = 0 AND flagged.incident = 1 GROUP BY ALL)
+SELECT steps_to_incident, count(*) AS n_windows, count(*) FILTER (score >= 0.5) AS n_alerts,
+       n_alerts / n_windows AS alert_rate, avg(score) AS mean_score
+FROM leads JOIN model_scores USING (asset_id, ts) GROUP BY steps_to_incident"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forewatch.functions.numeric import flag
 from forewatch.operators.incremental import merge_daily_arrivals
 from forewatch.operators.intervals import ticket_coverage
+from forewatch.operators.metrics import Confusion
 from forewatch.operators.resample import resample
 from forewatch.operators.runs import incident_runs
 from forewatch.operators.series import audit, clean_rows, intake, preview, require_sound, summarise
@@ -93,3 +94,14 @@ def ticket_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_coverage(flags, tickets, ["asset_id"], "ts").select(
         "asset_id", "ts", covered, "n_tickets", "first_ticket_id", "feed_flag"
     )
+
+
+def ticket_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per asset how well the tickets would do as labels, taking the feed's flag as true."""
+    labelled = ticket_interval_labels(spark, data_dir).withColumnRenamed("feed_flag", "label")
+    outcomes = Confusion.of_rows(F.col("ticket_flag"))
+    return labelled.groupBy("asset_id").agg(
+        *outcomes.named(),
+        outcomes.precision().alias("precision"),
+        outcomes.recall().alias("recall"),
+    )

@@ -1,6 +1,6 @@
 """What the jobs in `series` return, in DuckDB SQL."""
 
-from forewatch.plans.common_sql import FINITE_SENSORS, SENSOR_COLUMNS, SERIES, each
+from forewatch.plans.common_sql import FINITE_SENSORS, OUTCOMES, SENSOR_COLUMNS, SERIES, each, share
 
 SERIES_INTAKE = f"""
 WITH {SERIES}
@@ -106,3 +106,11 @@ SELECT s.asset_id, ts, (count(ticket_id) > 0)::INT AS ticket_flag, count(ticket_
 FROM series s LEFT JOIN incident_tickets t
   ON t.asset_id = s.asset_id AND started_at <= ts AND ts < coalesce(ended_at, 'infinity')
 GROUP BY ALL"""
+
+TICKET_FLAG_AGREEMENT = f"""
+SELECT asset_id, {OUTCOMES},
+       {share("true_positives", "true_positives + false_positives")} AS precision,
+       {share("true_positives", "true_positives + false_negatives")} AS recall
+FROM (SELECT asset_id, ticket_flag = 1 AS raised, feed_flag AS label
+      FROM ({TICKET_INTERVAL_LABELS}))
+GROUP BY asset_id"""

@@ -27,6 +27,10 @@ class _Manifest:
     batches: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    def in_use(self) -> set[str]:
+        """The writes that still hold at least one partition."""
+        return {name.partition(f"/{_PARTITION}=")[0] for name in self.folders.values()}
+
 
 class StoredTable:
     """A table at `path`.
@@ -50,6 +54,7 @@ class StoredTable:
         self._format = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
         self._last_seen = _Manifest()
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -69,10 +74,16 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Old manifests and unused folders, which a retention job may remove between writes."""
-        current = {name.split("/")[1] for name in self._manifest().folders.values()}
-        old = [f"manifests/{name}" for name in self._files.names(f"{self.path}/manifests")[:-1]]
-        old += [f"data/{n}" for n in self._files.names(f"{self.path}/data") if n not in current]
-        return [f"{self.path}/{name}" for name in old]
+        manifests = [f"manifests/{name}" for name in self._files.names(f"{self.path}/manifests")]
+        written = {f"data/{name}" for name in self._files.names(f"{self.path}/data")}
+        unused = sorted(written - self._manifest().in_use())
+        return [f"{self.path}/{name}" for name in manifests[:-1] + unused]
+
+    def prune(self) -> None:
+        """Remove the unused folders that this very object wrote. For tables nobody else reads."""
+        for name in self._written - self._manifest().in_use():
+            self._files.remove(f"{self.path}/{name}")
+            self._written.remove(name)
 
     def read(
         self, partitions: Collection[str] | None = None, *, or_like: DataFrame | None = None
@@ -149,7 +160,7 @@ class StoredTable:
             rows.unpersist()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-        """Insert `rows`, replacing stored rows with the same keys. Keys must fix the partition."""
+        """Insert `rows` or replace by key. Keys must fix the partition and never be null."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             return new.unionByName(stored.join(new, list(keys), "left_anti"))
@@ -164,6 +175,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, batch: str | None) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
         folder = f"{self.path}/{name}"
+        self._written.add(name)
         # Measurements rarely repeat, and trying a dictionary on them doubles the time to write.
         plain = {f"parquet.enable.dictionary#{c}": "false" for c, t in rows.dtypes if t == "double"}
         if self._partition is None:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# Columns that windowing adds, and that would overwrite a sensor or key of that name.
+_RESERVED = {"pos", "n_rows", "window_idx", "n_windows", "label", "split", "rank"}
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -57,6 +60,9 @@ class SeriesSpec:
         _require(rows, "key", self.keys)
         _require(rows, "order", self.order_by)
         _require(rows, "version", [self.version] if self.version else [])
+        for name in (*self.sensors, *self.keys):
+            if name in _RESERVED or "." in name:
+                raise ValueError(f"rename the column {name!r}: it has a dot or a reserved name")
 
 
 def _require(rows: DataFrame, role: str, columns: Sequence[str]) -> None:

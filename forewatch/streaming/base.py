@@ -152,6 +152,7 @@ class SettlingJob(StreamJob):
         results = step.results.withColumn("settled_in", settled_in)
         self._results.replace_partitions(results, [self._OPEN], batch)
         carry.replace(step.carry, batch, settled=settled)
+        carry.prune()
 
     def result(self) -> DataFrame:
         """The final results, and the open ones as they stand."""

@@ -46,6 +46,7 @@ class ForwardOnlyJob(StreamJob):
         self.emit(accepted, batch)
         needed = F.col("n_rows") - F.col("pos") < spec.span
         carry.replace(accepted.rows().where(needed).select(fresh.columns), batch)
+        carry.prune()
 
     def _accept(self, rows: DataFrame) -> Series:
         spec, time, serial = self.spec, F.col(self.spec.time), F.col("serial")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from forewatch import LinearModel, build_pipeline
+from forewatch import LinearModel, SeriesSpec, TrainingSet, build_pipeline, intake
+from forewatch.ml.linear import Term
+from forewatch.ml.per_series import fit_per_series, score_per_series
 from forewatch.ml.scaling import FillAndScale, Scale
 from forewatch.operators.splits import with_class_weights
 from forewatch.plans import recordings, training
@@ -71,6 +73,23 @@ def test_weights_agree_with_mllib(spark):
     assert [term.weight for term in ours.terms] == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_model_may_have_a_thousand_oddly_named_features(spark):
+    names = [f"it's {n} °C" for n in range(1_000)]
+    model = LinearModel(Term(name, 0.0, 0.0, 1.0, 0.001) for name in names)
+    rows = spark.range(1).selectExpr(*(f"double(id + 1) AS `{name}`" for name in names))
+    assert rows.select(model.log_odds()).first()[0] == pytest.approx(1)
+    few = LinearModel(model.terms[:2])
+    assert tuples(few.explain_alerts(rows, [], count=1)) == [(1, names[0], 0.001, False)]
+
+
+def test_a_null_key_is_a_series_like_any_other(spark):
+    rows = [(key, n, n % 5, int(n % 5 == 0)) for key in ("a", None) for n in range(43)]
+    readings = small_table(spark, rows, "key string, ts int, x double, incident int")
+    data = TrainingSet.of_series(intake(readings, SeriesSpec("x", keys="key", window=3, horizon=1)))
+    scores = score_per_series(data, fit_per_series(data)[0])
+    assert dict(scores.groupBy("key").count().collect()) == {"a": 8, None: 8}
+
+
 def test_training_job(spark, awkward_tables, windows, tmp_path):
     train, test = sides(windows)
     expected = logistic_scores(train, test, FEATURES)

@@ -1,8 +1,10 @@
 """The shape of the physical plans on which the cost at scale depends."""
 
 import re
+import time
 
 from forewatch import window_features
+from forewatch.operators.ordered import OrderedRows
 from forewatch.plans import evaluation, recordings, series, windows
 from forewatch.plans.common import asset_series
 from tests.support import chunks_of
@@ -28,6 +30,14 @@ def test_a_preview_is_limited_before_its_shuffle(spark, small_tables, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_planning_stays_quick_with_hundreds_of_thousands_of_chunks(spark, capsys):
+    with chunks_of(spark, 1):
+        rows = OrderedRows.of(spark.range(600_000), [], ["id"]).numbered().rows()
+    start = time.perf_counter()
+    plan_of(rows, capsys)
+    assert time.perf_counter() - start < 20
+
+
 def test_split_groups_need_no_single_task_and_no_nested_loop(spark, small_tables, capsys):
     with chunks_of(spark, 16):
         for job in (windows.flat_windows, evaluation.threshold_by_cost, recordings.leadup_ramp):

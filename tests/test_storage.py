@@ -42,6 +42,17 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/manifests/000000000001.json", *old_folders]
 
 
+def test_pruning_spares_what_another_run_wrote(spark, tmp_path):
+    earlier, table = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    earlier.replace(pairs(spark, a=1))
+    foreign = earlier.folders()
+    for value in (2, 3):
+        table.replace(pairs(spark, a=value))
+    table.prune()
+    assert set(map(str, tmp_path.glob("data/*"))) == {*foreign, *table.folders()}
+    assert tuples(earlier.read()) == [("a", 3)]
+
+
 def test_a_batch_is_applied_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for batch in ("first", "second", "first"):

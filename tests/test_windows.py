@@ -101,6 +101,12 @@ def test_the_first_problem_with_a_spec_is_named(spark, change, complaint):
         intake(readings(spark), replace(SPEC, **change))
 
 
+@pytest.mark.parametrize("name", ["pos", "flow.rate"])
+def test_a_sensor_name_that_would_be_misread_is_rejected(spark, name):
+    with pytest.raises(ValueError, match="rename"):
+        intake(readings(spark).withColumnRenamed("x", name), replace(SPEC, sensors=[name]))
+
+
 def test_the_strict_check_names_unfit_series(spark):
     rows = readings(spark)
     require_sound(audit(rows, SPEC), SPEC)
