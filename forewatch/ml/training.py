@@ -29,7 +29,7 @@ from forewatch.sources.literal import small_table
 from forewatch.sources.scratch import materialize
 from forewatch.spec import SeriesSpec
 
-_BY_MODEL = ["model_type"]
+BY_MODEL_TYPE = ("model_type",)
 
 
 def check_model_type(model_type: str) -> None:
@@ -121,11 +121,11 @@ class TrainedModel:
     def points(self) -> DataFrame:
         """The operating points of the test windows, keyed by `model_type`."""
         named = self.scored.withColumn("model_type", F.lit(self.model_type))
-        return operating_points(named, _BY_MODEL)
+        return operating_points(named, BY_MODEL_TYPE)
 
     def metrics(self) -> DataFrame:
         """Test ROC-AUC, and precision, recall, F1 and support of the incident class."""
-        return holdout_metrics(self.points, _BY_MODEL)
+        return holdout_metrics(self.points, BY_MODEL_TYPE)
 
     def class_report(self) -> DataFrame:
         """The same measures for both classes, with their averages."""

@@ -16,6 +16,7 @@ from forewatch.functions.scores import (
     score_band,
 )
 from forewatch.operators.ranking import roc_auc, rounded_roc_auc
+from forewatch.sources.scratch import materialize
 
 Divide = Callable[[Column, Column], Column]
 
@@ -147,6 +148,15 @@ def threshold_table(
     return rates.select(*keys, "threshold", "n_windows", *QUALITY_COLUMNS)
 
 
+def chosen_and_compared(
+    points: DataFrame, keys: Sequence[str], threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The `threshold_table` of a chosen threshold and that of the default ones, ranking once."""
+    table = materialize(threshold_table(points, keys, list({threshold, *DEFAULT_THRESHOLDS})))
+    cut = F.col("threshold")
+    return table.where(cut == threshold), table.where(cut.isin(*DEFAULT_THRESHOLDS))
+
+
 def holdout_metrics(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Unrounded ROC-AUC and class 1's measures, which are null if that class never occurs."""
     outcomes = Confusion.of_points(predicted_class(F.col("score")))

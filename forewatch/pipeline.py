@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from forewatch.functions.scores import DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, check_thresholds
+from forewatch.functions.scores import DEFAULT_THRESHOLD, check_thresholds
 from forewatch.ml.forest import ForestSettings
-from forewatch.ml.training import TrainedModel, TrainingSet, check_model_type, train
-from forewatch.operators.metrics import QUALITY_COLUMNS, threshold_table
+from forewatch.ml.training import BY_MODEL_TYPE, TrainedModel, TrainingSet, check_model_type, train
+from forewatch.operators.metrics import QUALITY_COLUMNS, chosen_and_compared, threshold_table
 from forewatch.operators.series import Series, incident_rate, intake, series_lengths, short_series
 from forewatch.operators.splits import DEFAULT_TEST_FRACTION, check_test_fraction
 from forewatch.operators.windows import label_balance
@@ -26,14 +27,13 @@ class EarlyWarning:
 
     def quality(self) -> DataFrame:
         """One row: the metrics and the alert breakdown at the chosen threshold."""
-        return self.threshold_comparison([self.threshold])
+        return self._presented(self._measured[0])
 
-    def threshold_comparison(self, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
-        """The same for several thresholds, in ascending order."""
-        table = threshold_table(self.model.points, ["model_type"], thresholds)
-        columns = ["threshold", "n_train", "n_test", *QUALITY_COLUMNS]
-        sized = self.model.data.with_sizes(table).select(columns)
-        return sized.repartition(1).sortWithinPartitions("threshold")
+    def threshold_comparison(self, thresholds: Sequence[float] | None = None) -> DataFrame:
+        """The same for several thresholds, by default 0.1 to 0.9, in ascending order."""
+        if thresholds is None:
+            return self._presented(self._measured[1])
+        return self._presented(threshold_table(self.model.points, BY_MODEL_TYPE, thresholds))
 
     def input_reports(self) -> dict[str, DataFrame]:
         """What went in: series too short to use, rows and incident rate, and class balance."""
@@ -44,6 +44,15 @@ class EarlyWarning:
             "class_balance": label_balance(self.model.data.windows),
         }
 
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, DataFrame]:
+        return chosen_and_compared(self.model.points, BY_MODEL_TYPE, self.threshold)
+
+    def _presented(self, table: DataFrame) -> DataFrame:
+        columns = ["threshold", "n_train", "n_test", *QUALITY_COLUMNS]
+        sized = self.model.data.with_sizes(table).select(columns)
+        return sized.repartition(1).sortWithinPartitions("threshold")
+
 
 def train_model(
     readings: DataFrame,

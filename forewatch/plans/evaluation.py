@@ -39,13 +39,11 @@ def evaluation_report(
     Also reports the quality at the chosen threshold and how many logged rows were unusable.
     """
     check_thresholds(threshold)
-    points = _points(spark, data_dir)
-    comparison = metrics.threshold_table(points, MODEL).drop("n_windows")
-    reports = {
-        "unusable_rows": unusable_counts(read_table(spark, data_dir, "score_log")),
-        "quality": metrics.threshold_table(points, MODEL, [threshold]),
-    }
-    stored = Output(spark, out_dir).publish("thresholds", comparison, reports)
+    quality, comparison = metrics.chosen_and_compared(_points(spark, data_dir), MODEL, threshold)
+    unusable = unusable_counts(read_table(spark, data_dir, "score_log"))
+    stored = Output(spark, out_dir).publish(
+        "thresholds", comparison.drop("n_windows"), {"quality": quality, "unusable_rows": unusable}
+    )
     return stored.orderBy(*MODEL, "threshold")
 
 

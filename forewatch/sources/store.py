@@ -9,9 +9,11 @@ import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forewatch.sources.files import FileSystem
@@ -50,7 +52,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self._partition = None if partition_by is None else partition_by.cast("string")
+        self._partition = None if partition_by is None else _partition_name(partition_by)
         self._format = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
         self._last_seen = _Manifest()
@@ -183,7 +185,8 @@ class StoredTable:
             return {batch or "all": name}
         tagged = rows.withColumn(_PARTITION, self._partition)
         tagged.write.save(folder, partitionBy=_PARTITION, **plain, **self._format)
-        return {leaf.partition("=")[2]: f"{name}/{leaf}" for leaf in self._files.names(folder)}
+        leaves = self._files.names(folder)
+        return {unquote(leaf.partition("=")[2]): f"{name}/{leaf}" for leaf in leaves}
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. They are only listed if the last one seen is no longer that."""
@@ -195,5 +198,10 @@ class StoredTable:
         return self._last_seen
 
 
+def _partition_name(value: Column) -> Column:
+    text = value.cast("string")
+    return F.when(text != "", text).otherwise("none")
+
+
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"

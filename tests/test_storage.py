@@ -69,6 +69,14 @@ def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path):
     assert [folder[-1] for folder in before & set(table.folders())] == ["b"]
 
 
+@pytest.mark.parametrize("partition", [None, "", "06:30 a/b 5%"])
+def test_an_oddly_named_partition_keeps_its_rows(spark, tmp_path, partition):
+    table = StoredTable(spark, str(tmp_path), partition_by=F.lit(partition))
+    table.upsert(pairs(spark, a=1), ["key"])
+    table.upsert(pairs(spark, b=2), ["key"])
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_scope_clears_only_its_own_scratch(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
