@@ -54,8 +54,8 @@ def fit_platt(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _fit_sigmoids(blocks: Blocks, selections: Sequence[Selection]) -> Iterator[tuple[float, float]]:
     objectives = list(map(_platt_objective, summarise_columns(blocks, selections)))
-    optima = minimise(blocks, list(zip(selections, objectives)))
-    for objective, (weight, intercept) in zip(objectives, optima):
+    optima = minimise(blocks, list(zip(selections, objectives, strict=True)))
+    for objective, (weight, intercept) in zip(objectives, optima, strict=True):
         slope = weight / objective.spread[0]
         yield slope, intercept - slope * objective.centre[0]
 
@@ -106,7 +106,8 @@ def _pool_adjacent_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbours until the rates strictly rise. Rates are compared as exact fractions."""
     pools = pools.sort_values("low")
     stack: list[tuple[int, int, int]] = []
-    for start, (hits, size) in enumerate(zip(pools.positives.tolist(), pools.n_rows.tolist())):
+    for index, counts in enumerate(pools[["positives", "n_rows"]].to_numpy().tolist()):
+        start, (hits, size) = index, counts
         while stack and stack[-1][1] * size >= hits * stack[-1][2]:
             start, earlier_hits, earlier_size = stack.pop()
             hits, size = hits + earlier_hits, size + earlier_size

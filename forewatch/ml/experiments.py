@@ -78,7 +78,7 @@ def _label_and_score(terms: Sequence[Term], rows: np.ndarray) -> np.ndarray:
     *weighted, intercept = terms
     log_odds = intercept.weight + sum(
         term.weight * (np.nan_to_num(values, nan=term.fill_value) - term.centre) / term.spread
-        for term, values in zip(weighted, rows.T)
+        for term, values in zip(weighted, rows.T[:-1], strict=True)
     )
     with np.errstate(over="ignore"):
         return np.array([rows[:, -1], 1 / (1 + np.exp(-log_odds))])

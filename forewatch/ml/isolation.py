@@ -42,7 +42,7 @@ class IsolationForest:
     def _score(self, rows: np.ndarray) -> np.ndarray:
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         total = np.zeros(len(rows))
-        for feature, cut, path_length in zip(self.feature, self.cut, self.path_length):
+        for feature, cut, path_length in zip(self.feature, self.cut, self.path_length, strict=True):
             node = np.ones(len(rows), dtype=int)
             for _ in range(_DEPTH):
                 node = 2 * node + (values[row_starts + feature[node]] > cut[node])

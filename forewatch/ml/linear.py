@@ -37,7 +37,7 @@ class LinearModel(SmallModel):
 
     @classmethod
     def from_table(cls, terms: DataFrame, features: Sequence[str]) -> Self:
-        """Read the intercept and the terms for `features`. A term that is absent weighs 0."""
+        """Read the intercept and the terms for `features`, and no others. Absent ones weigh 0."""
         known = [INTERCEPT, *features]
         rows = terms.where(F.col("feature").isin(known)).select(*Term._fields).take(len(known) + 1)
         if len({row.feature for row in rows}) < len(rows):

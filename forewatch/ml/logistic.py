@@ -34,8 +34,8 @@ def fit_terms(blocks: Blocks, selections: Sequence[Selection]) -> list[list[Term
         if _has_both_classes(summary)
     }
     problems = [(selections[n], _objective(scales[n], summaries[n])) for n in scales]
-    fitted = {n: _terms(scales[n], best) for n, best in zip(scales, minimise(blocks, problems))}
-    return [fitted.get(number) for number in range(len(selections))]
+    optima = dict(zip(scales, minimise(blocks, problems), strict=True))
+    return [_terms(scales[n], optima[n]) if n in optima else None for n in range(len(selections))]
 
 
 def fit_model(rows: DataFrame, features: Sequence[str]) -> LinearModel | None:
@@ -69,7 +69,7 @@ def _objective(scales: Sequence[Scale], summary: Summary) -> LogLoss:
 
 def _terms(scales: Sequence[Scale], optimum: np.ndarray) -> list[Term]:
     with_intercept = [*scales, Scale(INTERCEPT, 0.0, 0.0, 1.0)]
-    return [Term(*scale, weight) for scale, weight in zip(with_intercept, optimum.tolist())]
+    return [Term(*scale, float(optimum[n])) for n, scale in enumerate(with_intercept)]
 
 
 class BalancedLogistic(Estimator):

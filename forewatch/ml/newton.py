@@ -88,9 +88,9 @@ def minimise(blocks: Blocks, problems: Sequence[tuple[Selection, LogLoss]]) -> l
     """The optimum of each objective on its selection."""
     descents = [_Descent(objective) for _, objective in problems]
     while questions := {
-        number: Question(selection, partial(objective.sums, descent.point))
-        for number, ((selection, objective), descent) in enumerate(zip(problems, descents))
-        if not descent.finished
+        number: Question(selection, partial(objective.sums, descents[number].point))
+        for number, (selection, objective) in enumerate(problems)
+        if not descents[number].finished
     }:
         answers = blocks.ask(questions, np.add)
         for number in questions:

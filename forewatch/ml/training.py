@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forewatch.ml.forest import BalancedForest, ForestModel, ForestSettings
+from forewatch.ml.forest import DEFAULT_FOREST, BalancedForest, ForestModel, ForestSettings
 from forewatch.ml.logistic import BalancedLogistic
 from forewatch.ml.scaling import FillAndScale
 from forewatch.operators.features import feature_names, scoring_features, window_features
@@ -39,7 +39,7 @@ def check_model_type(model_type: str) -> None:
 
 
 def build_pipeline(
-    model_type: str, features: Sequence[str], forest: ForestSettings = ForestSettings()
+    model_type: str, features: Sequence[str], forest: ForestSettings = DEFAULT_FOREST
 ) -> Pipeline:
     """Filling, scaling and the classifier, not yet fitted."""
     check_model_type(model_type)
@@ -142,7 +142,7 @@ class TrainedModel:
 
 
 def train(
-    data: TrainingSet, model_type: str = "rf", forest: ForestSettings = ForestSettings()
+    data: TrainingSet, model_type: str = "rf", forest: ForestSettings = DEFAULT_FOREST
 ) -> TrainedModel:
     """Fit filling, scaling and the classifier on the training windows alone."""
     pipeline = build_pipeline(model_type, data.features, forest)
@@ -169,8 +169,11 @@ class RiskModel:
 
     def newest_windows(self, readings: DataFrame) -> DataFrame:
         """The features of the newest window of each series that has one, and its `n_rows`."""
-        newest = F.col("pos") + 1 == F.col("n_rows")
-        return materialize(scoring_features(intake(readings, self.spec), newest, keep=["n_rows"]))
+        remaining = F.col("n_rows") - F.col("pos")
+        ends = intake(readings, self.spec).ordered.transform(
+            lambda rows: rows.where(remaining <= self.spec.window)
+        )
+        return materialize(scoring_features(Series(self.spec, ends), remaining == 1, ["n_rows"]))
 
     def current_risk(self, readings: DataFrame) -> DataFrame:
         """The `score` of the newest window of each series."""

@@ -98,11 +98,7 @@ def lead_times(
     notice: timedelta = DEFAULT_NOTICE,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Per ticket and model: whether it warned within `notice` before the start, and how early.
-
-    Counts are differences of running totals at the two ends of that period, so the work does not
-    grow with the number of scores inside it.
-    """
+    """Per ticket and model: whether it warned within `notice` before the start, and how early."""
     moments = materialize(
         scores.groupBy(*_SOURCE, "ts").agg(
             F.count("*").alias("_scores"),
@@ -112,6 +108,14 @@ def lead_times(
     dated = tickets.select("ticket_id", "asset_id", "started_at").dropna()
     cases = for_each_option(dated, moments.select("model_name").distinct())
 
+    warned = F.col("n_alerts") > 0
+    outcome = F.when(warned, "warned").when(F.col("n_scores") > 0, "missed").otherwise("unscored")
+    verdicts = {"outcome": outcome, "lead_seconds": F.when(warned, F.col("_lead"))}
+    return _totals_before_start(cases, moments, notice).withColumns(verdicts).drop("_lead")
+
+
+def _totals_before_start(cases: DataFrame, moments: DataFrame, notice: timedelta) -> DataFrame:
+    """Subtract running totals at both ends of each period, however many scores lie inside it."""
     start, opens = F.col("started_at"), F.col("_opens")
     just_before = F.when(opens, start - notice).otherwise(start) - MICROSECOND
     ends = cases.withColumn("_opens", F.explode(F.lit([True, False]))).withColumn("ts", just_before)
@@ -124,16 +128,7 @@ def lead_times(
         n_alerts=running_sum(F.col("_alerts"), Over.EARLIER),
         next_alert=running_min(F.when(F.col("_alerts") > 0, F.col("ts")), Over.LATER),
     )
-
-    def growth(total: str) -> Column:
-        return (F.max(total) - F.min(total)).alias(total)
-
-    periods = found.groupBy("ticket_id", "model_name", "asset_id").agg(
-        growth("n_scores"),
-        growth("n_alerts"),
+    return found.groupBy("ticket_id", *_SOURCE).agg(
+        *((F.max(total) - F.min(total)).alias(total) for total in ("n_scores", "n_alerts")),
         F.max(F.when(opens, whole_seconds(F.col("next_alert"), start))).alias("_lead"),
     )
-    warned = F.col("n_alerts") > 0
-    outcome = F.when(warned, "warned").when(F.col("n_scores") > 0, "missed").otherwise("unscored")
-    verdicts = {"outcome": outcome, "lead_seconds": F.when(warned, F.col("_lead"))}
-    return periods.withColumns(verdicts).drop("_lead")

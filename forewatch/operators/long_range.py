@@ -57,7 +57,7 @@ def _addends(spec: SeriesSpec) -> dict[str, Column]:
         coarse = F.rint(value * 2.0**-16) * 2.0**16
         medium = F.rint((value - coarse) * 2.0**10) * 2.0**-10
         addends[f"{sensor}_count"] = flag(value.isNotNull())
-        for part, share in zip(_PARTS, (coarse, medium, value - coarse - medium)):
+        for part, share in zip(_PARTS, (coarse, medium, value - coarse - medium), strict=True):
             addends[f"{sensor}_{part}"] = share
     return addends
 

@@ -178,7 +178,7 @@ def per_class_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return outcomes.n_alerts + outcomes.n_positive > 0
 
     def entry(name: str, values: Sequence[Column], support: Column) -> Column:
-        measures = (value.alias(measure) for measure, value in zip(_CLASS_MEASURES, values))
+        measures = (values[n].alias(measure) for n, measure in enumerate(_CLASS_MEASURES))
         return F.struct(F.lit(name).alias("entry"), *measures, support.alias("support"))
 
     pairs = [(measure(zeros), measure(ones)) for measure in _CLASS_MEASURES.values()]

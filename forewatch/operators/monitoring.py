@@ -27,7 +27,7 @@ def daily_drift(scores: DataFrame, baseline_days: int = 7) -> DataFrame:
     days = scores.groupBy("model_name", F.to_date("ts").alias("score_date")).agg(
         F.count("*").alias("n_scores"),
         F.avg("score").alias("mean_score"),
-        *(count.alias(band) for band, count in zip(bands, band_counts(F.col("score")))),
+        *(count.alias(bands[n]) for n, count in enumerate(band_counts(F.col("score")))),
     )
     # One row per day, so a model's partition stays small however much it scores.
     model = Window.partitionBy("model_name")
@@ -87,6 +87,7 @@ def by_segment(scored: DataFrame, assets: DataFrame, dimensions: Sequence[str])
         )
 
     register = assets.select("asset_id", *(F.lower(F.trim(d)).alias(d) for d in dimensions))
+    # No hint: Spark broadcasts the register while it is small, and else splits a busy asset's rows.
     joined = scored.join(register, "asset_id", "left")
     return joined.select(*scored.columns, F.inline(F.array(*map(segment, dimensions))))
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD, check_thresholds
-from forewatch.ml.forest import ForestSettings
+from forewatch.ml.forest import DEFAULT_FOREST, ForestSettings
 from forewatch.ml.training import BY_MODEL_TYPE, TrainedModel, TrainingSet, check_model_type, train
 from forewatch.operators.metrics import QUALITY_COLUMNS, chosen_and_compared, threshold_table
 from forewatch.operators.series import Series, incident_rate, intake, series_lengths, short_series
@@ -59,7 +59,7 @@ def train_model(
     spec: SeriesSpec,
     model_type: str = "rf",
     test_fraction: float = DEFAULT_TEST_FRACTION,
-    forest: ForestSettings = ForestSettings(),
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> TrainedModel:
     """Fit a model to `readings`; it comes with both splits, the split positions and its scores."""
     return run_early_warning(readings, spec, model_type, test_fraction, forest=forest).model
@@ -71,7 +71,7 @@ def run_early_warning(
     model_type: str = "rf",
     test_fraction: float = DEFAULT_TEST_FRACTION,
     threshold: float = DEFAULT_THRESHOLD,
-    forest: ForestSettings = ForestSettings(),
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> EarlyWarning:
     """Train on the earlier windows of `readings` and hold out the later ones.
 

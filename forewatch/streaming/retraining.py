@@ -46,6 +46,9 @@ class RetrainingPolicy:
     test_fraction: float = DEFAULT_TEST_FRACTION
 
 
+DEFAULT_POLICY = RetrainingPolicy()
+
+
 @dataclass(frozen=True)
 class _Champion:
     """The model in use, and its score histogram and ROC-AUC when it was last confirmed."""
@@ -70,7 +73,7 @@ class AdaptiveScoring(ForwardOnlyJob):
         spark: SparkSession,
         folder: str,
         first_model: LinearModel,
-        policy: RetrainingPolicy = RetrainingPolicy(),
+        policy: RetrainingPolicy = DEFAULT_POLICY,
         spec: SeriesSpec = READINGS,
     ):
         super().__init__(spark, folder, spec)
@@ -112,10 +115,8 @@ class AdaptiveScoring(ForwardOnlyJob):
         quality = self._rank(labelled, {"champion": champion.terms}).get("champion")
         trigger = self._trigger(champion, n_scores, psi, quality)
         successor, areas = self._contest(champion, fresh, batch) if trigger else (champion, {})
-        decision = (
-            *(batch, champion.version, n_scores, psi, quality, trigger),
-            *(areas.get("champion"), areas.get("challenger"), successor.version),
-        )
+        measured = (batch, champion.version, n_scores, psi, quality, trigger)
+        decision = (*measured, areas.get("champion"), areas.get("challenger"), successor.version)
         record = small_table(self.spark, [decision], _DECISION_SCHEMA)
         self._decisions.append(record, batch, champion=asdict(successor))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from forewatch import ForestSettings, RiskModel, SeriesSpec, run_early_warning
+from forewatch import ForestSettings, RiskModel, SeriesSpec, run_early_warning, train
 from forewatch.ml.attribution import read_trees, shapley_values
 from forewatch.plans import scoring, training
 from forewatch.plans.common import FEATURES, Output
@@ -53,6 +53,12 @@ def test_groves_share_out_the_trees_and_differ(run):
     assert groves[0].featureImportances != groves[1].featureImportances
 
 
+def test_leaves_grow_to_keep_trees_within_their_bound(run):
+    bounded = train(run.model.data, "rf", ForestSettings(n_trees=3, max_leaves=4))
+    [grove] = bounded.pipeline.stages[-1].groves
+    assert all(1 < tree.numNodes <= 7 for tree in grove.trees)
+
+
 def test_a_saved_model_scores_the_same(spark, readings, run, tmp_path):
     model = RiskModel(run.model.pipeline, SPEC)
     model.save(spark, str(tmp_path))
@@ -136,10 +142,10 @@ def test_importances_are_ranked(spark, awkward_tables):
 
 def test_both_models_are_compared_on_one_split(spark, awkward_tables):
     windows = window_table(awkward_tables)
-    train, test = (windows[windows.split == side] for side in ("train", "test"))
+    earlier, test = (windows[windows.split == side] for side in ("train", "test"))
     linear, forest = sorted(training.forest_vs_logistic(spark, awkward_tables).collect())
-    assert linear[1:4] == forest[1:4] == (len(train), len(test), test.label.sum())
-    expected = roc_auc(test.label, logistic_scores(train, test, FEATURES))
+    assert linear[1:4] == forest[1:4] == (len(earlier), len(test), test.label.sum())
+    expected = roc_auc(test.label, logistic_scores(earlier, test, FEATURES))
     assert linear.roc_auc == pytest.approx(expected)
     assert forest.roc_auc >= 0.85
 

@@ -93,10 +93,26 @@ def test_a_late_alert_joins_two_open_episodes(spark, tmp_path):
     assert tuples(job.result()) == [("m", 1, START, START + 30 * MINUTE, 3, 0.9)]
 
 
-def test_rows_that_break_the_order_of_arrival_are_set_aside(spark, tmp_path):
-    def reading(number, minute):
-        return number, 1, START + minute * MINUTE, 1.0, 1.0, 1.0, 1.0, 0, START + minute * MINUTE
+def reading(number, minute):
+    return number, 1, START + minute * MINUTE, 1.0, 1.0, 1.0, 1.0, 0, START + minute * MINUTE
+
+
+def test_a_running_job_takes_files_as_they_come(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = SeriesIngest(spark, str(tmp_path / "job"), remember=10 * MINUTE)
+    query = job.start(read_arrivals(spark, str(inbox), "readings", 10**6), every="1 second")
+    try:
+        for number, rows in enumerate([[reading(1, 0)] * 2, [reading(1, 0), reading(2, 5)]]):
+            write_table(tmp_path, "readings", rows)
+            (tmp_path / "readings.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert job.result().count() == number + 1
+    finally:
+        query.stop()
 
+
+def test_rows_that_break_the_order_of_arrival_are_set_aside(spark, tmp_path):
     job = LiveFeatures(spark, str(tmp_path / "job"))
     deliver(job, tmp_path / "inbox", "readings", [reading(2, 200)])
     deliver(job, tmp_path / "inbox", "readings", [reading(1, 0)])
@@ -126,6 +142,7 @@ def test_a_new_failure_mode_brings_in_a_new_model(spark, tmp_path):
     assert [row.model_version for row in decisions] == [0, 0, 0, 1]
     assert decisions[2].roc_auc < 0.7 and decisions[3].roc_auc > 0.98
     assert job.result().count() == 6_000 - 29
+    assert max(job.current_model().terms, key=lambda t: t.weight).feature.startswith("sensor_c")
 
 
 def test_adaptive_scoring_starts_from_the_stored_model(spark, awkward_tables, tmp_path):
