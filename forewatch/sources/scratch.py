@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors, holds no memory and can be read by column.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession))
 
 
 @contextmanager
@@ -65,3 +63,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for path in made:
             FileSystem(spark, path).remove(path)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of `job` and clear the intermediate tables that it was made from."""
+
+    @wraps(job)
+    def run(first: DataFrame | SparkSession, *arguments: object, **options: object) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            return _stored(job(first, *arguments, **options), path)
+
+    return run
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
