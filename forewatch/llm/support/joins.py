@@ -1,0 +1,28 @@
+"""Joins that stay even when one key is hot, and broadcasts behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forewatch.operators.chunks import shuffle_partitions
+
+# A key is split if it holds this share of the rows, so there are at most 200 such keys.
+HOT_SHARE = 0.005
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str) -> DataFrame:
+    """Join `rows` to a table with one row per `key`, splitting hot keys by the column `spread`.
+
+    One pass of a frequent-items sketch over `rows` finds the hot keys; only their table rows are
+    replicated. `how` is an inner or left join.
+    """
+    frequent = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
+    n_salts = F.when(F.col(key).isin(frequent), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a table of fixed-width keys for broadcast if it is small; else leave it to a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
