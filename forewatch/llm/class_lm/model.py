@@ -15,7 +15,9 @@ from forewatch.llm.support.batches import MEGABYTE, pieces, text_function
 from forewatch.sources.scratch import materialize, scratch_scope
 
 PIECE_BYTES = 12 * MEGABYTE
-DISCOUNT = 0.75
+DISCOUNT = 0.5
+# Half the mass of a word that was seen once.
+UNKNOWN_MASS = 0.25
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,8 @@ class WordClasses:
     """The class of each unit, the bigram counts by class, and each class's distinct words.
 
     P(word | previous) = transitions[class of previous, class] * mass of word / class_mass[class].
-    A known word's mass is its count less its class's discount. What the discounts save goes to the
-    unknown words of the class, which count as one word.
+    A known word's mass is its count less its class's discount. What the discounts save is shared
+    among the unknown words of the class, taken to be twice as many as its known ones.
     """
 
     units: Units
@@ -41,15 +43,11 @@ class WordClasses:
         open_classes = self.classes[len(self.units.words) :]
         return DISCOUNT * (np.bincount(open_classes, minlength=len(self.pairs)) > 0)
 
-    def unknown_mass(self) -> np.ndarray:
-        """By class, the mass of an unknown word. Without any training, the end is one too."""
-        mass = self.discounts() * (self.n_distinct + 1)
-        mass[END_CLASS] = not self.n_distinct[END_CLASS]
-        return mass
-
     def class_mass(self) -> np.ndarray:
-        """By class, the mass of all its words, known or not."""
-        return self.pairs.sum(axis=0) - self.discounts() * self.n_distinct + self.unknown_mass()
+        """By class, the mass of all its words. Without any training, the end is an unknown one."""
+        mass = self.pairs.sum(axis=0) + self.discounts()
+        mass[END_CLASS] = max(mass[END_CLASS], UNKNOWN_MASS)
+        return mass
 
     def transitions(self) -> np.ndarray:
         """Class bigram probabilities, smoothed towards the class sizes after Witten and Bell."""

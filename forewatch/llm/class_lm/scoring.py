@@ -9,7 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.class_lm.model import DISCOUNT, ClassModel, WordClasses, most_frequent
+from forewatch.llm.class_lm.model import (
+    DISCOUNT,
+    UNKNOWN_MASS,
+    ClassModel,
+    WordClasses,
+    most_frequent,
+)
 from forewatch.llm.class_lm.units import tokens_with_ends
 from forewatch.llm.support.batches import MEGABYTE, lists_by_owner, structs, text_function
 from forewatch.llm.support.joins import salted_join
@@ -17,7 +23,7 @@ from forewatch.sources.scratch import keeps_only_result, materialize
 
 _PARTS = (
     "struct<n_tokens:long, n_known:long, base:double, score:double, "
-    "rare:array<struct<word:string, word_class:int, uses:int>>>"
+    "rare:array<struct<word:string, uses:int>>>"
 )
 _SUMS = ("n_known", "base", "score")
 
@@ -47,11 +53,11 @@ def score_texts(
     texts = materialize(measured.select("id", "parts.*", F.monotonically_increasing_id().alias("row")))
 
     rare = salted_join(texts.select("row", F.inline("rare")), model.counts, "word", "row", "left")
-    n, unknown = F.col("n"), F.lit(word_classes.unknown_mass().tolist())[F.col("word_class")]
+    n = F.col("n")
     per_use = (
         n.isNotNull().cast("long"),
         F.log10(F.zeroifnull(n) + 0.5),
-        F.log10(F.coalesce(n - DISCOUNT, unknown)),
+        F.log10(F.coalesce(n - DISCOUNT, F.lit(UNKNOWN_MASS))),
     )
     terms = ((F.col("uses") * term).alias(name) for name, term in zip(_SUMS, per_use, strict=True))
     rare_sums = rare.select("row", *terms).groupBy("row").agg(*(F.sum(s).alias(f"rare_{s}") for s in _SUMS))
@@ -88,7 +94,7 @@ def _parts(model: WordClasses, frequent: pa.Table, texts: pa.Array) -> pa.Array:
     is_rare = ~is_frequent[word]
     pairs, uses = np.unique(text[is_rare] * len(vocabulary) + word[is_rare], return_counts=True)
     owner, rare = np.divmod(pairs, len(vocabulary))
-    rare_words = structs(word=vocabulary.take(rare), word_class=word_class[rare], uses=uses)
+    rare_words = structs(word=vocabulary.take(rare), uses=uses)
     return structs(
         n_tokens=np.bincount(text),
         n_known=by_text(1 - is_rare),

@@ -58,10 +58,12 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(len(words) - 4)) AS start,
-           unnest([words[n + 1 : n + 5] FOR n IN range(len(words) - 4)]) AS content
-    FROM texts
+    SELECT doc_id, start, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward
+           || ' ' || lead(word, 3) OVER onward || ' ' || lead(word, 4) OVER onward AS content
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY start) QUALIFY content IS NOT NULL
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
 ), covered AS (
@@ -81,14 +83,15 @@ LICENSE_PHRASES = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts
 ), places AS (
-    SELECT doc_id, unnest(range(len(words))) AS start, unnest([
-               CASE WHEN words[n + 1 : n + 2] = ['cc', 'by'] THEN 'cc-by'
-                    WHEN words[n + 1 : n + 3] = ['general', 'public', 'license'] THEN 'gpl'
-                    WHEN words[n + 1 : n + 3] = ['all', 'rights', 'reserved'] THEN 'reserved' END
-               FOR n IN range(len(words))
-           ]) AS label
-    FROM texts
+    SELECT doc_id, start, word || ' ' || lead(word) OVER onward AS two,
+           two || ' ' || lead(word, 2) OVER onward AS three,
+           CASE WHEN two = 'cc by' THEN 'cc-by'
+                WHEN three = 'general public license' THEN 'gpl'
+                WHEN three = 'all rights reserved' THEN 'reserved' END AS label
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
 ), found AS (
     SELECT doc_id, count(*) AS n, min(start) AS first_word, max(start) AS last_word,
            string_agg(DISTINCT label, ',' ORDER BY label) AS labels
