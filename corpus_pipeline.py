@@ -12,11 +12,11 @@ from forewatch.llm.secret_scan import fit_secret_forest, scan_secrets, starter_f
 from forewatch.llm.tables import read_corpus_table
 from forewatch.sources.scratch import keeps_only_result, materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which no language holds half, such as those without letters."""
+    """Drop the documents without a clear main language, such as those without letters."""
     return docs.where(identify_language("text", fit_languages(docs)).score >= MIN_LANGUAGE_SCORE)
 
 
