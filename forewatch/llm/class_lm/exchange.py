@@ -63,10 +63,12 @@ def exchange_gains(
     without[own] -= following
     without[:, own] -= preceding
     without[own, own] -= loops
-    before, totals, inner = _x_log_x(without), without.sum(axis=1), without.diagonal()
+    uses, totals = following.sum() + loops, pairs.sum(axis=1)
+    totals[own] -= uses
+    before, inner = _x_log_x(without), without.diagonal()
     by_cell = _x_log_x(without + following) - before + _x_log_x(without.T + preceding) - before.T
     np.fill_diagonal(by_cell, _x_log_x(inner + following + preceding + loops) - _x_log_x(inner))
-    return by_cell.sum(axis=1) - 2 * (_x_log_x(totals + following.sum() + loops) - _x_log_x(totals))
+    return by_cell.sum(axis=1) - 2 * (_x_log_x(totals + uses) - _x_log_x(totals))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # One row in so many is held back to prune each rule.
 _PRUNING_FOLDS = 3
+# In standard deviations: good rows this close to a threshold count against its statistic.
+_MARGIN = 0.25
 
 
 class Condition(NamedTuple):
@@ -101,8 +103,8 @@ def _grow(values: Mapping[str, np.ndarray], is_bad: np.ndarray, rows: np.ndarray
             for name, column in values.items()
             for above in (True, False)
         )
-        (gain, _), condition = max(cuts, key=operator.itemgetter(0))
-        if gain <= 0:
+        _, condition = max(filter(None, cuts), key=operator.itemgetter(0), default=(0, None))
+        if condition is None:
             break
         conditions.append(condition)
         rows = _covered([condition], values, rows)
@@ -111,18 +113,21 @@ def _grow(values: Mapping[str, np.ndarray], is_bad: np.ndarray, rows: np.ndarray
 
 def _best_cut(
     statistic: str, above: bool, column: np.ndarray, is_bad: np.ndarray
-) -> tuple[tuple[float, float], Condition | None]:
-    """The threshold with the highest FOIL gain, that gain, and the relative gap that it lies in."""
+) -> tuple[float, Condition] | None:
+    """The threshold with the highest FOIL gain, if any gains, and its gain with a safety margin."""
     levels, level = np.unique(column, return_inverse=True)
-    if len(levels) < 2:
-        return (0.0, 0.0), None
     n_rows, n_bad = (np.cumsum(np.bincount(level, weights))[:-1] for weights in (None, is_bad))
     if above:
         n_rows, n_bad = len(column) - n_rows, is_bad.sum() - n_bad
     gains = n_bad * np.log(np.maximum(n_bad, 1) / n_rows / is_bad.mean())
-    low, high = levels[gains.argmax() :][:2].tolist()
-    merit = float(gains.max()), (high - low) / (levels[-1] - levels[0])
-    return merit, Condition(statistic, above, _round_between(low, high))
+    if gains.max(initial=0) <= 0:
+        return None
+    best = gains.argmax()
+    threshold = _round_between(*levels[best : best + 2].tolist())
+    beyond = column - threshold if above else threshold - column
+    endangered = np.count_nonzero(~is_bad & (beyond > -_MARGIN * column.std()))
+    precision = n_bad[best] / (n_bad[best] + endangered)
+    return n_bad[best] * np.log(precision / is_bad.mean()), Condition(statistic, above, threshold)
 
 
 def _round_between(low: float, high: float) -> float:
