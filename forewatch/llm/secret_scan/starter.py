@@ -15,65 +15,92 @@ _CREDENTIAL_NAMES = (
     *("password", "PASSWORD", "passwd", "db_pass", "pwd", "secret", "client_secret", "token"),
     *("TOKEN", "auth_token", "accessToken", "api_key", "apiKey", "SECRET_KEY", "credentials"),
 )
+_NEUTRAL_NAMES = ("name", "url", "title", "path", "host", "type", "class", "src", "label", "value")
+_KEY_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ")
 _SIGNS = ("=", " = ", ": ", '="', ' = "', '": "', " = '", " ", " => ")
 _PATHS = ("", "", "", "src/app.py", "notes.txt", ".env", "config/app.yml", "docs/a.md", "deps.lock")
 
+# Pairs of a setting and a kind of value, by their names below.
+_SECRETS = (
+    *(("anywhere", kind) for kind in ("access_key", "service_key", "private_key")),
+    *(("named", kind) for kind in ("short_hex", "long_hex", "base64", "password", "uuid")),
+    ("in_url", "password"),
+    ("in_header", "base64"),
+)
+_LOOK_ALIKES = (
+    *(("unnamed", kind) for kind in ("short_hex", "long_hex", "base64", "uuid")),
+    *(("unnamed", kind) for kind in ("serial", "number", "file")),
+    *(("anywhere", kind) for kind in ("snake_case", "camel_case", "masked_key")),
+    *(("named", kind) for kind in ("variable", "expression", "mask")),
+    ("in_url", "variable"),
+)
+
 
 def starter_findings(spark: SparkSession, rows_per_kind: int = 300) -> DataFrame:
     """Made-up credentials and their common look-alikes, in the columns `fit_secret_forest` takes."""
-    prose = F.concat_ws(" ", _word(1), _word(2), F.lit(""))
-    named = F.concat(prose, _one_of(3, _CREDENTIAL_NAMES), _one_of(4, _SIGNS))
-    harmless = F.concat(prose, _one_of(3, HARMLESS_WORDS), _one_of(4, _SIGNS))
-    assigned = F.concat(prose, _one_of(3, ("name", "url", "title", "path")), _one_of(4, _SIGNS))
-    unnamed = F.array(prose, harmless, assigned)[_number(5, 0, 2)]
-    anywhere = F.array(named, prose, prose, assigned)[_number(6, 0, 3)]
-    in_url = F.concat(prose, F.lit("postgres://"), _word(7), F.lit(":"))
-
-    hexadecimal = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"[\s=]", "")
-    mixed, digits = F.translate(base64, "+/", "Qz"), F.translate(hexadecimal, "abcdef", "135790")
-    any_case = F.when(_number(8, 0, 3) == 0, F.upper(hexadecimal)).otherwise(hexadecimal)
-    password = F.concat(_cut(mixed, 6, 14), _one_of(9, ("", "!", "#", "$7", "%%", "*!*")))
-    words = F.array(_word(10), _word(11), _word(12))
-    identifier = F.concat_ws("_", words)
-    key_prefix = _one_of(13, ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ"))
-    uuid = F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-
-    secrets = [
-        (anywhere, F.concat(F.lit("AKIA"), F.upper(_cut(mixed, 16, 16)))),
-        (anywhere, F.concat(key_prefix, _cut(mixed, 20, 80))),
-        (anywhere, F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat(base64, 6))),
-        (named, _cut(any_case, 12, 24)),
-        (named, _cut(any_case, 24, 64)),
-        (named, _cut(base64, 16, 64)),
-        (named, password),
-        (named, uuid),
-        (in_url, password),
-        (F.lit("Authorization: Bearer "), _cut(mixed, 20, 64)),
-    ]
-    look_alikes = [
-        (unnamed, _cut(any_case, 8, 64)),
-        (unnamed, _cut(base64, 8, 80)),
-        (unnamed, F.upper(_cut(mixed, 8, 24))),
-        (unnamed, _cut(digits, 8, 24)),
-        (unnamed, uuid),
-        (unnamed, F.concat(F.concat_ws("/", words), _cut(digits, 1, 4))),
-        (anywhere, F.concat(identifier, _cut(digits, 0, 2))),
-        (anywhere, F.replace(F.initcap(F.concat_ws(" ", words)), F.lit(" "))),
-        (F.array(named, in_url)[_number(14, 0, 1)], F.format_string("${%s}", F.upper(identifier))),
-        (named, F.concat(_word(10), _one_of(15, ("", ".", "-", "(")), _word(11))),
-        (named, F.repeat(_one_of(15, ("x", "X", "*", "0", ".")), _number(16, 8, 40))),
-        (anywhere, F.concat(key_prefix, F.repeat(_one_of(15, ("x", "X", "0")), _number(16, 16, 40)))),
-    ]
+    parts = spark.range(rows_per_kind, numPartitions=1).withColumns(_ingredients())
+    parts = parts.withColumns(_settings() | _values())
     kinds = [
-        F.struct(before.alias("before"), value.alias("value"), F.lit(is_secret).alias("is_secret"))
-        for is_secret, cases in ((True, secrets), (False, look_alikes))
-        for before, value in cases
+        F.struct(F.col(setting).alias("before"), F.col(kind).alias("value"), label.alias("is_secret"))
+        for label, cases in ((F.lit(True), _SECRETS), (F.lit(False), _LOOK_ALIKES))
+        for setting, kind in cases
     ]
-    found = spark.range(rows_per_kind, numPartitions=1).select("id", F.inline(F.array(*kinds)))
-    closing = F.when(found.before.contains("://"), "@").otherwise(F.regexp_extract("before", "[\"']$", 0))
-    after = F.concat(closing, F.lit(" "), _word(17)).alias("after")
-    return found.select("value", "before", after, _one_of(18, _PATHS).alias("path"), "is_secret")
+    found = parts.select("id", F.inline(F.array(*kinds)))
+    quote = F.regexp_extract("before", "[\"']$", 0)
+    closing = F.when(found.before.contains("://"), "@").otherwise(quote)
+    after = F.concat_ws(" ", closing, _one_of(1, DICTIONARY)).alias("after")
+    return found.select("value", "before", after, _one_of(2, _PATHS).alias("path"), "is_secret")
+
+
+def _ingredients() -> dict[str, Column]:
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    return {
+        "hex": F.when(_number(3, 0, 3) == 0, F.upper(digest)).otherwise(digest),
+        "encoded": F.regexp_replace(F.base64(F.unhex(digest)), r"[\s=]", ""),
+        "words": F.array(*(_one_of(stream, DICTIONARY) for stream in (4, 5, 6))),
+        "prose": F.concat_ws(" ", _one_of(7, DICTIONARY), _one_of(8, DICTIONARY), F.lit("")),
+        "sign": _one_of(9, _SIGNS),
+        "credential_name": _one_of(10, _CREDENTIAL_NAMES),
+        "other_name": _one_of(11, (*HARMLESS_WORDS, *_NEUTRAL_NAMES)),
+        "key_prefix": _one_of(12, _KEY_PREFIXES),
+    }
+
+
+def _settings() -> dict[str, Column]:
+    """What stands before a value."""
+    named, other = (F.concat("prose", name, "sign") for name in ("credential_name", "other_name"))
+    return {
+        "named": named,
+        "unnamed": F.array("prose", other, other)[_number(13, 0, 2)],
+        "anywhere": F.array("prose", other, named)[_number(14, 0, 2)],
+        "in_url": F.format_string("%spostgres://%s:", "prose", F.col("words")[0]),
+        "in_header": F.lit("Authorization: Bearer "),
+    }
+
+
+def _values() -> dict[str, Column]:
+    words, snake_case = F.col("words"), F.concat_ws("_", "words")
+    mixed, digits = F.translate("encoded", "+/", "Qz"), F.regexp_replace("hex", r"\D", "")
+    mask = F.repeat(_one_of(15, ("x", "X", "0", "*", ".")), _number(16, 8, 40))
+    return {
+        "access_key": F.concat(F.lit("AKIA"), F.upper(_cut(mixed, 16, 16))),
+        "service_key": F.concat("key_prefix", _cut(mixed, 20, 80)),
+        "private_key": F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat("encoded", 6)),
+        "short_hex": _cut("hex", 10, 24),
+        "long_hex": _cut("hex", 24, 64),
+        "base64": _cut("encoded", 12, 80),
+        "password": F.concat(_cut(mixed, 6, 14), _one_of(17, ("", "!", "#", "$7", "%%", "*!*"))),
+        "uuid": F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+        "serial": F.upper(_cut(mixed, 8, 24)),
+        "number": _cut(digits, 8, 24),
+        "file": F.concat(F.concat_ws("/", words), _cut(digits, 1, 4)),
+        "snake_case": F.concat(snake_case, _cut(digits, 0, 2)),
+        "camel_case": F.replace(F.initcap(F.concat_ws(" ", words)), F.lit(" ")),
+        "variable": F.format_string("${%s}", F.upper(snake_case)),
+        "expression": F.concat(words[0], _one_of(18, ("", ".", "-", "(")), words[1]),
+        "mask": mask,
+        "masked_key": F.concat("key_prefix", mask),
+    }
 
 
 def _number(stream: int, low: int, high: int) -> Column:
@@ -88,5 +115,5 @@ def _word(stream: int) -> Column:
     return _one_of(stream, DICTIONARY)
 
 
-def _cut(characters: Column, shortest: int, longest: int) -> Column:
+def _cut(characters: Column | str, shortest: int, longest: int) -> Column:
     return F.left(characters, _number(100 + longest, shortest, longest))
