@@ -12,8 +12,9 @@ from forewatch.operators.features import scoring_features, window_features
 from forewatch.operators.metrics import alert_breakdown, threshold_table
 from forewatch.operators.ranking import operating_points
 from forewatch.operators.series import Series, intake
+from forewatch.operators.window_dataset import WindowDataset
 from forewatch.operators.windows import flattened_windows, raw_windows
-from forewatch.pipeline import EarlyWarning, run_early_warning, train_model
+from forewatch.pipeline import EarlyWarning, run_early_warning, train_from_features, train_model
 from forewatch.sources.store import StoredTable
 from forewatch.spec import SeriesSpec
 
@@ -28,6 +29,7 @@ __all__ = [
     "StoredTable",
     "TrainedModel",
     "TrainingSet",
+    "WindowDataset",
     "alert_breakdown",
     "build_pipeline",
     "flattened_windows",
@@ -38,6 +40,7 @@ __all__ = [
     "scoring_features",
     "threshold_table",
     "train",
+    "train_from_features",
     "train_model",
     "window_features",
 ]

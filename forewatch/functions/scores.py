@@ -1,7 +1,7 @@
 """From probabilities to alerts, classes and bands."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -57,10 +57,13 @@ def band_counts(score: Column) -> list[Column]:
     return [F.count_if(band == number) for number in range(N_BANDS)]
 
 
-def stability_index(counts: Sequence[Column], baseline: Sequence[Column]) -> Column:
-    """The population stability index of two histograms, with half a row added to each band."""
+def stability_index(counts: Sequence, baseline: Sequence, ln: Callable = F.ln) -> Column | float:
+    """The population stability index of two histograms, with half a row added to each band.
+
+    The counts are columns, or plain numbers if `ln` is `math.log`.
+    """
     pairs = zip(_smoothed_shares(counts), _smoothed_shares(baseline), strict=True)
-    return reduce(operator.add, [(now - then) * F.ln(now / then) for now, then in pairs])
+    return reduce(operator.add, [(now - then) * ln(now / then) for now, then in pairs])
 
 
 def _smoothed_shares(counts: Sequence[Column]) -> list[Column]:

@@ -105,9 +105,12 @@ def _pool(pools: DataFrame, within: Sequence[str]) -> DataFrame:
 def _pool_adjacent_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbours until the rates strictly rise. Rates are compared as exact fractions."""
     pools = pools.sort_values("low")
+    starts, counts = np.arange(len(pools)), pools[["positives", "n_rows"]].to_numpy()
+    # Whole runs of falling rates are merged at once for as long as that pays.
+    while (rises := np.diff(counts[:, 0] / counts[:, 1], prepend=-1) > 0).mean() < 0.9:
+        starts, counts = starts[rises], np.add.reduceat(counts, np.flatnonzero(rises))
     stack: list[tuple[int, int, int]] = []
-    for index, counts in enumerate(pools[["positives", "n_rows"]].to_numpy().tolist()):
-        start, (hits, size) = index, counts
+    for start, (hits, size) in zip(starts.tolist(), counts.tolist(), strict=True):
         while stack and stack[-1][1] * size >= hits * stack[-1][2]:
             start, earlier_hits, earlier_size = stack.pop()
             hits, size = hits + earlier_hits, size + earlier_size

@@ -1,8 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): rows that few random cuts set apart are unusual."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,10 +13,9 @@ from forewatch.operators.groups import top_rows
 from forewatch.operators.ordered import OrderedRows
 from forewatch.sources.scratch import materialize
 
-# The method grows each tree on a small sample, and only as deep as that sample's typical row lies.
 _DEPTH = 8
-_SAMPLE_ROWS = 2**_DEPTH
-_TREE_SCHEMA = "tree int, feature array<int>, cut array<double>, path_length array<double>"
+_N_LEAVES = 2**_DEPTH
+_TREE_SCHEMA = "tree int, feature array<int>, cut array<double>, depth array<double>"
 
 
 @dataclass(frozen=True)
@@ -35,27 +34,48 @@ class IsolationForest:
         """In (0, 1]: about 0.5 for an ordinary row, and higher the sooner a row is isolated."""
 
         def score(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(self._score(rows.to_numpy()))
+            lengths = map(np.take, self.path_length, self._leaves(rows.to_numpy()))
+            return pd.Series(2.0 ** -(sum(lengths) / len(self.cut)))
 
         return F.pandas_udf(score, "double")(F.struct(*self.columns))
 
-    def _score(self, rows: np.ndarray) -> np.ndarray:
+    def leaf_counts(self, rows: DataFrame) -> np.ndarray:
+        """By tree and leaf, how many of all the rows end there."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counts = np.zeros(self.path_length.shape, int)
+            for batch in batches:
+                for tree, leaves in enumerate(self._leaves(batch.to_numpy())):
+                    counts[tree] += np.bincount(leaves, minlength=_N_LEAVES)
+            yield pd.DataFrame({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+        by_task = rows.select(*self.columns).mapInPandas(count, "cell long, n long")
+        cells = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        totals = np.zeros(self.path_length.shape, int)
+        totals.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+        return totals
+
+    def _leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        total = np.zeros(len(rows))
-        for feature, cut, path_length in zip(self.feature, self.cut, self.path_length, strict=True):
+        for feature, cut in zip(self.feature, self.cut, strict=True):
             node = np.ones(len(rows), dtype=int)
             for _ in range(_DEPTH):
                 node = 2 * node + (values[row_starts + feature[node]] > cut[node])
-            total += path_length[node - 2**_DEPTH]
-        return 2.0 ** -(total / len(self.cut))
+            yield node - _N_LEAVES
 
 
 def fit_isolation_forest(
     rows: DataFrame, columns: Sequence[str], identity: str, n_trees: int = 100, seed: int = 42
 ) -> IsolationForest:
-    """Grow the trees on stored rows without missing values. Samples are drawn by `identity`."""
+    """Fit to all of some stored rows without missing values.
+
+    The random cuts of a tree's top levels fall between the values of one row per leaf, drawn by
+    `identity`. Then every row is counted into the leaves, and a leaf's path length is its depth
+    plus the depth at which further random cuts would isolate one of all its rows.
+    """
+    n_rows = rows.count()
     # A row is offered to as many trees as it takes for each to see about twice its sample.
-    offers_per_row = 2 * _SAMPLE_ROWS * n_trees / max(rows.count(), 1)
+    offers_per_row = 2 * _N_LEAVES * n_trees / max(n_rows, 1)
     offers = F.sequence(F.lit(0), F.lit(min(math.ceil(offers_per_row), n_trees) - 1))
 
     def uniform(*salt: Column | str) -> Column:
@@ -64,7 +84,7 @@ def fit_isolation_forest(
     offered = rows.where(uniform() < offers_per_row).withColumn("_offer", F.explode(offers))
     tree = (F.floor(uniform(F.lit("tree")) * n_trees) + F.col("_offer")) % n_trees
     offered = offered.withColumn("tree", tree.cast("int"))
-    samples = top_rows(offered, ["tree"], [uniform("tree"), identity], _SAMPLE_ROWS)
+    samples = top_rows(offered, ["tree"], [uniform("tree"), identity], _N_LEAVES)
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
         number = sample["tree"].iloc[0]
@@ -73,20 +93,22 @@ def fit_isolation_forest(
 
     grown = samples.select("tree", *columns).groupBy("tree").applyInPandas(grow, _TREE_SCHEMA)
     trees = sorted(grown.collect())
-    return IsolationForest(columns, *(np.array([tree[n] for tree in trees]) for n in (1, 2, 3)))
+    forest = IsolationForest(columns, *(np.array([tree[n] for tree in trees]) for n in (1, 2, 3)))
+    lengths = forest.path_length + _typical_path(forest.leaf_counts(rows))
+    return replace(forest, path_length=lengths / max(_typical_path(n_rows), 1))
 
 
 def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
     # A node that is not split keeps an infinite cut, which sends every row on to its left.
-    feature, cut = np.zeros(2**_DEPTH, dtype=np.int32), np.full(2**_DEPTH, np.inf)
-    path_length = np.zeros(2**_DEPTH)
+    feature, cut = np.zeros(_N_LEAVES, dtype=np.int32), np.full(_N_LEAVES, np.inf)
+    leaf_depth = np.zeros(_N_LEAVES)
     pending = [(1, 0, sample)]
     while pending:
         node, depth, rows = pending.pop()
         low, high = rows.min(axis=0), rows.max(axis=0)
         varying = np.flatnonzero(low < high)
         if depth == _DEPTH or len(varying) == 0:
-            path_length[(node << (_DEPTH - depth)) - 2**_DEPTH] = depth + _typical_path(len(rows))
+            leaf_depth[(node << (_DEPTH - depth)) - _N_LEAVES] = depth
             continue
         column, share = random.choice(varying), random.random()
         point = low[column] * (1 - share) + high[column] * share
@@ -94,12 +116,14 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
         cut[node] = np.clip(point, low[column], np.nextafter(high[column], -np.inf))
         right = rows[:, column] > cut[node]
         pending += [(2 * node, depth + 1, rows[~right]), (2 * node + 1, depth + 1, rows[right])]
-    return feature, cut, path_length / max(_typical_path(len(sample)), 1)
+    return feature, cut, leaf_depth
 
 
-def _typical_path(n_rows: int) -> float:
+def _typical_path(n_rows: np.ndarray | int) -> np.ndarray:
     """The mean depth of a row in a fully grown random tree over so many rows."""
-    return 2 * sum(1 / k for k in range(2, n_rows + 1))
+    n = np.maximum(n_rows, 1.0)
+    harmonic = np.log(n) + np.euler_gamma + 1 / (2 * n) - 1 / (12 * n**2)
+    return np.where(n > 1, 2 * (harmonic - 1), 0.0)
 
 
 def flag_most_unusual(

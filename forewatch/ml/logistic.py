@@ -20,11 +20,14 @@ from forewatch.operators.quantiles import (
 PENALTY = 1.0
 
 
-def fit_terms(blocks: Blocks, selections: Sequence[Selection]) -> list[list[Term] | None]:
+def fit_terms(
+    blocks: Blocks, selections: Sequence[Selection], balanced: bool = True
+) -> list[list[Term] | None]:
     """Fit one model per selection, all in the same passes over the blocks.
 
     A selection's columns are the features and then the label. Each model gets its own filling and
     scaling, and its terms end with the intercept. A selection that lacks a class gives None.
+    Unless `balanced`, every row weighs 1.
     """
     summaries = summarise_columns(blocks, selections)
     medians = exact_quantiles(blocks, selections, summaries, [0.5])
@@ -33,7 +36,7 @@ def fit_terms(blocks: Blocks, selections: Sequence[Selection]) -> list[list[Term
         for number, summary in enumerate(summaries)
         if _has_both_classes(summary)
     }
-    problems = [(selections[n], _objective(scales[n], summaries[n])) for n in scales]
+    problems = [(selections[n], _objective(scales[n], summaries[n], balanced)) for n in scales]
     optima = dict(zip(scales, minimise(blocks, problems), strict=True))
     return [_terms(scales[n], optima[n]) if n in optima else None for n in range(len(selections))]
 
@@ -60,11 +63,11 @@ def _has_both_classes(summary: Summary) -> bool:
     return summary.lowest[-1] < summary.highest[-1]
 
 
-def _objective(scales: Sequence[Scale], summary: Summary) -> LogLoss:
+def _objective(scales: Sequence[Scale], summary: Summary, balanced: bool = True) -> LogLoss:
     fill, centre, spread = np.array([scale[1:] for scale in scales]).T
     positive_share = summary.mean[-1]
-    balanced = 0.5 / np.array([1 - positive_share, positive_share])
-    return LogLoss(fill, centre, spread, balanced, np.array([0.0, 1.0]), PENALTY)
+    weights = 0.5 / np.array([1 - positive_share, positive_share]) if balanced else np.ones(2)
+    return LogLoss(fill, centre, spread, weights, np.array([0.0, 1.0]), PENALTY)
 
 
 def _terms(scales: Sequence[Scale], optimum: np.ndarray) -> list[Term]:

@@ -14,10 +14,12 @@ from forewatch.ml.training import TrainingSet
 from forewatch.operators.blocks import fit_groups
 from forewatch.operators.chunks import sizing
 from forewatch.operators.joins import join_on_keys
+from forewatch.operators.lookups import look_up
 from forewatch.operators.splits import is_training
 from forewatch.sources.scratch import materialize
 
 _LONG_SERIES_AT_ONCE = 32
+_BROADCAST_MODELS = 20_000
 _TERMS = f"terms array<struct<{TERM_SCHEMA}>>"
 
 
@@ -75,6 +77,6 @@ def score_per_series(data: TrainingSet, models: DataFrame) -> DataFrame:
     # The last term is the intercept, whose feature is always 1.
     contributions = F.zip_with(F.array(*data.features, F.lit(1.0)), "terms", contribution)
     log_odds = F.aggregate(contributions, F.lit(0.0), lambda total, value: total + value)
-    return join_on_keys(data.test, models, data.keys).select(
+    return look_up(data.test, models, data.keys, max_broadcast_rows=_BROADCAST_MODELS).select(
         *data.keys, "window_idx", "label", "n_train", sigmoid(log_odds).alias("score")
     )

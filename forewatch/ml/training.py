@@ -15,6 +15,7 @@ from forewatch.ml.logistic import BalancedLogistic
 from forewatch.ml.scaling import FillAndScale
 from forewatch.operators.features import feature_names, scoring_features, window_features
 from forewatch.operators.metrics import holdout_metrics, per_class_metrics
+from forewatch.operators.ordered import OrderedRows
 from forewatch.operators.ranking import operating_points
 from forewatch.operators.series import Series, intake
 from forewatch.operators.splits import (
@@ -74,6 +75,20 @@ class TrainingSet:
         windows = window_features(series)
         return cls.of(windows, feature_names(spec.sensors), spec.keys, test_fraction)
 
+    @classmethod
+    def of_table(
+        cls,
+        table: DataFrame,
+        features: Sequence[str],
+        keys: Sequence[str],
+        test_fraction: float = DEFAULT_TEST_FRACTION,
+    ) -> Self:
+        """The same for stored windows, which are counted and ranked by `window_idx` first."""
+        ranked = OrderedRows.of(table.drop("n_windows"), keys, ["window_idx"]).numbered().rows()
+        counted = ranked.withColumnRenamed("n_rows", "n_windows")
+        split = split_by_time(counted, test_fraction, position="pos").drop("pos")
+        return cls(materialize(split), features, keys)
+
     @property
     def train(self) -> DataFrame:
         """The earlier windows of each series."""

@@ -8,17 +8,17 @@ import io
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forewatch.functions.arrow import as_matrix
+from forewatch.operators.lookups import look_up
 from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import scratch_path
+from forewatch.sources.scratch import materialize, scratch_path
 
 # Up to so many partitions report their answers directly; more are merged by executors first.
 _DIRECT_PARTITIONS = 16
@@ -112,21 +112,32 @@ def fit_groups(
 ) -> DataFrame:
     """Each distinct key in `groups`, with the values that `fit` gives for its rows.
 
-    Answers come back per group, so the groups are taken `at_once` at a time and each lot's results
-    are stored. That bounds what is held in one place, however many groups there are.
+    Answers come back per group, so the groups are taken in lots of `at_once` and each lot's results
+    are stored. That bounds what is held in one place. `rows` is read once, however many lots.
     """
-    spark, key = rows.sparkSession, F.struct(*groups.columns)
+    spark, keys = rows.sparkSession, groups.columns
     schema, folder = f"{groups.schema.toDDL()}, {result_schema}", scratch_path(spark)
-    results = small_table(spark, [], schema)
-    for lot in batched(groups.toLocalIterator(), at_once):
-        members = (F.struct(*map(F.lit, row)).cast(groups.schema.toNullable()) for row in lot)
-        part = F.coalesce(*(F.when(key == member, n) for n, member in enumerate(members)))
-        with Blocks(rows, columns, part) as blocks:
-            fitted = fit(blocks, [Selection(columns, [n]) for n in range(len(lot))])
-            finished = [(*group, *values) for group, values in zip(lot, fitted, strict=True)]
+    number = F.row_number().over(Window.orderBy(keys)) - 1
+    places = {"_lot": F.floor(number / at_once), "_part": number % at_once}
+    groups = materialize(groups.withColumns(places))
+    if not (n_lots := math.ceil(groups.count() / at_once)):
+        return small_table(spark, [], schema)
+
+    rows = look_up(rows, groups, keys).select(*columns, *places)
+    if n_lots > 1:
+        by_lot = scratch_path(spark)
+        rows.write.parquet(by_lot, partitionBy="_lot")
+        rows = spark.read.schema(rows.schema).parquet(by_lot)
+    for lot in range(n_lots):
+        in_lot = F.col("_lot") == lot
+        members = groups.where(in_lot).select("_part", *keys).collect()
+        with Blocks(rows.where(in_lot), columns, F.col("_part")) as blocks:
+            fitted = fit(blocks, [Selection(columns, member[:1]) for member in members])
+            finished = [
+                (*group[1:], *values) for group, values in zip(members, fitted, strict=True)
+            ]
         small_table(spark, finished, schema).write.parquet(folder, mode="append")
-        results = spark.read.schema(schema).parquet(folder)
-    return results
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

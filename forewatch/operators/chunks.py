@@ -16,7 +16,7 @@ from forewatch.sources.scratch import materialize
 
 GROUP = "_group"
 CHUNK = "_chunk"
-_CUTS = "_cuts"
+_CUT, _CUTS, _NUMBER = "_cut", "_cuts", "_number"
 
 # Fixes the rows per chunk instead of deriving them from the size of the input.
 CHUNK_ROWS_SETTING = "spark.forewatch.chunkRows"
@@ -32,6 +32,8 @@ _WHOLE_ROWS_AT_MOST = 2**20
 _CHUNKS_AT_LIMIT = 16
 _FEWEST_CHUNKS_AT_LIMIT = 4
 _SAMPLES_PER_CHUNK = 16
+# A row is compared with fewer than two to this power of cuts at a time.
+_LEVEL_BITS = 7
 
 
 class Sizing(NamedTuple):
@@ -83,24 +85,38 @@ def sizing(spark: SparkSession, total_rows: int) -> Sizing:
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Split:
-    """Count the groups and cut the large ones. A table without keys is always cut."""
-    counts = rows.groupBy(*keys).count()
-    total, largest = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
-    sizes = sizing(rows.sparkSession, total)
-    if keys and largest <= sizes.whole_rows:
-        return Split(rows)
+    """Count and sample the groups in one scan, and cut the large ones.
 
-    # Stored, so that every branch of the plan and every retried task sees the same cuts.
-    cuts = materialize(_sample_cuts(rows, keys, place_in(order), sizes))
-    n_cuts = F.size(_CUTS)
-    repeats = n_cuts > F.size(F.array_distinct(F.transform(_CUTS, lambda cut: F.xxhash64(cut))))
-    shape = cuts.agg(F.max(n_cuts), F.sum(n_cuts + 1), F.max(repeats))
-    most_cuts, n_chunks, crowded = shape.first()
-    if n_chunks is None:
+    A table without keys is always cut.
+    """
+    spark, place = rows.sparkSession, place_in(order)
+    # The total is not known yet, so the sample is as dense as the smallest chunks would need.
+    densest = _sample_rate(sizing(spark, 0))
+    sampled = rows.select(*keys, F.when(F.rand(0) < densest, place).alias(_CUT))
+    census = sampled.groupBy(*keys, _CUT).count().persist()
+    try:
+        counts = census.groupBy(*keys).agg(F.sum("count").alias("count"))
+        total, largest = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
+        sizes = sizing(spark, total)
+        if keys and largest <= sizes.whole_rows:
+            return Split(rows)
+        sample = census.where(F.col(_CUT).isNotNull())
+        if keys:
+            large = counts.where(F.col("count") > sizes.whole_rows).select(*keys)
+            sample = join_on_keys(sample, F.broadcast(large), keys, "left_semi")
+        sample = sample.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+        sample = sample.sample(min(_sample_rate(sizes) / densest, 1.0), seed=0)
+        # Stored, so that every branch of the plan and every retried task sees the same cuts.
+        cuts = materialize(_pick_cuts(sample.drop("count"), keys, sizes))
+    finally:
+        census.unpersist()
+
+    shape = F.max(_NUMBER), F.count("*") + F.count_if(F.col(_NUMBER) == 1), F.max("_repeated")
+    most_cuts, n_chunks, crowded = cuts.agg(*shape).first()
+    if not n_chunks:
         return Split(rows)
-    whole, large = _attach_cuts(rows, cuts, keys)
-    layout = Layout(sizes.chunk_rows, min(n_chunks, shuffle_partitions(rows.sparkSession)), crowded)
-    return Split(whole, _find_chunk(large, place_in(order), most_cuts), layout)
+    layout = Layout(sizes.chunk_rows, min(n_chunks, shuffle_partitions(spark)), crowded)
+    return Split(*_assign_chunks(rows, cuts, keys, place, most_cuts), layout)
 
 
 def place_in(order: Sequence[str]) -> Column:
@@ -108,45 +124,62 @@ def place_in(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Column, sizes: Sizing) -> DataFrame:
-    """One row per large group with its sorted cuts, taken from a sample of bounded size."""
-    stride = min(_SAMPLES_PER_CHUNK, sizes.chunk_rows)
-    sample = rows.select(*keys, place.alias(_CUTS)).sample(stride / sizes.chunk_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(_CUTS))
-    if keys:
-        cuts = (
-            sample.withColumn("_rank", rank)
-            .where(F.col("_rank") % stride == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
-            .where(F.size(_CUTS) + 1 >= sizes.whole_rows // sizes.chunk_rows)
-        )
-    else:
-        cuts = (
-            sample.repartitionByRange(_CUTS)
-            .sortWithinPartitions(_CUTS)
-            .where(F.monotonically_increasing_id() % stride == 0)
-            .agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
-        )
-    return cuts.withColumn(GROUP, F.monotonically_increasing_id())
+def _sample_rate(sizes: Sizing) -> float:
+    return min(_SAMPLES_PER_CHUNK / sizes.chunk_rows, 1.0)
 
 
-def _attach_cuts(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str]
+def _pick_cuts(sample: DataFrame, keys: Sequence[str], sizes: Sizing) -> DataFrame:
+    """One row per cut, numbered from 1 within its GROUP. The sample is sorted by many tasks."""
+    stride = min(_SAMPLES_PER_CHUNK, sizes.chunk_rows)
+    ordered = sample.repartitionByRange(*keys, _CUT).sortWithinPartitions(*keys, _CUT)
+    serial = ordered.withColumn(GROUP, F.monotonically_increasing_id())
+    in_group = Window.partitionBy(*keys).orderBy(GROUP)
+    return serial.where(F.col(GROUP) % stride == 0).withColumns(
+        {
+            GROUP: F.min(GROUP).over(in_group),
+            _NUMBER: F.row_number().over(in_group),
+            "_repeated": F.lag(_CUT).over(in_group).eqNullSafe(F.col(_CUT)),
+        }
+    )
+
+
+def _assign_chunks(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], place: Column, most_cuts: int
 ) -> tuple[DataFrame | None, DataFrame]:
-    if not keys:
-        return None, rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
-    cuts = F.broadcast(cuts)
-    return join_on_keys(rows, cuts, keys, "left_anti"), join_on_keys(rows, cuts, keys)
-
-
-def _find_chunk(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row: a binary search, unrolled into projections."""
-    rows = rows.withColumns({"_place": place, CHUNK: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        passed = F.get(_CUTS, F.col(CHUNK) + (step - 1)) <= F.col("_place")
-        rows = rows.withColumn(CHUNK, F.col(CHUNK) + F.when(passed, step).otherwise(0))
+    """The rows of groups without cuts, and the others with the number of cuts at or before them.
+
+    A row meets a short array of widely spaced cuts first, then the closer cuts of its own stretch,
+    and so on. It never carries all the cuts of its group.
+    """
+    widest, *closer = (
+        1 << bits for bits in reversed(range(0, most_cuts.bit_length(), _LEVEL_BITS))
+    )
+    number, listed = F.col(_NUMBER), F.sort_array(F.collect_list(_CUT)).alias(_CUTS)
+    top = cuts.groupBy(*keys, GROUP).agg(
+        F.sort_array(F.collect_list(F.when(number % widest == 0, F.col(_CUT)))).alias(_CUTS)
+    )
+    if keys:
+        whole = join_on_keys(rows, F.broadcast(cuts.where(number == 1)), keys, "left_anti")
+        large = join_on_keys(rows, F.broadcast(top), keys)
+    else:
+        whole, large = None, rows.withColumns({n: top.select(n).scalar() for n in top.columns})
+
+    large = _pass_cuts(large.withColumns({"_place": place, CHUNK: F.lit(0)}), widest)
+    for spacing in closer:
+        start = number - number % (spacing << _LEVEL_BITS)
+        inside = cuts.where((number % spacing == 0) & (number > start))
+        stretches = inside.groupBy(GROUP, start.alias(CHUNK)).agg(listed)
+        large = _pass_cuts(large.join(F.broadcast(stretches), [GROUP, CHUNK], "left"), spacing)
+    return whole, large.select(*rows.columns, GROUP, CHUNK)
+
+
+def _pass_cuts(rows: DataFrame, spacing: int) -> DataFrame:
+    """Add `spacing` to CHUNK for each cut at or before the row: an unrolled binary search."""
+    rows = rows.withColumn("_passed", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(_LEVEL_BITS))):
+        passes = F.get(_CUTS, F.col("_passed") + (step - 1)) <= F.col("_place")
+        rows = rows.withColumn("_passed", F.col("_passed") + F.when(passes, step).otherwise(0))
     # Each step uses the one before twice. The generator keeps the optimiser from tracing a join
     # key or a filter back through them, which would take exponential time.
-    return rows.drop(_CUTS, "_place").withColumn(CHUNK, F.explode(F.array(CHUNK)))
+    chunk = F.explode(F.array(F.col(CHUNK) + F.col("_passed") * spacing))
+    return rows.drop(_CUTS).withColumn(CHUNK, chunk).drop("_passed")

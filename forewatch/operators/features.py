@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from forewatch.functions.arrow import nullable
@@ -65,6 +65,18 @@ def features_by_horizon(series: Series, horizons: Sequence[int]) -> DataFrame:
     )
 
 
+def features_with_lead(series: Series) -> DataFrame:
+    """The training table with `steps_to_incident` as its label: null beyond the horizon."""
+    spec = series.spec
+
+    def first_flagged(rows: WindowSpec) -> Column:
+        flagged_pos = F.when(F.col(spec.label) == 1, F.col("pos"))
+        return F.min(flagged_pos).over(rows.rowsBetween(1, spec.horizon)) - F.col("pos")
+
+    windows = labelled_windows(series, feature_function(spec.sensors), first_flagged)
+    return windows.withColumnRenamed("label", "steps_to_incident")
+
+
 def scoring_features(
     series: Series, where: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -21,8 +21,9 @@ def merge_daily_arrivals(
 ) -> StoredTable:
     """Merge readings into the series table at `path`, one batch per date of `arrival`.
 
-    Each batch is recorded with its rows, so a rerun goes on from the first one that is missing;
-    pass only days that are over. A batch rewrites just the days on which its rows were measured.
+    A batch is recorded by its date and a digest of its rows. A rerun therefore goes on from the
+    first one that is missing, and merges a date again if more has arrived on it. A batch rewrites
+    just the days on which its rows were measured.
     """
     spec.validate(readings)
     identity = [*spec.keys, *spec.order_by]
@@ -40,8 +41,10 @@ def merge_daily_arrivals(
 
     # Sorted into days once, so that each batch reads only its own rows.
     pending = StoredTable(spark, scratch_path(spark), partition_by=loaded_on)
-    done = loaded_on.cast("string").isin(table.batches())
-    pending.replace(pending.clustered(arrivals.where(~done)))
+    digests = arrivals.groupBy(loaded_on.cast("string")).agg(_digest(spec)).collect()
+    names, done = {day: f"{day}@{digest}" for day, digest in digests}, set(table.batches())
+    is_due = loaded_on.cast("string").isin([day for day in names if names[day] not in done])
+    pending.replace(pending.clustered(arrivals.where(is_due)))
     touched = defaultdict(set)
     days = pending.read().select(loaded_on.cast("string"), measured_on.cast("string"))
     for batch, day in days.distinct().collect():
@@ -54,10 +57,17 @@ def merge_daily_arrivals(
     ]
     for batch, partitions in sorted(touched.items()):
         candidates = table.read(partitions).unionByName(pending.read([batch]))
-        table.replace_partitions(candidates.groupBy(identity).agg(*merged), partitions, batch)
+        winners = candidates.groupBy(identity).agg(*merged)
+        table.replace_partitions(winners, partitions, names[batch])
     return table
 
 
+def _digest(spec: SeriesSpec) -> Column:
+    """Aggregates rows to a short text that changes when a row is added, whatever their order."""
+    rows = F.xxhash64(*spec.keys, *spec.order_by, spec.version)
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(rows)))
+
+
 class FeatureTable:
     """Stored window features, with the clean series that they come from, under one folder.
 
@@ -78,33 +88,23 @@ class FeatureTable:
         self._windows = StoredTable(spark, f"{path}/windows", partition_by=self._day)
 
     def build(self, readings: DataFrame) -> None:
-        """Store the first readings and all their windows, unless that is already done."""
-        batch = self.FIRST_BUILD
-        if batch in self._windows.batches():
+        """Store the first readings and all their windows. Called again, it adds what is new."""
+        batch, name = self.FIRST_BUILD, self._commit_name(readings, self.FIRST_BUILD)
+        if self._windows.exists():
+            self._take_in(readings, batch, name)
             return
-        self._series.replace(self._series.clustered(self._stamped(readings, batch)), batch)
-        self._day_sizes.replace(self._count_days(self._series.read(), batch), batch)
+        self._series.replace(self._series.clustered(self._stamped(readings, batch)), name)
+        self._day_sizes.replace(self._count_days(self._series.read(), batch), name)
         windows = self._affected_windows(self._series.read(), batch)
-        self._windows.replace(self._windows.clustered(windows), batch)
+        self._windows.replace(self._windows.clustered(windows), name)
 
     def refresh(self, readings: DataFrame, batch: str) -> None:
         """Take in further readings and recompute only the windows that hold or foresee one.
 
         The series is committed first and remembers which rows the batch changed, so the refresh
-        can be repeated after a stop at any point.
+        can be repeated after a stop at any point, or with more rows under the same name.
         """
-        if batch in self._windows.batches():
-            return
-        days = self._series.partitions_of(readings.dropna(subset=[self._spec.time]))
-        merged = self._keep_winners(self._series.read(days), self._stamped(readings, batch))
-        self._series.replace_partitions(self._series.clustered(merged), days, batch)
-
-        other_days = self._day_sizes.read().where(~F.col("day").isin(days))
-        recounted = self._count_days(self._series.read(days), batch)
-        self._day_sizes.replace(recounted.unionByName(other_days), batch)
-
-        windows = self._affected_windows(self._rows_near_changes(batch), batch)
-        self._windows.merge(windows, self._keep_origin, batch)
+        self._take_in(readings, batch, self._commit_name(readings, batch))
 
     def read(self, batch: str) -> DataFrame:
         """All windows, each with the `change` that the latest batch, named `batch`, made to it."""
@@ -116,6 +116,23 @@ class FeatureTable:
         values = [*feature_names(self._spec.sensors), "label"]
         return self._windows.read().select(*self._identity, change.alias("change"), *values)
 
+    def _commit_name(self, readings: DataFrame, batch: str) -> str:
+        return f"{batch}@{readings.agg(_digest(self._spec)).first()[0]}"
+
+    def _take_in(self, readings: DataFrame, batch: str, name: str) -> None:
+        if name in self._windows.batches():
+            return
+        days = self._series.partitions_of(readings.dropna(subset=[self._spec.time]))
+        merged = self._keep_winners(self._series.read(days), self._stamped(readings, batch))
+        self._series.replace_partitions(self._series.clustered(merged), days, name)
+
+        other_days = self._day_sizes.read().where(~F.col("day").isin(days))
+        recounted = self._count_days(self._series.read(days), batch)
+        self._day_sizes.replace(recounted.unionByName(other_days), name)
+
+        windows = self._affected_windows(self._rows_near_changes(batch), batch)
+        self._windows.merge(windows, self._keep_origin, name)
+
     def _stamped(self, readings: DataFrame, batch: str) -> DataFrame:
         spec = self._spec
         columns = [*self._identity, spec.version, *spec.sensors, spec.label]

@@ -1,15 +1,15 @@
 """Trailing means over spans of time, which show drift that is too slow for a window of rows.
 
-A sliding range frame costs as much per row as it holds rows, so it grows with the square of the
-sampling rate. Here each mean comes from running totals, at the same cost however long the span.
+A sliding range frame costs as much per row as it holds rows, and a difference of running totals
+loses every digit after one huge value. So time is cut into periods one span long. A row's span is
+then the beginning of its own period and the end of the period before: two running sums that hold
+no value from outside the span, at the same cost however long it is.
 """
 
-import operator
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.clock import MICROSECOND, to_micros
@@ -19,8 +19,6 @@ from forewatch.operators.series import Series
 from forewatch.sources.scratch import materialize
 from forewatch.spec import SeriesSpec
 
-_PARTS = ("coarse", "medium", "fine")
-
 
 def trailing_means(series: Series, spans: Mapping[str, timedelta]) -> DataFrame:
     """For each row and named span, `n_<span>` and `<sensor>__mean_<span>` over (t - span, t]."""
@@ -28,79 +26,47 @@ def trailing_means(series: Series, spans: Mapping[str, timedelta]) -> DataFrame:
     lengths = {name: span // MICROSECOND for name, span in spans.items()}
     if min(lengths.values()) <= 0:
         raise ValueError("a span must be longer than zero")
-    totals = series.ordered.map_parts(
-        partial(_totals_by_difference, spec=spec, lengths=lengths),
-        partial(_totals_by_entry_and_exit, spec=spec, lengths=lengths),
-    )
-
-    def mean(sensor: str, span: str) -> Column:
-        total = reduce(operator.add, (F.col(f"{sensor}_{part}_{span}") for part in _PARTS))
-        return F.try_divide(total, f"{sensor}_count_{span}").alias(f"{sensor}__mean_{span}")
-
-    return totals.rows().select(
-        *spec.keys,
-        spec.time,
-        *(f"n_{span}" for span in spans),
-        *(mean(sensor, span) for sensor in spec.sensors for span in spans),
-    )
-
+    columns = [*spec.keys, "pos", spec.time, *spec.sensors]
+    period, order = [*spec.keys, "_length", "_period"], ["_phase", "_own", "pos"]
 
-def _addends(spec: SeriesSpec) -> dict[str, Column]:
-    """What a row adds to the totals.
-
-    A value is summed in three parts, so that taking it away again loses no digits: multiples of a
-    power of two add without rounding, and a spike disturbs only the coarse part.
-    """
-    addends = {"n": F.lit(1)}
-    for sensor in spec.sensors:
-        value = F.col(sensor)
-        coarse = F.rint(value * 2.0**-16) * 2.0**16
-        medium = F.rint((value - coarse) * 2.0**10) * 2.0**-10
-        addends[f"{sensor}_count"] = flag(value.isNotNull())
-        for part, share in zip(_PARTS, (coarse, medium, value - coarse - medium), strict=True):
-            addends[f"{sensor}_{part}"] = share
-    return addends
+    def of_whole(rows: DataFrame) -> DataFrame:
+        # The periods of a series that fits in a task are already there, so nothing is shuffled.
+        periods = OrderedRows(period, order, _in_periods(rows.select(columns), spec, lengths))
+        return _means(periods, spec, lengths)
 
+    def of_split(rows: DataFrame) -> DataFrame:
+        placed = _in_periods(materialize(rows.select(columns)), spec, lengths)
+        return _means(OrderedRows.of(placed, period, order), spec, lengths)
 
-def _totals_by_difference(
-    rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]
-) -> DataFrame:
-    """For series that fit in a task: the total up to now, less the total up to a span ago."""
-    addends = _addends(spec)
-    timeline = Window.partitionBy(*spec.keys).orderBy("_at")
+    return series.ordered.map_parts(of_whole, of_split).rows()
 
-    def totals(lookback: int) -> dict[str, Column]:
-        frame = timeline.rangeBetween(Window.unboundedPreceding, -lookback)
-        return {name: F.sum(name).over(frame) for name in addends}
 
-    rows = rows.withColumns({"_at": to_micros(F.col(spec.time)), **addends}).withColumns(
-        {
-            f"{name}_{span}": total
-            for span, length in {"_now": 0, **lengths}.items()
-            for name, total in totals(length).items()
-        }
-    )
-    differences = (
-        (F.zeroifnull(f"{name}__now") - F.zeroifnull(f"{name}_{span}")).alias(f"{name}_{span}")
-        for span in lengths
-        for name in addends
-    )
-    return rows.select(*spec.keys, spec.time, *differences)
+def _in_periods(rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]) -> DataFrame:
+    """For every span, each row in its own period and, at the same phase, in the next one."""
+    at, length = to_micros(F.col(spec.time)), F.col("_length")
+    by_span = rows.withColumn("_length", F.explode(F.lit(sorted(set(lengths.values())))))
+    twice = by_span.withColumn("_own", F.explode(F.lit([True, False])))
+    period = at - F.pmod(at, length) + flag(~F.col("_own")) * length
+    return twice.withColumns({"_period": period, "_phase": F.pmod(at, length)})
 
 
-def _totals_by_entry_and_exit(
-    rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]
-) -> DataFrame:
-    """For split series: a row enters every total at its time and leaves each one a span later."""
-    delay = F.col("_delay")
-    readings = materialize(rows.select(*spec.keys, spec.time, *spec.sensors))
-    moves = readings.withColumn("_delay", F.explode(F.lit([0, *set(lengths.values())])))
-    moves = moves.withColumns({"_at": to_micros(F.col(spec.time)) + delay, "_enters": delay == 0})
-    signs = {span: flag(delay == 0) - flag(delay == length) for span, length in lengths.items()}
-    totals = {
-        f"{name}_{span}": running_sum(sign * addend, Over.SO_FAR)
-        for name, addend in _addends(spec).items()
-        for span, sign in signs.items()
+def _means(periods: OrderedRows, spec: SeriesSpec, lengths: Mapping[str, int]) -> DataFrame:
+    addends, own = {"_rows": F.lit(1)}, F.col("_own")
+    for sensor in spec.sensors:
+        addends[f"_count_{sensor}"] = flag(F.col(sensor).isNotNull())
+        addends[f"_sum_{sensor}"] = F.col(sensor)
+    recent = {
+        f"{name}_new": running_sum(F.when(own, x), Over.SO_FAR) for name, x in addends.items()
     }
-    summed = OrderedRows.of(moves, spec.keys, ["_at", "_enters"]).running(**totals).rows()
-    return summed.where("_enters").select(*spec.keys, spec.time, *totals)
+    older = {f"{name}_old": running_sum(F.when(~own, x), Over.LATER) for name, x in addends.items()}
+    summed = periods.running(**recent, **older).rows().where(own)
+    totals = summed.withColumns({n: F.col(f"{n}_new") + F.col(f"{n}_old") for n in addends})
+
+    results = {"n": F.col("_rows")}
+    results |= {f"{s}__mean": F.try_divide(f"_sum_{s}", f"_count_{s}") for s in spec.sensors}
+    by_span = (
+        F.max(F.when(F.col("_length") == length, result)).alias(f"{name}_{span}")
+        for name, result in results.items()
+        for span, length in lengths.items()
+    )
+    return totals.groupBy(*spec.keys, "pos", spec.time).agg(*by_span).drop("pos")

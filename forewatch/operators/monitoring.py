@@ -15,6 +15,7 @@ from forewatch.functions.scores import (
     is_probability,
     stability_index,
 )
+from forewatch.operators.lookups import look_up
 
 # A rank error of 1/2000 for quantiles, and a standard error of 0.8% for distinct counts.
 _QUANTILE_ACCURACY = 2_000
@@ -87,8 +88,7 @@ def by_segment(scored: DataFrame, assets: DataFrame, dimensions: Sequence[str])
         )
 
     register = assets.select("asset_id", *(F.lower(F.trim(d)).alias(d) for d in dimensions))
-    # No hint: Spark broadcasts the register while it is small, and else splits a busy asset's rows.
-    joined = scored.join(register, "asset_id", "left")
+    joined = look_up(scored, register, ["asset_id"], "left")
     return joined.select(*scored.columns, F.inline(F.array(*map(segment, dimensions))))
 
 

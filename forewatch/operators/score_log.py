@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from forewatch.functions.numeric import flag
 from forewatch.functions.scores import DEFAULT_THRESHOLD, alert, is_probability, predicted_class
 from forewatch.operators.groups import latest_rows
+from forewatch.operators.joins import join_on_keys
 from forewatch.operators.ordered import Over, as_of, running_min
-from forewatch.operators.series import Series
+from forewatch.operators.series import Series, intake
+from forewatch.sources.scratch import materialize
 from forewatch.sources.store import StoredTable
+from forewatch.spec import SeriesSpec
 
 MODEL = ("model_name",)
 # What identifies a logged prediction and the window that it is about.
@@ -86,19 +89,45 @@ def with_outcomes(predictions: DataFrame, series: Series) -> DataFrame:
     return found.select(*predictions.columns, F.col("_next._label").alias("label"))
 
 
-def backfill_labels(stored: StoredTable, log: DataFrame, series: Series) -> None:
+def backfill_labels(
+    stored: StoredTable, log: DataFrame, readings: DataFrame, spec: SeriesSpec
+) -> None:
     """Merge into `stored` the predictions that are new or whose outcome has changed.
 
-    Derived labels are derived anew on every run, because late readings can overturn them.
+    Late readings can overturn a derived label, but only in their own series. So a run works on the
+    new predictions, and on the unlabelled ones of the series that have new readings.
     """
-    predictions = once_each(log, *PREDICTION[1:], "true_label")
-    logged = predictions.where(has_label()).select(
+    keys, marks = list(spec.keys), stored.properties()
+    is_new_score, score_mark = _since(log, "score_id", marks.get("scores"))
+    is_new_reading, reading_mark = _since(readings, spec.version, marks.get("readings"))
+    if (score_mark, reading_mark) == (marks.get("scores"), marks.get("readings")):
+        return
+
+    def of_series_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return join_on_keys(rows, others.select(keys).distinct(), keys, "left_semi")
+
+    lacks_label = flag(has_label()) == 0
+    reopened = of_series_in(log.where(~is_new_score & lacks_label), readings.where(is_new_reading))
+    due = log.where(is_new_score).union(reopened)
+    due = materialize(once_each(due, *PREDICTION[1:], "true_label"))
+    logged = due.where(has_label()).select(
         *PREDICTION, F.col("true_label").alias("label"), F.lit("logged").alias("label_source")
     )
-    unlabelled = predictions.where(flag(has_label()) == 0).select(*PREDICTION)
-    derived = with_outcomes(unlabelled, series).withColumn(
-        "label_source", F.when(F.col("label").isNull(), "pending").otherwise("derived")
-    )
-    current = logged.unionByName(derived)
-    changes = current.subtract(stored.read()) if stored.exists() else current
-    stored.upsert(changes, ["score_id"])
+    unlabelled = due.where(lacks_label).select(*PREDICTION)
+    derived = with_outcomes(unlabelled, intake(of_series_in(readings, unlabelled), spec))
+    source = F.when(F.col("label").isNull(), "pending").otherwise("derived")
+    changes = logged.unionByName(derived.withColumn("label_source", source))
+    if stored.exists():
+        changes = changes.subtract(stored.read(stored.partitions_of(due)))
+    stored.upsert(changes, ["score_id"], scores=score_mark, readings=reading_mark)
+
+
+def _since(rows: DataFrame, serial: str, mark: list[int] | None) -> tuple[Column, list[int]]:
+    """The test for rows that came after `mark`, and the next mark: the highest id and the count.
+
+    Ids normally rise with arrival. If the count shows that a lower one came later, all are new.
+    """
+    highest, n_seen = mark or (None, 0)
+    is_new = F.coalesce(F.col(serial) > F.lit(highest), F.lit(True))
+    n_old, *next_mark = rows.agg(F.count_if(~is_new), F.max(serial), F.count("*")).first()
+    return is_new if n_old == n_seen else F.lit(True), next_mark

@@ -1,6 +1,8 @@
 """From raw rows to clean, ordered series, and what can be said about a series as a whole."""
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -28,6 +30,15 @@ class Series:
         """The rows of all series."""
         return self.ordered.rows()
 
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Within the block, all uses share one reading, shuffle and sort of the rows."""
+        self.ordered.transform(lambda rows: rows.persist())
+        try:
+            yield self
+        finally:
+            self.ordered.transform(lambda rows: rows.unpersist())
+
     def rewindowed(self, window: int) -> Self:
         """The same rows, to be cut into windows of another size."""
         spec = replace(self.spec, window=window)

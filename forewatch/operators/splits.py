@@ -37,7 +37,14 @@ def is_test() -> Column:
     return F.col("split") == "test"
 
 
-def split_by_time(windows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
+def is_tuning() -> Column:
+    """Whether a window was set aside by `with_tuning_split`."""
+    return F.col("split") == "tune"
+
+
+def split_by_time(
+    windows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION, position: str = "window_idx"
+) -> DataFrame:
     """Add `split`, and `split_index`, the first held-out window of the series.
 
     There is no gap, so the last training labels look at rows that test labels also cover. Each
@@ -45,13 +52,20 @@ def split_by_time(windows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTI
     `split_at_moment` avoids both.
     """
     first_test = training_count(F.col("n_windows"), test_fraction)
-    side = F.when(F.col("window_idx") < first_test, "train").otherwise("test")
+    side = F.when(F.col(position) < first_test, "train").otherwise("test")
     return windows.withColumns({"split_index": first_test, "split": side})
 
 
+def with_tuning_split(windows: DataFrame, fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
+    """Set the latest of each series' training windows aside, with `tune` as their `split`."""
+    late = F.col("window_idx") >= training_count(F.col("split_index"), fraction)
+    side = F.when(is_training() & late, "tune").otherwise(F.col("split"))
+    return windows.withColumn("split", side)
+
+
 def split_positions(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Where `split_by_time` cut each series."""
-    return windows.where(F.col("window_idx") == 0).select(*keys, "n_windows", "split_index")
+    return windows.select(*keys, "n_windows", "split_index").distinct()
 
 
 def split_at_moment(

@@ -4,7 +4,8 @@ A window is `spec.window` consecutive rows and is reported on the last of them.
 whether any of the next `spec.horizon` rows is in an incident. Rows are counted, not time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +65,17 @@ def window_labels(series: Series) -> DataFrame:
     return labelled.rows().where(is_labelled(spec)).select(*_identity(spec), "horizon_end", "label")
 
 
-def labelled_windows(series: Series, function: WindowFunction) -> DataFrame:
-    """Keys, `window_idx`, time, `n_windows`, the function's columns and `label` per window."""
+def labelled_windows(
+    series: Series, function: WindowFunction, label: Callable[[WindowSpec], Column] | None = None
+) -> DataFrame:
+    """Keys, `window_idx`, time, `n_windows`, the function's columns and `label` per window.
+
+    The label is `horizon_label`, or any other expression that looks no further than the horizon.
+    """
     spec = series.spec
+    label = label or partial(horizon_label, spec.label, spec.horizon)
     rows = series.ordered.neighbourhoods(
-        spec.window - 1,
-        spec.horizon,
-        lambda rows: {"label": horizon_label(spec.label, spec.horizon, rows)},
+        spec.window - 1, spec.horizon, lambda rows: {"label": label(rows)}
     )
     keep = [*_identity(spec), "label"]
     windows = slide(rows, spec.sensors, spec.window, function, at=is_labelled(spec), keep=keep)

@@ -19,9 +19,10 @@ from forewatch.spec import SeriesSpec
 
 @dataclass(frozen=True)
 class EarlyWarning:
-    """A trained model, the series it learned from and the threshold at which it should alert."""
+    """A trained model, the series it learned from, their lengths, and its alert threshold."""
 
     series: Series
+    lengths: DataFrame
     model: TrainedModel
     threshold: float
 
@@ -37,10 +38,9 @@ class EarlyWarning:
 
     def input_reports(self) -> dict[str, DataFrame]:
         """What went in: series too short to use, rows and incident rate, and class balance."""
-        lengths = materialize(series_lengths(self.series.rows(), self.series.spec))
         return {
-            "short_series": short_series(self.series, lengths),
-            "incident_rate": incident_rate(lengths),
+            "short_series": short_series(self.series, self.lengths),
+            "incident_rate": incident_rate(self.lengths),
             "class_balance": label_balance(self.model.data.windows),
         }
 
@@ -62,7 +62,31 @@ def train_model(
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> TrainedModel:
     """Fit a model to `readings`; it comes with both splits, the split positions and its scores."""
-    return run_early_warning(readings, spec, model_type, test_fraction, forest=forest).model
+    spec.validate(readings)
+    check_model_type(model_type)
+    check_test_fraction(test_fraction)
+    return train(TrainingSet.of_series(intake(readings, spec), test_fraction), model_type, forest)
+
+
+def train_from_features(
+    table: DataFrame,
+    keys: Sequence[str] = (),
+    model_type: str = "rf",
+    test_fraction: float = DEFAULT_TEST_FRACTION,
+    forest: ForestSettings = DEFAULT_FOREST,
+    features: Sequence[str] | None = None,
+) -> TrainedModel:
+    """The same from a stored feature table with `keys`, `window_idx` and `label`, in any order.
+
+    By default the features are the columns named like `sensor__statistic`.
+    """
+    check_model_type(model_type)
+    check_test_fraction(test_fraction)
+    features = [name for name in table.columns if "__" in name] if features is None else features
+    absent = {*keys, "window_idx", "label", *features} - set(table.columns)
+    if absent or not features:
+        raise ValueError(f"the feature table lacks {', '.join(sorted(absent)) or 'features'}")
+    return train(TrainingSet.of_table(table, features, keys, test_fraction), model_type, forest)
 
 
 def run_early_warning(
@@ -83,6 +107,7 @@ def run_early_warning(
     check_test_fraction(test_fraction)
     check_thresholds(threshold)
 
-    series = intake(readings, spec)
-    model = train(TrainingSet.of_series(series, test_fraction), model_type, forest)
-    return EarlyWarning(series, model, threshold)
+    with intake(readings, spec).cached() as series:
+        data = TrainingSet.of_series(series, test_fraction)
+        lengths = materialize(series_lengths(series.rows(), spec))
+    return EarlyWarning(series, lengths, train(data, model_type, forest), threshold)

@@ -8,7 +8,9 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from forewatch.concurrency import side_by_side
+from forewatch.ml.forest import DEFAULT_FOREST, ForestSettings
 from forewatch.ml.linear import LinearModel
+from forewatch.ml.training import TrainedModel, TrainingSet, train
 from forewatch.operators.features import feature_names
 from forewatch.operators.series import Series, intake
 from forewatch.sources.scratch import scratch_scope, unused_path
@@ -21,6 +23,7 @@ FEATURES = tuple(feature_names(SENSORS))
 # The window sizes and horizons that are worth comparing.
 CANDIDATE_WINDOWS = (20, 30, 60)
 CANDIDATE_HORIZONS = (5, 10)
+MAX_TRAINING_ROWS = DEFAULT_FOREST.max_training_rows
 
 _LOGGED_ROWS = 30
 
@@ -36,6 +39,17 @@ def asset_series(
     return intake(read_table(spark, data_dir, "readings"), spec)
 
 
+def forest_within(max_training_rows: int) -> ForestSettings:
+    """The default forest, learning from at most so many labelled windows; 0 means from all."""
+    return ForestSettings(max_training_rows=max_training_rows or None)
+
+
+def trained_forest(spark: SparkSession, data_dir: str, max_training_rows: int) -> TrainedModel:
+    """The default forest, fitted to the earlier windows of every asset."""
+    data = TrainingSet.of_series(asset_series(spark, data_dir))
+    return train(data, "rf", forest_within(max_training_rows))
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The linear model that was supplied as a table."""
     return LinearModel.from_table(read_table(spark, data_dir, "model_terms"), FEATURES)

@@ -15,6 +15,7 @@ from forewatch.operators.score_log import (
     unusable_counts,
 )
 from forewatch.plans.common import Output, clears_scratch
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.tables import read_table
 
 
@@ -64,6 +65,7 @@ def alert_breakdown_by_asset(
     return metrics.alert_breakdown(scored, keys, threshold)
 
 
+@keeps_only_result
 def holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact ROC-AUC and its precision, recall and F1 on incidents."""
     return metrics.holdout_metrics(_points(spark, data_dir), MODEL)
@@ -84,22 +86,26 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reliability(_scored(spark, data_dir), MODEL)
 
 
+@clears_scratch
 def policy_threshold_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Compare alert quality at the thresholds that teams use, and report unusable ones."""
     settings = read_table(spark, data_dir, "alert_policies")
-    Output(spark, out_dir).report(unusable_policies=settings.where(~policies.is_share("threshold")))
+    reports = {"unusable_policies": settings.where(~policies.is_share("threshold"))}
     quality = policies.quality_by_policy(_points(spark, data_dir), MODEL, settings)
-    return quality.orderBy(*MODEL, "threshold", "policy_id")
+    stored = Output(spark, out_dir).publish("policy_quality", quality, reports)
+    return stored.orderBy(*MODEL, "threshold", "policy_id")
 
 
+@keeps_only_result
 def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for each model and team the highest threshold that reaches the recall it wants."""
     settings = read_table(spark, data_dir, "alert_policies")
     return policies.highest_threshold_for_recall(_points(spark, data_dir), MODEL, settings)
 
 
+@keeps_only_result
 def threshold_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for each model and team the threshold with the least cost of misses and false alarms."""
     settings = read_table(spark, data_dir, "alert_policies")

@@ -21,11 +21,13 @@ from forewatch.operators.series import intake, short_series
 from forewatch.operators.splits import is_training, split_by_time
 from forewatch.plans.common import FEATURES, Output, asset_series, clears_scratch
 from forewatch.sources.events import ALL_EVENTS, USER_EVENTS, event_readings
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.tables import READINGS, read_table
 
 _SPLIT_WINDOW = ["asset_id", "window_idx", "split"]
 
 
+@clears_scratch
 def feature_table_build(
     spark: SparkSession,
     data_dir: str,
@@ -35,10 +37,10 @@ def feature_table_build(
     horizon: int = READINGS.horizon,
 ) -> DataFrame:
     """Store the training table: six statistics per sensor for every window, and its label."""
-    series = asset_series(spark, data_dir, window, horizon)
-    features = window_features(series).drop("n_windows")
-    reports = {"short_series": short_series(series)}
-    return Output(spark, out_dir).publish("features", features, reports)
+    with asset_series(spark, data_dir, window, horizon).cached() as series:
+        features = window_features(series).drop("n_windows")
+        reports = {"short_series": short_series(series)}
+        return Output(spark, out_dir).publish("features", features, reports)
 
 
 @clears_scratch
@@ -109,11 +111,13 @@ def feature_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_profile(_split_features(spark, data_dir).where(is_training()), FEATURES)
 
 
+@keeps_only_result
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each feature alone picks out the training windows before an incident."""
     return single_feature_auc(_split_features(spark, data_dir).where(is_training()), FEATURES)
 
 
+@keeps_only_result
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature's distribution moves from training to test windows."""
     return distribution_shift(_split_features(spark, data_dir), FEATURES)

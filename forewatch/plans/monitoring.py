@@ -14,9 +14,10 @@ from forewatch.operators.score_log import (
     labelled_scores,
     valid_scores,
 )
-from forewatch.plans.common import Output, asset_series, clears_scratch
+from forewatch.plans.common import Output, clears_scratch
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.store import StoredTable
-from forewatch.sources.tables import read_table
+from forewatch.sources.tables import READINGS, read_table
 
 _MODEL_PERIOD = [*MODEL, "period"]
 
@@ -27,10 +28,12 @@ def score_label_backfill(
 ) -> DataFrame:
     """Keep a copy of the score log whose missing outcomes are filled in from later readings."""
     stored = StoredTable(spark, Output(spark, out_dir).path("labelled_log"), F.to_date("ts"))
-    backfill_labels(stored, read_table(spark, data_dir, "score_log"), asset_series(spark, data_dir))
+    log, readings = (read_table(spark, data_dir, name) for name in ("score_log", "readings"))
+    backfill_labels(stored, log, readings, READINGS)
     return stored.read()
 
 
+@keeps_only_result
 def metrics_by_segment(
     spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -43,12 +46,14 @@ def metrics_by_segment(
     return threshold_table(points, keys, [threshold]).select(*keys, *measures)
 
 
+@keeps_only_result
 def incident_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each reported incident whether each model warned in the hour before, and when."""
     scores = valid_scores(read_table(spark, data_dir, "score_log"), "asset_id", "ts")
     return alerts.lead_times(scores, read_table(spark, data_dir, "incident_tickets"))
 
 
+@keeps_only_result
 def noisiest_assets(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Find the assets on which each model causes the most false bursts of alerts."""
     scores = final_scores(read_table(spark, data_dir, "score_log"))
@@ -65,6 +70,7 @@ def score_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_drift(valid_scores(read_table(spark, data_dir, "score_log"), "ts"))
 
 
+@keeps_only_result
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's ROC-AUC per day and overall from histograms, to within 0.002."""
     scored = labelled_scores(read_table(spark, data_dir, "score_log"), "ts")

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from forewatch.functions.scores import DEFAULT_THRESHOLD, alert
 from forewatch.ml import calibration
 from forewatch.ml.attribution import explain_scores
-from forewatch.ml.training import RiskModel, TrainingSet, train
+from forewatch.ml.training import RiskModel
 from forewatch.operators.features import scoring_features
 from forewatch.operators.score_log import MODEL, labelled_scores
 from forewatch.operators.windows import with_steps_to_incident
-from forewatch.plans.common import Output, asset_series, clears_scratch, stored_model
+from forewatch.plans.common import (
+    MAX_TRAINING_ROWS,
+    Output,
+    asset_series,
+    clears_scratch,
+    stored_model,
+    trained_forest,
+)
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.tables import READINGS, read_table
 
 
@@ -56,7 +64,11 @@ def recall_by_lead(
 
 @clears_scratch
 def saved_forest_latest_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train and save the forest, load it again and give each asset's current risk.
 
@@ -64,7 +76,7 @@ def saved_forest_latest_risk(
     """
     output = Output(spark, out_dir)
     path = output.path(f"models/{uuid4().hex}")
-    trained = train(TrainingSet.of_series(asset_series(spark, data_dir)), "rf")
+    trained = trained_forest(spark, data_dir, max_training_rows)
     RiskModel(trained.pipeline, READINGS).save(spark, path)
 
     loaded = RiskModel.load(spark, path)
@@ -79,9 +91,12 @@ def saved_forest_latest_risk(
     return output.publish("risk", risk, model=path)
 
 
-def forest_score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+@keeps_only_result
+def forest_score_attribution(
+    spark: SparkSession, data_dir: str, *, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Split each held-out forest score into a base value and one Shapley value per feature."""
-    return explain_scores(train(TrainingSet.of_series(asset_series(spark, data_dir)), "rf"))
+    return explain_scores(trained_forest(spark, data_dir, max_training_rows))
 
 
 def _calibration_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -91,6 +106,7 @@ def _calibration_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return fitting, held_out.select("score_id", "model_name", "score", true_label)
 
 
+@keeps_only_result
 def platt_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store a sigmoid per model on its earlier scores, and apply it to the later ones."""
     fitting, held_out = _calibration_split(spark, data_dir)
@@ -98,6 +114,7 @@ def platt_calibration(spark: SparkSession, data_dir: str, out_dir: str | None =
     return calibration.apply_platt(held_out, sigmoids, MODEL)
 
 
+@keeps_only_result
 def isotonic_calibration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -14,11 +14,12 @@ from forewatch.operators.runs import incident_runs
 from forewatch.operators.series import audit, clean_rows, intake, preview, require_sound, summarise
 from forewatch.plans.common import Output, asset_series, clears_scratch
 from forewatch.sources.csv_series import line_schema, parse_lines
-from forewatch.sources.scratch import materialize
+from forewatch.sources.scratch import keeps_only_result, materialize
 from forewatch.sources.tables import READINGS, SENSORS, read_table
 from forewatch.spec import SeriesSpec
 
 
+@clears_scratch
 def series_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feed as clean, numbered series, and quarantine the readings without a time."""
     readings = read_table(spark, data_dir, "readings")
@@ -85,6 +86,7 @@ def regular_grid_resample(
     return resample(readings, READINGS, timedelta(minutes=minutes), carry_slots)
 
 
+@keeps_only_result
 def ticket_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label readings from the operators' tickets, next to the feed's own flag."""
     series = clean_rows(read_table(spark, data_dir, "readings"), READINGS)
@@ -96,6 +98,7 @@ def ticket_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def ticket_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per asset how well the tickets would do as labels, taking the feed's flag as true."""
     labelled = ticket_interval_labels(spark, data_dir).withColumnRenamed("feed_flag", "label")

@@ -10,6 +10,7 @@ from forewatch.operators.sensors import lag_correlations, onset_profile, zscore_
 from forewatch.operators.series import clean_rows
 from forewatch.operators.signals import decayed_sums
 from forewatch.plans.common import asset_series
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.tables import READINGS, SENSORS, read_table
 
 # The sensor that the others follow.
@@ -48,6 +49,7 @@ def zscore_prefilter(spark: SparkSession, data_dir: str, *, limit: float = 4.0)
     return zscore_outliers(asset_series(spark, data_dir), limit=limit)
 
 
+@keeps_only_result
 def isolation_forest_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score readings by how unusual their values are together, and flag the top hundredth."""
     series = clean_rows(read_table(spark, data_dir, "readings"), READINGS)

@@ -14,6 +14,7 @@ from forewatch.plans.common import Output, stored_model
 from forewatch.sources.replay import replay
 from forewatch.streaming.alerts import AlertEpisodes, AlertTicketMatch
 from forewatch.streaming.base import StreamJob
+from forewatch.streaming.daily_review import DailyReview
 from forewatch.streaming.features import FeatureStore, LiveFeatures, LongRangeStats
 from forewatch.streaming.ingest import SeriesIngest
 from forewatch.streaming.monitoring import ScoreMonitor, ThresholdMetrics
@@ -130,3 +131,14 @@ def drift_triggered_retraining(
     scores = _run(job, data_dir, _readings_by_id())
     output.report(decisions=job.decisions())
     return scores
+
+
+def retraining_decisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Review the serving model after each day of a changing feed, and log every decision."""
+    output = Output(spark, out_dir)
+    job = DailyReview(spark, output.folder, stored_model(spark, data_dir))
+    decisions = _run(job, data_dir, {"drifting_readings": F.unix_date(job.period())})
+    output.report(promoted_models=job.models())
+    return decisions

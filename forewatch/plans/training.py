@@ -1,27 +1,43 @@
 """Training incident models on the reading feed, and comparing ways to do it."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD
 from forewatch.ml.experiments import leave_one_sensor_out, search_window_shapes, walk_forward
+from forewatch.ml.hazard import StepHazards
 from forewatch.ml.logistic import BalancedLogistic
 from forewatch.ml.per_series import fit_per_series, score_per_series
-from forewatch.ml.training import TrainingSet, train
-from forewatch.operators.features import window_features
-from forewatch.operators.splits import DEFAULT_TEST_FRACTION, is_training, split_by_time
+from forewatch.ml.release import BY_SPLIT, calibrated_points, prepare_release
+from forewatch.ml.training import RiskModel, TrainedModel, TrainingSet, train
+from forewatch.operators.features import features_with_lead, window_features
+from forewatch.operators.metrics import threshold_table
+from forewatch.operators.splits import (
+    DEFAULT_TEST_FRACTION,
+    is_test,
+    is_training,
+    split_by_time,
+    with_tuning_split,
+)
 from forewatch.operators.windows import raw_value_columns, raw_value_names
-from forewatch.pipeline import run_early_warning, train_model
+from forewatch.pipeline import run_early_warning, train_from_features, train_model
 from forewatch.plans.common import (
     CANDIDATE_HORIZONS,
     CANDIDATE_WINDOWS,
     FEATURES,
+    MAX_TRAINING_ROWS,
     Output,
     asset_series,
     clears_scratch,
+    forest_within,
+    trained_forest,
 )
+from forewatch.plans.features import feature_table_build
 from forewatch.sources.events import ALL_EVENTS, event_readings
+from forewatch.sources.scratch import keeps_only_result
+from forewatch.sources.store import StoredTable
 from forewatch.sources.tables import READINGS, read_table
 
 
@@ -36,6 +52,7 @@ def early_warning(
     horizon: int = READINGS.horizon,
     test_fraction: float = DEFAULT_TEST_FRACTION,
     threshold: float = DEFAULT_THRESHOLD,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Go from raw readings to a trained model, and compare its alert quality at nine thresholds.
 
@@ -44,7 +61,8 @@ def early_warning(
     """
     spec = replace(READINGS, window=window, horizon=horizon)
     readings = read_table(spark, data_dir, "readings")
-    run = run_early_warning(readings, spec, model, test_fraction, threshold)
+    forest = forest_within(max_training_rows)
+    run = run_early_warning(readings, spec, model, test_fraction, threshold, forest)
     reports = {**run.input_reports(), "quality": run.quality()}
     return Output(spark, out_dir).publish("thresholds", run.threshold_comparison(), reports)
 
@@ -58,6 +76,7 @@ def early_warning_logistic(
     return output.table("reports/quality").read()
 
 
+@keeps_only_result
 def single_series_early_warning(
     spark: SparkSession, data_dir: str, *, model: str = "lr"
 ) -> DataFrame:
@@ -66,6 +85,7 @@ def single_series_early_warning(
     return run.threshold_comparison()
 
 
+@keeps_only_result
 def model_training(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +95,7 @@ def model_training(
     window: int = READINGS.window,
     horizon: int = READINGS.horizon,
     test_fraction: float = DEFAULT_TEST_FRACTION,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Split by time, fit a model and score every held-out window.
 
@@ -83,16 +104,85 @@ def model_training(
     """
     spec = replace(READINGS, window=window, horizon=horizon)
     readings = read_table(spark, data_dir, "readings")
-    trained = train_model(readings, spec, model, test_fraction)
-    Output(spark, out_dir).report(
-        metrics=trained.metrics(),
-        classes=trained.class_report(),
-        top_features=trained.top_features(),
-        split_positions=trained.data.split_positions(),
-    )
+    trained = train_model(readings, spec, model, test_fraction, forest_within(max_training_rows))
+    Output(spark, out_dir).report(**_training_reports(trained))
     return trained.scored
 
 
+@clears_scratch
+def feature_table_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str = "",
+    model: str = "lr",
+    test_fraction: float = DEFAULT_TEST_FRACTION,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train and judge a model from a stored feature table, without going back to the readings.
+
+    `table` is the path of one; without it, a feature table is first built. For the fitted pipeline,
+    both splits and the split positions, call `train_from_features` itself.
+    """
+    output = Output(spark, out_dir)
+    if not table:
+        feature_table_build(spark, data_dir, output.folder)
+    stored = StoredTable(spark, table or output.path("features")).read()
+    forest = forest_within(max_training_rows)
+    trained = train_from_features(stored, READINGS.keys, model, test_fraction, forest)
+    columns = ["asset_id", "window_idx", "ts", "split_index", "label", "score", "prediction"]
+    scores = trained.pipeline.transform(trained.data.test).select(columns)
+    return output.publish("scores", scores, _training_reports(trained))
+
+
+def _training_reports(trained: TrainedModel) -> dict[str, DataFrame]:
+    return {
+        "metrics": trained.metrics(),
+        "classes": trained.class_report(),
+        "top_features": trained.top_features(),
+        "split_positions": trained.data.split_positions(),
+    }
+
+
+@clears_scratch
+def calibrated_model_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train the forest, calibrate it, choose its threshold and save all three as one model.
+
+    Gives the tuning and test windows as the saved model scores them. Reports the thresholds that
+    were compared on the former, and the quality of the chosen one on the latter.
+    """
+    output, data = Output(spark, out_dir), TrainingSet.of_series(asset_series(spark, data_dir))
+    data = replace(data, windows=with_tuning_split(data.windows))
+    release = prepare_release(data, forest=forest_within(max_training_rows))
+    path = output.path(f"models/{uuid4().hex}")
+    RiskModel(release.pipeline, READINGS).save(spark, path)
+
+    scored = RiskModel.load(spark, path).pipeline.transform(data.windows.where(~is_training()))
+    verdicts = ["label", "score", "calibrated", "threshold", "alert"]
+    scored = scored.select("asset_id", "window_idx", "split", *verdicts)
+    reports = {"tuning_thresholds": release.tuning_thresholds}
+    stored = output.publish("scores", scored, reports, model=path)
+    test_points = calibrated_points(stored.where(is_test()))
+    output.report(test_quality=threshold_table(test_points, BY_SPLIT, [release.threshold]))
+    return stored
+
+
+@keeps_only_result
+def time_to_incident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each held-out window its risk over each of the next rows, and the likely wait."""
+    windows = features_with_lead(asset_series(spark, data_dir))
+    data = TrainingSet.of(windows, FEATURES, READINGS.keys)
+    forecast = StepHazards(FEATURES, READINGS.horizon).fit(data.train).transform(data.test)
+    return forecast.select("asset_id", "window_idx", "steps_to_incident", "risk", "expected_steps")
+
+
 def logistic_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the training job with the logistic baseline."""
     return model_training(spark, data_dir, out_dir, model="lr")
@@ -108,21 +198,32 @@ def logistic_coefficients(
 
 
 @clears_scratch
-def forest_feature_importances(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 10,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """List the features that the forest relies on most."""
-    return train(TrainingSet.of_series(asset_series(spark, data_dir)), "rf").top_features(count)
+    return trained_forest(spark, data_dir, max_training_rows).top_features(count)
 
 
+@keeps_only_result
 def raw_window_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic model on a window's raw values instead of its statistics."""
     windows = raw_value_columns(asset_series(spark, data_dir))
     return train(TrainingSet.of(windows, raw_value_names(READINGS), READINGS.keys), "lr").scored
 
 
-def forest_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+@keeps_only_result
+def forest_vs_logistic(
+    spark: SparkSession, data_dir: str, *, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train both classifiers on one split, to see whether the forest's extra cost buys anything."""
-    data = TrainingSet.of_series(asset_series(spark, data_dir))
-    both = train(data, "rf").metrics().unionByName(train(data, "lr").metrics())
+    forest = trained_forest(spark, data_dir, max_training_rows)
+    data = forest.data
+    both = forest.metrics().unionByName(train(data, "lr").metrics())
     measures = ["roc_auc", "precision", "recall", "f1"]
     return data.with_sizes(both).select("model_type", *data.sizes, *measures)
 
@@ -146,6 +247,7 @@ def sensor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_one_sensor_out(asset_series(spark, data_dir))
 
 
+@keeps_only_result
 def per_asset_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store a logistic model per asset, and score that asset's own held-out windows."""
     data = TrainingSet.of_series(asset_series(spark, data_dir))

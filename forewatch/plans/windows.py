@@ -12,6 +12,7 @@ from forewatch.operators.splits import (
     split_by_time,
     with_class_weights,
 )
+from forewatch.operators.window_dataset import WindowDataset
 from forewatch.operators.windows import (
     balance_by_shape,
     flattened_windows,
@@ -20,10 +21,18 @@ from forewatch.operators.windows import (
     raw_windows,
     window_labels,
 )
-from forewatch.plans.common import CANDIDATE_HORIZONS, CANDIDATE_WINDOWS, Output, asset_series
+from forewatch.plans.common import (
+    CANDIDATE_HORIZONS,
+    CANDIDATE_WINDOWS,
+    Output,
+    asset_series,
+    clears_scratch,
+)
+from forewatch.sources.scratch import keeps_only_result
 from forewatch.sources.tables import READINGS
 
 
+@clears_scratch
 def window_dataset_build(
     spark: SparkSession,
     data_dir: str,
@@ -33,18 +42,32 @@ def window_dataset_build(
     horizon: int = READINGS.horizon,
 ) -> DataFrame:
     """Store every labelled window of raw readings, along with the sensors, window and horizon."""
-    series = asset_series(spark, data_dir, window, horizon)
     output = Output(spark, out_dir)
-    windows = output.publish(
-        "windows",
-        raw_windows(series).drop("n_windows"),
-        {"short_series": short_series(series)},
-        spec=asdict(series.spec),
-    )
+    with asset_series(spark, data_dir, window, horizon).cached() as series:
+        windows = output.publish(
+            "windows",
+            raw_windows(series).drop("n_windows"),
+            {"short_series": short_series(series)},
+            spec=asdict(series.spec),
+        )
     output.report(class_balance=label_balance(windows))
     return windows
 
 
+def window_dataset_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, dataset: str = ""
+) -> DataFrame:
+    """Derive summary features and flat vectors from a stored window data set alone.
+
+    `dataset` is the path of one; without it, a data set is first built from the readings.
+    """
+    if not dataset:
+        output = Output(spark, out_dir)
+        window_dataset_build(spark, data_dir, output.folder)
+        dataset = output.path("windows")
+    return WindowDataset.load(spark, dataset).with_features().with_flat_values().model_input()
+
+
 def flat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled window as one flat vector, for models that take raw readings."""
     return flattened_windows(asset_series(spark, data_dir)).drop("ts", "n_windows")
@@ -68,6 +91,7 @@ def chronological_split(
     return split_by_time(windows, test_fraction).drop("n_windows", "horizon_end")
 
 
+@keeps_only_result
 def purged_clock_split(
     spark: SparkSession, data_dir: str, *, test_fraction: float = DEFAULT_TEST_FRACTION
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in `windows` return, in DuckDB SQL."""
 
-from forewatch.plans.common_sql import SENSOR_COLUMNS, SERIES, WINDOWS, share
+from forewatch.plans.common_sql import FEATURE_COLUMNS, SENSOR_COLUMNS, SERIES, WINDOWS, share
 
 WINDOW_DATASET_BUILD = f"""
 WITH {WINDOWS},
@@ -57,3 +57,8 @@ SELECT asset_id, window_idx, label,
        count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label))
            AS weight
 FROM windows WHERE split = 'train'"""
+
+WINDOW_DATASET_FEATURES = f"""
+WITH {WINDOWS}
+SELECT asset_id, window_idx, ts, {FEATURE_COLUMNS}, flat_values, label
+FROM windows JOIN ({FLAT_WINDOWS}) USING (asset_id, window_idx, label)"""

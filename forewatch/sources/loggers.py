@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.functions.clock import sample_time, step_seconds
+from forewatch.operators.lookups import look_up
 from forewatch.sources.tables import SENSORS
 from forewatch.spec import SeriesSpec
 
@@ -25,8 +26,7 @@ def _clocks(runs: DataFrame) -> DataFrame:
 
 def with_time_axis(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `ts` to the samples of the runs that are registered with a readable step."""
-    # No hint: Spark broadcasts the runs while they are few, and else splits a long run's samples.
-    timed = samples.join(_clocks(runs).dropna(subset=["_step"]), "run_id")
+    timed = look_up(samples, _clocks(runs).dropna(subset=["_step"]), ["run_id"])
     time = sample_time(F.col("_start"), F.col("sample_no"), F.col("_step"))
     return timed.select(*samples.columns, time.alias("ts"))
 

@@ -1,10 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forewatch-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder in a local session, until the process ends."""
+    folder = tempfile.mkdtemp(prefix="forewatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
 def unused_path(spark: SparkSession, purpose: str) -> str:
@@ -33,9 +43,9 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/forewatch/{purpose}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, purpose: str = "scratch") -> str:
     """An unused path that the enclosing `scratch_scope`, if there is one, clears at its end."""
-    path = unused_path(spark, "scratch")
+    path = unused_path(spark, purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path
@@ -71,7 +81,7 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     @wraps(job)
     def run(first: DataFrame | SparkSession, *arguments: object, **options: object) -> DataFrame:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
-        path = scratch_path(spark)
+        path = scratch_path(spark, "result")
         with scratch_scope(spark):
             return _stored(job(first, *arguments, **options), path)
 

@@ -148,6 +148,7 @@ class StoredTable:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
+        **properties: Any,
     ) -> None:
         """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`."""
         if batch in self.batches():
@@ -155,19 +156,21 @@ class StoredTable:
         rows.persist()
         try:
             touched = self.partitions_of(rows)
-            if touched or batch is not None or not self.exists():
+            if touched or properties or batch is not None or not self.exists():
                 merged = combine(self.read(touched, or_like=rows), rows)
-                self.replace_partitions(self.clustered(merged), touched, batch)
+                self.replace_partitions(self.clustered(merged), touched, batch, **properties)
         finally:
             rows.unpersist()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch: str | None = None, **properties: Any
+    ) -> None:
         """Insert `rows` or replace by key. Keys must fix the partition and never be null."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             return new.unionByName(stored.join(new, list(keys), "left_anti"))
 
-        self.merge(rows, prefer_new, batch)
+        self.merge(rows, prefer_new, batch, **properties)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files and a large one several writers."""

@@ -11,11 +11,14 @@ READINGS = SeriesSpec(sensors=SENSORS, keys=("asset_id",), version="reading_id")
 
 _SENSOR_FIELDS = ", ".join(f"{name} double" for name in SENSORS)
 
+_READING = (
+    f"reading_id bigint, asset_id bigint, ts timestamp_ntz, {_SENSOR_FIELDS}, "
+    "incident int, received_at timestamp_ntz"
+)
+
 SCHEMAS = {
-    "readings": (
-        f"reading_id bigint, asset_id bigint, ts timestamp_ntz, {_SENSOR_FIELDS}, "
-        "incident int, received_at timestamp_ntz"
-    ),
+    "readings": _READING,
+    "drifting_readings": _READING,
     "assets": "asset_id bigint, asset_name string, asset_type string, site string",
     "incident_tickets": (
         "ticket_id bigint, asset_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "

@@ -54,7 +54,8 @@ class AlertTicketMatch(StreamJob):
     """One row per alert with the first ticket that starts within `notice` after it.
 
     Tickets are typed in by hand at any later time, so no watermark could close a stream-stream
-    join. Both sides are stored by day instead, and a batch rematches only the days it touches.
+    join. Both sides are stored by day instead, and a batch rematches only its own assets, on the
+    days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, notice: timedelta = DEFAULT_NOTICE):
@@ -82,9 +83,13 @@ class AlertTicketMatch(StreamJob):
 
         days = self._tickets.partitions_of(rows)
         alerts = rows.select(*PREDICTION).dropna()
-        earlier = self._matches.read(days, or_like=alerts).select(*PREDICTION)
-        tickets = self._tickets.read(days)
-        matches = match_tickets(alerts.union(earlier).distinct(), tickets, self.notice)
+        stored = self._matches.read(days, or_like=alerts)
+        touched = rows.select("asset_id").distinct()
+        earlier = stored.join(touched, "asset_id", "left_semi").select(*PREDICTION)
+        tickets = self._tickets.read(days).join(touched, "asset_id", "left_semi")
+        matches = match_tickets(alerts.union(earlier).distinct(), tickets, self.notice).unionByName(
+            stored.join(touched, "asset_id", "left_anti"), allowMissingColumns=True
+        )
         self._matches.replace_partitions(self._matches.clustered(matches), days, batch)
 
     def result(self) -> DataFrame:

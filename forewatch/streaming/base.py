@@ -76,6 +76,9 @@ class StreamJob(ABC):
         return self._tables[name]
 
     def _run(self, rows: DataFrame, batch_id: int) -> None:
+        # What the previous batch replaced has stayed until now, for those who were reading it.
+        for table in self._tables.values():
+            table.prune()
         with scratch_scope(self.spark):
             self.process(rows, f"batch-{batch_id}")
 
@@ -127,6 +130,10 @@ class SettlingJob(StreamJob):
     def step(self, pieces: DataFrame, settled_before: Column, settled: Column) -> Step:
         """Work on carried and new pieces, leaving out results that were final before."""
 
+    def put_aside(self, carry: DataFrame, settled: Column, batch: str) -> DataFrame:
+        """Store elsewhere what the next batch need not see, and return the rest; by default all."""
+        return carry
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Only the rows that are on time."""
         return super().prepare(*streams).where(F.col(self.arrival) <= F.col("ts") + self.lateness)
@@ -147,11 +154,12 @@ class SettlingJob(StreamJob):
 
         pieces = self.pieces(rows.where(expected))
         pieces = pieces.unionByName(carry.read(or_like=pieces))
-        step = self.step(pieces, from_micros(F.lit(previous)), from_micros(F.lit(settled)))
+        before, now = from_micros(F.lit(previous)), from_micros(F.lit(settled))
+        step = self.step(pieces, before, now)
         settled_in = F.when(step.is_final, batch).otherwise(self._OPEN)
         results = step.results.withColumn("settled_in", settled_in)
         self._results.replace_partitions(results, [self._OPEN], batch)
-        carry.replace(step.carry, batch, settled=settled)
+        carry.replace(self.put_aside(step.carry, now, batch), batch, settled=settled)
         carry.prune()
 
     def result(self) -> DataFrame:

@@ -15,6 +15,7 @@ from forewatch.sources.scratch import materialize
 from forewatch.sources.tables import READINGS
 from forewatch.spec import SeriesSpec
 from forewatch.streaming.base import SettlingJob, Step, StreamJob
+from forewatch.streaming.state import KeyedRows
 
 
 class LiveFeatures(SettlingJob):
@@ -31,24 +32,34 @@ class LiveFeatures(SettlingJob):
     ):
         super().__init__(spark, folder, lateness)
         self.spec = spec
+        self._history = KeyedRows(self.table("history"), spec.keys)
 
     def pieces(self, rows: DataFrame) -> DataFrame:
         """The readings themselves."""
         return rows.drop(self.arrival)
 
     def step(self, pieces: DataFrame, settled_before: Column, settled: Column) -> Step:
-        """Carries the unsettled rows, and the settled ones that their windows reach back to."""
-        series, time, history = intake(pieces, self.spec), F.col("ts"), self.spec.window - 1
+        """Carries the unsettled rows. The settled ones that windows reach back to are kept by key.
+
+        A series without new or unsettled rows is therefore not touched.
+        """
+        series = intake(pieces.unionByName(self._history.read(pieces)), self.spec)
+        time, history = F.col("ts"), self.spec.window - 1
         marked = series.ordered.with_neighbours(
             0, history, lambda rows: {"_last_used": F.lead(time, history).over(rows)}
         )
-        needed = F.coalesce(F.col("_last_used") >= settled, F.lit(True))
+        is_needed = F.coalesce(F.col("_last_used") >= settled, F.lit(True))
         return Step(
             results=scoring_features(series, time >= settled_before).drop("window_idx"),
             is_final=time < settled,
-            carry=marked.rows().where(needed).select(pieces.columns),
+            carry=materialize(marked.rows().where(is_needed).select(pieces.columns)),
         )
 
+    def put_aside(self, carry: DataFrame, settled: Column, batch: str) -> DataFrame:
+        """Moves the settled rows to the history."""
+        self._history.write(carry.where(F.col("ts") < settled), batch)
+        return carry.where(F.col("ts") >= settled)
+
 
 class FeatureStore(StreamJob):
     """One row per series with the features of its newest window. Rows may come in any order.
@@ -56,27 +67,23 @@ class FeatureStore(StreamJob):
     The row also holds that window's readings, which is all that a later batch needs.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, spec: SeriesSpec = READINGS, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, folder: str, spec: SeriesSpec = READINGS):
         super().__init__(spark, folder)
         self.spec = spec
         self._features = feature_names(spec.sensors)
         self._held = [spec.time, spec.version, *spec.sensors]
-        self._store = self.table("features", F.pmod(F.xxhash64(*spec.keys), F.lit(buckets)))
+        self._store = KeyedRows(self.table("features"), spec.keys)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Upsert the series that have a reading in this batch."""
-        if batch in self._store.batches():
+        """Write the series that have a reading in this batch, and no others."""
+        if batch in self._store.table.batches():
             return
         keys = list(self.spec.keys)
         readings = clean_values(rows, self.spec).select(*keys, *self._held)
-        candidates = fresh = materialize(self._newest(readings))
-        if self._store.exists():
-            stored = self._store.read(self._store.partitions_of(fresh))
-            held = stored.join(fresh, keys, "left_semi").select(*keys, F.inline("readings"))
-            candidates = self._newest(fresh.unionByName(held))
-        self._store.upsert(self._current(candidates), keys, batch)
+        if self._store.table.exists():
+            held = self._store.read(readings).select(*keys, F.inline("readings"))
+            readings = readings.unionByName(held)
+        self._store.write(self._current(self._newest(readings)), batch)
 
     def result(self) -> DataFrame:
         """The store; features are null while a series is shorter than a window."""

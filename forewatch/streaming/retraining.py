@@ -32,11 +32,12 @@ class RetrainingPolicy:
     """When to train a challenger, and on what.
 
     Attributes:
-        drift_limit: The stability index of a batch's scores above which they have drifted.
-        max_auc_drop: How far a batch's ROC-AUC may fall below the champion's accepted one.
-        min_windows: Batches with fewer scores never start a retraining.
-        training_batches: How many of the latest batches a challenger learns from.
-        test_fraction: The newest share of the latest batch, on which both models are compared.
+        drift_limit: The stability index of recent scores above which they have drifted.
+        max_auc_drop: How far their ROC-AUC may fall below the champion's accepted one.
+        min_windows: How many scores it takes to judge. Small batches add up to that.
+        training_batches: How many of the latest batches a challenger learns from, where those
+            that were judged together count as one.
+        test_fraction: The newest share of the judged windows, on which both models are compared.
     """
 
     drift_limit: float = DRIFT_LIMIT
@@ -111,14 +112,19 @@ class AdaptiveScoring(ForwardOnlyJob):
         examples = labelled.select(spec.version, "closed_by", "label", *self._features)
         self._examples.append(examples, batch)
 
-        n_scores, psi = _drift(fresh, champion)
-        quality = self._rank(labelled, {"champion": champion.terms}).get("champion")
-        trigger = self._trigger(champion, n_scores, psi, quality)
-        successor, areas = self._contest(champion, fresh, batch) if trigger else (champion, {})
+        unjudged = [*self._decisions.properties().get("unjudged", []), batch]
+        n_scores, psi = _drift(self.table("scores").read(unjudged), champion)
+        evidence = self._examples.read(unjudged)
+        quality = self._rank(evidence, {"champion": champion.terms}).get("champion")
+        enough = n_scores >= self.policy.min_windows
+        trigger = self._trigger(champion, psi, quality) if enough else None
+        successor, areas = self._contest(champion, unjudged) if trigger else (champion, {})
+
         measured = (batch, champion.version, n_scores, psi, quality, trigger)
         decision = (*measured, areas.get("champion"), areas.get("challenger"), successor.version)
         record = small_table(self.spark, [decision], _DECISION_SCHEMA)
-        self._decisions.append(record, batch, champion=asdict(successor))
+        waiting = [] if enough or not n_scores else unjudged
+        self._decisions.append(record, batch, champion=asdict(successor), unjudged=waiting)
 
     def _champion(self) -> _Champion:
         stored = self._decisions.properties().get("champion")
@@ -145,11 +151,7 @@ class AdaptiveScoring(ForwardOnlyJob):
             keep=[spec.version, *spec.keys, spec.time, "is_new", "closed_by", "label"],
         )
 
-    def _trigger(
-        self, champion: _Champion, n_scores: int, psi: float | None, quality: float | None
-    ) -> str | None:
-        if n_scores < self.policy.min_windows:
-            return None
+    def _trigger(self, champion: _Champion, psi: float | None, quality: float | None) -> str | None:
         if champion.roc_auc is None:
             return "no_record"
         if psi > self.policy.drift_limit:
@@ -159,12 +161,13 @@ class AdaptiveScoring(ForwardOnlyJob):
         return None
 
     def _contest(
-        self, champion: _Champion, fresh: DataFrame, batch: str
+        self, champion: _Champion, judged: Sequence[str]
     ) -> tuple[_Champion, dict[str, float | None]]:
         """The winner with a renewed record, and both models' ROC-AUC on the newest windows."""
-        arrived, latest = F.col(self.spec.version), self._examples.read([batch])
+        arrived, latest = F.col(self.spec.version), self._examples.read(judged)
         [cut] = latest.agg(F.percentile_approx(arrived, 1 - self.policy.test_fraction)).first()
-        recent = self._examples.read(self._examples.batches()[-self.policy.training_batches :])
+        n_batches = len(judged) - 1 + self.policy.training_batches
+        recent = self._examples.read(self._examples.batches()[-n_batches:])
         # Training labels must be complete before the first test window ends.
         challenger = fit_model(recent.where(F.col("closed_by") < cut), self._features)
         if challenger is None:
@@ -175,7 +178,7 @@ class AdaptiveScoring(ForwardOnlyJob):
             return champion, areas
         if areas["challenger"] > areas["champion"]:
             champion = _Champion(champion.version + 1, challenger.terms)
-        rescored = LinearModel(champion.terms).transform(fresh)
+        rescored = LinearModel(champion.terms).transform(latest)
         bands = list(rescored.agg(*band_counts(F.col("score"))).first())
         return replace(champion, bands=bands, roc_auc=max(areas.values())), areas
 

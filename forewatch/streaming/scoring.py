@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD, alert, check_thresholds
@@ -14,39 +14,48 @@ from forewatch.operators.windows import horizon_label, is_labelled
 from forewatch.sources.tables import READINGS
 from forewatch.spec import SeriesSpec
 from forewatch.streaming.base import StreamJob
+from forewatch.streaming.state import KeyedRows
 
 
 class ForwardOnlyJob(StreamJob):
     """A job over readings in the order of their ids, which never goes back in a series' time.
 
     A reading is accepted only if it is later than all accepted before it, so repeats, corrections
-    and overtaken readings are ignored. The last few accepted rows of each series are carried.
+    and overtaken readings are ignored. The last few accepted rows of each series are carried, and a
+    batch works only on the series that it brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: SeriesSpec = READINGS):
         super().__init__(spark, folder)
         self.spec = spec
+        self._carry = KeyedRows(self.table("carry"), spec.keys)
+
+    def period(self) -> Column:
+        """If the feed comes period by period and only within each by id, a new row's period."""
+        return F.lit(0)
 
     @abstractmethod
     def emit(self, accepted: Series, batch: str) -> None:
         """Store results from the accepted rows.
 
         `is_new` tells this batch's rows from carried ones, and `serial` counts a series' accepted
-        rows from its very first.
+        rows from its very first. Only new rows have a `period`.
         """
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Emit, then store the carry, whose commit completes the batch."""
-        spec, carry = self.spec, self.table("carry")
-        if batch in carry.batches():
+        if batch in self._carry.table.batches():
             return
-        columns = [*spec.keys, spec.time, spec.version, *spec.sensors, spec.label]
-        fresh = clean_values(rows, spec).select(*columns, F.lit(None).cast("long").alias("serial"))
-        accepted = self._accept(fresh.unionByName(carry.read(or_like=fresh)))
-        self.emit(accepted, batch)
-        needed = F.col("n_rows") - F.col("pos") < spec.span
-        carry.replace(accepted.rows().where(needed).select(fresh.columns), batch)
-        carry.prune()
+        spec = self.spec
+        columns = [*spec.keys, spec.time, spec.version, *spec.sensors, spec.label, "serial"]
+        fresh = clean_values(rows, spec).withColumn("serial", F.lit(None).cast("long"))
+        carried = self._carry.read(fresh.select(columns))
+        fresh = fresh.select(*columns, self.period().alias("period"))
+        candidates = fresh.unionByName(carried, allowMissingColumns=True)
+        with self._accept(candidates).cached() as accepted:
+            self.emit(accepted, batch)
+            needed = F.col("n_rows") - F.col("pos") < spec.span
+            self._carry.write(accepted.rows().where(needed).select(columns), batch)
 
     def _accept(self, rows: DataFrame) -> Series:
         spec, time, serial = self.spec, F.col(self.spec.time), F.col("serial")
@@ -54,7 +63,7 @@ class ForwardOnlyJob(StreamJob):
         turn = F.coalesce(serial, F.col(spec.version))
         marked = rows.withColumns({"is_new": serial.isNull(), "_turn": turn})
         ordered = (
-            OrderedRows.of(marked, spec.keys, ["is_new", "_turn"])
+            OrderedRows.of(marked, spec.keys, ["is_new", "period", "_turn"])
             .latest(spec.version)
             .running(_latest=running_max(time, Over.EARLIER), _first=running_min(serial, Over.ALL))
             .transform(lambda part: part.where(advances))

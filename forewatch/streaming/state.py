@@ -1,0 +1,48 @@
+"""A few stored rows per key, of which a batch writes only those of the keys that it brings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from forewatch.operators.joins import join_on_keys
+from forewatch.sources.store import StoredTable
+
+_LAYER = "_layer"
+
+
+class KeyedRows:
+    """Each batch adds a layer to `table`, and a key's rows are those of its newest layer.
+
+    After `max_layers`, the layers are merged into one. Only then are the rows of idle keys
+    rewritten; in between they are just scanned past.
+    """
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], max_layers: int = 16):
+        self.table = table
+        self._keys = list(keys)
+        self._max_layers = max_layers
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current rows of the keys in `like`, or of all. Before any write, none like those."""
+        rows = self.table.read(or_like=like)
+        if like is not None and self._keys and self._layers():
+            rows = join_on_keys(rows, like.select(self._keys).distinct(), self._keys, "left_semi")
+        return (self._newest(rows) if self._layers() > 1 else rows).drop(_LAYER)
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Replace the rows of the keys in `rows`, unless the batch is already stored."""
+        layers = self._layers()
+        layer = rows.withColumn(_LAYER, F.lit(layers))
+        if layers < self._max_layers:
+            self.table.append(layer, batch, layers=layers + 1)
+        else:
+            merged = self._newest(self.table.read().unionByName(layer))
+            self.table.replace(merged.withColumn(_LAYER, F.lit(0)), batch, layers=1)
+
+    def _layers(self) -> int:
+        return self.table.properties().get("layers", 0)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc(_LAYER)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -41,13 +41,19 @@ class Stopped(Exception):
     """Stands in for a crash."""
 
 
+def without_digests(batches: Iterable[str]) -> list[str]:
+    """Batch names without the digest of their rows that some of them end in."""
+    return [name.partition("@")[0] for name in batches]
+
+
 def stopping_at(batch: str, *tables: str):
     """Fail once per table: after it has written the batch's files, but before it commits them."""
     create, waiting = FileSystem.create_text, set(tables)
 
     def create_or_stop(files: FileSystem, folder: str, name: str, text: str) -> None:
+        committed = without_digests(json.loads(text).get("batches", ()))
         for table in list(waiting):
-            if folder.endswith(f"/{table}/manifests") and batch in json.loads(text)["batches"]:
+            if folder.endswith(f"/{table}/manifests") and batch in committed:
                 waiting.remove(table)
                 raise Stopped(f"stopped at {batch}")
         create(files, folder, name, text)

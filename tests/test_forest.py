@@ -1,17 +1,22 @@
 """The forest finds a planted signal, survives saving, and its scores can be explained."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from forewatch import ForestSettings, RiskModel, SeriesSpec, run_early_warning, train
-from forewatch.ml.attribution import read_trees, shapley_values
+from forewatch.ml.attribution import explain_scores, tree_nodes, trees_in
+from forewatch.ml.forest import BalancedForest, at_most
 from forewatch.plans import scoring, training
 from forewatch.plans.common import FEATURES, Output
-from tests.brute_force import logistic_scores, roc_auc, window_table
+from tests.brute_force import logistic_scores, minimise_log_loss, roc_auc, sigmoid, window_table
 from tests.support import tuples
 
 SPEC = SeriesSpec(sensors=["signal", "noise"], order_by=["step"], window=10, horizon=5)
@@ -53,10 +58,36 @@ def test_groves_share_out_the_trees_and_differ(run):
     assert groves[0].featureImportances != groves[1].featureImportances
 
 
-def test_leaves_grow_to_keep_trees_within_their_bound(run):
-    bounded = train(run.model.data, "rf", ForestSettings(n_trees=3, max_leaves=4))
-    [grove] = bounded.pipeline.stages[-1].groves
-    assert all(1 < tree.numNodes <= 7 for tree in grove.trees)
+def test_the_smallest_leaf_is_five_rows_at_any_size(spark):
+    def note(learner, examples):
+        fits.append((learner.getMinInstancesPerNode(), examples.count()))
+        return Mock()
+
+    fits, rows = [], spark.range(14_500_000).selectExpr("id AS x", "int(id % 20 = 0) AS label")
+    with patch.object(RandomForestClassifier, "fit", note):
+        BalancedForest(["x"], ForestSettings(n_trees=1, max_training_rows=50_000)).fit(rows)
+    assert fits == [(5, 50_000)]
+
+
+def test_the_training_bound_draws_from_all_rows(spark):
+    rows = spark.range(20_000)
+    drawn = [number for (number,) in tuples(at_most(rows, 400, F.xxhash64("id")))]
+    assert len(drawn) == 400 and np.histogram(drawn, 4, (0, 20_000))[0].min() > 70
+    assert at_most(rows, None, F.xxhash64("id")) is rows
+
+
+def test_the_training_bound_leaves_scaling_and_scoring_whole(run):
+    bounded = train(run.model.data, "rf", ForestSettings(n_trees=3, max_training_rows=300))
+    assert bounded.pipeline.stages[0].scales == run.model.pipeline.stages[0].scales
+    assert bounded.scored.count() == 598
+
+
+def test_a_series_in_an_incident_has_the_higher_current_risk(readings, run):
+    model = RiskModel(run.model.pipeline, SPEC)
+    calm, troubled = (
+        model.current_risk(readings.where(f"step < {n}")).first() for n in (2_900, 2_993)
+    )
+    assert calm.score < 0.2 and troubled.score > 0.8
 
 
 def test_a_saved_model_scores_the_same(spark, readings, run, tmp_path):
@@ -82,26 +113,39 @@ def test_bad_options_and_one_class_are_rejected(readings, options, complaint):
         run_early_warning(readings.where("step < 100"), SPEC, **options)
 
 
-def test_shapley_values_match_the_sum_over_all_coalitions(spark, run):
-    width = len(run.model.data.features)
-    background, *rows = np.random.default_rng(1).normal(1, 1.5, (3, width))
-    for tree in read_trees(spark, run.model.pipeline.stages[-1].groves[0])[:3]:
-        found = shapley_values(tree, background, np.array(rows))
-        for row, values in zip(rows, found):
-            worth = {
-                frozenset(own): tree.predict(np.where(np.isin(range(width), own), row, background))
-                for size in range(width + 1)
-                for own in combinations(range(width), size)
-            }
-            expected = [
-                sum(
-                    (worth[others | {feature}] - value) / width / math.comb(width - 1, len(others))
-                    for others, value in worth.items()
-                    if feature not in others
-                )
-                for feature in range(width)
-            ]
-            assert values == pytest.approx(expected, abs=1e-12)
+def test_attributions_are_the_shapley_values_of_the_whole_forest(spark, run):
+    features = ["signal__mean", "signal__last", "signal__slope", "noise__mean", "noise__std"]
+    model = train(replace(run.model.data, features=features), "rf", ForestSettings(n_trees=45))
+    scaler, forest = model.pipeline.stages
+    trees, width = trees_in(tree_nodes(spark, forest).toArrow()), len(features)
+    rows = scaler.transform(
+        model.data.test
+    ).toPandas().sort_values("window_idx")[features].to_numpy()
+
+    def expectation(tree, known, node=0):
+        if tree.left[node] < 0:
+            return np.full(len(rows), tree.value[node])
+        left, right = (expectation(tree, known, side[node]) for side in (tree.left, tree.right))
+        if tree.feature[node] in known:
+            return np.where(rows[:, tree.feature[node]] <= tree.threshold[node], left, right)
+        return right + (left - right) * tree.n_rows[tree.left[node]] / tree.n_rows[node]
+
+    coalitions = [
+        frozenset(c) for size in range(width + 1) for c in combinations(range(width), size)
+    ]
+    worth = {known: np.mean([expectation(t, known) for t in trees], axis=0) for known in coalitions}
+    found = explain_scores(model).toPandas().sort_values("window_idx")
+    assert len(trees) == 45
+    for number, name in enumerate(features):
+        expected = sum(
+            (worth[others | {number}] - worth[others]) / width / math.comb(width - 1, len(others))
+            for others in coalitions
+            if number not in others
+        )
+        own = found[found.feature == name]
+        np.testing.assert_allclose(own.contribution, expected, atol=1e-12)
+        np.testing.assert_allclose(own.base_value, worth[frozenset()], atol=1e-12)
+        np.testing.assert_allclose(own.score, worth[coalitions[-1]], atol=1e-12)
 
 
 def test_attributions_add_up_to_every_test_score(spark, awkward_tables):
@@ -155,3 +199,28 @@ def test_latest_risk_covers_every_series_with_a_window(spark, awkward_tables):
     assert dict(zip(risk.asset_id, risk.n_rows)) == {1: 400, 2: 90, -3: 60, 4: 40, 5: 39, 6: 30}
     assert risk.score.between(0, 1).all()
     np.testing.assert_allclose(risk.score, risk.score_before_save, atol=1e-12, rtol=0)
+
+
+def test_a_release_is_calibrated_and_tuned_without_the_test_windows(spark, small_tables, tmp_path):
+    found = training.calibrated_model_release(spark, small_tables, str(tmp_path)).toPandas()
+    windows = window_table(small_tables)
+    later = windows[windows.window_idx >= 4 * windows.split_index // 5]
+    found = found.sort_values(["asset_id", "window_idx"])
+    assert found.split.tolist() == later.split.replace("train", "tune").tolist()
+
+    tune = found[found.split == "tune"]
+    n_positive, n_negative = tune.label.sum(), (1 - tune.label).sum()
+    targets = np.where(tune.label, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
+    slope, offset = minimise_log_loss(tune.score, targets, np.ones(len(tune)), penalty=0)
+    np.testing.assert_allclose(found.calibrated, sigmoid(slope * found.score + offset), atol=1e-6)
+
+    def f1(threshold):
+        raised = tune.calibrated >= threshold
+        return 2 * tune.label[raised].sum() / (raised.sum() + n_positive)
+
+    best = max((tenths / 10 for tenths in range(9, 0, -1)), key=f1)
+    assert set(found.threshold) == {best} and (found.alert == (found.calibrated >= best)).all()
+    output = Output(spark, str(tmp_path))
+    assert output.table("reports/tuning_thresholds").read().count() == 9
+    [quality] = output.table("reports/test_quality").read().collect()
+    assert (quality.threshold, quality.n_alerts) == (best, found.alert[found.split == "test"].sum())

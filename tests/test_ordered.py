@@ -6,8 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from forewatch.operators.blocks import fit_groups
 from forewatch.operators.chunks import CHUNK, MAX_CHUNKS, sizing, split_large_groups
 from forewatch.operators.groups import for_each_option
+from forewatch.operators.lookups import look_up
 from forewatch.operators.ordered import (
     OrderedRows,
     Over,
@@ -16,8 +18,9 @@ from forewatch.operators.ordered import (
     running_min,
     running_sum,
 )
+from forewatch.operators.quantiles import summarise_columns
 from forewatch.sources.literal import small_table
-from tests.support import chunks_of, tuples
+from tests.support import chunks_of, setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +133,35 @@ def test_options_are_attached_the_same_way_beyond_the_inline_limit(spark, inline
         spark.range(3), small_table(spark, options, "name string, share double"), inline_limit
     )
     assert tuples(paired) == sorted((n, *option) for n in range(3) for option in options)
+
+
+def test_a_hot_key_is_joined_by_many_tasks(spark):
+    rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 500) AS key")
+    values = {None: -1} | {key: key for key in range(400)}
+    register = small_table(spark, values.items(), "key long, value long")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        joined = look_up(rows, register, ["key"], "left", max_broadcast_rows=100)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 6_000
+    assert all(row.value == values.get(row.key) for row in found)
+    assert len({row.task for row in found if row.key is None}) > 3
+
+
+def test_groups_fitted_in_several_lots_read_their_rows_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def means(blocks, selections):
+        return ([float(summary.mean[0])] for summary in summarise_columns(blocks, selections))
+
+    rows = spark.range(50).selectExpr("id % 5 AS key", "id AS x")
+    groups, counted = rows.select("key").distinct(), rows.mapInArrow(counting, rows.schema)
+    fitted = fit_groups(counted, groups, ["x"], means, "mean double", at_once=2)
+    assert (tuples(fitted), n_read.value) == ([(key, 22.5 + key) for key in range(5)], 50)

@@ -1,13 +1,16 @@
 """The shape of the physical plans on which the cost at scale depends."""
 
+import inspect
 import re
 import time
 
 from forewatch import window_features
+from forewatch.operators.chunks import CHUNK
 from forewatch.operators.ordered import OrderedRows
+from forewatch.operators.series import short_series
 from forewatch.plans import evaluation, recordings, series, windows
 from forewatch.plans.common import asset_series
-from tests.support import chunks_of
+from tests.support import chunks_of, setting
 
 
 def plan_of(rows, capsys):
@@ -20,6 +23,39 @@ def test_features_of_ordinary_series_take_one_shuffle_and_one_sort(spark, small_
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
+def test_windows_and_reports_share_one_reading_and_shuffle(spark, small_tables, capsys):
+    with asset_series(spark, small_tables).cached() as shared:
+        for rows in (window_features(shared), short_series(shared)):
+            rows.collect()
+            own_steps, cached, _ = plan_of(rows, capsys).partition("InMemoryTableScan")
+            assert cached and "Exchange" not in own_steps
+
+
+def test_split_series_are_read_once_to_be_cut_and_thrice_to_be_numbered(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    with chunks_of(spark, 100):
+        ordered = OrderedRows.of(rows.mapInArrow(counting, rows.schema), ["key"], ["id"])
+    assert n_read.value == 9_000
+    ordered.numbered().rows().collect()
+    assert n_read.value <= 4 * 9_000
+
+
+def test_the_chunk_lookup_is_quick_without_code_generation(spark):
+    rows = spark.range(200_000).selectExpr("id % 2 AS key", "id")
+    with chunks_of(spark, 2), setting(spark, "spark.sql.codegen.wholeStage", False):
+        chunked = OrderedRows.of(rows, ["key"], ["id"]).chunked
+        start = time.perf_counter()
+        [largest] = chunked.groupBy("key", CHUNK).count().agg({"count": "max"}).first()
+    assert largest <= 2 and time.perf_counter() - start < 15
+
+
 def test_labels_read_no_sensor_and_run_no_python(spark, small_tables, capsys):
     plan = plan_of(windows.chronological_split(spark, small_tables), capsys)
     assert not re.search("sensor_|Python|Arrow", plan)
@@ -41,6 +77,6 @@ def test_planning_stays_quick_with_hundreds_of_thousands_of_chunks(spark, capsys
 def test_split_groups_need_no_single_task_and_no_nested_loop(spark, small_tables, capsys):
     with chunks_of(spark, 16):
         for job in (windows.flat_windows, evaluation.threshold_by_cost, recordings.leadup_ramp):
-            plan = plan_of(job(spark, small_tables), capsys)
+            plan = plan_of(inspect.unwrap(job)(spark, small_tables), capsys)
             assert "_chunk" in plan
             assert not re.search("SinglePartition|NestedLoop|Cartesian", plan)

@@ -1,9 +1,10 @@
 """Interval labels, derived channels and trailing means."""
 
 import math
+import random
 from datetime import datetime, timedelta
+from itertools import product
 
-import numpy as np
 import pytest
 
 from forewatch import SeriesSpec, intake
@@ -11,7 +12,7 @@ from forewatch.operators.intervals import label_samples
 from forewatch.operators.long_range import trailing_means
 from forewatch.operators.signals import LagTerm, decayed_sums, lagged_sums
 from forewatch.sources.literal import small_table
-from tests.support import column, tuples
+from tests.support import tuples
 
 START = datetime(2024, 3, 10, 1, 55)
 
@@ -58,10 +59,27 @@ def test_decayed_sums_ignore_the_first_value_and_decay_over_gaps(spark, any_chun
     assert sums["all"].tolist() == [0, 1, 1, 3, 3]
 
 
-def test_a_spike_leaves_no_trace_in_later_trailing_means(spark, any_chunking):
-    values = [0.1, 1e18, 68.1234, 68.4321, None, 1e-7, None, None, None]
-    means = trailing_means(series_of(spark, values), {"3m": timedelta(minutes=3)})
-    spans = [[v for v in values[max(n - 2, 0) : n + 1] if v] for n in range(len(values))]
-    expected = [math.fsum(span) / len(span) if span else math.nan for span in spans]
-    found = np.array(column(means, "x__mean_3m", by="ts"), dtype=float)
-    np.testing.assert_allclose(found, expected, rtol=1e-12, atol=1e-15)
+def test_trailing_means_depend_only_on_the_values_in_their_span(spark, any_chunking):
+    dice, magnitudes = random.Random(0), [None, 1e-7, 0.1, 41, 68.1234, 99_999, 1e18, 3.4e38]
+    feeds = [
+        [(1_800 * n, value) for n, value in enumerate([41, 3.4e38, 99_999])],
+        [(40 * n, value) for n, value in enumerate([41, 3.4e38, 99_999, *[41] * 9])],
+        *(
+            [(20 * n, dice.choice(magnitudes)) for n in dice.sample(range(150), 60)]
+            for _ in range(8)
+        ),
+    ]
+    start = datetime(1969, 12, 31)
+    rows = [
+        (k, start + timedelta(minutes=at), x, 0) for k, feed in enumerate(feeds) for at, x in feed
+    ]
+    table = small_table(spark, rows, "key int, ts timestamp_ntz, x double, incident int")
+    spans = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
+    found = trailing_means(intake(table, SeriesSpec(sensors=["x"], keys=["key"])), spans).collect()
+
+    assert len(found) == len(rows)
+    for row, (name, span) in product(found, spans.items()):
+        inside = [x for key, ts, x, _ in rows if key == row.key and row.ts - span < ts <= row.ts]
+        values = [x for x in inside if x is not None]
+        mean = pytest.approx(math.fsum(values) / len(values), 1e-13, 0) if values else None
+        assert (row[f"n_{name}"], row[f"x__mean_{name}"]) == (len(inside), mean)

@@ -2,31 +2,34 @@
 
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from forewatch import SeriesSpec, intake, window_features
+from forewatch import SeriesSpec, WindowDataset, intake, window_features
+from forewatch.operators import score_log
 from forewatch.operators.incremental import FeatureTable
 from forewatch.plans import (
+    evaluation,
     features,
     features_sql,
     monitoring,
     monitoring_sql,
     recordings,
+    scoring,
     series,
     series_sql,
     windows,
 )
-from forewatch.plans.common import Output
+from forewatch.plans.common import Output, asset_series
 from forewatch.sources.csv_series import export_series
 from forewatch.sources.literal import small_table
 from forewatch.sources.scratch import materialize, scratch_scope, shared_folder
 from forewatch.sources.store import StoredTable
 from forewatch.sources.tables import SENSORS, read_table
 from tests.compare import assert_same_rows, run_sql
-from tests.support import Stopped, stopping_at, tuples
+from tests.support import Stopped, stopping_at, tuples, without_digests, write_table
 
 
 def pairs(spark, **values):
@@ -111,9 +114,10 @@ def test_daily_merges_resume_at_the_first_missing_day(spark, awkward_tables, tmp
     with stopping_at("2024-03-04", "series"), pytest.raises(Stopped):
         series.series_upsert(spark, awkward_tables, str(tmp_path))
     done = table.batches()
-    assert done[-1] == "2024-03-03"
+    assert without_digests(done)[-1] == "2024-03-03"
     merged = series.series_upsert(spark, awkward_tables, str(tmp_path))
-    assert table.batches()[: len(done) + 1] == [*done, "2024-03-04"]
+    assert table.batches()[: len(done)] == done
+    assert without_digests(table.batches())[len(done)] == "2024-03-04"
     assert_same_rows(merged, run_sql(series_sql.SERIES_UPSERT, awkward_tables))
 
 
@@ -173,3 +177,62 @@ def test_a_window_data_set_remembers_its_shape(spark, awkward_tables, tmp_path):
     windows.window_dataset_build(spark, awkward_tables, str(tmp_path), window=4, horizon=2)
     spec = Output(spark, str(tmp_path)).table("windows").properties()["spec"]
     assert (spec["sensors"], spec["window"], spec["horizon"]) == (list(SENSORS), 4, 2)
+    derived = WindowDataset.load(spark, f"{tmp_path}/windows").with_features().model_input()
+    direct = window_features(asset_series(spark, awkward_tables, window=4, horizon=2))
+    assert_same_rows(derived, direct.drop("n_windows"))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (series.series_upsert, series_sql.SERIES_UPSERT),
+        (features.feature_table_refresh, features_sql.FEATURE_TABLE_REFRESH),
+    ],
+    ids=["series", "features"],
+)
+def test_a_rerun_takes_in_what_arrived_later_on_the_same_day(
+    spark, awkward_tables, tmp_path, job, statement
+):
+    readings = read_table(spark, awkward_tables, "readings").where("asset_id = 1")
+    for hour in ("00", "23"):
+        so_far = readings.where(f"received_at < '2024-03-04 {hour}:30:00'")
+        so_far.write.parquet(f"{tmp_path}/{hour}/readings.parquet")
+        result = job(spark, f"{tmp_path}/{hour}", f"{tmp_path}/out")
+    write_table(tmp_path, "readings", so_far.collect())
+    assert_same_rows(result, run_sql(statement, tmp_path))
+
+
+def test_a_backfill_revisits_only_the_series_with_new_readings(spark, tmp_path):
+    def minute(n):
+        return datetime(2024, 3, 1, 0, n)
+
+    def readings(asset, first_id, minutes):
+        return [(first_id + n, asset, minute(n), *[0.0] * 4, n % 2, minute(n)) for n in minutes]
+
+    write_table(
+        tmp_path, "score_log", [(n, "m", n, minute(0), 0.5, None, minute(0)) for n in (1, 2)]
+    )
+    earlier = readings(1, 0, range(1, 10)) + readings(2, 100, range(1, 10))
+    write_table(tmp_path, "readings", earlier)
+    monitoring.score_label_backfill(spark, str(tmp_path), f"{tmp_path}/out")
+
+    def noting(predictions, series, derive=score_log.with_outcomes):
+        seen.update(row.asset_id for rows in (predictions, series.rows()) for row in rows.collect())
+        return derive(predictions, series)
+
+    seen = set()
+    write_table(tmp_path, "readings", earlier + readings(2, 100, [10]))
+    with patch.object(score_log, "with_outcomes", noting):
+        filled = monitoring.score_label_backfill(spark, str(tmp_path), f"{tmp_path}/out")
+    assert seen == {2}
+    assert [row[-2:] for row in tuples(filled)] == [(None, "pending"), (1, "derived")]
+
+
+@pytest.mark.parametrize(
+    "job", [evaluation.holdout_summary, series.ticket_flag_agreement, scoring.platt_calibration]
+)
+def test_a_job_leaves_its_result_but_no_scratch(spark, awkward_tables, tmp_path, job):
+    with patch("forewatch.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        assert job(spark, awkward_tables).count() > 0
+    kinds = [folder.name.partition("-")[0] for folder in tmp_path.glob("forewatch/*")]
+    assert kinds.count("result") == 1 and "scratch" not in kinds

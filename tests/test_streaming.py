@@ -7,18 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from forewatch import LinearModel
+from forewatch import LinearModel, StoredTable
 from forewatch.ml.linear import Term
 from forewatch.plans import streams, streams_sql
-from forewatch.plans.common import Output, stored_model
+from forewatch.plans.common import FEATURES, Output, stored_model
+from forewatch.sources.literal import small_table
 from forewatch.sources.replay import replay
 from forewatch.sources.tables import read_arrivals
 from forewatch.streaming.alerts import AlertEpisodes, AlertTicketMatch
+from forewatch.streaming.daily_review import DailyReview
 from forewatch.streaming.features import FeatureStore, LiveFeatures, LongRangeStats
 from forewatch.streaming.ingest import SeriesIngest
 from forewatch.streaming.monitoring import ScoreMonitor, ThresholdMetrics
 from forewatch.streaming.retraining import AdaptiveScoring, RetrainingPolicy
 from forewatch.streaming.scoring import LiveLabels, LiveScoring
+from forewatch.streaming.state import KeyedRows
+from tests.brute_force import logistic_scores, roc_auc, window_table
 from tests.compare import assert_same_rows, run_sql
 from tests.support import started_together, stopping_at, tuples, write_table
 
@@ -119,23 +123,24 @@ def test_rows_that_break_the_order_of_arrival_are_set_aside(spark, tmp_path):
     assert tuples(job.table("out_of_order").read()) == [reading(1, 0)]
 
 
+SUPPLIED = [Term("intercept", 0, 0, 1, -8), Term("sensor_a__last", 0, 0, 1, 2)]
+
+
+def stretch(first, length, telling_sensor, cycle=100):
+    """Readings a minute apart, in which one sensor jumps ten rows before each incident."""
+    random, rows = np.random.default_rng(first), []
+    for n in range(first, first + length):
+        values, phase, time = random.normal(size=4), n % cycle - cycle // 2, START + n * MINUTE
+        values[telling_sensor] += 8 * (-10 <= phase < 4)
+        rows.append((n, 1, time, *values, int(0 <= phase < 5), time))
+    return rows
+
+
 def test_a_new_failure_mode_brings_in_a_new_model(spark, tmp_path):
-    random = np.random.default_rng(0)
-
-    def stretch(number, telling_sensor):
-        rows = []
-        for n in range(1_500 * number, 1_500 * (number + 1)):
-            values = random.normal(size=4)
-            values[telling_sensor] += 8 * (40 <= n % 100 < 54)
-            time = START + n * MINUTE
-            rows.append((n, 1, time, *values, int(50 <= n % 100 < 55), time))
-        return rows
-
-    supplied = LinearModel([Term("intercept", 0, 0, 1, -8), Term("sensor_a__last", 0, 0, 1, 2)])
     for number, telling_sensor in enumerate([0, 0, 2, 2]):
         policy = RetrainingPolicy(training_batches=1)
-        job = AdaptiveScoring(spark, str(tmp_path / "job"), supplied, policy)
-        deliver(job, tmp_path / "inbox", "readings", stretch(number, telling_sensor))
+        job = AdaptiveScoring(spark, str(tmp_path / "job"), LinearModel(SUPPLIED), policy)
+        deliver(job, tmp_path / "inbox", "readings", stretch(1_500 * number, 1_500, telling_sensor))
 
     decisions = sorted(job.decisions().collect())
     assert [row.trigger for row in decisions] == ["no_record", None, "score_drift", None]
@@ -145,6 +150,81 @@ def test_a_new_failure_mode_brings_in_a_new_model(spark, tmp_path):
     assert max(job.current_model().terms, key=lambda t: t.weight).feature.startswith("sensor_c")
 
 
+def test_small_batches_add_up_to_a_retraining_across_restarts(spark, tmp_path):
+    batches = [stretch(0, 400, 0, cycle=25), *(stretch(400 + 50 * n, 50, 2, 25) for n in range(4))]
+    for rows in batches:
+        job = AdaptiveScoring(spark, str(tmp_path / "job"), LinearModel(SUPPLIED))
+        deliver(job, tmp_path / "inbox", "readings", rows)
+    decisions = [
+        (row.n_scores, row.trigger, row.next_version) for row in sorted(job.decisions().collect())
+    ]
+    assert decisions[1:] == [(50, None, 0), (100, None, 0), (150, None, 0), (200, "score_drift", 1)]
+
+
+def test_daily_decisions_match_direct_fits_though_deliveries_cut_the_days(spark, tmp_path):
+    rows = [
+        row for day, sensor in enumerate([0, 2, 2, 2]) for row in stretch(1_440 * day, 400, sensor)
+    ]
+    for part in (rows[:20], rows[20:900], rows[900:]):
+        job = DailyReview(spark, str(tmp_path / "job"), LinearModel(SUPPLIED))
+        deliver(job, tmp_path / "inbox", "readings", part)
+    log = sorted(job.result().collect())
+
+    write_table(tmp_path, "readings", rows)
+    windows = window_table(tmp_path)
+    days = [windows[(windows.window_idx + 39) // 400 == day] for day in range(4)]
+    assert [row[1:3] for row in log] == [(len(day), day.label.sum()) for day in days]
+    assert (log[0].psi, log[0].reason, log[0].n_train, log[0].next_model) == (0, "none", None, 0)
+    assert (log[1].reason, log[1].n_train) == ("quality", len(days[0]))
+    assert log[1].roc_auc == pytest.approx(roc_auc(days[1].label, days[1].sensor_a__last))
+    for number, row in enumerate(log):
+        assert row.serving_model == (log[number - 1].next_model if number else 0)
+        if row.reason != "none":
+            scores = logistic_scores(windows[: row.n_train], days[number], FEATURES)
+            assert row.challenger_auc == pytest.approx(
+                roc_auc(days[number].label, scores), abs=1e-4
+            )
+            assert row.next_model == row.serving_model + (row.challenger_auc > row.roc_auc)
+    assert log[-1].roc_auc > 0.98
+    assert job.models().count() == 25 * log[-1].next_model
+
+
+@pytest.mark.parametrize(
+    ("kind", "state"), [
+        (LiveLabels, "carry"), (FeatureStore, "features"), (LiveFeatures, "history")
+    ]
+)
+def test_a_batch_writes_only_the_state_of_its_own_assets(spark, tmp_path, kind, state):
+    idle = [(asset, asset, *reading(0, 0)[2:]) for asset in range(2, 200)]
+    job = kind(spark, str(tmp_path / "job"))
+    deliver(job, tmp_path / "inbox", "readings", [*idle, reading(300, 120)])
+    deliver(job, tmp_path / "inbox", "readings", [reading(301, 240)])
+    layers = [
+        spark.read.parquet(folder).select("asset_id") for folder in job.table(state).folders()
+    ]
+    assert layers[0].count() >= len(idle) and set(tuples(layers[1])) == {(1,)}
+
+
+def test_layers_of_state_are_merged_now_and_then(spark, tmp_path):
+    state = KeyedRows(StoredTable(spark, str(tmp_path)), ["key"], max_layers=2)
+    schema = "key int, x int"
+    for number, rows in enumerate(
+        [[(1, 0), (1, 1), (2, 0), (None, 0)], [(1, 2)], [(None, 3)], [(2, 4)]]
+    ):
+        state.write(small_table(spark, rows, schema), f"batch-{number}")
+    assert set(map(tuple, state.read().collect())) == {(1, 2), (2, 4), (None, 3)}
+    assert tuples(state.read(small_table(spark, [(None, 9)], schema))) == [(None, 3)]
+    assert len(state.table.folders()) == 2
+
+
+def test_replaced_results_are_removed_one_batch_later(spark, tmp_path):
+    job = ScoreMonitor(spark, str(tmp_path / "job"))
+    for number in range(3):
+        deliver(job, tmp_path / "inbox", "score_log", [(number, "m", 1, START, 0.9, None, START)])
+    assert len(list(tmp_path.glob("job/totals/data/*"))) == 2
+    assert job.result().first().n_valid == 3
+
+
 def test_adaptive_scoring_starts_from_the_stored_model(spark, awkward_tables, tmp_path):
     scores = streams.drift_triggered_retraining(spark, awkward_tables, str(tmp_path)).toPandas()
     fixed = run_sql(streams_sql.STREAM_SCORING_ALERTS, awkward_tables).to_pandas()
