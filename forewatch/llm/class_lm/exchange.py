@@ -80,7 +80,9 @@ def _neighbours(bigrams: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     sides = F.stack(F.lit(2), first, second, second, -1 - first).alias("unit", "other")
     # Placing a unit costs far more than its bytes suggest, so the task count is fixed.
-    spread = bigrams.select(sides, "n").repartition(shuffle_partitions(bigrams.sparkSession), "unit")
+    spread = bigrams.select(sides, "n").repartition(
+        shuffle_partitions(bigrams.sparkSession), "unit"
+    )
     lists = (F.collect_list(name).alias(name) for name in ("other", "n"))
     return materialize(spread.groupBy("unit").agg(*lists))
 
@@ -102,7 +104,9 @@ def _best_classes(
     for batch in batches:
         best = classes[batch["unit"].to_numpy()]
         for row, (after, before) in enumerate(_contexts(batch, classes, len(pairs))):
-            best[row] = exchange_gains(pairs, best[row], after[:-1], before[:-1], after[-1]).argmax()
+            best[row] = exchange_gains(
+                pairs, best[row], after[:-1], before[:-1], after[-1]
+            ).argmax()
         yield pa.record_batch({"unit": batch["unit"], "best": best})
 
 

@@ -18,7 +18,7 @@ from forewatch.llm.class_lm.model import (
 )
 from forewatch.llm.class_lm.units import tokens_with_ends
 from forewatch.llm.support.batches import MEGABYTE, lists_by_owner, structs, text_function
-from forewatch.llm.support.joins import salted_join
+from forewatch.operators.lookups import salted_join
 from forewatch.sources.scratch import keeps_only_result, materialize
 
 _PARTS = (
@@ -50,9 +50,11 @@ def score_texts(
     frequent = most_frequent(model.counts, max(broadcast_words, len(word_classes.units.words)))
     measure = text_function(partial(_parts, word_classes, frequent), _PARTS, 8 * MEGABYTE)
     measured = docs.select(F.col(id_column).alias("id"), measure(text_column).alias("parts"))
-    texts = materialize(measured.select("id", "parts.*", F.monotonically_increasing_id().alias("row")))
+    texts = materialize(
+        measured.select("id", "parts.*", F.monotonically_increasing_id().alias("row"))
+    )
 
-    rare = salted_join(texts.select("row", F.inline("rare")), model.counts, "word", "row", "left")
+    rare = salted_join(texts.select("row", F.inline("rare")), model.counts, ["word"], "left")
     n = F.col("n")
     per_use = (
         n.isNotNull().cast("long"),
@@ -60,7 +62,9 @@ def score_texts(
         F.log10(F.coalesce(n - DISCOUNT, F.lit(UNKNOWN_MASS))),
     )
     terms = ((F.col("uses") * term).alias(name) for name, term in zip(_SUMS, per_use, strict=True))
-    rare_sums = rare.select("row", *terms).groupBy("row").agg(*(F.sum(s).alias(f"rare_{s}") for s in _SUMS))
+    rare_sums = rare.select("row", *terms).groupBy("row").agg(
+        *(F.sum(s).alias(f"rare_{s}") for s in _SUMS)
+    )
     n_known, base, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
 
     base_total = model.n_tokens + 0.5 * (int(word_classes.n_distinct.sum()) + 1)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.support.joins import salted_join
+from forewatch.operators.lookups import salted_join
 from forewatch.sources.scratch import materialize
 
 
@@ -23,13 +23,15 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000, depth: int
         choices = around.select("node", F.explode(F.array("node", "other")).alias("hub"))
         hub = F.min(F.struct(F.xxhash64("hub", F.lit(depth)), "hub")).hub
     else:
-        choices = edges.select(F.explode(F.array("node", "other")).alias("node"), edges.other.alias("hub"))
+        choices = edges.select(
+            F.explode(F.array("node", "other")).alias("node"), edges.other.alias("hub")
+        )
         hub = F.min("hub")
     hubs = materialize(choices.groupBy("node").agg(hub.alias("hub")))
 
     between = edges.select("node", "other")
     for _ in range(2):
-        turned = salted_join(between, hubs, "node", "other", "inner")
+        turned = salted_join(between, hubs, ["node"])
         between = turned.select(F.col("other").alias("node"), F.col("hub").alias("other"))
     between = materialize(between.where(F.col("node") != F.col("other")).distinct())
 
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000, depth: int
         upper = between.groupBy().applyInArrow(_components_in_memory, "node long, component long")
     else:
         upper = connected_components(between, task_edges, depth + 1)
-    labelled = salted_join(hubs, upper.withColumnRenamed("node", "hub"), "hub", "node", "left")
+    labelled = salted_join(hubs, upper.withColumnRenamed("node", "hub"), ["hub"], "left")
     return materialize(labelled.select("node", F.coalesce("component", "hub").alias("component")))
 
 

@@ -23,7 +23,9 @@ class InvertedIndex:
     def __init__(self, sets: Sequence[np.ndarray]):
         self._n_sets = n_sets = len(sets)
         holder = np.repeat(np.arange(n_sets), [len(elements) for elements in sets])
-        _, element, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, element, lengths = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
         is_common = lengths > max(n_sets // 2, _LONGEST_PLAIN_LIST)
         common, plain = np.flatnonzero(is_common), ~is_common[element]
         lacks = np.ones((n_sets, len(common)), bool)
@@ -31,7 +33,8 @@ class InvertedIndex:
         lacking, lacked = np.nonzero(lacks)
         self._n_common, self._n_lacked = len(common), lacks.sum(axis=1)
 
-        holder, element = np.append(holder[plain], lacking), np.append(element[plain], common[lacked])
+        holder = np.append(holder[plain], lacking)
+        element = np.append(element[plain], common[lacked])
         self._entries = np.sort(element * n_sets + holder)
         self._members = memoryview(self._entries % n_sets)
         by_holder = np.argsort(holder, kind="stable")
@@ -74,7 +77,7 @@ class InvertedIndex:
 def merge_skip(
     members: Sequence[int], lists: Sequence[tuple[int, int]], threshold: int
 ) -> Iterator[tuple[int, int]]:
-    """Each value that is in at least `threshold` of the sorted, non-empty slices, and in how many."""
+    """Each value in at least `threshold` of the sorted, non-empty slices, and in how many."""
     heap = [(members[start], start, stop) for start, stop in lists]
     heapify(heap)
     while len(heap) >= threshold:

@@ -12,7 +12,7 @@ from forewatch.llm.jaccard.tiles import (
     neighbouring_chunks,
     search_tiles,
 )
-from forewatch.llm.support.joins import broadcast_if_few, salted_join
+from forewatch.operators.lookups import broadcast_if_few, salted_join
 from forewatch.sources.scratch import keeps_only_result, materialize
 
 
@@ -103,14 +103,14 @@ def _group(
 
     linked = materialize(labels.join(nodes.select("node", "key"), "node"))
     firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
-    named = salted_join(linked.drop("key"), firsts, "component", "node", "inner")
+    named = salted_join(linked.drop("key"), firsts, ["component"])
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     by_set = nodes.join(named, "node", "left").join(links, "node", "left").select(
         "fingerprint",
         F.coalesce("first", "key").alias("first"),
         (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
     )
-    grouped = salted_join(worded, by_set, "fingerprint", "key", "inner")
+    grouped = salted_join(worded, by_set, ["fingerprint"])
     wordless = documents.where(F.col("n_shingles") == 0)
     alone = wordless.withColumns({"first": F.col("key"), "n_links": F.lit(0)})
     columns = ["key", "n_shingles", "first", *(["n_links"] if count_links else [])]
@@ -134,7 +134,7 @@ def _block_members(nodes: DataFrame) -> DataFrame:
     postings = nodes.select("node", F.explode("prefix").alias("token"))
     lists = postings.groupBy("token").agg(F.min("node").alias("block"), F.max("node").alias("last"))
     shared = lists.where(F.col("block") != F.col("last"))
-    listed = salted_join(postings, shared, "token", "node", "inner")
+    listed = salted_join(postings, shared, ["token"])
     blocks = listed.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     described = blocks.join(nodes.select("node", "key", "copies", "n_shingles"), "node")
     members = described.select("*", F.posexplode("blocks").alias("place", "block"))
@@ -155,6 +155,6 @@ def _unfinished(seats: DataFrame, labels: DataFrame) -> DataFrame:
     parts = members.groupBy("block", "component").count().groupBy("block")
     largest = F.max(F.struct("count", "component")).component.alias("largest")
     split = parts.agg(largest, F.count("*").alias("n_parts")).where(F.col("n_parts") > 1)
-    rest = salted_join(members, split, "block", "node", "inner")
+    rest = salted_join(members, split, ["block"])
     marked = rest.withColumn("settled", F.col("component") == F.col("largest"))
     return materialize(marked.select(large.columns))

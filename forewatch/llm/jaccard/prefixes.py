@@ -47,7 +47,8 @@ def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), 4 * shuffle_partitions(texts.sparkSession))
-    document = f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, fingerprint string"
+    key_type = texts.schema["key"].dataType.simpleString()
+    document = f"key {key_type}, n_shingles long, fingerprint string"
     message = (
         "shard long, batch long, tokens binary, n_holders binary, frequencies binary, "
         f"holders binary, documents array<struct<{document}>>"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from forewatch.llm.jaccard.divide_skip import InvertedIndex
 from forewatch.llm.jaccard.shingles import Similarity
-from forewatch.llm.support.joins import broadcast_if_few, salted_join
 from forewatch.operators.chunks import shuffle_partitions
+from forewatch.operators.lookups import broadcast_if_few, salted_join
 from forewatch.sources.scratch import materialize
 
 # In a chunk, a short document takes as much room as one of so many shingles.
@@ -22,7 +22,7 @@ _LEAST_ROOM = 1_000
 
 
 def assign_chunks(members: DataFrame, chunk_documents: int) -> DataFrame:
-    """Add `chunk`, `n_open` and `n_chunks`: a block's open members come first, then `settled` ones."""
+    """Add `chunk`, `n_open` and `n_chunks`: the chunks of `settled` members come last."""
     room = F.greatest(F.col("n_shingles"), F.lit(_LEAST_ROOM))
 
     def chunks_for(chosen: Column) -> Column:
@@ -31,10 +31,13 @@ def assign_chunks(members: DataFrame, chunk_documents: int) -> DataFrame:
 
     settled = F.col("settled")
     n_open, n_settled = chunks_for(~settled), chunks_for(settled)
-    sizes = members.groupBy("block").agg(n_open.alias("n_open"), (n_open + n_settled).alias("n_chunks"))
+    sizes = members.groupBy("block").agg(
+        n_open.alias("n_open"), (n_open + n_settled).alias("n_chunks")
+    )
     draw, n_open, n_chunks = F.hash("key", "block"), F.col("n_open"), F.col("n_chunks")
-    chunk = F.when(settled, n_open + F.pmod(draw, n_chunks - n_open)).otherwise(F.pmod(draw, n_open))
-    return materialize(salted_join(members, sizes, "block", "node", "inner").withColumn("chunk", chunk))
+    among_settled = n_open + F.pmod(draw, n_chunks - n_open)
+    chunk = F.when(settled, among_settled).otherwise(F.pmod(draw, n_open))
+    return materialize(salted_join(members, sizes, ["block"]).withColumn("chunk", chunk))
 
 
 def all_open_pairs() -> Column:
@@ -68,7 +71,9 @@ def search_tiles(
 
     # Searching a tile costs far more than its bytes suggest, so the task count is fixed.
     tiles = rows.repartition(shuffle_partitions(texts.sparkSession), "block", *tile)
-    found = tiles.groupBy("block", *tile).applyInArrow(search, "node long, other long, n_links long")
+    found = tiles.groupBy("block", *tile).applyInArrow(
+        search, "node long, other long, n_links long"
+    )
     return materialize(found)
 
 

@@ -73,7 +73,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     rules = fit_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return judge_quality(docs, rules).select(
+        "doc_id", *counts, "base_failed", "kept", "rejected_by"
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

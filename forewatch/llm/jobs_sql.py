@@ -24,7 +24,8 @@ WITH texts AS (
     SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
-       fsum(log10((coalesce(n, 0) + 0.5e0) / (train_tokens + 0.5e0 * (n_distinct + 1)))) AS base_score
+       fsum(log10((coalesce(n, 0) + 0.5e0) / (train_tokens + 0.5e0 * (n_distinct + 1))))
+           AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, train_tokens
 """

@@ -65,7 +65,9 @@ def _agreeing(votes: Column, templates: Column) -> Column:
         before, after = F.get(votes, n - 1), F.get(votes, n + 1)
         return _near(before, vote, templates) | _near(vote, after, templates)
 
-    return F.filter(votes, lambda vote, n: ~vote.eqNullSafe(F.get(votes, n - 1)) & seconded(vote, n))
+    return F.filter(
+        votes, lambda vote, n: ~vote.eqNullSafe(F.get(votes, n - 1)) & seconded(vote, n)
+    )
 
 
 def _checked(words: Column, vote: Column, template: Column) -> Column:

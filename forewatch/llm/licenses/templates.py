@@ -30,7 +30,8 @@ _GNU_LICENSES = {
 }
 _GNU_WORDINGS = (
     "licensed under the {}, {}",
-    "under the terms of the {} as published by the Free Software Foundation, either {} of the License",
+    "under the terms of the {} as published by the Free Software Foundation, "
+    "either {} of the License",
 )
 
 _CREATIVE_COMMONS_TERMS = {
@@ -52,7 +53,9 @@ NOTICES = (
         "without restriction",
         ("free of charge", "without restriction"),
     ),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
+    Template(
+        "apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")
+    ),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "

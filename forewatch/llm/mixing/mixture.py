@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from forewatch.llm.mixing.flow import Pattern, Source, capped_targets, route_tokens
 from forewatch.llm.support.expressions import WHITESPACE, array_total, first_integers, or_empty
-from forewatch.llm.support.joins import broadcast_if_few
 from forewatch.llm.support.seeded import with_total_before
+from forewatch.operators.lookups import broadcast_if_few
 from forewatch.sources.literal import small_table
 from forewatch.sources.scratch import keeps_only_result, materialize
 
@@ -109,7 +109,9 @@ def _source_order(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _plan(sizes: dict[Pattern, int], weights: Weights, share: float, max_epochs: int) -> list[tuple]:
+def _plan(
+    sizes: dict[Pattern, int], weights: Weights, share: float, max_epochs: int
+) -> list[tuple]:
     """For each pattern, the stretch of its repeated documents that each of its sources claims."""
     source_sizes = Counter()
     for pattern, size in sizes.items():

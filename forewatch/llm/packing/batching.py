@@ -37,7 +37,9 @@ def pack_batches(
     are numbered by `copy` and placed independently. No documents give no rows.
     """
     if not 1 <= max_length <= min(token_budget, LONGEST_SEQUENCE) or n_buckets < 1:
-        raise ValueError(f"need a bucket, and a max_length within the budget and {LONGEST_SEQUENCE}")
+        raise ValueError(
+            f"need a bucket, and a max_length within the budget and {LONGEST_SEQUENCE}"
+        )
     length = (F.greatest(n_tokens.cast("long"), F.lit(0)) + 1).alias("length")
     measured = docs.select(F.col(id_column).alias("id"), length)
     sequences = _sequences(materialize(measured.groupBy("id", "length").count()), max_length)

@@ -95,7 +95,9 @@ def _covered(conditions: Sequence[Condition], values: Mapping, rows: np.ndarray)
     return rows[_all_hold(conditions, values)[rows]]
 
 
-def _grow(values: Mapping[str, np.ndarray], is_bad: np.ndarray, rows: np.ndarray) -> list[Condition]:
+def _grow(
+    values: Mapping[str, np.ndarray], is_bad: np.ndarray, rows: np.ndarray
+) -> list[Condition]:
     conditions = []
     while 0 < is_bad[rows].sum() < len(rows):
         cuts = (

@@ -45,7 +45,9 @@ def judge_quality(
     rule that holds, or null. A text is kept if it passes both. Rows are judged each by itself, with
     no shuffle, even if their ids are null or repeat; texts of any length are read whole.
     """
-    counts = text_counts(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    counts = text_counts(
+        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    )
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     verdicts = {

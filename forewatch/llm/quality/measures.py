@@ -73,7 +73,9 @@ def _repeat_words(words: Column) -> Column:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
     def covered(hashes: Column) -> Column:
-        placed = F.sort_array(F.arrays_zip(hashes, starts).cast("array<struct<hash:long, start:int>>"))
+        placed = F.sort_array(
+            F.arrays_zip(hashes, starts).cast("array<struct<hash:long, start:int>>")
+        )
         repeated = bind(placed, lambda ordered: _repeated_starts(words, ordered))
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, bind(repeated, _words_in_windows)).otherwise(0)
@@ -85,7 +87,9 @@ def _repeated_starts(words: Column, ordered: Column) -> Column:
     """The ascending starts of the windows whose words equal those of a neighbour in hash order."""
 
     def same(window: Column, other: Column) -> Column:
-        own_words, other_words = (F.slice(words, w.start + 1, REPEAT_WINDOW) for w in (window, other))
+        own_words, other_words = (
+            F.slice(words, w.start + 1, REPEAT_WINDOW) for w in (window, other)
+        )
         return window.hash.eqNullSafe(other.hash) & (own_words == other_words)
 
     def has_twin(window: Column, rank: Column) -> Column:
@@ -95,5 +99,7 @@ def _repeated_starts(words: Column, ordered: Column) -> Column:
 
 
 def _words_in_windows(starts: Column) -> Column:
-    own = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(REPEAT_WINDOW)))
+    own = F.transform(
+        starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(REPEAT_WINDOW))
+    )
     return array_total(own)

@@ -73,7 +73,9 @@ class Search:
     def _needed(self, asking: np.ndarray) -> np.ndarray:
         return np.maximum(self.scores[asking, -1], self._floor[asking])
 
-    def _visit(self, vectors: np.ndarray, ball: Ball, asking: np.ndarray, bounds: np.ndarray) -> None:
+    def _visit(
+        self, vectors: np.ndarray, ball: Ball, asking: np.ndarray, bounds: np.ndarray
+    ) -> None:
         asking = asking[~(bounds < self._needed(asking))]
         if not len(asking):
             return

@@ -41,7 +41,9 @@ _CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 _IN_URL = r"://[^/\s:]*:$"
 
 
-def candidate_features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
+def candidate_features(
+    value: Column, before: Column, after: Column, path: Column
+) -> dict[str, Column]:
     """Numeric features by name. None of the columns may be null."""
     length = F.length(value)
 

@@ -46,12 +46,16 @@ def fit_secret_forest(
     """
     value, before, after, path = map(or_empty, ("value", "before", "after", "path"))
     labelled = findings.where(F.col("is_secret").isNotNull())
-    drawn = bounded_sample(labelled, max_labelled_rows, uniform_draw(seed, value, before, after, path))
+    drawn = bounded_sample(
+        labelled, max_labelled_rows, uniform_draw(seed, value, before, after, path)
+    )
     near = F.right(before, F.lit(CHARACTERS_BEFORE)), F.left(after, F.lit(CHARACTERS_AFTER))
     features = F.array(*candidate_features(value, *near, path).values()).alias("features")
 
     with scratch_scope(findings.sparkSession):
-        examples = materialize(drawn.select(features, F.col("is_secret").cast("double").alias("label")))
+        examples = materialize(
+            drawn.select(features, F.col("is_secret").cast("double").alias("label"))
+        )
         lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return SecretForest(("0" if highest == 0 else "1",))

@@ -12,7 +12,9 @@ from forewatch.llm.secret_scan.forest import SecretForest
 from forewatch.llm.support.expressions import matches, or_empty, totals_before
 
 _KEY_CHARACTER = "[A-Za-z0-9_+/-]"
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=\\]*+(?:-----END [A-Z ]{0,31}-----)?"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=\\]*+(?:-----END [A-Z ]{0,31}-----)?"
+)
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]++\.[\w-]*+"
 _URL_PASSWORD = r"(?<=:)[^\s:/@]{6,}+(?=@)"
 _ASSIGNED = r"""(?<=[:=]|[:=][ "']|[:=] ["'])(?!//)[^\s"',;&=]{8,}+={0,2}"""
@@ -25,7 +27,10 @@ CANDIDATE = (
 
 
 def review_candidates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    path_column: str | None = None,
 ) -> DataFrame:
     """One row per candidate: the id, `value`, `before`, `after` and `path`.
 

@@ -37,11 +37,13 @@ _LOOK_ALIKES = (
 
 
 def starter_findings(spark: SparkSession, rows_per_kind: int = 300) -> DataFrame:
-    """Made-up credentials and their common look-alikes, in the columns `fit_secret_forest` takes."""
+    """Made-up credentials and their look-alikes, in the columns `fit_secret_forest` takes."""
     parts = spark.range(rows_per_kind, numPartitions=1).withColumns(_ingredients())
     parts = parts.withColumns(_settings() | _values())
     kinds = [
-        F.struct(F.col(setting).alias("before"), F.col(kind).alias("value"), label.alias("is_secret"))
+        F.struct(
+            F.col(setting).alias("before"), F.col(kind).alias("value"), label.alias("is_secret")
+        )
         for label, cases in ((F.lit(True), _SECRETS), (F.lit(False), _LOOK_ALIKES))
         for setting, kind in cases
     ]

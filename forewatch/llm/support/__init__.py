@@ -1 +1 @@
-"""What several corpus operators share: word splitting, sampling, joins and recurrences."""
+"""What several corpus operators share: word splitting, seeded choices and recurrences."""

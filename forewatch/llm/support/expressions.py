@@ -53,7 +53,7 @@ def first_integers(count: Column) -> Column:
 
 
 def totals_before(numbers: Column) -> Column:
-    """For each element the sum of those before it, taken in blocks so that long arrays are cheap."""
+    """For each element the sum of those before it, taken in blocks to keep long arrays cheap."""
     size = _TOTALS_PER_BLOCK
 
     def from_blocks(values: Column) -> Column:

@@ -13,7 +13,9 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, bound: int, draw: Column, n_rows: int | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, bound: int, draw: Column, n_rows: int | None = None
+) -> DataFrame:
     """At most `bound` rows: those with the smallest draws. All rows have the same chance."""
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= bound:
@@ -52,7 +54,7 @@ def with_total_before(
 
     def earlier(partition: list[str], order: list[str]) -> Column:
         frame = Window.partitionBy(partition).orderBy(order)
-        return F.sum("_amount").over(frame.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
+        return F.zeroifnull(F.sum("_amount").over(frame.rowsBetween(Window.unboundedPreceding, -1)))
 
     totals = sliced.groupBy(group, "_slice").agg(F.sum("_amount").alias("_amount"))
     offsets = totals.select(group, "_slice", earlier([group], ["_slice"]).alias("_offset"))

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "One",
     "ONE",
     "one  two",
-    "İstanbul Kelvin Été no break wide space é \U0001f600 nul\x00",
-    "́́",
+    "İstanbul \u212aelvin Été no\u00a0break wide\u2003space e\u0301 \U0001f600 nul\x00",
+    "\u0301\u0301",
     "x" * 30_000,
     "again " * 30_000,
 ]
@@ -58,7 +58,9 @@ def words_of(text: str | None, lower: bool = True) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_TO_LOWER if lower else {}))
 
 
-def prose(dice: random.Random, n_words: int, syllables: str = "ta ke mi no su ra li po ve du") -> str:
+def prose(
+    dice: random.Random, n_words: int, syllables: str = "ta ke mi no su ra li po ve du"
+) -> str:
     """Words of one to three of the syllables."""
     parts = syllables.split()
     return " ".join("".join(dice.choices(parts, k=dice.randint(1, 3))) for _ in range(n_words))

@@ -44,7 +44,9 @@ def test_gains_are_the_changes_in_likelihood():
         others = np.eye(4)[classes] * (np.arange(9) != unit)[:, None]
         contexts = bigrams[unit] @ others, bigrams[:, unit] @ others, bigrams[unit, unit]
         gains = exchange_gains(pairs(classes), classes[unit], *contexts)
-        direct = [log_likelihood(pairs(np.where(np.arange(9) == unit, c, classes))) for c in range(4)]
+        direct = [
+            log_likelihood(pairs(np.where(np.arange(9) == unit, c, classes))) for c in range(4)
+        ]
         assert gains - gains[0] == pytest.approx(np.array(direct) - direct[0])
 
 

@@ -23,11 +23,15 @@ def all_pairs_result(rows, width, threshold):
     for words in (words_of(text) for _, text in rows):
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets.append({tuple(words[n : n + width]) for n in starts})
-    linked = np.array([[bool(a) and len(a & b) >= threshold * len(a | b) for b in sets] for a in sets])
+    linked = np.array(
+        [[bool(a) and len(a & b) >= threshold * len(a | b) for b in sets] for a in sets]
+    )
     np.fill_diagonal(linked, True)
     reached = np.linalg.matrix_power(linked, len(rows))
     ids = np.array([number for number, _ in rows])
-    smallest = [min((n for n in ids[members] if n is not None), default=None) for members in reached]
+    smallest = [
+        min((n for n in ids[members] if n is not None), default=None) for members in reached
+    ]
     return list(zip(ids, map(len, sets), smallest, linked.sum(axis=1) - 1))
 
 
@@ -46,7 +50,9 @@ def rows():
     for length, copies in ((130, 70), (60, 12), (15, 6)):
         original = prose(dice, length).split()
         texts += [" ".join(edited(original, dice.randint(0, 4))) for _ in range(copies)]
-    drifting = accumulate(range(25), lambda words, _: edited(words, 1), initial=prose(dice, 90).split())
+    drifting = accumulate(
+        range(25), lambda words, _: edited(words, 1), initial=prose(dice, 90).split()
+    )
     texts += map(" ".join, drifting)
     footer = prose(dice, 30)
     texts += [f"{prose(dice, dice.randint(1, 8))} {footer}" for _ in range(20)]
@@ -82,14 +88,20 @@ def test_divide_skip_finds_the_sets_with_enough_overlap(n_sets):
 )
 def test_the_join_matches_all_pairs(spark, rows, width, threshold, count_links, chunk_documents):
     docs = identified(spark, rows)
-    found = jaccard_components(docs, width, float(threshold), count_links, chunk_documents=chunk_documents)
+    found = jaccard_components(
+        docs, width, float(threshold), count_links, chunk_documents=chunk_documents
+    )
     expected = all_pairs_result(rows, width, Fraction(threshold))
-    assert Counter(map(tuple, found.collect())) == Counter(row[: 3 + count_links] for row in expected)
+    assert Counter(map(tuple, found.collect())) == Counter(
+        row[: 3 + count_links] for row in expected
+    )
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = (prose(random.Random(seed), 80) for seed in (1, 2))
-    rows = [(5, text), (None, text), (3, f"{text} more"), (7, other), (7, other), (8, None), (9, "")]
+    rows = [
+        (5, text), (None, text), (3, f"{text} more"), (7, other), (7, other), (8, None), (9, "")
+    ]
     docs = identified(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -47,7 +47,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
             switches = sum(a != b for a, b in pairwise(path))
             return scores[path, start + np.arange(length)].sum() - penalty * switches
 
-        assert worth(labels[start : start + length]) == max(map(worth, product(range(3), repeat=length)))
+        assert worth(labels[start : start + length]) == max(
+            map(worth, product(range(3), repeat=length))
+        )
 
 
 def test_held_out_texts_are_identified(spark, model):

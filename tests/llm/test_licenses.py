@@ -22,7 +22,7 @@ def test_every_place_of_a_phrase_is_found(spark):
     dice = random.Random(0)
     bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "İ"]
     texts = ODD_TEXTS + [
-        "".join(dice.choice(bits) + dice.choice(" -\n. ") for _ in range(25)) for _ in range(200)
+        "".join(dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25)) for _ in range(200)
     ]
     for text, row in zip(texts, scan(spark, texts), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))
@@ -48,8 +48,9 @@ def test_rewording_is_allowed_but_key_phrases_are_mandatory(spark):
         "are permitted provided the following conditions are met"
     )
     last = "x " * 30_000 + "under the MIT license"
-    forbidden, older = reworded.replace("are permitted", "are not permitted"), "Apache License, Version 1.1"
-    rows = scan(spark, [reworded, last, forbidden, f"Licensed under the {older}", "mit der license"])
+    forbidden = reworded.replace("are permitted", "are not permitted")
+    older = "Licensed under the Apache License, Version 1.1"
+    rows = scan(spark, [reworded, last, forbidden, older, "mit der license"])
     assert list(map(notices, rows)) == [{"bsd"}, {"mit"}, set(), set(), set()]
     assert [0.7 <= finding.score < 1 for finding in rows[0].findings] == [True]
     assert [tuple(finding) for finding in rows[1].findings] == [(30_000, "mit", False, 1)]
@@ -58,7 +59,9 @@ def test_rewording_is_allowed_but_key_phrases_are_mandatory(spark):
 def test_odd_rows_and_empty_tables(spark):
     index = build_license_index(documents(spark, []))
     scanned = scan_licenses(identified(spark, [(1, "cc by"), (1, "cc by"), (None, None)]), index)
-    assert [(row.doc_id, len(row.findings)) for row in in_order(scanned)] == [(1, 1), (1, 1), (None, 0)]
+    assert [
+        (row.doc_id, len(row.findings)) for row in in_order(scanned)
+    ] == [(1, 1), (1, 1), (None, 0)]
     assert not re.search("Python|Arrow|Exchange", scanned._jdf.queryExecution().simpleString())
     assert scan_licenses(documents(spark, []), index).count() == 0
 

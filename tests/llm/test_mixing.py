@@ -13,12 +13,16 @@ from tests.llm.corpus import ODD_TEXTS, in_order, with_clashing_columns, words_o
 
 
 def sourced(spark, rows, source_type="string"):
-    return with_clashing_columns(small_table(spark, rows, f"doc_id long, text string, source {source_type}"))
+    return with_clashing_columns(
+        small_table(spark, rows, f"doc_id long, text string, source {source_type}")
+    )
 
 
 def test_the_excess_over_a_cap_is_shared_until_none_is_left():
     caps = {"a": 1_000, "b": 33, "c": 10, None: 500}
-    assert capped_targets({"a": 1, "b": 1, "c": 2}, caps, 100) == {"a": 57, "b": 33, "c": 10, None: 0}
+    assert capped_targets(
+        {"a": 1, "b": 1, "c": 2}, caps, 100
+    ) == {"a": 57, "b": 33, "c": 10, None: 0}
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -61,7 +65,9 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
 
 
 def test_shared_documents_go_where_they_save_repetition(spark):
-    memberships = [["web"]] * 50 + [["web", "news", "web"]] * 20 + [["news", "web"]] * 20 + [["news"]] * 10
+    memberships = [["web"]] * 50 + [
+        ["web", "news", "web"]
+    ] * 20 + [["news", "web"]] * 20 + [["news"]] * 10
     docs = sourced(spark, [(n, "a b", s) for n, s in enumerate(memberships)], "array<string>")
     mix = mix_sources(docs, {"web": 3, "news": 2}).collect()
     assert {row.copies for row in mix} == {1}

@@ -15,7 +15,10 @@ from tests.support import tuples
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 4))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9),
+    st.integers(1, 4),
+)
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
     def slots(boundaries):
         return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
@@ -27,7 +30,7 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
 
 
 def test_token_counts_equal_those_of_encoding_each_whole_text(spark):
-    dice, bits = random.Random(0), [*"ab1'!\n\t\x1c\x85  　é", " ", " ", "'s", "the"]
+    dice, bits = random.Random(0), [*"ab1'!\n\t\x1c\x85\u00a0\u2003\u3000é", " ", " ", "'s", "the"]
     texts = ODD_TEXTS + ["".join(dice.choices(bits, k=30)) for _ in range(500)] + ["<|endoftext|>"]
     counted = in_order(documents(spark, texts).select("doc_id", count_tokens("text").alias("n")))
     encoding = read_encoding()
@@ -49,7 +52,9 @@ def test_every_token_gets_one_place_within_the_budget(spark):
     assert (by_document.n_tokens.sum() - 1).tolist() == lengths
     assert (by_document.n_tokens.cumsum() - rows.n_tokens == rows.token_start).all()
     boundaries = optimal_boundaries(rows.n_tokens.value_counts().to_dict(), 4)
-    assert rows.padded_length.tolist() == [min(b for b in boundaries if b >= n) for n in rows.n_tokens]
+    assert rows.padded_length.tolist() == [
+        min(b for b in boundaries if b >= n) for n in rows.n_tokens
+    ]
     assert list(by_batch.groups) == list(range(by_batch.ngroups))
     assert by_batch.slot.apply(lambda slots: sorted(slots) == list(range(len(slots)))).all()
     assert (by_batch.bucket.nunique() == 1).all() and by_batch.padded_length.sum().max() <= 100

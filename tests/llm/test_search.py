@@ -13,7 +13,9 @@ from tests.support import tuples
 
 
 def vectors(spark, rows, element_type="long"):
-    return with_clashing_columns(small_table(spark, rows, f"vec_id long, embedding array<{element_type}>"))
+    return with_clashing_columns(
+        small_table(spark, rows, f"vec_id long, embedding array<{element_type}>")
+    )
 
 
 def every_pair(queries, candidates, k):
@@ -31,13 +33,17 @@ def test_many_shards_and_blocks_give_the_exact_result_with_ties(spark):
     rows = list(enumerate(values.tolist(), start=-100))
     rows += [(700, []), (701, [1, 1]), (702, [2**30 + 1] * 4), (703, [2**30 + 3] * 4)]
     queries = rows[::7] + rows[-4:]
-    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 5, tile_values=200, leaf_size=4)
+    found = top_inner_products(
+        vectors(spark, queries), vectors(spark, rows), 5, tile_values=200, leaf_size=4
+    )
     assert tuples(found) == every_pair(dict(queries).items(), rows, 5)
 
 
 def test_unusable_vectors_take_no_part(spark):
     sound = [(1, [1.0, 0.5]), (2, [-1.0, 0.25]), (3, [0.0, 0.0])]
-    broken = [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (None, [9.0])]
+    broken = [
+        (4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (None, [9.0])
+    ]
     table = vectors(spark, [*sound, sound[0], *broken], "float")
     assert tuples(top_inner_products(table, table, 5)) == every_pair(sound, sound, 5)
     assert tuples(top_inner_products(table, table, 1, exclude_own_id=False))[0] == (1, 1, 1, 1.25)
@@ -45,7 +51,9 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none, 1).count() == top_inner_products(none, some, 1).count() == 0
+    assert top_inner_products(
+        some, none, 1
+    ).count() == top_inner_products(none, some, 1).count() == 0
 
 
 def test_bounds_prune_and_a_shared_score_prunes_more():

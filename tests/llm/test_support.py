@@ -17,7 +17,7 @@ from tests.llm.corpus import words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aZÉ \t\n\x0b\x1c ")))
+@given(st.lists(st.none() | st.text("aZÉ \t\n\x0b\x1c\u00a0")))
 def test_tokens_are_the_runs_between_ascii_white_space(texts):
     vocabulary, word, text = split_tokens(pa.array(texts, pa.string()))
     found = list(zip(text, vocabulary.take(word).to_pylist()))
@@ -34,7 +34,9 @@ def test_words_cover_exactly_the_letters(texts):
 
 def test_words_end_where_the_script_changes_and_ignore_case():
     words = find_words(["Abc中文abc, ABC"])
-    assert list(zip(words.start, words.end, words.form)) == [(0, 3, 0), (3, 5, 1), (5, 8, 0), (10, 13, 0)]
+    assert list(zip(words.start, words.end, words.form)) == [
+        (0, 3, 0), (3, 5, 1), (5, 8, 0), (10, 13, 0)
+    ]
 
 
 def test_pieces_hold_whole_texts():

@@ -68,7 +68,9 @@ def test_marked_spans_teach_words_that_offend_only_together(spark):
         start = prose(dice, 4)
         rows.append((f"{start} mud head {prose(dice, 4)}", [(len(start), len(start) + 9)]))
         rows.append((f"{start} mud {prose(dice, 2)} head {prose(dice, 2)}", []))
-    tagger = fit_tagger(small_table(spark, rows, "text string, spans array<struct<start:int, end:int>>"))
+    tagger = fit_tagger(
+        small_table(spark, rows, "text string, spans array<struct<start:int, end:int>>")
+    )
     together, apart = detect(spark, ToxicityModel(tagger), ["ta mud head ke", "mud ta ke head"])
     assert tagger.coupling > 0
     assert [span[:2] for span in together.spans] == [(3, 11)] and not apart.spans
@@ -83,5 +85,7 @@ def test_odd_texts_are_clean(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 1)]], ids=["none", "uninformative"])
 def test_without_evidence_nothing_is_toxic(spark, labels):
-    model = fit_toxicity(documents(spark, ["ta", "?"]), small_table(spark, labels, "doc_id long, toxic int"))
+    model = fit_toxicity(
+        documents(spark, ["ta", "?"]), small_table(spark, labels, "doc_id long, toxic int")
+    )
     assert detect(spark, model, ["grobnik"])[0].score < 1e-5
