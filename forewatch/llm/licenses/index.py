@@ -2,7 +2,6 @@
 
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.llm.licenses.templates import NOTICES, PHRASES, Template
-from forewatch.llm.support.expressions import ascii_lower, matches, or_empty
+from forewatch.llm.support.expressions import matches, or_empty
 
 # A word is a run of digits, small ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -22,8 +21,6 @@ TEMPLATES_TYPE = (
 )
 POSTINGS_TYPE = "map<string, array<struct<template:int, offset:int>>>"
 
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
 
 @dataclass(frozen=True)
 class LicenseIndex:
@@ -34,8 +31,8 @@ class LicenseIndex:
 
 
 def license_words(text: Column | str) -> Column:
-    """The words of a text, with A to Z in lower case; none for null."""
-    return matches(ascii_lower(or_empty(text)), WORD)
+    """The words of a text, in lower case; none for null."""
+    return matches(F.lower(or_empty(text)), WORD)
 
 
 def build_license_index(
@@ -80,7 +77,7 @@ def build_license_index(
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_TO_LOWER))
+    return re.findall(WORD, text.lower())
 
 
 def _weights(texts: DataFrame, vocabulary: Sequence[str]) -> Mapping[str, int]:

@@ -1,7 +1,6 @@
 """Column expressions over texts and arrays, made of built-in functions only."""
 
 import json
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,11 +16,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a regular expression, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

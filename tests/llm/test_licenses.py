@@ -20,7 +20,7 @@ def notices(row):
 
 def test_every_place_of_a_phrase_is_found(spark):
     dice = random.Random(0)
-    bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "İ"]
+    bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "lİcense"]
     texts = ODD_TEXTS + [
         "".join(dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25)) for _ in range(200)
     ]
