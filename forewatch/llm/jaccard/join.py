@@ -28,7 +28,7 @@ def jaccard_components(
     """One row per input row: the id, `n_shingles`, `component_id` and, if counted, `n_links`.
 
     Words are split at ASCII white space, with A to Z in lower case. Two documents link if the
-    Jaccard index of their shingle sets reaches `threshold`; no link is missed or estimated.
+    Jaccard index of their shingle sets reaches `threshold`; nothing is sampled or estimated.
     `component_id` is the smallest id that links reach, and `n_links` the number of linked rows.
 
     A text of fewer words than a shingle is one shingle. A null text or one without words has none

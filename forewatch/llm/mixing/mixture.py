@@ -10,10 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from forewatch.llm.mixing.flow import Pattern, Source, capped_targets, route_tokens
 from forewatch.llm.support.expressions import WHITESPACE, array_total, first_integers, or_empty
-from forewatch.llm.support.seeded import with_total_before
+from forewatch.llm.support.seeded import numbered_copies, with_total_before
 from forewatch.operators.lookups import broadcast_if_few
 from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import keeps_only_result, materialize
+from forewatch.sources.scratch import keeps_only_result
 
 # The flow is solved in one process and broadcast, so more patterns than this are an error.
 MAX_PATTERNS = 200_000
@@ -66,13 +66,12 @@ def mix_sources(
         _membership(docs, source_column).alias("sources"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
-    sized = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
+    sized = numbered_copies(sized)
     plan = _plan(_pattern_sizes(sized), weights, share, max_epochs)
     plan = F.broadcast(small_table(docs.sparkSession, plan, _PLAN))
 
-    rows = sized.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("n_rows"))))
-    rows = rows.join(plan, "sources").select("pattern", "id", "size", "repeat")
-    lined_up = with_total_before(rows, "pattern", ["id", "size", "repeat"], F.col("size"), seed)
+    rows = sized.join(plan, "sources").select("pattern", "id", "size", "copy")
+    lined_up = with_total_before(rows, "pattern", ["id", "size", "copy"], F.col("size"), seed)
     used = lined_up.join(plan, "pattern").withColumn("uses", F.transform("claims", _use))
     copies = array_total(F.col("uses.copies")).alias("copies")
     return used.select(F.col("id").alias(id_column), "size", copies, "uses")
@@ -98,7 +97,7 @@ def _membership(docs: DataFrame, source_column: str) -> Column:
 
 
 def _pattern_sizes(sized: DataFrame) -> dict[Pattern, int]:
-    totals = sized.groupBy("sources").agg(F.sum(F.col("size") * F.col("n_rows")))
+    totals = sized.groupBy("sources").agg(F.sum("size"))
     sizes = {tuple(sources): size for sources, size in totals.limit(MAX_PATTERNS + 1).collect()}
     if len(sizes) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources; group them first")

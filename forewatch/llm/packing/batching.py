@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from forewatch.llm.packing.buckets import optimal_boundaries
 from forewatch.llm.support.expressions import constant
-from forewatch.llm.support.seeded import with_total_before
-from forewatch.sources.scratch import keeps_only_result, materialize
+from forewatch.llm.support.seeded import numbered_copies, with_total_before
+from forewatch.sources.scratch import keeps_only_result
 
 # Keeps the histogram, and the dynamic programme over it, small enough for one process.
 LONGEST_SEQUENCE = 1 << 15
@@ -42,7 +42,7 @@ def pack_batches(
         )
     length = (F.greatest(n_tokens.cast("long"), F.lit(0)) + 1).alias("length")
     measured = docs.select(F.col(id_column).alias("id"), length)
-    sequences = _sequences(materialize(measured.groupBy("id", "length").count()), max_length)
+    sequences = _sequences(numbered_copies(measured), max_length)
 
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     buckets = constant(_buckets(histogram, n_buckets, token_budget), _BUCKETS)
@@ -62,9 +62,8 @@ def pack_batches(
 
 
 def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
-    copies = documents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(max_length))
-    cut = copies.withColumn("token_start", F.explode(starts)).drop("count")
+    cut = documents.withColumn("token_start", F.explode(starts))
     remaining = F.col("length") - F.col("token_start")
     return cut.withColumn("n_tokens", F.least(remaining, F.lit(max_length)))
 

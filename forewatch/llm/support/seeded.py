@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forewatch.operators.chunks import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
+_RUN_LENGTH = 10_000
 
 
 def uniform_draw(seed: int, *columns: Column | str) -> Column:
@@ -39,6 +40,18 @@ def labelled_texts(
     return by_id.agg(F.max("text").alias("text"), (F.max("label") == 1).alias("label")).drop("id")
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Store narrow rows, with a `copy` number from 0 that tells equal ones apart.
+
+    Equal rows are counted before they are shuffled, and a flood of them is restored by many tasks.
+    """
+    first, last = F.col("_first"), F.col("_last")
+    counted = rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("_last"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_RUN_LENGTH))))
+    copy = F.explode(F.sequence(first, F.least(first + (_RUN_LENGTH - 1), last))).alias("copy")
+    return materialize(runs.repartition(*rows.columns, first).select(*rows.columns, copy))
+
+
 def with_total_before(
     rows: DataFrame, group: str, identity: list[str], amount: Column, seed: int
 ) -> DataFrame:

@@ -22,7 +22,9 @@ def test_every_place_of_a_phrase_is_found(spark):
     dice = random.Random(0)
     bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "lİcense"]
     texts = ODD_TEXTS + [
-        "".join(dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25)) for _ in range(200)
+        "".join(
+            dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25)
+        ) for _ in range(200)
     ]
     for text, row in zip(texts, scan(spark, texts), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))

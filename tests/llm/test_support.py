@@ -12,7 +12,12 @@ from forewatch.llm.support.batches import pieces, split_tokens
 from forewatch.llm.support.expressions import totals_before
 from forewatch.llm.support.letters import find_words
 from forewatch.llm.support.recurrence import unroll
-from forewatch.llm.support.seeded import bounded_sample, uniform_draw, with_total_before
+from forewatch.llm.support.seeded import (
+    bounded_sample,
+    numbered_copies,
+    uniform_draw,
+    with_total_before,
+)
 from tests.llm.corpus import words_of
 
 
@@ -64,6 +69,11 @@ def test_a_bounded_sample_comes_from_everywhere_and_repeats(spark):
     assert np.histogram(drawn, 4)[0].min() > 70
 
 
+def test_a_flood_of_equal_rows_is_numbered_through(spark):
+    numbered = numbered_copies(spark.range(25_002).selectExpr("if(id < 2, 7, NULL) AS id"))
+    assert sorted(numbered.toPandas()["copy"]) == sorted([0, 1, *range(25_000)])
+
+
 def test_a_hot_group_is_totalled_by_all_tasks(spark):
     rows = spark.range(3_000).withColumn("group", F.least(F.col("id") % 10, F.lit(1)))
     totalled = with_total_before(rows, "group", ["id"], F.lit(2), seed=0)
