@@ -36,7 +36,7 @@ def count_tokens(text: Column | str, vocabulary_file: str | None = None) -> Colu
     The vocabulary travels with the job, so only the calling process needs the file.
     """
     encoding = read_encoding(vocabulary_file)
-    return text_function(lambda texts: _count(encoding, texts), "long", 16 * MEGABYTE)(text)
+    return text_function(lambda texts: _count(encoding, texts), "long", 8 * MEGABYTE)(text)
 
 
 def _count(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
