@@ -32,6 +32,8 @@ def pieces(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         fitting = int(np.searchsorted(ends, ends[start] - sizes[start] + max_bytes, "right"))
         stop = min(max(fitting, start + 1), start + MAX_PIECE_ROWS)
         yield slice(start, stop)
+        # Arrow would otherwise keep a piece's buffers for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -56,7 +56,8 @@ def fit_toxicity(
     sample = labelled_texts(docs, labels, label_column, max_labelled_rows, id_column, text_column)
     with scratch_scope(docs.sparkSession):
         examples = materialize(sample.dropna().distinct())
-        tagger = fit_tagger(mark_toxic_words(examples))
+        # Stored, so that marking and cutting do not take two Python workers per task.
+        tagger = fit_tagger(materialize(mark_toxic_words(examples)))
         if not tagger.weights.any():
             return ToxicityModel(tagger)
         summary = text_function(partial(_summary_lists, tagger), "array<double>")("text")
