@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import inspect
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -76,14 +77,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Store the result of `job` and clear the intermediate tables that it was made from."""
+    """Store the result of `job` and clear the intermediate tables that it was made from.
+
+    The job's first argument must be the session or a DataFrame.
+    """
 
     @wraps(job)
-    def run(first: DataFrame | SparkSession, *arguments: object, **options: object) -> DataFrame:
+    def run(*arguments: object, **options: object) -> DataFrame:
+        first, *_ = inspect.signature(job).bind(*arguments, **options).args
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         path = scratch_path(spark, "result")
         with scratch_scope(spark):
-            return _stored(job(first, *arguments, **options), path)
+            return _stored(job(*arguments, **options), path)
 
     return run
 
