@@ -10,5 +10,11 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them.
+
+    Texts in a single file are dealt out to all cores, as working on them costs far more than that.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if name == "documents" and len(table.inputFiles()) == 1:
+        return table.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return table
