@@ -12,7 +12,7 @@ from forewatch.operators.joins import join_on_keys
 _HOT_SHARE = 0.005
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a table of short keys for broadcast if it is small; else leave it to a shuffle."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
