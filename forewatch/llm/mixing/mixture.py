@@ -10,16 +10,17 @@ from pyspark.sql.types import ArrayType
 
 from forewatch.llm.mixing.flow import Pattern, Source, capped_targets, route_tokens
 from forewatch.llm.support.expressions import WHITESPACE, array_total, first_integers, or_empty
-from forewatch.llm.support.seeded import numbered_copies, with_total_before
+from forewatch.llm.support.seeded import numbered_copies, uniform_draw, with_total_before
 from forewatch.operators.lookups import broadcast_if_few
 from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import keeps_only_result
+from forewatch.sources.scratch import keeps_only_result, materialize
 
 # The flow is solved in one process and broadcast, so more patterns than this are an error.
 MAX_PATTERNS = 200_000
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
+_IDENTITY = ["id", "size", "copy"]
 _PLAN = (
     "sources array<string>, pattern int, pattern_size long, "
     "claims array<struct<source:string, source_size:long, target:double, low:long, high:long>>"
@@ -70,8 +71,8 @@ def mix_sources(
     plan = _plan(_pattern_sizes(sized), weights, share, max_epochs)
     plan = F.broadcast(small_table(docs.sparkSession, plan, _PLAN))
 
-    rows = sized.join(plan, "sources").select("pattern", "id", "size", "copy")
-    lined_up = with_total_before(rows, "pattern", ["id", "size", "copy"], F.col("size"), seed)
+    end = F.try_mod(F.element_at("claims", -1).high, "pattern_size").alias("end")
+    lined_up = _line_up(sized.join(plan, "sources").select("pattern", *_IDENTITY, end), seed)
     used = lined_up.join(plan, "pattern").withColumn("uses", F.transform("claims", _use))
     copies = array_total(F.col("uses.copies")).alias("copies")
     return used.select(F.col("id").alias(id_column), "size", copies, "uses")
@@ -131,6 +132,22 @@ def _plan(
     return plan
 
 
+def _line_up(rows: DataFrame, seed: int) -> DataFrame:
+    """Add `before`, the size of what precedes each document in its pattern's seeded order.
+
+    The last, partial epoch has its `end` inside some document, which may be a long one. So from
+    there on, the documents that fit into what is left go first.
+    """
+    draw, size, before = uniform_draw(seed, *_IDENTITY), F.col("size"), F.col("before")
+    shuffled = materialize(with_total_before(rows, "pattern", _IDENTITY, size, draw))
+    left = F.col("end") - before
+    at_end = shuffled.where((left >= 0) & (left < size))
+    gaps = F.broadcast(at_end.select("pattern", before.alias("filled"), left.alias("gap")))
+    turn = F.when(before < F.col("filled"), 0).when(size <= F.col("gap"), 1).otherwise(2)
+    waiting = shuffled.join(gaps, "pattern", "left").withColumn("turn", turn).drop("before")
+    return with_total_before(waiting, "pattern", _IDENTITY, size, (F.col("turn") + draw) / 3)
+
+
 def _use(claim: Column) -> Column:
     """A source gets the copies of a document whose midpoints lie in the stretch that it claims."""
     midpoint = F.col("before") + F.col("size") / 2

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forewatch.llm.packing.buckets import optimal_boundaries
 from forewatch.llm.support.expressions import constant
-from forewatch.llm.support.seeded import numbered_copies, with_total_before
+from forewatch.llm.support.seeded import numbered_copies, uniform_draw, with_total_before
 from forewatch.sources.scratch import keeps_only_result
 
 # Keeps the histogram, and the dynamic programme over it, small enough for one process.
@@ -49,7 +49,8 @@ def pack_batches(
     fitting = F.filter(buckets, lambda bucket: bucket.padded_length >= F.col("n_tokens"))
     bucketed = sequences.select("*", F.inline(F.slice(fitting, 1, 1)))
     identity = ["id", "length", "copy", "token_start"]
-    return with_total_before(bucketed, "bucket", identity, F.lit(1), seed).select(
+    draw = uniform_draw(seed, *identity)
+    return with_total_before(bucketed, "bucket", identity, F.lit(1), draw).select(
         F.col("id").alias(id_column),
         "copy",
         "token_start",

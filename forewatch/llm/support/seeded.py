@@ -54,16 +54,16 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
 
 
 def with_total_before(
-    rows: DataFrame, group: str, identity: list[str], amount: Column, seed: int
+    rows: DataFrame, group: str, identity: list[str], amount: Column, draw: Column
 ) -> DataFrame:
-    """Shuffle each group by `identity` and add `before`, the sum of `amount` over earlier rows.
+    """Order each group by `draw`, then `identity`, and add `before`: the earlier rows' `amount`.
 
-    The order is that of a uniform draw, so equal slices of the draw split any group evenly. Each
+    The draw is spread evenly over [0, 1), so equal slices of it split any group evenly. Each
     slice adds up its own rows and starts from the total of the slices before it. `rows` is read
     twice, and `group` must not be null.
     """
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    drawn = rows.withColumns({"_draw": uniform_draw(seed, *identity), "_amount": amount})
+    drawn = rows.withColumns({"_draw": draw, "_amount": amount})
     sliced = drawn.withColumn("_slice", F.floor(F.col("_draw") * n_slices))
 
     def earlier(partition: list[str], order: list[str]) -> Column:

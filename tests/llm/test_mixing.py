@@ -64,6 +64,12 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     assert mix != in_order(mix_sources(docs, cyclic_weights(1, 2, 3), seed=1))
 
 
+def test_short_documents_fill_the_room_that_a_long_one_would_overrun(spark):
+    docs = sourced(spark, [(n, "w " * (1 if n else 900), "a") for n in range(101)])
+    mix = mix_sources(docs, {"a": 1}, share=0.099).collect()
+    assert sum(row.size * row.copies for row in mix) == 99
+
+
 def test_shared_documents_go_where_they_save_repetition(spark):
     memberships = [["web"]] * 50 + [
         ["web", "news", "web"]

@@ -76,7 +76,7 @@ def test_a_flood_of_equal_rows_is_numbered_through(spark):
 
 def test_a_hot_group_is_totalled_by_all_tasks(spark):
     rows = spark.range(3_000).withColumn("group", F.least(F.col("id") % 10, F.lit(1)))
-    totalled = with_total_before(rows, "group", ["id"], F.lit(2), seed=0)
+    totalled = with_total_before(rows, "group", ["id"], F.lit(2), uniform_draw(0, "id"))
     assert "SinglePartition" not in totalled._jdf.queryExecution().simpleString()
     expected = [(group, 2 * n) for group, size in enumerate([300, 2_700]) for n in range(size)]
     assert sorted((row.group, row.before) for row in totalled.collect()) == expected
