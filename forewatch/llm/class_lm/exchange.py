@@ -18,19 +18,19 @@ END_CLASS = 0
 
 
 def cluster_units(
-    bigrams: DataFrame, n_units: int, n_classes: int, rounds: int
+    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the bigram counts by class, from `first`, `second` and `n`.
 
-    In each round, a part of the units each find the class that would most raise the likelihood of
-    the corpus if they alone moved. Moving together can overshoot; such a round is undone and the
+    In each sweep, a part of the units each find the class that would most raise the likelihood of
+    the corpus if they alone moved. Moving together can overshoot; such a sweep is undone and the
     part is halved, so the likelihood never falls. The end token keeps a class to itself.
     """
     neighbours = _neighbours(bigrams)
     classes = np.arange(n_units) % (n_classes - 1) + 1
     classes[END_UNIT] = END_CLASS
     pairs, moving = _class_pairs(neighbours, classes, n_classes), 0.5
-    for number in range(rounds):
+    for number in range(sweeps):
         chosen = (F.col("unit") != END_UNIT) & (uniform_draw(number, "unit") < moving)
         propose = partial(_best_classes, classes, pairs)
         moves = neighbours.where(chosen).mapInArrow(propose, "unit int, best long").toArrow()

@@ -72,7 +72,7 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    rounds: int = 8,
+    sweeps: int = 8,
     word_units: int = 16_384,
     min_unit_count: int = 20,
     ending_units: int = 4_096,
@@ -97,7 +97,7 @@ def fit_class_model(
     with scratch_scope(docs.sparkSession):
         found = texts.mapInArrow(partial(_count_bigrams, units), "first int, second int, n long")
         bigrams = found.groupBy("first", "second").agg(F.sum("n").alias("n"))
-        classes, pairs = cluster_units(bigrams, len(units), n_classes, rounds)
+        classes, pairs = cluster_units(bigrams, len(units), n_classes, sweeps)
 
     class_of = text_function(lambda tokens: pa.array(classes[units.of(tokens)]), "long")
     sizes = dict(counts.select(class_of("word").alias("class")).groupBy("class").count().collect())

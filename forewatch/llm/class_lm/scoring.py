@@ -62,9 +62,8 @@ def score_texts(
         F.log10(F.coalesce(n - DISCOUNT, F.lit(UNKNOWN_MASS))),
     )
     terms = ((F.col("uses") * term).alias(name) for name, term in zip(_SUMS, per_use, strict=True))
-    rare_sums = rare.select("row", *terms).groupBy("row").agg(
-        *(F.sum(s).alias(f"rare_{s}") for s in _SUMS)
-    )
+    by_text = rare.select("row", *terms).groupBy("row")
+    rare_sums = by_text.agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     n_known, base, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
 
     base_total = model.n_tokens + 0.5 * (int(word_classes.n_distinct.sum()) + 1)

@@ -1,4 +1,12 @@
-"""The join from end to end: prefixes, distinct sets, blocks, tiles and components."""
+"""The join from end to end.
+
+1. Every document gets a fingerprint of its shingle set and a prefix of its rarest shingles.
+2. Documents with equal sets become one node.
+3. Nodes that share a prefix shingle go to a common block; no others can be similar.
+4. Blocks are cut into tiles, and in each tile DivideSkip searches the inverted lists of all the
+   members' shingles for the required overlap.
+5. What the tiles connect is merged into components.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

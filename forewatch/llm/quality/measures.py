@@ -66,17 +66,15 @@ def ratios() -> dict[str, Column]:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes clear the texts without a repeat; in the others, the windows' words are sorted."""
+    """Hashes clear the texts without a repeat; elsewhere, windows of one hash are compared."""
     starts = first_integers(F.size(words) - (REPEAT_WINDOW - 1))
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
     def covered(hashes: Column) -> Column:
-        placed = F.sort_array(
-            F.arrays_zip(hashes, starts).cast("array<struct<hash:long, start:int>>")
-        )
-        repeated = bind(placed, lambda ordered: _repeated_starts(words, ordered))
+        placed = F.arrays_zip(hashes, starts).cast("array<struct<hash:long, start:int>>")
+        repeated = bind(F.sort_array(placed), lambda ordered: _repeated_starts(words, ordered))
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, bind(repeated, _words_in_windows)).otherwise(0)
 
@@ -86,11 +84,11 @@ def _repeat_words(words: Column) -> Column:
 def _repeated_starts(words: Column, ordered: Column) -> Column:
     """The ascending starts of the windows whose words equal those of a neighbour in hash order."""
 
+    def content(window: Column) -> Column:
+        return F.slice(words, window.start + 1, REPEAT_WINDOW)
+
     def same(window: Column, other: Column) -> Column:
-        own_words, other_words = (
-            F.slice(words, w.start + 1, REPEAT_WINDOW) for w in (window, other)
-        )
-        return window.hash.eqNullSafe(other.hash) & (own_words == other_words)
+        return window.hash.eqNullSafe(other.hash) & (content(window) == content(other))
 
     def has_twin(window: Column, rank: Column) -> Column:
         return same(window, F.get(ordered, rank - 1)) | same(window, F.get(ordered, rank + 1))
@@ -99,7 +97,7 @@ def _repeated_starts(words: Column, ordered: Column) -> Column:
 
 
 def _words_in_windows(starts: Column) -> Column:
-    own = F.transform(
-        starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(REPEAT_WINDOW))
-    )
-    return array_total(own)
+    def until_next(start: Column, rank: Column) -> Column:
+        return F.least(F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW))
+
+    return array_total(F.transform(starts, until_next))

@@ -28,7 +28,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_class_model(documents(spark, training), n_classes=6, rounds=10, ending_units=4)
+    return fit_class_model(documents(spark, training), n_classes=6, sweeps=10, ending_units=4)
 
 
 def test_gains_are_the_changes_in_likelihood():
@@ -84,7 +84,7 @@ def test_rows_with_null_or_repeated_ids_are_scored_separately(spark, model):
 
 
 def test_empty_tables(spark):
-    model = fit_class_model(documents(spark, []), rounds=1)
+    model = fit_class_model(documents(spark, []), sweeps=1)
     assert score_texts(documents(spark, []), model).count() == 0
     [row] = score_texts(documents(spark, ["two words"]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
