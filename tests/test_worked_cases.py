@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from forewatch.plans import evaluation, features, monitoring, series, signals, windows
+from forewatch.plans import evaluation, features, monitoring, scoring, series, signals, windows
 from forewatch.plans.common import FEATURES, Output
 from tests.support import tuples, write_table
 
@@ -201,3 +201,11 @@ def test_the_feature_jobs_report_short_series_and_a_rounded_profile(run, output)
     run(features.feature_profile, output.folder)
     assert report(output, "feature_table") == [(3, 24, list(FEATURES))]
     assert ("sensor_a__last", 3, 0.333, 0.577, 0, 0, 0, 0.5, 1) in report(output, "profile")
+
+
+def test_the_alert_rate_by_rows_left_until_an_incident(run):
+    terms = [("intercept", 0, 0, 1, 0), ("sensor_a__last", 0, 0, 1, math.log(3))]
+    rows = readings([0] * 29 + [-1, 1, 0], flagged=[31])
+    rows += readings([0] * 29 + [-1, 0], flagged=[30], asset=2)
+    found = run(scoring.recall_by_lead, readings=rows, model_terms=terms)
+    assert found == [(1, 2, 1, 0.5, pytest.approx(0.5)), (2, 1, 0, 0, pytest.approx(0.25))]
