@@ -66,19 +66,26 @@ def window_labels(series: Series) -> DataFrame:
 
 
 def labelled_windows(
-    series: Series, function: WindowFunction, label: Callable[[WindowSpec], Column] | None = None
+    series: Series,
+    function: WindowFunction,
+    label: Callable[[WindowSpec], Column] | None = None,
+    every_row: bool = False,
 ) -> DataFrame:
     """Keys, `window_idx`, time, `n_windows`, the function's columns and `label` per window.
 
     The label is `horizon_label`, or any other expression that looks no further than the horizon.
+    `every_row` keeps the rows on which no such window ends too, and adds `is_window` to tell them
+    apart and each row's own incident `flag`.
     """
     spec = series.spec
     label = label or partial(horizon_label, spec.label, spec.horizon)
     rows = series.ordered.neighbourhoods(
         spec.window - 1, spec.horizon, lambda rows: {"label": label(rows)}
     )
-    keep = [*_identity(spec), "label"]
-    windows = slide(rows, spec.sensors, spec.window, function, at=is_labelled(spec), keep=keep)
+    keep, wanted = [*_identity(spec), "label"], is_labelled(spec)
+    if every_row:
+        keep += [wanted.alias("is_window"), F.col(spec.label).alias("flag")]
+    windows = slide(rows, spec.sensors, spec.window, function, at=wanted | every_row, keep=keep)
     return windows.select(*(name for name in windows.columns if name != "label"), "label")
 
 

@@ -1,7 +1,7 @@
 """The whole job in one call: readings to windows, features, a model and its alert quality."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from forewatch.functions.scores import DEFAULT_THRESHOLD, check_thresholds
 from forewatch.ml.forest import DEFAULT_FOREST, ForestSettings
 from forewatch.ml.training import BY_MODEL_TYPE, TrainedModel, TrainingSet, check_model_type, train
+from forewatch.operators.features import feature_function, feature_names
 from forewatch.operators.metrics import QUALITY_COLUMNS, chosen_and_compared, threshold_table
 from forewatch.operators.series import Series, incident_rate, intake, series_lengths, short_series
-from forewatch.operators.splits import DEFAULT_TEST_FRACTION, check_test_fraction
-from forewatch.operators.windows import label_balance
+from forewatch.operators.splits import DEFAULT_TEST_FRACTION, check_test_fraction, split_by_time
+from forewatch.operators.windows import label_balance, labelled_windows
 from forewatch.sources.scratch import materialize
 from forewatch.spec import SeriesSpec
 
@@ -107,7 +108,11 @@ def run_early_warning(
     check_test_fraction(test_fraction)
     check_thresholds(threshold)
 
-    with intake(readings, spec).cached() as series:
-        data = TrainingSet.of_series(series, test_fraction)
-        lengths = materialize(series_lengths(series.rows(), spec))
+    # One pass over the readings gives the windows and, from the same stored rows, the lengths.
+    series = intake(readings, spec)
+    rows = labelled_windows(series, feature_function(spec.sensors), every_row=True)
+    stored = materialize(split_by_time(rows, test_fraction))
+    windows = stored.where("is_window").drop("is_window", "flag")
+    data = TrainingSet(windows, feature_names(spec.sensors), spec.keys)
+    lengths = series_lengths(stored, replace(spec, label="flag"))
     return EarlyWarning(series, lengths, train(data, model_type, forest), threshold)
