@@ -38,7 +38,7 @@ def identify_language(
     the model has no languages. A text in a script that no language uses goes to the most used
     language, with a score of one over the number of languages. Texts of any length are read whole.
     """
-    piece_bytes = 16 * MEGABYTE // max(len(model.languages), 4)
+    piece_bytes = 8 * MEGABYTE // max(len(model.languages), 4)
     return text_function(partial(_identify, model, switch_penalty), _RESULT, piece_bytes)(text)
 
 
