@@ -1,5 +1,6 @@
 """Joining many rows to a register with one row per key, when a single key may hold most of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from forewatch.operators.joins import join_on_keys
 
 # A key is split if it holds this share of the rows, so there are at most 200 such keys.
 _HOT_SHARE = 0.005
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 4
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -33,15 +36,15 @@ def look_up(
 def salted_join(
     rows: DataFrame, register: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads each hot key's rows over all tasks.
+    """An inner or left join that gives each hot key a number of tasks in line with its share.
 
-    One pass of a frequent-items sketch over `rows` finds the hot keys, and only their entries of
-    the register are replicated. Null is a key like any other.
+    A frequent-items sketch over `rows` names the keys that may be hot, and a second pass counts
+    them. So the register grows by only a few rows per task. Null is a key like any other.
     """
-    digest = F.xxhash64(*keys)
-    [hot] = rows.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    is_hot = F.expr(f"_digest IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})")
-    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    digest, n_slots = F.xxhash64(*keys), _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = _frequent_shares(rows.select(digest.alias("_digest")))
+    cases = [f"WHEN {key}L THEN {math.ceil(share * n_slots)}" for key, share in shares.items()]
+    n_salts = F.expr(f"CASE _digest {' '.join(cases)} ELSE 1 END" if cases else "1")
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return table.withColumn("_digest", digest).withColumn("_salt", salt).drop("_digest")
@@ -49,3 +52,14 @@ def salted_join(
     spread = salted(rows, F.pmod(F.hash(*rows.columns), n_salts))
     copies = salted(register, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on_keys(spread, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _frequent_shares(digests: DataFrame) -> dict[int, float]:
+    """The exact share of each value of `_digest` that holds `_HOT_SHARE` of the rows."""
+    [suspects] = digests.freqItems(["_digest"], _HOT_SHARE).first()
+    listed = ", ".join(f"{value}L" for value in suspects) or "NULL"
+    by_suspect = digests.groupBy(F.expr(f"IF(_digest IN ({listed}), _digest, NULL)"))
+    counts = dict(by_suspect.count().coalesce(1).collect())
+    total = sum(counts.values())
+    counts.pop(None, None)
+    return {key: n / total for key, n in counts.items() if n > 1 and n >= _HOT_SHARE * total}
