@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.functions.numeric import flag
+from forewatch.functions.scores import DEFAULT_THRESHOLD
 from forewatch.operators.groups import for_each_option
-from forewatch.operators.metrics import Confusion, with_rates
-from forewatch.operators.ranking import rounded_roc_auc
+from forewatch.operators.metrics import threshold_table
 
 
 def is_share(name: str) -> Column:
@@ -17,16 +16,15 @@ def is_share(name: str) -> Column:
 
 
 def quality_by_policy(points: DataFrame, keys: Sequence[str], policies: DataFrame) -> DataFrame:
-    """Alert quality at the threshold of each policy that has a usable one."""
-    thresholds = policies.where(is_share("threshold")).select("policy_id", "threshold")
-    outcomes = Confusion.of_points(flag(F.col("score") >= F.col("threshold")))
-    counts = (
-        for_each_option(points, thresholds)
-        .groupBy(*keys, "policy_id", "threshold")
-        .agg(*outcomes.named(), rounded_roc_auc().alias("roc_auc"))
-    )
+    """Alert quality at the threshold of each policy that has a usable one.
+
+    One aggregation judges all distinct thresholds; only its result meets the policies.
+    """
+    usable = policies.where(is_share("threshold")).select("policy_id", "threshold")
+    thresholds = [threshold for (threshold,) in usable.select("threshold").distinct().collect()]
+    quality = threshold_table(points, keys, thresholds or [DEFAULT_THRESHOLD])
     measures = ["precision", "recall", "f1", "roc_auc", "n_alerts", "n_positive"]
-    return with_rates(counts).select(*keys, "policy_id", "threshold", *measures)
+    return quality.join(usable, "threshold").select(*keys, "policy_id", "threshold", *measures)
 
 
 def _worth_choosing() -> Column:
