@@ -1,4 +1,8 @@
-"""From raw documents to training batches, in five stages that each store their result."""
+"""From raw documents to training batches, in five stages that each store their result.
+
+Every stage reads texts of any length whole and gives no rows for an empty table. All but the last
+pass on the columns that they were given, extra ones included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +20,31 @@ MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a clear main language, such as those without letters."""
-    return docs.where(identify_language("text", fit_languages(docs)).score >= MIN_LANGUAGE_SCORE)
+    """Drop the documents without a clear main language, such as null texts and those of no letter.
+
+    Languages are learned from the rows whose `lang` is not null, and every row is judged by its
+    text alone. If there is nothing to learn from, all texts with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify_language("text", model).score >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    First means the smallest id, with null last. A repeated row stays once, and texts without words
+    form no groups.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials in each text, and bring `n_chars` up to date where one was found."""
+    """Replace the credentials in each text, and bring `n_chars` up to date where one was found.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged.
+    """
     forest = fit_secret_forest(starter_findings(spark))
     rows = docs.select(F.struct("*").alias("row"), "text", "source")
     scanned = scan_secrets(rows, forest, path_column="source")
@@ -38,12 +56,22 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, at most three times, until the sources have their weights."""
-    return repeat_documents(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    """Leave out or repeat documents, at most three times, until the sources have their weights.
+
+    Documents go by a digest of id, text and source, so null and repeated ids do not blur the mix.
+    Null is a source like any other, and texts without words are left out.
+    """
+    digest = F.xxhash64("doc_id", "text", "source").alias("digest")
+    rows = docs.select(F.struct("*").alias("row"), digest, "text", "source")
+    mix = mix_sources(rows, SOURCE_WEIGHTS, id_column="digest")
+    return repeat_documents(rows.select("row", "digest"), mix, "digest").select("row.*")
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every copy of a document its place in a batch."""
+    """Give every sequence of every copy of a document its place in a batch.
+
+    A null or empty text is one end-of-text token, and a long one is cut into several sequences.
+    """
     return pack_batches(docs, count_tokens("text"))
 
 
