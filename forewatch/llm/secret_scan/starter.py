@@ -113,9 +113,5 @@ def _one_of(stream: int, choices: Sequence[str]) -> Column:
     return constant(choices, "array<string>")[_number(stream, 0, len(choices) - 1)]
 
 
-def _word(stream: int) -> Column:
-    return _one_of(stream, DICTIONARY)
-
-
 def _cut(characters: Column | str, shortest: int, longest: int) -> Column:
     return F.left(characters, _number(100 + longest, shortest, longest))

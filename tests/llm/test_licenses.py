@@ -22,9 +22,8 @@ def test_every_place_of_a_phrase_is_found(spark):
     dice = random.Random(0)
     bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "lİcense"]
     texts = ODD_TEXTS + [
-        "".join(
-            dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25)
-        ) for _ in range(200)
+        "".join(dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25))
+        for _ in range(200)
     ]
     for text, row in zip(texts, scan(spark, texts), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))
@@ -61,9 +60,8 @@ def test_rewording_is_allowed_but_key_phrases_are_mandatory(spark):
 def test_odd_rows_and_empty_tables(spark):
     index = build_license_index(documents(spark, []))
     scanned = scan_licenses(identified(spark, [(1, "cc by"), (1, "cc by"), (None, None)]), index)
-    assert [
-        (row.doc_id, len(row.findings)) for row in in_order(scanned)
-    ] == [(1, 1), (1, 1), (None, 0)]
+    counts = [(row.doc_id, len(row.findings)) for row in in_order(scanned)]
+    assert counts == [(1, 1), (1, 1), (None, 0)]
     assert not re.search("Python|Arrow|Exchange", scanned._jdf.queryExecution().simpleString())
     assert scan_licenses(documents(spark, []), index).count() == 0
 

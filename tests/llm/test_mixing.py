@@ -20,9 +20,8 @@ def sourced(spark, rows, source_type="string"):
 
 def test_the_excess_over_a_cap_is_shared_until_none_is_left():
     caps = {"a": 1_000, "b": 33, "c": 10, None: 500}
-    assert capped_targets(
-        {"a": 1, "b": 1, "c": 2}, caps, 100
-    ) == {"a": 57, "b": 33, "c": 10, None: 0}
+    targets = capped_targets({"a": 1, "b": 1, "c": 2}, caps, 100)
+    assert targets == {"a": 57, "b": 33, "c": 10, None: 0}
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -71,9 +70,8 @@ def test_short_documents_fill_the_room_that_a_long_one_would_overrun(spark):
 
 
 def test_shared_documents_go_where_they_save_repetition(spark):
-    memberships = [["web"]] * 50 + [
-        ["web", "news", "web"]
-    ] * 20 + [["news", "web"]] * 20 + [["news"]] * 10
+    in_both = [["web", "news", "web"]] * 20 + [["news", "web"]] * 20
+    memberships = [["web"]] * 50 + in_both + [["news"]] * 10
     docs = sourced(spark, [(n, "a b", s) for n, s in enumerate(memberships)], "array<string>")
     mix = mix_sources(docs, {"web": 3, "news": 2}).collect()
     assert {row.copies for row in mix} == {1}

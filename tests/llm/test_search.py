@@ -51,9 +51,8 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(
-        some, none, 1
-    ).count() == top_inner_products(none, some, 1).count() == 0
+    assert top_inner_products(some, none, 1).count() == 0
+    assert top_inner_products(none, some, 1).count() == 0
 
 
 def test_bounds_prune_and_a_shared_score_prunes_more():
