@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forewatch.llm.class_lm.exchange import END_CLASS, cluster_units
 from forewatch.llm.class_lm.units import END, Units, tokens_with_ends
-from forewatch.llm.support.batches import MEGABYTE, pieces, text_function
+from forewatch.llm.support.batches import MEGABYTE, map_texts, pieces, text_function
 from forewatch.sources.scratch import materialize, scratch_scope
 
 PIECE_BYTES = 12 * MEGABYTE
@@ -88,14 +88,14 @@ def fit_class_model(
     if n_classes < 2 or ending_units < 1:
         raise ValueError("need two classes and one ending unit")
     texts = docs.select(F.col(text_column).alias("text"))
-    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
+    partial_counts = map_texts(texts, _count_words, "word string, n long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     common = counts.where((F.col("word") != END) & (F.col("n") >= min_unit_count))
     words = most_frequent(common, word_units)["word"].combine_chunks().cast(pa.string())
     units = Units(pa.concat_arrays([pa.array([END]), words]), ending_units)
 
     with scratch_scope(docs.sparkSession):
-        found = texts.mapInArrow(partial(_count_bigrams, units), "first int, second int, n long")
+        found = map_texts(texts, partial(_count_bigrams, units), "first int, second int, n long")
         bigrams = found.groupBy("first", "second").agg(F.sum("n").alias("n"))
         classes, pairs = cluster_units(bigrams, len(units), n_classes, sweeps)
 

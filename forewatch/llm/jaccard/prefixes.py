@@ -26,6 +26,7 @@ from forewatch.llm.support.batches import (
     MEGABYTE,
     as_bytes,
     lists_by_owner,
+    map_texts,
     pieces,
     place_in_run,
     ranges,
@@ -62,7 +63,7 @@ def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     # A retried task must form the same batches, so it must see its rows in the same order.
     ordered = texts.sortWithinPartitions("key")
-    asked = ordered.mapInArrow(partial(_ask, similarity, n_shards), message)
+    asked = map_texts(ordered, partial(_ask, similarity, n_shards), message)
     answered = asked.groupBy("shard").applyInArrow(answer, message)
     return answered.groupBy("batch").applyInArrow(choose, f"{document}, prefix array<long>")
 

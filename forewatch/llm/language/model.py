@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.support.batches import MEGABYTE, as_strings, pieces, ranges, scramble
+from forewatch.llm.support.batches import MEGABYTE, as_strings, map_texts, pieces, ranges, scramble
 from forewatch.llm.support.letters import OTHER_SCRIPT, Forms, find_words
 
 # A model takes half a megabyte per language, whatever the size of the corpus.
@@ -67,7 +67,7 @@ def fit_languages(
     labelled = docs.select(language, F.col(text_column).alias("text")).dropna(subset="language")
     if labelled.select("language").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
-    partial = labelled.mapInArrow(_count_cells, "language string, cell long, n long")
+    partial = map_texts(labelled, _count_cells, "language string, cell long, n long")
     totals = partial.groupBy("language", "cell").agg(F.sum("n").alias("n")).toArrow()
 
     encoded = totals["language"].combine_chunks().dictionary_encode()

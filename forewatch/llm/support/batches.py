@@ -6,13 +6,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 MEGABYTE = 1 << 20
 MAX_PIECE_ROWS = (1 << 16) - 1
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * MEGABYTE
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Tokens(NamedTuple):
@@ -48,9 +52,25 @@ def text_function(
         results = (compute(texts[piece].fill_null("")) for piece in pieces(texts, piece_bytes))
         return pa.chunked_array([r.cast(arrow_type) for r in results], arrow_type).combine_chunks()
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(on_batch, data_type)
 
 
+def map_texts(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of it outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def split_tokens(texts: pa.Array) -> Tokens:
     """Lower-case A to Z and split at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))

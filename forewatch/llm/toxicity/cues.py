@@ -12,6 +12,7 @@ from forewatch.llm.support.batches import (
     MEGABYTE,
     as_strings,
     lists_by_owner,
+    map_texts,
     pieces,
     place_in_run,
     run_starts,
@@ -47,7 +48,7 @@ def _suspects(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The suspected traits in ascending order, and their strengths."""
     n_documents, n_toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     rate = (n_toxic + 0.5) / (n_documents + 1)
-    counted = examples.mapInArrow(_count_documents, "cue long, toxic long, clean long")
+    counted = map_texts(examples, _count_documents, "cue long, toxic long, clean long")
     totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forewatch.llm.support.batches import (
     MEGABYTE,
     as_strings,
+    map_texts,
     pieces,
     place_in_run,
     run_starts,
@@ -109,7 +110,7 @@ def _emission(weights: np.ndarray, form: np.ndarray, first: np.ndarray) -> np.nd
 
 def _passages(marked: DataFrame, stems: np.ndarray) -> DataFrame:
     schema = "text string, tags long, alike boolean"
-    return materialize(marked.mapInArrow(partial(_cut_passages, stems), schema))
+    return materialize(map_texts(marked, partial(_cut_passages, stems), schema))
 
 
 def _draw(passages: DataFrame, bound: int) -> pa.Table:

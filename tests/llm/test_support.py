@@ -4,11 +4,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forewatch.llm.support.batches import pieces, split_tokens
+from forewatch.llm.support.batches import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    MEGABYTE,
+    map_texts,
+    pieces,
+    split_tokens,
+)
 from forewatch.llm.support.expressions import totals_before
 from forewatch.llm.support.letters import find_words
 from forewatch.llm.support.recurrence import unroll
@@ -19,6 +27,7 @@ from forewatch.llm.support.seeded import (
     with_total_before,
 )
 from tests.llm.corpus import words_of
+from tests.support import setting
 
 
 @settings(deadline=None)
@@ -49,6 +58,18 @@ def test_pieces_hold_whole_texts():
     assert list(pieces(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
 
 
+@pytest.mark.parametrize("own_limit", [None, MEGABYTE])
+def test_texts_reach_a_task_in_small_batches(spark, own_limit):
+    def sizes(batches):
+        return (pa.record_batch({"n_texts": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    with setting(spark, BATCH_BYTES_SETTING, own_limit):
+        found = [row.n_texts for row in map_texts(texts, sizes, "n_texts long").collect()]
+    assert sum(found) == 200
+    assert (max(found) - 1) * 100_000 <= (own_limit or BATCH_BYTES)
+
+
 def test_a_recurrence_that_never_forgets_is_still_exact():
     values = np.arange(1_000)
     assert (unroll(np.add, np.zeros((), int), values) == np.cumsum(values)).all()
