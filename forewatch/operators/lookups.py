@@ -11,6 +11,8 @@ from forewatch.operators.joins import join_on_keys
 
 # A key is split if it holds this share of the rows, so there are at most 200 such keys.
 _HOT_SHARE = 0.005
+# A sketch that tracks so many keys misjudges no share by more than 0.0035.
+_SKETCH_KEYS = 750
 # Salts are hashed to tasks, so it takes several per task to fill them evenly.
 _SALTS_PER_TASK = 4
 
@@ -38,8 +40,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that gives each hot key a number of tasks in line with its share.
 
-    A frequent-items sketch over `rows` names the keys that may be hot, and a second pass counts
-    them. So the register grows by only a few rows per task. Null is a key like any other.
+    One pass of a frequent-items sketch over `rows` gives the hot keys and their shares. So the
+    register grows by only a few rows per task. Null is a key like any other.
     """
     digest, n_slots = F.xxhash64(*keys), _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     shares = _frequent_shares(rows.select(digest.alias("_digest")))
@@ -55,11 +57,7 @@ def salted_join(
 
 
 def _frequent_shares(digests: DataFrame) -> dict[int, float]:
-    """The exact share of each value of `_digest` that holds `_HOT_SHARE` of the rows."""
-    [suspects] = digests.freqItems(["_digest"], _HOT_SHARE).first()
-    listed = ", ".join(f"{value}L" for value in suspects) or "NULL"
-    by_suspect = digests.groupBy(F.expr(f"IF(_digest IN ({listed}), _digest, NULL)"))
-    counts = dict(by_suspect.count().coalesce(1).collect())
-    total = sum(counts.values())
-    counts.pop(None, None)
-    return {key: n / total for key, n in counts.items() if n > 1 and n >= _HOT_SHARE * total}
+    """The estimated share of each value of `_digest` that holds `_HOT_SHARE` of the rows."""
+    sketch = F.expr(f"approx_top_k(_digest, {round(1 / _HOT_SHARE)}, {_SKETCH_KEYS})")
+    frequent, total = digests.agg(sketch, F.count("*")).first()
+    return {key: n / total for key, n in frequent if n > 1 and n >= _HOT_SHARE * total}
