@@ -6,10 +6,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.class_lm.units import END_UNIT
+from forewatch.llm.class_lm.units import END_UNIT, Units
 from forewatch.llm.support.seeded import uniform_draw
 from forewatch.operators.chunks import shuffle_partitions
 from forewatch.sources.scratch import materialize
@@ -18,30 +18,32 @@ END_CLASS = 0
 
 
 def cluster_units(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the bigram counts by class, from `first`, `second` and `n`.
+    bigrams: DataFrame, units: Units, n_classes: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each `unit` with its `class`, and the bigram counts by class, from `first`, `second`, `n`.
 
     In each sweep, a part of the units each find the class that would most raise the likelihood of
     the corpus if they alone moved. Moving together can overshoot; such a sweep is undone and the
     part is halved, so the likelihood never falls. The end token keeps a class to itself.
     """
-    neighbours = _neighbours(bigrams)
-    classes = np.arange(n_units) % (n_classes - 1) + 1
-    classes[END_UNIT] = END_CLASS
-    pairs, moving = _class_pairs(neighbours, classes, n_classes), 0.5
+    unit = F.col("unit")
+    numbers = bigrams.sparkSession.range(len(units)).select(F.col("id").cast("int").alias("unit"))
+    start = F.when(unit == END_UNIT, END_CLASS).otherwise(unit % (n_classes - 1) + 1)
+    classes = numbers.withColumn("class", start)
+    neighbours = _Neighbours(bigrams, numbers, units, n_classes)
+    lists, slots = neighbours.under(classes)
+    pairs, moving = _class_pairs(lists, slots, n_classes), 0.5
     for number in range(sweeps):
-        chosen = (F.col("unit") != END_UNIT) & (uniform_draw(number, "unit") < moving)
-        propose = partial(_best_classes, classes, pairs)
-        moves = neighbours.where(chosen).mapInArrow(propose, "unit int, best long").toArrow()
-        proposed = classes.copy()
-        proposed[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-        if np.array_equal(proposed, classes):
-            continue
-        proposed_pairs = _class_pairs(neighbours, proposed, n_classes)
+        chosen = (unit != END_UNIT) & (uniform_draw(number, "unit") < moving)
+        propose = partial(_best_classes, slots, pairs)
+        proposed = materialize(
+            lists.withColumn("chosen", chosen).mapInArrow(propose, "unit int, class int")
+        )
+        moved = neighbours.under(proposed)
+        proposed_pairs = _class_pairs(*moved, n_classes)
         if log_likelihood(proposed_pairs) > log_likelihood(pairs):
-            classes, pairs = proposed, proposed_pairs
-        else:
+            classes, pairs, (lists, slots) = proposed, proposed_pairs, moved
+        elif not np.array_equal(proposed_pairs, pairs):
             moving /= 2
     return classes, pairs
 
@@ -65,57 +67,106 @@ def exchange_gains(
     without[own, own] -= loops
     uses, totals = following.sum() + loops, pairs.sum(axis=1)
     totals[own] -= uses
-    before, inner = _x_log_x(without), without.diagonal()
-    by_cell = _x_log_x(without + following) - before + _x_log_x(without.T + preceding) - before.T
-    np.fill_diagonal(by_cell, _x_log_x(inner + following + preceding + loops) - _x_log_x(inner))
-    return by_cell.sum(axis=1) - 2 * (_x_log_x(totals + uses) - _x_log_x(totals))
+    inner = without.diagonal()
+    gains = _x_log_x(inner + following + preceding + loops) - _x_log_x(inner)
+    for cells, counts in ((without.T, following), (without, preceding)):
+        # Most words meet only some of the classes, and the other cells do not change.
+        [met] = counts.nonzero()
+        before = cells[met]
+        by_cell = _x_log_x(before + counts[met, None]) - _x_log_x(before)
+        by_cell[np.arange(len(met)), met] = 0
+        gains += by_cell.sum(axis=0)
+    return gains - 2 * (_x_log_x(totals + uses) - _x_log_x(totals))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """Per unit, its neighbours and how often each occurs; a preceding unit u is written -1 - u."""
-    first, second = F.col("first"), F.col("second")
-    sides = F.stack(F.lit(2), first, second, second, -1 - first).alias("unit", "other")
-    # Placing a unit costs far more than its bytes suggest, so the task count is fixed.
-    spread = bigrams.select(sides, "n").repartition(
-        shuffle_partitions(bigrams.sparkSession), "unit"
-    )
-    lists = (F.collect_list(name).alias(name) for name in ("other", "n"))
-    return materialize(spread.groupBy("unit").agg(*lists))
+class _Neighbours:
+    """The stored neighbours of every unit, and how often each occurs.
 
+    Tasks find classes in an array of slots: one for each class, one that means "the unit itself",
+    and one for each unit that they know. All other neighbours are joined to the table of classes
+    and added up under the slot of their class, so no list grows with the vocabulary.
+    """
 
-def _contexts(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    def __init__(self, bigrams: DataFrame, numbers: DataFrame, units: Units, n_classes: int):
+        self._units, self._n_classes = units, n_classes
+        first, second, unit, other = map(F.col, ("first", "second", "unit", "other"))
+        # An empty loop gives a row even to a unit that has no known neighbour.
+        loops = numbers.select("unit", "unit", F.lit(0))
+        counted = (materialize(bigrams) if units.n_joined else bigrams).union(loops)
+        both = F.stack(F.lit(2), first, second, F.lit(False), second, first, F.lit(True))
+        sides = counted.select(both.alias("unit", "other", "precedes"), "n")
+        is_joined = units.is_joined(other) & (other != unit)
+        self._joined = sides.where(is_joined)
+
+        slot = F.when(other == unit, n_classes).otherwise(self._slot(other))
+        known = sides.where(~is_joined).select("unit", _sided(slot), "n")
+        # Placing a unit costs far more than its bytes suggest, so the task count is fixed.
+        spread = known.repartition(shuffle_partitions(bigrams.sparkSession), "unit")
+        self._known = materialize(_listed(spread))
+
+    def under(self, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """Per `unit`, its `own` slot and lists of `other` slots and `n`; and each slot's class."""
+        unit = F.col("unit")
+        known = classes.where(~self._units.is_joined(unit)).toArrow().sort_by("unit")
+        slots = np.append(np.arange(self._n_classes + 1), known["class"]).astype(np.int32)
+        if not self._units.n_joined:
+            return self._known.withColumn("own", self._slot(unit)), slots
+
+        labelled = self._joined.join(classes.withColumnRenamed("unit", "other"), "other")
+        by_class = labelled.groupBy("unit", _sided(F.col("class"))).agg(F.sum("n").alias("n"))
+        more = _listed(by_class).toDF("unit", "more_other", "more_n")
+        lists = self._known.join(classes, "unit").join(more, "unit", "left")
+        whole = (F.coalesce(F.concat(c, f"more_{c}"), c).alias(c) for c in ("other", "n"))
+        return lists.select("unit", F.col("class").alias("own"), *whole), slots
+
+    def _slot(self, unit: Column) -> Column:
+        skipped = F.when(unit >= self._units.n_words, self._units.n_joined).otherwise(0)
+        return unit - skipped + self._n_classes + 1
+
+
+def _sided(slot: Column) -> Column:
+    """The slot s of a preceding neighbour is written -1 - s."""
+    return F.when(F.col("precedes"), -1 - slot).otherwise(slot).alias("other")
+
+
+def _listed(neighbours: DataFrame) -> DataFrame:
+    return neighbours.groupBy("unit").agg(*(F.collect_list(c).alias(c) for c in ("other", "n")))
+
+
+def _contexts(batch: pa.RecordBatch, slots: np.ndarray, n_classes: int) -> np.ndarray:
     """Counts by unit, side (following, preceding) and class; the unit itself is one more class."""
     row = pc.list_parent_indices(batch["other"]).to_numpy()
     coded, counts = batch["other"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
-    other = np.where(coded < 0, -1 - coded, coded)
-    kind = np.where(other == batch["unit"].to_numpy()[row], n_classes, classes[other])
+    kind = slots[np.where(coded < 0, -1 - coded, coded)]
     shape = (len(batch), 2, n_classes + 1)
     cells = (2 * row + (coded < 0)) * shape[2] + kind
     return np.bincount(cells, counts, np.prod(shape)).reshape(shape)
 
 
 def _best_classes(
-    classes: np.ndarray, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
+    slots: np.ndarray, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        best = classes[batch["unit"].to_numpy()]
-        for row, (after, before) in enumerate(_contexts(batch, classes, len(pairs))):
+        best, contexts = slots[batch["own"].to_numpy()], _contexts(batch, slots, len(pairs))
+        chosen = batch["chosen"].to_numpy(zero_copy_only=False)
+        for row in np.flatnonzero(chosen & contexts.any(axis=(1, 2))):
+            after, before = contexts[row]
             best[row] = exchange_gains(
                 pairs, best[row], after[:-1], before[:-1], after[-1]
             ).argmax()
-        yield pa.record_batch({"unit": batch["unit"], "best": best})
+        yield pa.record_batch({"unit": batch["unit"], "class": best})
 
 
-def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_pairs(neighbours: DataFrame, slots: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = np.zeros((n_classes, n_classes + 1))
         for batch in batches:
-            following = _contexts(batch, classes, n_classes)[:, 0]
-            np.add.at(counted, classes[batch["unit"].to_numpy()], following)
+            following = _contexts(batch, slots, n_classes)[:, 0]
+            np.add.at(counted, slots[batch["own"].to_numpy()], following)
         flat = (counted[:, :-1] + np.diag(counted[:, -1])).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(flat), "n": flat[flat > 0]})
 

@@ -6,15 +6,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.llm.class_lm.exchange import END_CLASS, cluster_units
-from forewatch.llm.class_lm.units import END, Units, tokens_with_ends
+from forewatch.llm.class_lm.units import (
+    BIGRAM,
+    END,
+    Units,
+    bigram_fields,
+    ending_groups,
+    join_labels,
+    tokens_with_ends,
+)
 from forewatch.llm.support.batches import MEGABYTE, map_texts, pieces, text_function
-from forewatch.sources.scratch import materialize, scratch_scope
+from forewatch.sources.scratch import materialize, scratch_path, scratch_scope
 
 PIECE_BYTES = 12 * MEGABYTE
+BROADCAST_WORDS = 1 << 19
 DISCOUNT = 0.5
 # Half the mass of a word that was seen once.
 UNKNOWN_MASS = 0.25
@@ -22,26 +32,30 @@ UNKNOWN_MASS = 0.25
 
 @dataclass(frozen=True)
 class WordClasses:
-    """The class of each unit, the bigram counts by class, and each class's distinct words.
+    """The class of each word, the bigram counts by class, and each class's distinct words.
+
+    `words` is a table of every training `word` with its count `n` and its `class`. The `n_placed`
+    most frequent, the end included, were placed alone; all others have the class of their ending.
 
     P(word | previous) = transitions[class of previous, class] * mass of word / class_mass[class].
     A known word's mass is its count less its class's discount. What the discounts save is shared
     among the unknown words of the class, taken to be twice as many as its known ones.
     """
 
-    units: Units
-    classes: np.ndarray
+    words: DataFrame
+    n_placed: int
+    endings: np.ndarray
     pairs: np.ndarray
     n_distinct: np.ndarray
 
     def of(self, tokens: pa.Array) -> np.ndarray:
-        """The class of each token."""
-        return self.classes[self.units.of(tokens)]
+        """The class of each of a few tokens, looked up in the table."""
+        listed = self.words.where(F.col("word").isin(tokens.unique().to_pylist())).toArrow()
+        return look_up_words(tokens, listed, self.endings)[1]
 
     def discounts(self) -> np.ndarray:
         """`DISCOUNT` for the classes that an unknown word can fall in, else 0."""
-        open_classes = self.classes[len(self.units.words) :]
-        return DISCOUNT * (np.bincount(open_classes, minlength=len(self.pairs)) > 0)
+        return DISCOUNT * (np.bincount(self.endings, minlength=len(self.pairs)) > 0)
 
     def class_mass(self) -> np.ndarray:
         """By class, the mass of all its words. Without any training, the end is an unknown one."""
@@ -61,7 +75,11 @@ class ClassModel:
     """The classes, and a table of every training `word` with its count `n`."""
 
     word_classes: WordClasses
-    counts: DataFrame
+
+    @property
+    def counts(self) -> DataFrame:
+        """Every training `word` with its count `n` and its `class`."""
+        return self.word_classes.words
 
     @property
     def n_tokens(self) -> int:
@@ -73,36 +91,46 @@ def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
     sweeps: int = 8,
-    word_units: int = 16_384,
     min_unit_count: int = 20,
     ending_units: int = 4_096,
     text_column: str = "text",
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Count every word and bigram of the texts, and cluster the words into `n_classes`.
 
-    Words are split at ASCII white space, with A to Z in lower case. The `word_units` most frequent
-    ones that occur `min_unit_count` times move between classes alone; all others move in
-    `ending_units` groups of like endings. Every word keeps its own exact count. A null text is an
-    empty one, repeated rows count each time, and without rows every token is unknown.
+    Words are split at ASCII white space, with A to Z in lower case. Every word that occurs
+    `min_unit_count` times moves between classes alone; rarer ones move in `ending_units` groups of
+    like endings. Every word keeps its own exact count. A null text is an empty one, repeated rows
+    count each time, and without rows every token is unknown.
+
+    The `broadcast_words` most frequent words travel with the job and the others are joined. That
+    changes the plan only, never the result.
     """
     if n_classes < 2 or ending_units < 1:
         raise ValueError("need two classes and one ending unit")
-    texts = docs.select(F.col(text_column).alias("text"))
-    partial_counts = map_texts(texts, _count_words, "word string, n long")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    common = counts.where((F.col("word") != END) & (F.col("n") >= min_unit_count))
-    words = most_frequent(common, word_units)["word"].combine_chunks().cast(pa.string())
-    units = Units(pa.concat_arrays([pa.array([END]), words]), ending_units)
-
-    with scratch_scope(docs.sparkSession):
-        found = map_texts(texts, partial(_count_bigrams, units), "first int, second int, n long")
-        bigrams = found.groupBy("first", "second").agg(F.sum("n").alias("n"))
-        classes, pairs = cluster_units(bigrams, len(units), n_classes, sweeps)
-
-    class_of = text_function(lambda tokens: pa.array(classes[units.of(tokens)]), "long")
-    sizes = dict(counts.select(class_of("word").alias("class")).groupBy("class").count().collect())
+    spark, texts = docs.sparkSession, docs.select(F.col(text_column).alias("text"))
+    path = scratch_path(spark, "words")
+    with scratch_scope(spark):
+        partial_counts = map_texts(texts, _count_words, "word string, n long")
+        counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+        is_common = (F.col("word") != END) & (F.col("n") >= min_unit_count)
+        common, n_common = _numbered(counts.where(is_common))
+        known = common.where(F.col("unit") <= broadcast_words).toArrow().sort_by("unit")
+        words = known["word"].combine_chunks().cast(pa.string())
+        units = Units(pa.concat_arrays([pa.array([END]), words]), n_common + 1, ending_units)
+
+        classes, pairs = cluster_units(_bigrams(texts, units, common), units, n_classes, sweeps)
+        groups = classes.where(F.col("unit") >= units.n_words).toArrow().sort_by("unit")
+        endings = groups["class"].to_numpy()
+        class_of = text_function(lambda tokens: pa.array(_by_ending(tokens, endings)), "int")
+        placed = common.join(classes, "unit").drop("unit")
+        others = counts.where(~is_common).withColumn("class", class_of("word"))
+        placed.unionByName(others).write.parquet(path)
+
+    table = spark.read.schema(placed.schema).parquet(path)
+    sizes = dict(table.groupBy("class").count().collect())
     n_distinct = np.array([sizes.get(number, 0) for number in range(n_classes)])
-    return ClassModel(WordClasses(units, classes, pairs, n_distinct), counts)
+    return ClassModel(WordClasses(table, units.n_words, endings, pairs, n_distinct))
 
 
 def most_frequent(counts: DataFrame, bound: int) -> pa.Table:
@@ -110,6 +138,43 @@ def most_frequent(counts: DataFrame, bound: int) -> pa.Table:
     return counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(bound).toArrow()
 
 
+def look_up_words(
+    tokens: pa.Array, listed: pa.Table, endings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's count and class; if it is not `listed`, 0 and the class of its ending."""
+    place = pc.index_in(tokens, listed["word"].combine_chunks().cast(pa.string()))
+    count, own = (listed[name].take(place).fill_null(0).to_numpy() for name in ("n", "class"))
+    return count, np.where(count > 0, own, _by_ending(tokens, endings))
+
+
+def _by_ending(tokens: pa.Array, endings: np.ndarray) -> np.ndarray:
+    is_end = pc.equal(tokens, END).to_numpy(zero_copy_only=False)
+    return np.where(is_end, END_CLASS, endings[ending_groups(tokens, len(endings))])
+
+
+def _numbered(counts: DataFrame) -> tuple[DataFrame, int]:
+    """The words with their rank from 1 as `unit`, and how many they are, sorted by many tasks."""
+    places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranked = materialize(counts.orderBy(F.desc("n"), "word").withColumns(places))
+    parts = sorted(ranked.groupBy("part").agg(F.min("serial"), F.count("*")).collect())
+    shifts, total = np.zeros(parts[-1].part + 1 if parts else 1, np.int64), 0
+    for part, first_serial, size in parts:
+        shifts[part] = total + 1 - first_serial
+        total += size
+    unit = F.col("serial") + F.lit(shifts)[F.col("part")]
+    return ranked.select("word", "n", unit.cast("int").alias("unit")), total
+
+
+def _bigrams(texts: DataFrame, units: Units, common: DataFrame) -> DataFrame:
+    """How often, `n`, the unit `second` follows the unit `first`."""
+    found = map_texts(texts, partial(_count_bigrams, units), f"{BIGRAM}, n long")
+    if units.n_joined:
+        found, is_settled = materialize(found), F.coalesce("first_word", "second_word").isNull()
+        joined = join_labels(found.where(~is_settled), common, "unit")
+        found = found.where(is_settled).select(joined.columns).union(joined)
+    return found.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"], PIECE_BYTES):
@@ -121,7 +186,11 @@ def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for piece in pieces(batch["text"], PIECE_BYTES):
             tokens = tokens_with_ends(batch["text"][piece])
-            unit = units.of(tokens.vocabulary)[tokens.word]
-            cells, counts = np.unique(np.roll(unit, 1) * len(units) + unit, return_counts=True)
-            first, second = (side.astype(np.int32) for side in np.divmod(cells, len(units)))
-            yield pa.record_batch({"first": first, "second": second, "n": counts})
+            unit, is_open = units.of(tokens.vocabulary)
+            # A word whose unit is still open is counted apart, under a code beyond the units.
+            codes = np.where(is_open, len(units) + np.arange(len(unit)), unit)
+            _, example, kind = np.unique(codes, return_index=True, return_inverse=True)
+            word = example[kind][tokens.word]
+            cells, counts = np.unique(np.roll(word, 1) * len(unit) + word, return_counts=True)
+            sides = bigram_fields(tokens.vocabulary, unit, is_open, *np.divmod(cells, len(unit)))
+            yield pa.record_batch(sides | {"n": counts})

@@ -5,25 +5,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.llm.class_lm.model import (
-    DISCOUNT,
+    BROADCAST_WORDS,
     UNKNOWN_MASS,
     ClassModel,
-    WordClasses,
+    look_up_words,
     most_frequent,
 )
-from forewatch.llm.class_lm.units import tokens_with_ends
+from forewatch.llm.class_lm.units import BIGRAM, bigram_fields, join_labels, tokens_with_ends
 from forewatch.llm.support.batches import MEGABYTE, lists_by_owner, structs, text_function
 from forewatch.operators.lookups import salted_join
 from forewatch.sources.scratch import keeps_only_result, materialize
 
 _PARTS = (
     "struct<n_tokens:long, n_known:long, base:double, score:double, "
-    "rare:array<struct<word:string, uses:int>>>"
+    f"rare:array<struct<word:string, uses:int>>, open:array<struct<{BIGRAM}>>>"
 )
 _SUMS = ("n_known", "base", "score")
 
@@ -32,7 +31,7 @@ _SUMS = ("n_known", "base", "score")
 def score_texts(
     docs: DataFrame,
     model: ClassModel,
-    broadcast_words: int = 1 << 19,
+    broadcast_words: int = BROADCAST_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,12 +42,16 @@ def score_texts(
     `n_known` counts the tokens that training has seen. A null or empty text is just its end token.
     Rows are scored each by itself, even if their ids are null or repeat.
 
-    The counts of the `broadcast_words` most frequent words travel with the job and the others are
-    joined. That changes the plan only, never the result.
+    The counts and classes of the `broadcast_words` most frequent words travel with the job and the
+    others are joined. That changes the plan only, never the result.
     """
     word_classes = model.word_classes
-    frequent = most_frequent(model.counts, max(broadcast_words, len(word_classes.units.words)))
-    measure = text_function(partial(_parts, word_classes, frequent), _PARTS, 8 * MEGABYTE)
+    frequent, discounts = most_frequent(model.counts, broadcast_words), word_classes.discounts()
+    joins_classes = len(frequent) < word_classes.n_placed
+    with np.errstate(divide="ignore", invalid="ignore"):
+        steps = np.log10(word_classes.transitions() / word_classes.class_mass())
+    parts = partial(_parts, frequent, word_classes.endings, steps, discounts, joins_classes)
+    measure = text_function(parts, _PARTS, 8 * MEGABYTE)
     measured = docs.select(F.col(id_column).alias("id"), measure(text_column).alias("parts"))
     texts = materialize(
         measured.select("id", "parts.*", F.monotonically_increasing_id().alias("row"))
@@ -59,11 +62,13 @@ def score_texts(
     per_use = (
         n.isNotNull().cast("long"),
         F.log10(F.zeroifnull(n) + 0.5),
-        F.log10(F.coalesce(n - DISCOUNT, F.lit(UNKNOWN_MASS))),
+        F.log10(F.coalesce(n - F.lit(discounts)[F.col("class")], F.lit(UNKNOWN_MASS))),
     )
     terms = ((F.col("uses") * term).alias(name) for name, term in zip(_SUMS, per_use, strict=True))
-    by_text = rare.select("row", *terms).groupBy("row")
-    rare_sums = by_text.agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
+    added = rare.select("row", *terms)
+    if joins_classes:
+        added = added.unionByName(_open_steps(texts, model.counts, steps), allowMissingColumns=True)
+    rare_sums = added.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     n_known, base, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
 
     base_total = model.n_tokens + 0.5 * (int(word_classes.n_distinct.sum()) + 1)
@@ -77,22 +82,36 @@ def score_texts(
     )
 
 
-def _parts(model: WordClasses, frequent: pa.Table, texts: pa.Array) -> pa.Array:
-    """Each text's sums without the counts of its rare words, and those words."""
+def _open_steps(texts: DataFrame, words: DataFrame, steps: np.ndarray) -> DataFrame:
+    """The `row` and `score` of each step from class to class that the tasks left open."""
+    first, second = np.indices(steps.shape, np.int32).reshape(2, -1)
+    cells = pa.table({"first": first, "second": second, "score": steps.ravel()})
+    scores = F.broadcast(texts.sparkSession.createDataFrame(cells))
+    bigrams = join_labels(texts.select("row", F.inline("open")), words, "class")
+    return bigrams.join(scores, ["first", "second"]).select("row", "score")
+
+
+def _parts(
+    frequent: pa.Table,
+    endings: np.ndarray,
+    steps: np.ndarray,
+    discounts: np.ndarray,
+    joins_classes: bool,
+    texts: pa.Array,
+) -> pa.Array:
+    """Each text's sums without what must be joined: rare words, and steps with an open class."""
     vocabulary, word, text = tokens_with_ends(texts)
-    word_class = model.of(vocabulary)
-    place = pc.index_in(vocabulary, frequent["word"].combine_chunks().cast(pa.string()))
-    count = frequent["n"].take(place).fill_null(0).to_numpy()
+    count, word_class = look_up_words(vocabulary, frequent, endings)
     is_frequent = count > 0
 
     def by_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.searchsorted(text, np.arange(len(texts))))
 
-    with np.errstate(divide="ignore", invalid="ignore"):
-        steps = np.log10(model.transitions() / model.class_mass())
-    token_class = word_class[word]
-    mass = np.where(is_frequent, count - model.discounts()[word_class], 1)
-    score = steps[np.roll(token_class, 1), token_class] + np.log10(mass)[word]
+    is_open, previous = ~is_frequent & joins_classes, np.roll(word, 1)
+    waits = is_open[previous] | is_open[word]
+    open_steps = bigram_fields(vocabulary, word_class, is_open, previous[waits], word[waits])
+    mass = np.where(is_frequent, count - discounts[word_class], 1)
+    score = np.where(waits, 0, steps[word_class[previous], word_class[word]]) + np.log10(mass)[word]
 
     is_rare = ~is_frequent[word]
     pairs, uses = np.unique(text[is_rare] * len(vocabulary) + word[is_rare], return_counts=True)
@@ -104,4 +123,5 @@ def _parts(model: WordClasses, frequent: pa.Table, texts: pa.Array) -> pa.Array:
         base=by_text(np.log10(np.where(is_frequent, count + 0.5, 1))[word]),
         score=by_text(score),
         rare=lists_by_owner(rare_words, owner, len(texts)),
+        open=lists_by_owner(structs(**open_steps), text[waits], len(texts)),
     )

@@ -6,12 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from forewatch.llm.support.batches import Tokens, as_bytes, split_tokens
+from forewatch.operators.lookups import salted_join
 
 # The token that ends every text. No word is empty, so it cannot be mistaken for one.
 END = ""
 END_UNIT = 0
+# The labels (units or classes) of two tokens, and the words whose labels are still to be joined.
+BIGRAM = "first int, second int, first_word string, second_word string"
 
 _ENDING_BYTES = 3
 
@@ -27,23 +32,63 @@ def tokens_with_ends(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class Units:
-    """Each of `words`, with `END` first, is a unit. Other words are grouped by their endings.
+    """Each of `n_words` words, with `END` first, is a unit. Others are grouped by their endings.
 
     A rare word has too few neighbours to be placed by them, and an unknown word has none. Their
     groups are clustered like words, so every possible token has a class.
+
+    Tasks know the groups and `words`, the first of the `n_words`. The rest are found by joins.
     """
 
     words: pa.Array
+    n_words: int
     n_ending_groups: int
 
     def __len__(self) -> int:
-        return len(self.words) + self.n_ending_groups
+        return self.n_words + self.n_ending_groups
+
+    @property
+    def n_joined(self) -> int:
+        """The number of units that tasks do not know."""
+        return self.n_words - len(self.words)
+
+    def is_joined(self, unit: Column) -> Column:
+        """Whether tasks do not know the unit."""
+        return unit.between(len(self.words), self.n_words - 1)
 
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The unit of each token."""
+    def of(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each token, and whether a join may yet find it one of its own."""
         own = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        reversed_bytes = pc.binary_reverse(tokens.cast(pa.binary()))
-        endings = pc.binary_slice(reversed_bytes, 0, _ENDING_BYTES).dictionary_encode()
-        groups = np.fromiter(map(zlib.crc32, as_bytes(endings.dictionary)), int)
-        by_ending = len(self.words) + groups[endings.indices.to_numpy()] % self.n_ending_groups
-        return np.where(own >= 0, own, by_ending)
+        by_ending = self.n_words + ending_groups(tokens, self.n_ending_groups)
+        return np.where(own >= 0, own, by_ending), (own < 0) & (self.n_joined > 0)
+
+
+def ending_groups(tokens: pa.Array, n_groups: int) -> np.ndarray:
+    """The group of each token's last bytes."""
+    reversed_bytes = pc.binary_reverse(tokens.cast(pa.binary()))
+    endings = pc.binary_slice(reversed_bytes, 0, _ENDING_BYTES).dictionary_encode()
+    groups = np.fromiter(map(zlib.crc32, as_bytes(endings.dictionary)), int)
+    return groups[endings.indices.to_numpy()] % n_groups
+
+
+def bigram_fields(
+    words: pa.Array, labels: np.ndarray, is_open: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """The fields of `BIGRAM` for the words numbered `first` and `second`."""
+    open_words = pc.if_else(pa.array(is_open), words, None)
+    return {
+        "first": labels[first].astype(np.int32),
+        "second": labels[second].astype(np.int32),
+        "first_word": open_words.take(first),
+        "second_word": open_words.take(second),
+    }
+
+
+def join_labels(bigrams: DataFrame, words: DataFrame, label: str) -> DataFrame:
+    """Give each side of a `BIGRAM` the `label` of its word, if `words` lists that word."""
+    for side in ("first", "second"):
+        key = f"{side}_word"
+        register = words.select(F.col("word").alias(key), F.col(label).alias("listed"))
+        joined = salted_join(bigrams, register, [key], "left")
+        bigrams = joined.withColumn(side, F.coalesce("listed", side)).drop("listed")
+    return bigrams.drop("first_word", "second_word")

@@ -77,6 +77,29 @@ def test_scores_match_direct_counting(spark, model, training, broadcast_words):
     assert ordered.perplexity < 10 < min(jumbled.perplexity, unknown.perplexity)
 
 
+def test_every_common_word_of_a_large_vocabulary_is_placed_by_its_own_neighbours(spark):
+    # The subjects and objects are the rarest of over 17,000 words, and all have the same ending.
+    subjects, objects = ([f"{role}{n}ing" for n in range(10)] for role in "so")
+    filler = " ".join(f"w{n}" for n in range(17_000))
+    phrases = [f"the {a} takes some {b} away" for a, b in zip(subjects, objects)]
+    classes = fit_class_model(documents(spark, [filler] * 21 + phrases * 20)).word_classes
+    assert len(set(classes.of(pa.array(subjects + objects)))) > 1
+    assert classes.n_placed == len({"", *words_of(" ".join([filler, *phrases]))})
+
+
+def test_joined_words_get_the_same_classes_as_broadcast_ones(spark, training):
+    docs = documents(spark, training)
+    joined, broadcast = (
+        fit_class_model(docs, 6, sweeps=3, ending_units=4, broadcast_words=n) for n in (4, 1_000)
+    )
+    assert sorted(joined.counts.collect()) == sorted(broadcast.counts.collect())
+
+    tokens = [token for text in training for token in [*words_of(text), ""]]
+    kind, pairs = joined.word_classes.of(pa.array(tokens)), np.zeros((6, 6))
+    np.add.at(pairs, (np.roll(kind, 1), kind), 1)
+    assert np.array_equal(joined.word_classes.pairs, pairs)
+
+
 def test_rows_with_null_or_repeated_ids_are_scored_separately(spark, model):
     rows = [(1, "new one"), (1, "new one"), (1, "new"), (None, "new one")]
     found = score_texts(identified(spark, rows), model).collect()
