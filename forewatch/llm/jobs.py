@@ -54,9 +54,9 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where links need nine tenths of the three-word shingles in common."""
+    """Each document's group and link count. Links share nine tenths of the three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,12 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id AS member FROM sets
     UNION
     SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = member
+), degrees AS (
+    SELECT doc_id, count(*) AS n_links FROM links WHERE doc_id <> other GROUP BY doc_id
 )
-SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(member) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(member) AS component_id,
+       coalesce(any_value(n_links), 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
 """
 
 TEXT_COUNTS = f"""
