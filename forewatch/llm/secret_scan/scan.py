@@ -17,12 +17,16 @@ _PRIVATE_KEY = (
 )
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]++\.[\w-]*+"
 _URL_PASSWORD = r"(?<=:)[^\s:/@]{6,}+(?=@)"
-_ASSIGNED = r"""(?<=[:=]|[:=][ "']|[:=] ["'])(?!//)[^\s"',;&=]{8,}+={0,2}"""
+_VALUE = r"""(?!//)[^\s"',;&=]{6,}+={0,2}"""
+_ASSIGNED = f"""(?<=[:=]|=>|[:=]["']|=>["'])(?!(?<==)>){_VALUE}"""
+# A look-behind cannot span any number of blanks, so they are matched and then cut off the value.
+_LEAD = r"""[ \t]++["']?"""
 _LONG_RUN = f"(?=[a-z_+/-]*+[A-Z0-9]){_KEY_CHARACTER}{{16,}}+(?:={{1,2}}(?![\\w\"']))?"
 # Wide on purpose: whatever could be a credential. It never starts inside a run of key characters.
 CANDIDATE = (
-    f"(?<!{_KEY_CHARACTER})(?=\\S{{6}})"
-    f"(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_RUN})"
+    f"(?<!{_KEY_CHARACTER})(?:"
+    f"(?=\\S{{6}})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_RUN})"
+    f"|(?<=[:=]|=>){_LEAD}(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_VALUE}))"
 )
 
 
@@ -104,15 +108,27 @@ def _with_candidates(
         text.alias("text"),
         F.col(text_column).isNotNull().alias("has_text"),
         (or_empty(path_column) if path_column else F.lit("")).alias("path"),
-        matches(text, CANDIDATE).alias("values"),
+        matches(text, CANDIDATE).alias("matched"),
     )
-    gaps = F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    between = F.when(F.size("matched") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+
+    def with_lead(gap: Column, match: Column) -> Column:
+        return F.concat(gap, F.regexp_extract(or_empty(match), f"^{_LEAD}", 0))
 
     def candidate(value: Column, n: Column) -> Column:
-        gap = F.col("gaps")
-        previous = F.concat(or_empty(F.get("values", n - 1)), gap[n])
+        gap = F.col("between")
+        # A run of blanks counts as one, or it could push the assigned name out of sight.
+        lead = F.right(with_lead(F.lit(""), F.col("matched")[n]), F.lit(2))
+        lead = F.regexp_replace(lead, r"[ \t]+", " ")
+        previous = F.concat(or_empty(F.get("values", n - 1)), gap[n], lead)
         before = F.right(previous, F.lit(CHARACTERS_BEFORE)).alias("before")
-        after = F.left(gap[n + 1], F.lit(CHARACTERS_AFTER)).alias("after")
+        after = F.left(F.col("gaps")[n + 1], F.lit(CHARACTERS_AFTER)).alias("after")
         return F.struct(value.alias("value"), before, after)
 
-    return found.withColumn("gaps", gaps).withColumn("candidates", F.transform("values", candidate))
+    found = found.withColumn("between", between).withColumns(
+        {
+            "values": F.transform("matched", lambda m: F.regexp_replace(m, f"^{_LEAD}", "")),
+            "gaps": F.zip_with("between", "matched", with_lead),
+        }
+    )
+    return found.withColumn("candidates", F.transform("values", candidate))
