@@ -35,7 +35,8 @@ def top_inner_products(
     Ties go to the smaller id, and a query gets fewer rows if there are fewer candidates. Ids are
     integers. Scores are exact longs if both sides hold integers, else doubles. Rows whose id or
     vector is null, or that hold a null or non-finite component, take no part. A shorter vector is
-    padded with zeros. Of rows that share an id, the one with the greatest vector stands for all.
+    padded with zeros. Every pair of rows counts, so a repeated row fills a rank each time, and
+    queries that share an id share one ranking.
 
     Candidates are hashed into shards and queries into blocks, of about `tile_values` components
     each, so no task holds more than one of each and nothing is broadcast. The k-th scores of one
@@ -71,14 +72,15 @@ def _usable(id_column: str, vector_column: str, element_type: str, rows: DataFra
     typed = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
     sound = typed.where(F.col("id").isNotNull() & finite)
-    return materialize(sound.groupBy("id").agg(F.max("vector").alias("vector")))
+    return materialize(sound.groupBy("id", "vector").agg(F.count("*").alias("copies")))
 
 
 def _hashed(rows: DataFrame, name: str, tile_values: int, least: int) -> tuple[DataFrame, int]:
     """The rows with the number of their group, and how many groups there are."""
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_groups = max(math.ceil(n_rows * (width or 1) / tile_values), least)
-    return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int")), n_groups
+    group = F.pmod(F.xxhash64("id", "vector"), F.lit(n_groups))
+    return rows.withColumn(name, group.cast("int")), n_groups
 
 
 def _each(start: int, stop: int) -> Column:
@@ -109,7 +111,13 @@ def _search_tile(
     search = Search(queries, own, block["floor"].fill_null(-math.inf).to_numpy(), k)
     if len(ids) and len(query_ids):
         search.run(vectors, build_tree(vectors, leaf_size))
+    asked, offered = (np.minimum(side["copies"].to_numpy(), k) for side in (block, shard))
     query, rank = np.nonzero(search.found >= 0)
+    copies = np.zeros_like(search.found)
+    copies[query, rank] = asked[query] * offered[search.found[query, rank]]
+    # A hit comes once per pair of copies, until the query's k ranks are full.
+    fitting = np.diff(np.minimum(copies.cumsum(axis=1), k), axis=1, prepend=0)[query, rank]
+    query, rank = np.repeat(query, fitting), np.repeat(rank, fitting)
     found, scores = search.found[query, rank], search.scores[query, rank]
     return pa.table({"query_id": query_ids[query], "id": ids[found], "score": scores})
 

@@ -20,8 +20,9 @@ def vectors(spark, rows, element_type="long"):
 
 def every_pair(queries, candidates, k):
     result = []
-    for own, query in queries:
-        scores = ((sum(a * b for a, b in zip(query, v)), -n) for n, v in candidates if n != own)
+    for own in dict(queries):
+        pairs = ((q, n, v) for m, q in queries if m == own for n, v in candidates if n != own)
+        scores = ((sum(a * b for a, b in zip(q, v)), -n) for q, n, v in pairs)
         ranked = enumerate(sorted(scores, reverse=True)[:k], start=1)
         result += [(own, rank, -number, score) for rank, (score, number) in ranked]
     return sorted(result)
@@ -36,7 +37,13 @@ def test_many_shards_and_blocks_give_the_exact_result_with_ties(spark):
     found = top_inner_products(
         vectors(spark, queries), vectors(spark, rows), 5, tile_values=200, leaf_size=4
     )
-    assert tuples(found) == every_pair(dict(queries).items(), rows, 5)
+    assert tuples(found) == every_pair(queries, rows, 5)
+
+
+def test_every_row_of_a_repeated_id_is_a_candidate(spark):
+    rows = [(1, [9, 0]), (1, [0, 9]), (2, [0, 5]), (2, [0, 5]), *[(3, [0, 1])] * 9, (0, [0, 99])]
+    found = top_inner_products(vectors(spark, [(0, [0, 1])]), vectors(spark, rows), 5)
+    assert tuples(found) == [(0, 1, 1, 9), (0, 2, 2, 5), (0, 3, 2, 5), (0, 4, 3, 1), (0, 5, 3, 1)]
 
 
 def test_unusable_vectors_take_no_part(spark):
@@ -44,7 +51,8 @@ def test_unusable_vectors_take_no_part(spark):
     broken = [
         (4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (None, [9.0])
     ]
-    table = vectors(spark, [*sound, sound[0], *broken], "float")
+    sound.append(sound[0])
+    table = vectors(spark, [*sound, *broken], "float")
     assert tuples(top_inner_products(table, table, 5)) == every_pair(sound, sound, 5)
     assert tuples(top_inner_products(table, table, 1, exclude_own_id=False))[0] == (1, 1, 1, 1.25)
 
