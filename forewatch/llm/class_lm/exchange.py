@@ -1,49 +1,50 @@
 """Exchange clustering (Kneser and Ney, 1993), distributed as by Uszkoreit and Brants (2008)."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.class_lm.units import END_UNIT, Units
+from forewatch.llm.class_lm.neighbours import SIDES, Neighbours, Surroundings
+from forewatch.llm.class_lm.units import END_UNIT
+from forewatch.llm.support.batches import Batches, unpacked
 from forewatch.llm.support.seeded import uniform_draw
-from forewatch.operators.chunks import shuffle_partitions
+from forewatch.operators.lookups import broadcast_if_few
 from forewatch.sources.scratch import materialize
 
 END_CLASS = 0
 
 
-def cluster_units(
-    bigrams: DataFrame, units: Units, n_classes: int, sweeps: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Each `unit` with its `class`, and the bigram counts by class, from `first`, `second`, `n`.
+def cluster_units(neighbours: Neighbours, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+    """Each `unit` with its `class`, and the bigram counts by class.
 
     In each sweep, a part of the units each find the class that would most raise the likelihood of
-    the corpus if they alone moved. Moving together can overshoot; such a sweep is undone and the
-    part is halved, so the likelihood never falls. The end token keeps a class to itself.
+    the corpus if they alone moved; of equally good classes, the lowest. Moving together can
+    overshoot; such a sweep is undone and the part is halved, so the likelihood never falls. The end
+    token keeps a class to itself, and a unit that never occurs stays where it started.
     """
-    unit = F.col("unit")
-    numbers = bigrams.sparkSession.range(len(units)).select(F.col("id").cast("int").alias("unit"))
+    unit, n_classes = F.col("unit"), neighbours.n_classes
     start = F.when(unit == END_UNIT, END_CLASS).otherwise(unit % (n_classes - 1) + 1)
-    classes = numbers.withColumn("class", start)
-    neighbours = _Neighbours(bigrams, numbers, units, n_classes)
-    lists, slots = neighbours.under(classes)
-    pairs, moving = _class_pairs(lists, slots, n_classes), 0.5
+    classes = neighbours.known.select("unit", start.alias("class"))
+    current = neighbours.under(classes)
+    # At the start, every unit enters its class from outside all classes.
+    entering = current.lists.withColumns({"class": start, "previous": F.lit(n_classes)})
+    pairs = _as_matrix(_changes(entering, current.slots, "following", n_classes), n_classes)
+
+    moving = 0.5
     for number in range(sweeps):
         chosen = (unit != END_UNIT) & (uniform_draw(number, "unit") < moving)
-        propose = partial(_best_classes, slots, pairs)
-        proposed = materialize(
-            lists.withColumn("chosen", chosen).mapInArrow(propose, "unit int, class int")
-        )
+        offered = current.lists.withColumns({side: F.when(chosen, F.col(side)) for side in SIDES})
+        propose = partial(_best_classes, current.slots, pairs)
+        proposed = materialize(offered.mapInArrow(propose, "unit int, previous int, class int"))
         moved = neighbours.under(proposed)
-        proposed_pairs = _class_pairs(*moved, n_classes)
-        if log_likelihood(proposed_pairs) > log_likelihood(pairs):
-            classes, pairs, (lists, slots) = proposed, proposed_pairs, moved
-        elif not np.array_equal(proposed_pairs, pairs):
+        change = _change_of_pairs(current, moved, proposed, n_classes)
+        if log_likelihood(pairs + change) > log_likelihood(pairs):
+            classes, pairs, current = proposed.drop("previous"), pairs + change, moved
+        elif change.any():
             moving /= 2
     return classes, pairs
 
@@ -54,123 +55,107 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def exchange_gains(
-    pairs: np.ndarray, own: int, following: np.ndarray, preceding: np.ndarray, loops: float
+    pairs: np.ndarray,
+    own: np.ndarray,
+    following: np.ndarray,
+    preceding: np.ndarray,
+    loops: np.ndarray,
 ) -> np.ndarray:
-    """What `log_likelihood` gains if a unit, taken out of class `own`, is put into each class.
+    """By unit and class, what `log_likelihood` gains if the unit, taken out of `own`, goes there.
 
-    `following` and `preceding` count its neighbours by class, apart from the `loops` times that it
-    follows itself.
+    `following` and `preceding` count each unit's neighbours by class, apart from the `loops` times
+    that it follows itself.
     """
-    without = pairs.copy()
-    without[own] -= following
-    without[:, own] -= preceding
-    without[own, own] -= loops
-    uses, totals = following.sum() + loops, pairs.sum(axis=1)
-    totals[own] -= uses
-    inner = without.diagonal()
-    gains = _x_log_x(inner + following + preceding + loops) - _x_log_x(inner)
-    for cells, counts in ((without.T, following), (without, preceding)):
-        # Most words meet only some of the classes, and the other cells do not change.
-        [met] = counts.nonzero()
-        before = cells[met]
-        by_cell = _x_log_x(before + counts[met, None]) - _x_log_x(before)
-        by_cell[np.arange(len(met)), met] = 0
-        gains += by_cell.sum(axis=0)
-    return gains - 2 * (_x_log_x(totals + uses) - _x_log_x(totals))
+    is_own = own[:, None] == np.arange(len(pairs))
+    uses = (following.sum(axis=1) + loops)[:, None]
+    within = following + preceding + loops[:, None]
+    gains = _rise(pairs.diagonal() - is_own * within, within)
+    gains -= 2 * _rise(pairs.sum(axis=1) - is_own * uses, uses)
+    for cells, met, opposite in ((pairs.T, following, preceding), (pairs, preceding, following)):
+        abroad = np.where(is_own, 0, met)
+        moving = _rise(cells[own] - opposite, met[is_own][:, None])
+        for other, counts in enumerate(abroad.T):
+            # Most units meet a class equally few times, so they share their logarithms.
+            amounts, amount = np.unique(counts, return_inverse=True)
+            by_amount = _rise(cells[other], amounts[:, None])
+            by_amount[:, other] = 0
+            moving += by_amount.take(amount, axis=0)
+        returning = _rise(cells.T[own] - abroad, abroad).sum(axis=1, keepdims=True)
+        gains += np.where(is_own, returning, moving)
+    return gains
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-class _Neighbours:
-    """The stored neighbours of every unit, and how often each occurs.
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def _entries(side: pa.StructArray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, the class and the count of every entry in one side's lists."""
+    known, counts, *joined = side.flatten()
+    (slot, cuts), (count, _) = unpacked(known, np.int32), unpacked(counts, np.int64)
+    entries = np.repeat(np.arange(len(side)), np.diff(cuts)), slots.take(slot), count
+    for lists in joined:
+        more = pc.list_parent_indices(lists), *lists.flatten().flatten()
+        entries = tuple(map(np.append, entries, more))
+    return entries
 
-    Tasks find classes in an array of slots: one for each class, one that means "the unit itself",
-    and one for each unit that they know. All other neighbours are joined to the table of classes
-    and added up under the slot of their class, so no list grows with the vocabulary.
-    """
 
-    def __init__(self, bigrams: DataFrame, numbers: DataFrame, units: Units, n_classes: int):
-        self._units, self._n_classes = units, n_classes
-        first, second, unit, other = map(F.col, ("first", "second", "unit", "other"))
-        # An empty loop gives a row even to a unit that has no known neighbour.
-        loops = numbers.select("unit", "unit", F.lit(0))
-        counted = (materialize(bigrams) if units.n_joined else bigrams).union(loops)
-        both = F.stack(F.lit(2), first, second, F.lit(False), second, first, F.lit(True))
-        sides = counted.select(both.alias("unit", "other", "precedes"), "n")
-        is_joined = units.is_joined(other) & (other != unit)
-        self._joined = sides.where(is_joined)
-
-        slot = F.when(other == unit, n_classes).otherwise(self._slot(other))
-        known = sides.where(~is_joined).select("unit", _sided(slot), "n")
-        # Placing a unit costs far more than its bytes suggest, so the task count is fixed.
-        spread = known.repartition(shuffle_partitions(bigrams.sparkSession), "unit")
-        self._known = materialize(_listed(spread))
-
-    def under(self, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        """Per `unit`, its `own` slot and lists of `other` slots and `n`; and each slot's class."""
-        unit = F.col("unit")
-        known = classes.where(~self._units.is_joined(unit)).toArrow().sort_by("unit")
-        slots = np.append(np.arange(self._n_classes + 1), known["class"]).astype(np.int32)
-        if not self._units.n_joined:
-            return self._known.withColumn("own", self._slot(unit)), slots
-
-        labelled = self._joined.join(classes.withColumnRenamed("unit", "other"), "other")
-        by_class = labelled.groupBy("unit", _sided(F.col("class"))).agg(F.sum("n").alias("n"))
-        more = _listed(by_class).toDF("unit", "more_other", "more_n")
-        lists = self._known.join(classes, "unit").join(more, "unit", "left")
-        whole = (F.coalesce(F.concat(c, f"more_{c}"), c).alias(c) for c in ("other", "n"))
-        return lists.select("unit", F.col("class").alias("own"), *whole), slots
-
-    def _slot(self, unit: Column) -> Column:
-        skipped = F.when(unit >= self._units.n_words, self._units.n_joined).otherwise(0)
-        return unit - skipped + self._n_classes + 1
-
-
-def _sided(slot: Column) -> Column:
-    """The slot s of a preceding neighbour is written -1 - s."""
-    return F.when(F.col("precedes"), -1 - slot).otherwise(slot).alias("other")
-
-
-def _listed(neighbours: DataFrame) -> DataFrame:
-    return neighbours.groupBy("unit").agg(*(F.collect_list(c).alias(c) for c in ("other", "n")))
-
-
-def _contexts(batch: pa.RecordBatch, slots: np.ndarray, n_classes: int) -> np.ndarray:
-    """Counts by unit, side (following, preceding) and class; the unit itself is one more class."""
-    row = pc.list_parent_indices(batch["other"]).to_numpy()
-    coded, counts = batch["other"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
-    kind = slots[np.where(coded < 0, -1 - coded, coded)]
-    shape = (len(batch), 2, n_classes + 1)
-    cells = (2 * row + (coded < 0)) * shape[2] + kind
-    return np.bincount(cells, counts, np.prod(shape)).reshape(shape)
-
-
-def _best_classes(
-    slots: np.ndarray, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _contexts(side: pa.StructArray, slots: np.ndarray, n_classes: int) -> np.ndarray:
+    """Counts by unit and class; the unit itself is one more class."""
+    (row, kind, count), width = _entries(side, slots), n_classes + 1
+    return np.bincount(row * width + kind, count, len(side) * width).reshape(-1, width)
+
+
+def _best_classes(slots: np.ndarray, pairs: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        best, contexts = slots[batch["own"].to_numpy()], _contexts(batch, slots, len(pairs))
-        chosen = batch["chosen"].to_numpy(zero_copy_only=False)
-        for row in np.flatnonzero(chosen & contexts.any(axis=(1, 2))):
-            after, before = contexts[row]
-            best[row] = exchange_gains(
-                pairs, best[row], after[:-1], before[:-1], after[-1]
-            ).argmax()
-        yield pa.record_batch({"unit": batch["unit"], "class": best})
-
-
-def _class_pairs(neighbours: DataFrame, slots: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = np.zeros((n_classes, n_classes + 1))
+        own = slots[batch["own"].to_numpy()].astype(np.int32)
+        after, before = (_contexts(batch[side], slots, len(pairs)) for side in SIDES)
+        offered, best = np.flatnonzero(after.any(axis=1)), own.copy()
+        contexts = after[offered, :-1], before[offered, :-1], after[offered, -1]
+        best[offered] = exchange_gains(pairs, own[offered], *contexts).argmax(axis=1)
+        yield pa.record_batch({"unit": batch["unit"], "previous": own, "class": best})
+
+
+def _change_of_pairs(
+    before: Surroundings, after: Surroundings, proposed: DataFrame, n_classes: int
+) -> np.ndarray:
+    """What the moves do to the counts by class. Only the lists of the moved units are read.
+
+    First the moved units take along the bigrams that they begin, while all second units stay. Then
+    they take along those that they end, whose first units have already moved.
+    """
+    moves = broadcast_if_few(proposed.where(F.col("class") != F.col("previous")))
+    begun, ended = (
+        _changes(lists.join(moves, "unit"), slots, side, n_classes)
+        for (lists, slots), side in zip((before, after), SIDES, strict=True)
+    )
+    return _as_matrix(begun.union(ended), n_classes)
+
+
+def _changes(lists: DataFrame, slots: np.ndarray, side: str, n_classes: int) -> DataFrame:
+    """What each `cell` gains, `n`, if the units take one side from `previous` to `class`."""
+
+    def count(batches: Batches) -> Batches:
+        counted = np.zeros((n_classes + 1) * n_classes)
         for batch in batches:
-            following = _contexts(batch, slots, n_classes)[:, 0]
-            np.add.at(counted, slots[batch["own"].to_numpy()], following)
-        flat = (counted[:, :-1] + np.diag(counted[:, -1])).ravel()
-        yield pa.record_batch({"cell": np.flatnonzero(flat), "n": flat[flat > 0]})
-
-    cells = neighbours.mapInArrow(count, "cell long, n double").toArrow()
-    pairs = np.zeros(n_classes * n_classes)
-    np.add.at(pairs, cells["cell"].to_numpy(), cells["n"].to_numpy())
-    return pairs.reshape(n_classes, n_classes)
+            row, kind, uses = _entries(batch[side], slots)
+            kind = np.where(kind == n_classes, slots[batch["own"].to_numpy()][row], kind)
+            for name, sign in (("class", 1), ("previous", -1)):
+                cells = (batch[name].to_numpy() * n_classes)[row] + kind
+                counted += sign * np.bincount(cells, uses, len(counted))
+        by_own_class = counted[:-n_classes].reshape(n_classes, n_classes)
+        flat = (by_own_class if side == "following" else by_own_class.T).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(flat), "n": flat[flat != 0]})
+
+    return lists.select("own", "class", "previous", side).mapInArrow(count, "cell long, n double")
+
+
+def _as_matrix(cells: DataFrame, n_classes: int) -> np.ndarray:
+    totals = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    flat = np.zeros(n_classes * n_classes)
+    flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return flat.reshape(n_classes, n_classes)

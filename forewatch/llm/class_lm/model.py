@@ -1,8 +1,6 @@
 """Counting the corpus, and smoothing the class transitions and word emissions."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.llm.class_lm.exchange import END_CLASS, cluster_units
-from forewatch.llm.class_lm.units import (
-    BIGRAM,
-    END,
-    Units,
-    bigram_fields,
-    ending_groups,
-    join_labels,
-    tokens_with_ends,
-)
-from forewatch.llm.support.batches import MEGABYTE, map_texts, pieces, text_function
+from forewatch.llm.class_lm.neighbours import count_neighbours
+from forewatch.llm.class_lm.units import END, Units, ending_groups, tokenised
+from forewatch.llm.support.batches import Batches, map_texts, text_function
 from forewatch.sources.scratch import materialize, scratch_path, scratch_scope
 
-PIECE_BYTES = 12 * MEGABYTE
 BROADCAST_WORDS = 1 << 19
 DISCOUNT = 0.5
 # Half the mass of a word that was seen once.
@@ -100,8 +90,9 @@ def fit_class_model(
 
     Words are split at ASCII white space, with A to Z in lower case. Every word that occurs
     `min_unit_count` times moves between classes alone; rarer ones move in `ending_units` groups of
-    like endings. Every word keeps its own exact count. A null text is an empty one, repeated rows
-    count each time, and without rows every token is unknown.
+    like endings. Every word keeps its own exact count. Texts of any length are read whole, a null
+    text is an empty one, repeated rows count each time, other columns are ignored, and without rows
+    every token is unknown. Equally frequent words are ranked by their spelling.
 
     The `broadcast_words` most frequent words travel with the job and the others are joined. That
     changes the plan only, never the result.
@@ -119,7 +110,9 @@ def fit_class_model(
         words = known["word"].combine_chunks().cast(pa.string())
         units = Units(pa.concat_arrays([pa.array([END]), words]), n_common + 1, ending_units)
 
-        classes, pairs = cluster_units(_bigrams(texts, units, common), units, n_classes, sweeps)
+        n_tokens = counts.agg(F.sum("n")).first()[0] or 0
+        neighbours = count_neighbours(texts, units, common, n_tokens, n_classes)
+        classes, pairs = cluster_units(neighbours, sweeps)
         groups = classes.where(F.col("unit") >= units.n_words).toArrow().sort_by("unit")
         endings = groups["class"].to_numpy()
         class_of = text_function(lambda tokens: pa.array(_by_ending(tokens, endings)), "int")
@@ -165,32 +158,6 @@ def _numbered(counts: DataFrame) -> tuple[DataFrame, int]:
     return ranked.select("word", "n", unit.cast("int").alias("unit")), total
 
 
-def _bigrams(texts: DataFrame, units: Units, common: DataFrame) -> DataFrame:
-    """How often, `n`, the unit `second` follows the unit `first`."""
-    found = map_texts(texts, partial(_count_bigrams, units), f"{BIGRAM}, n long")
-    if units.n_joined:
-        found, is_settled = materialize(found), F.coalesce("first_word", "second_word").isNull()
-        joined = join_labels(found.where(~is_settled), common, "unit")
-        found = found.where(is_settled).select(joined.columns).union(joined)
-    return found.groupBy("first", "second").agg(F.sum("n").alias("n"))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch["text"], PIECE_BYTES):
-            tokens = tokens_with_ends(batch["text"][piece])
-            yield pa.record_batch({"word": tokens.vocabulary, "n": np.bincount(tokens.word)})
-
-
-def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch["text"], PIECE_BYTES):
-            tokens = tokens_with_ends(batch["text"][piece])
-            unit, is_open = units.of(tokens.vocabulary)
-            # A word whose unit is still open is counted apart, under a code beyond the units.
-            codes = np.where(is_open, len(units) + np.arange(len(unit)), unit)
-            _, example, kind = np.unique(codes, return_index=True, return_inverse=True)
-            word = example[kind][tokens.word]
-            cells, counts = np.unique(np.roll(word, 1) * len(unit) + word, return_counts=True)
-            sides = bigram_fields(tokens.vocabulary, unit, is_open, *np.divmod(cells, len(unit)))
-            yield pa.record_batch(sides | {"n": counts})
+def _count_words(batches: Batches) -> Batches:
+    for tokens in tokenised(batches):
+        yield pa.record_batch({"word": tokens.vocabulary, "n": np.bincount(tokens.word)})

@@ -40,7 +40,8 @@ def score_texts(
     `score` is the log10 probability of the text's words and its end, and `perplexity` follows from
     it. `base_score` is the same under single-word counts with one half added, for comparison.
     `n_known` counts the tokens that training has seen. A null or empty text is just its end token.
-    Rows are scored each by itself, even if their ids are null or repeat.
+    Rows are scored each by itself, even if their ids are null or repeat. Texts of any length are
+    scored whole, other columns are ignored whatever their names, and an empty table gives no rows.
 
     The counts and classes of the `broadcast_words` most frequent words travel with the job and the
     others are joined. That changes the plan only, never the result.

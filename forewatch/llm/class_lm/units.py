@@ -1,6 +1,7 @@
 """Tokens, and the units in which they are clustered."""
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewatch.llm.support.batches import Tokens, as_bytes, split_tokens
+from forewatch.llm.support.batches import MEGABYTE, Batches, Tokens, as_bytes, pieces, split_tokens
 from forewatch.operators.lookups import salted_join
 
 # The token that ends every text. No word is empty, so it cannot be mistaken for one.
@@ -19,6 +20,7 @@ END_UNIT = 0
 BIGRAM = "first int, second int, first_word string, second_word string"
 
 _ENDING_BYTES = 3
+_PIECE_BYTES = 12 * MEGABYTE
 
 
 def tokens_with_ends(texts: pa.Array) -> Tokens:
@@ -30,6 +32,13 @@ def tokens_with_ends(texts: pa.Array) -> Tokens:
     return Tokens(extended, np.insert(word, ends, len(vocabulary)), np.insert(text, ends, numbers))
 
 
+def tokenised(batches: Batches) -> Iterator[Tokens]:
+    """The `tokens_with_ends` of the column `text`, for a bounded piece of it at a time."""
+    for batch in batches:
+        for piece in pieces(batch["text"], _PIECE_BYTES):
+            yield tokens_with_ends(batch["text"][piece])
+
+
 @dataclass(frozen=True)
 class Units:
     """Each of `n_words` words, with `END` first, is a unit. Others are grouped by their endings.
@@ -52,9 +61,9 @@ class Units:
         """The number of units that tasks do not know."""
         return self.n_words - len(self.words)
 
-    def is_joined(self, unit: Column) -> Column:
+    def is_joined(self, unit: Column | np.ndarray) -> Column | np.ndarray:
         """Whether tasks do not know the unit."""
-        return unit.between(len(self.words), self.n_words - 1)
+        return (unit >= len(self.words)) & (unit < self.n_words)
 
     def of(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each token, and whether a join may yet find it one of its own."""

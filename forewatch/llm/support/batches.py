@@ -102,6 +102,24 @@ def lists_by_owner(values: pa.Array, owner: np.ndarray, n_owners: int) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The numbers from each cut to the next as one binary value, which Spark moves as a whole."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and cuts of a `packed` column. A null holds no values."""
+    whole = column.cast(pa.large_binary())
+    if isinstance(whole, pa.ChunkedArray):
+        whole = whole.combine_chunks()
+    _, offsets, data = whole.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[whole.offset :][: len(whole) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[cuts[0] : cuts[-1]].view(kind)
+    return values, (cuts - cuts[0]) // values.itemsize
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of `range(start, start + length)` for each start and length."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -112,6 +130,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal elements starts, and where the last one ends."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def place_in_run(values: np.ndarray) -> np.ndarray:
     """How many equal elements stand directly before each one."""
     index = np.arange(len(values))

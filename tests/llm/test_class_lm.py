@@ -11,6 +11,7 @@ import pytest
 from forewatch.llm.class_lm import fit_class_model, score_texts
 from forewatch.llm.class_lm.exchange import exchange_gains, log_likelihood
 from forewatch.llm.class_lm.model import UNKNOWN_MASS
+from forewatch.llm.support import tallies
 from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, words_of
 
 ROLES = [["the", "a", "one"], ["cat", "dog", "hen", "fox"], ["runs", "sits", "eats"]]
@@ -40,10 +41,9 @@ def test_gains_are_the_changes_in_likelihood():
     def pairs(assigned):
         return np.eye(4)[assigned].T @ bigrams @ np.eye(4)[assigned]
 
-    for unit in range(9):
-        others = np.eye(4)[classes] * (np.arange(9) != unit)[:, None]
-        contexts = bigrams[unit] @ others, bigrams[:, unit] @ others, bigrams[unit, unit]
-        gains = exchange_gains(pairs(classes), classes[unit], *contexts)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(4)[classes]
+    contexts = others @ members, others.T @ members, bigrams.diagonal()
+    for unit, gains in enumerate(exchange_gains(pairs(classes), classes, *contexts)):
         direct = [
             log_likelihood(pairs(np.where(np.arange(9) == unit, c, classes))) for c in range(4)
         ]
@@ -100,6 +100,15 @@ def test_joined_words_get_the_same_classes_as_broadcast_ones(spark, training):
     assert np.array_equal(joined.word_classes.pairs, pairs)
 
 
+def test_relayed_bigrams_give_the_same_model(spark, training, monkeypatch):
+    docs = documents(spark, training)
+    direct = fit_class_model(docs, 6, sweeps=1, ending_units=4)
+    monkeypatch.setattr(tallies, "MAX_FAN_OUT", 3)
+    relayed = fit_class_model(docs, 6, sweeps=1, ending_units=4)
+    assert np.array_equal(relayed.word_classes.pairs, direct.word_classes.pairs)
+    assert sorted(relayed.counts.collect()) == sorted(direct.counts.collect())
+
+
 def test_rows_with_null_or_repeated_ids_are_scored_separately(spark, model):
     rows = [(1, "new one"), (1, "new one"), (1, "new"), (None, "new one")]
     found = score_texts(identified(spark, rows), model).collect()
