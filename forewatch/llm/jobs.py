@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewatch.llm.class_lm import fit_class_model, score_texts
+from forewatch.llm.clustering import cluster_vectors
 from forewatch.llm.jaccard import jaccard_components
 from forewatch.llm.language import fit_languages, identify_language
-from forewatch.llm.licenses import build_license_index, scan_licenses
+from forewatch.llm.licenses import PHRASES, build_license_index, scan_licenses
+from forewatch.llm.lines import drop_common_lines
 from forewatch.llm.mixing import cyclic_weights, mix_sources
 from forewatch.llm.packing import count_tokens, pack_batches
 from forewatch.llm.quality import fit_quality_rules, judge_quality
@@ -109,14 +111,40 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, with components in whole 256ths."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = _quantised_embeddings(spark, data_dir)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+@keeps_only_result
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of forty, with its distance, inertias and centroid's digest."""
+    vectors = _quantised_embeddings(spark, data_dir)
+    clustering = cluster_vectors(vectors, dimensions=64, n_clusters=40, rounds=5, seed=2)
+    members, spelled = clustering.members, F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    clusters = clustering.clusters().select(
+        "cluster",
+        "cluster_inertia",
+        members.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    described = members.join(F.broadcast(clusters), "cluster")
+    return described.select(*members.columns, *clusters.columns[1:])
 
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of lines, of those dropped as common, and the digest of the rest."""
+    cleaned = drop_common_lines(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2("deduplicated.text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "deduplicated.n_lines", "deduplicated.n_dropped", digest)
+
+
+def _quantised_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     def quantised(component: Column) -> Column:
         exact = component.cast("double")
         return F.when(F.abs(exact) < float("inf"), F.floor(256 * exact))
 
-    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
-    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

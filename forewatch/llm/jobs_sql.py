@@ -140,3 +140,23 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+DEDUPLICATED_LINES = rf"""
+WITH texts AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines,
+           string_split({_LOWER}, chr(10)) AS folded
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(lines))) AS place, unnest(lines) AS line,
+           regexp_replace(unnest(folded), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM texts
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER holders >= 3
+              AND doc_id < max(doc_id) OVER holders AS dropped
+    FROM placed WINDOW holders AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

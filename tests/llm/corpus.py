@@ -23,14 +23,17 @@ ODD_TEXTS = [
     "x" * 30_000,
     "again " * 30_000,
 ]
+# Three megabytes in one line.
+LONG_TEXT = " ".join(f"the word {n % 9_973} of it" for n in range(150_000))
 
 # Names that the operators use for their own columns, inside or in their results.
 CLASHING = """
 id key row size copies before label score words n_tokens length count sources node block kept values
-gaps path parts language lang_pred vector shard rank _salt _draw a.b
+gaps path parts language lang_pred vector shard rank _salt _draw a.b digest high low lines place
+places depth pos cluster distance draw tokens
 """.split()
 
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -53,9 +56,15 @@ def in_order(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
 
 
+def unpacked_texts(sequences: pd.DataFrame) -> list[str]:
+    """The texts that packed sequences spell, one for each copy of a document."""
+    tokens = np.concatenate(list(sequences.sort_values(["doc_id", "copy", "token_start"]).tokens))
+    return read_encoding().decode(tokens.tolist()).split(END_OF_TEXT)[:-1]
+
+
 def words_of(text: str | None, lower: bool = True) -> list[str]:
     """The runs between ASCII white space, by default with A to Z in lower case."""
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_TO_LOWER if lower else {}))
+    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(TO_LOWER if lower else {}))
 
 
 def prose(
