@@ -38,6 +38,10 @@ _KEY_FORMATS = (
     "|-----BEGIN)"
 )
 _CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
+# Words that can be pronounced, with capitals at most at their start.
+_PLAIN_WORDS = r"^(?!.*[b-df-hj-np-tv-xz]{6})(?:\p{L}\p{Ll}*+(?:[ ,.;:!?')-]++|$))++$"
+# Names that only a setting has, unlike the everyday words key, pass and token.
+_SETTING_NAME = "(?i:password|passwd|passphrase|pwd|secret|[a-z][_.-]?(?:key|token)|[_.-]pass)"
 _IN_URL = r"://[^/\s:]*:$"
 
 
@@ -63,12 +67,14 @@ def candidate_features(
         "capital_share": part("[A-Z]"),
         "hex_share": part("[0-9a-fA-F]"),
         "symbol_share": part(r"[^\p{L}0-9]"),
+        "plain_words": value.rlike(_PLAIN_WORDS),
         "dictionary_coverage": part(any_of(DICTIONARY)),
         "key_format": value.rlike(_KEY_FORMATS),
         "sensitive_path": path.rlike(any_of(SENSITIVE_PATHS)),
         "harmless_path": path.rlike(any_of(HARMLESS_PATHS)),
         "credential_before": before.rlike(rf"{credential}[^\p{{L}}0-9]*$"),
         "harmless_before": before.rlike(rf"(?<![a-z]){any_of(HARMLESS_WORDS)}[^\p{{L}}0-9]*$"),
+        "setting": before.rlike(f"{_SETTING_NAME}(?:=|[\"']? *[:=]>? ?[\"'])$"),
         "assigned": before.rlike(r"[:=][^\p{L}0-9]*$"),
         "quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
         "in_url": before.rlike(_IN_URL) & after.startswith("@"),

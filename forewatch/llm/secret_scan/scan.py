@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forewatch.llm.secret_scan.candidates import CANDIDATE, LEAD
 from forewatch.llm.secret_scan.features import (
     CHARACTERS_AFTER,
     CHARACTERS_BEFORE,
@@ -11,24 +12,6 @@ from forewatch.llm.secret_scan.features import (
 from forewatch.llm.secret_scan.forest import SecretForest
 from forewatch.llm.support.expressions import matches, or_empty, totals_before
 
-_KEY_CHARACTER = "[A-Za-z0-9_+/-]"
-_PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=\\]*+(?:-----END [A-Z ]{0,31}-----)?"
-)
-_WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]++\.[\w-]*+"
-_URL_PASSWORD = r"(?<=:)[^\s:/@]{6,}+(?=@)"
-_VALUE = r"""(?!//)[^\s"',;&=]{6,}+={0,2}"""
-_ASSIGNED = f"""(?<=[:=]|=>|[:=]["']|=>["'])(?!(?<==)>){_VALUE}"""
-# A look-behind cannot span any number of blanks, so they are matched and then cut off the value.
-_LEAD = r"""[ \t]++["']?"""
-_LONG_RUN = f"(?=[a-z_+/-]*+[A-Z0-9]){_KEY_CHARACTER}{{16,}}+(?:={{1,2}}(?![\\w\"']))?"
-# Wide on purpose: whatever could be a credential. It never starts inside a run of key characters.
-CANDIDATE = (
-    f"(?<!{_KEY_CHARACTER})(?:"
-    f"(?=\\S{{6}})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_RUN})"
-    f"|(?<=[:=]|=>){_LEAD}(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_VALUE}))"
-)
-
 
 def review_candidates(
     docs: DataFrame,
@@ -113,7 +96,7 @@ def _with_candidates(
     between = F.when(F.size("matched") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
 
     def with_lead(gap: Column, match: Column) -> Column:
-        return F.concat(gap, F.regexp_extract(or_empty(match), f"^{_LEAD}", 0))
+        return F.concat(gap, F.regexp_extract(or_empty(match), f"^{LEAD}", 0))
 
     def candidate(value: Column, n: Column) -> Column:
         gap = F.col("between")
@@ -127,7 +110,7 @@ def _with_candidates(
 
     found = found.withColumn("between", between).withColumns(
         {
-            "values": F.transform("matched", lambda m: F.regexp_replace(m, f"^{_LEAD}", "")),
+            "values": F.transform("matched", lambda m: F.regexp_replace(m, f"^{LEAD}", "")),
             "gaps": F.zip_with("between", "matched", with_lead),
         }
     )

@@ -18,40 +18,62 @@ _CREDENTIAL_NAMES = (
 _NEUTRAL_NAMES = ("name", "url", "title", "path", "host", "type", "class", "src", "label", "value")
 _KEY_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ")
 _SIGNS = ("=", " = ", ": ", '="', ' = "', '": "', " = '", " ", " => ")
-_PATHS = ("", "", "", "src/app.py", "notes.txt", ".env", "config/app.yml", "docs/a.md", "deps.lock")
+_SETTING_NAMES = ("password", "PASSWORD", "db_pass", "pwd", "client_secret", "api_key", "authToken")
+_SETTING_SIGNS = ("=", '="', ' = "', '": "', " = '")
+_EVERYDAY_NAMES = ("pass", "key", "token", "secret", "password", "credentials")
+# Paths by how likely they are to hold credentials: samples and digests, any other, and settings.
+_PATHS = (
+    ("docs/a.md", "deps.lock", "tests/fixture.json"),
+    ("", "", "src/app.py", "notes.txt"),
+    (".env", "config/app.yml", "deploy/credentials"),
+)
 
 # Pairs of a setting and a kind of value, by their names below.
 _SECRETS = (
     *(("anywhere", kind) for kind in ("access_key", "service_key", "private_key")),
-    *(("named", kind) for kind in ("short_hex", "long_hex", "base64", "password", "uuid")),
+    *(("named", kind) for kind in ("short_hex", "long_hex", "base64", "uuid")),
+    *(("named", kind) for kind in ("password", "punctuated")),
     ("in_url", "password"),
     ("in_header", "base64"),
 )
+_SECRETS_OUTSIDE_SAMPLES = (("set", "word"), ("set", "phrase"))
+_SECRETS_IN_SETTINGS = (
+    *(("in_prose", kind) for kind in ("word", "phrase")),
+    *(("alone", kind) for kind in ("long_hex", "base64")),
+)
 _LOOK_ALIKES = (
-    *(("unnamed", kind) for kind in ("short_hex", "long_hex", "base64", "uuid")),
-    *(("unnamed", kind) for kind in ("serial", "number", "file")),
+    *(("otherwise_named", kind) for kind in ("long_hex", "base64", "word")),
+    *(("unnamed", kind) for kind in ("short_hex", "uuid", "serial", "number", "file")),
     *(("anywhere", kind) for kind in ("snake_case", "camel_case", "masked_key")),
-    *(("named", kind) for kind in ("variable", "expression", "mask")),
+    *(("named", kind) for kind in ("variable", "expression", "mask", "instruction")),
     ("in_url", "variable"),
 )
+# The cases at place n are secrets in the paths from place n of `_PATHS` on.
+_CASES = (_SECRETS, _SECRETS_OUTSIDE_SAMPLES, _SECRETS_IN_SETTINGS, _LOOK_ALIKES)
 
 
 def starter_findings(spark: SparkSession, rows_per_kind: int = 300) -> DataFrame:
-    """Made-up credentials and their look-alikes, in the columns `fit_secret_forest` takes."""
+    """Made-up credentials and their look-alikes, in the columns `fit_secret_forest` takes.
+
+    The path decides the doubtful cases: plain words, and random strings that nothing announces.
+    """
     parts = spark.range(rows_per_kind, numPartitions=1).withColumns(_ingredients())
     parts = parts.withColumns(_settings() | _values())
     kinds = [
         F.struct(
-            F.col(setting).alias("before"), F.col(kind).alias("value"), label.alias("is_secret")
+            F.col(setting).alias("before"),
+            F.col(kind).alias("value"),
+            (F.col("risk") >= least_risk).alias("is_secret"),
         )
-        for label, cases in ((F.lit(True), _SECRETS), (F.lit(False), _LOOK_ALIKES))
+        for least_risk, cases in enumerate(_CASES)
         for setting, kind in cases
     ]
-    found = parts.select("id", F.inline(F.array(*kinds)))
+    found = parts.select("id", "risk", F.inline(F.array(*kinds)))
     quote = F.regexp_extract("before", "[\"']$", 0)
     closing = F.when(found.before.contains("://"), "@").otherwise(quote)
     after = F.concat_ws(" ", closing, _one_of(1, DICTIONARY)).alias("after")
-    return found.select("value", "before", after, _one_of(2, _PATHS).alias("path"), "is_secret")
+    path = F.array(*(_one_of(2, paths) for paths in _PATHS))[F.col("risk")].alias("path")
+    return found.select("value", "before", after, path, "is_secret")
 
 
 def _ingredients() -> dict[str, Column]:
@@ -65,6 +87,7 @@ def _ingredients() -> dict[str, Column]:
         "credential_name": _one_of(10, _CREDENTIAL_NAMES),
         "other_name": _one_of(11, (*HARMLESS_WORDS, *_NEUTRAL_NAMES)),
         "key_prefix": _one_of(12, _KEY_PREFIXES),
+        "risk": _number(19, 0, len(_PATHS) - 1),
     }
 
 
@@ -73,6 +96,10 @@ def _settings() -> dict[str, Column]:
     named, other = (F.concat("prose", name, "sign") for name in ("credential_name", "other_name"))
     return {
         "named": named,
+        "otherwise_named": other,
+        "alone": F.col("prose"),
+        "set": F.concat("prose", _one_of(20, _SETTING_NAMES), _one_of(21, _SETTING_SIGNS)),
+        "in_prose": F.concat("prose", _one_of(22, _EVERYDAY_NAMES), _one_of(23, (": ", " = "))),
         "unnamed": F.array("prose", other, other)[_number(13, 0, 2)],
         "anywhere": F.array("prose", other, named)[_number(14, 0, 2)],
         "in_url": F.format_string("%spostgres://%s:", "prose", F.col("words")[0]),
@@ -84,6 +111,10 @@ def _values() -> dict[str, Column]:
     words, snake_case = F.col("words"), F.concat_ws("_", "words")
     mixed, digits = F.translate("encoded", "+/", "Qz"), F.regexp_replace("hex", r"\D", "")
     mask = F.repeat(_one_of(15, ("x", "X", "0", "*", ".")), _number(16, 8, 40))
+    letters = F.translate(F.lower("hex"), "0123456789abcdef", "aeiouaeotnsrldmh")
+    word = F.when(_number(24, 0, 1) == 0, F.initcap(letters)).otherwise(letters)
+    phrase = F.regexp_replace(word, "^(.{5})(.{3})(.{7}).*", "$1 $2 $3")
+    separator = _one_of(25, ("&", ";", ",", "=", " ", "@"))
     return {
         "access_key": F.concat(F.lit("AKIA"), F.upper(_cut(mixed, 16, 16))),
         "service_key": F.concat("key_prefix", _cut(mixed, 20, 80)),
@@ -92,6 +123,10 @@ def _values() -> dict[str, Column]:
         "long_hex": _cut("hex", 24, 64),
         "base64": _cut("encoded", 12, 80),
         "password": F.concat(_cut(mixed, 6, 14), _one_of(17, ("", "!", "#", "$7", "%%", "*!*"))),
+        "punctuated": F.overlay(_cut(mixed, 8, 20), separator, _number(26, 2, 7)),
+        "word": F.concat(_cut(word, 6, 13), _one_of(27, ("", "", "", ".", "!"))),
+        "phrase": phrase,
+        "instruction": F.concat_ws(" ", F.slice(words, 1, _number(28, 1, 3))),
         "uuid": F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "serial": F.upper(_cut(mixed, 8, 24)),
         "number": _cut(digits, 8, 24),
