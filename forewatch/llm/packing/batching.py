@@ -4,14 +4,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forewatch.functions.numeric import whole_quotient
 from forewatch.llm.packing.buckets import optimal_boundaries
-from forewatch.llm.support.expressions import constant
+from forewatch.llm.packing.tokens import count_tokens, encode_tokens
+from forewatch.llm.support.expressions import constant, or_empty
 from forewatch.llm.support.seeded import numbered_copies, uniform_draw, with_total_before
+from forewatch.operators.lookups import salted_join
 from forewatch.sources.scratch import keeps_only_result
 
 # Keeps the histogram, and the dynamic programme over it, small enough for one process.
 LONGEST_SEQUENCE = 1 << 15
 
+# So many copies of a text share one encoding; a flood of further ones is spread over all tasks.
+_COPIES_AT_ONCE = 64
 _BUCKETS = "array<struct<bucket:int, padded_length:long, batch_size:long, first_batch:long>>"
 
 
@@ -62,6 +67,36 @@ def pack_batches(
     )
 
 
+def pack_texts(
+    docs: DataFrame,
+    vocabulary_file: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **settings: int,
+) -> DataFrame:
+    """`pack_batches` with those `settings`, and with the `tokens` of each sequence.
+
+    So the result alone is enough to train from. A document's last sequence ends in the end-of-text
+    token, which is all that a null or empty text has. `copy` numbers rows of the same id and text.
+    Texts of any length are encoded whole, after their one shuffle. Other columns are ignored.
+    """
+    text = or_empty(text_column)
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    places = pack_batches(texts, count_tokens("text", vocabulary_file), id_column="key", **settings)
+
+    place, run = places.columns[1:], whole_quotient(F.col("copy"), _COPIES_AT_ONCE).alias("run")
+    listed = places.groupBy("key", run).agg(F.collect_list(F.struct(place)).alias("places"))
+    distinct, floods = texts.dropDuplicates(["key"]), listed.where(F.col("run") > 0)
+    met = listed.where(F.col("run") == 0).join(distinct, "key")
+    if not floods.isEmpty():
+        met = met.unionByName(salted_join(floods, distinct.join(floods, "key", "semi"), ["key"]))
+    encoded = met.withColumn("tokens", encode_tokens("text", vocabulary_file))
+    sequences = encoded.select("key", "tokens", F.inline("places"))
+    tokens = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
+    return sequences.select(F.col("key.id").alias(id_column), *place, tokens)
+
+
 def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(max_length))
     cut = documents.withColumn("token_start", F.explode(starts))

@@ -1,7 +1,8 @@
-"""Counting the tokens of texts under a byte-level BPE vocabulary."""
+"""Counting and listing the tokens of texts under a byte-level BPE vocabulary."""
 
 import base64
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -9,25 +10,38 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 
-from forewatch.llm.support.batches import MEGABYTE, as_bytes, as_strings, text_function
+from forewatch.llm.support.batches import MEGABYTE, as_bytes, as_strings, ranges, text_function
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
 # The pattern at which byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same splits. The matcher keeps a way back for each repetition and gives up at a million, so
+# a long run of white space is taken in blocks.
+_BLOCKWISE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 # The first UTF-8 bytes of the white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def read_encoding(vocabulary_file: str | None = None) -> tiktoken.Encoding:
-    """Read a rank file, by default `DEFAULT_VOCABULARY` in the folder that TOKENIZER_DIR names."""
+def read_encoding(
+    vocabulary_file: str | None = None, pattern: str = _BLOCKWISE_PATTERN
+) -> tiktoken.Encoding:
+    """Read a rank file, by default `DEFAULT_VOCABULARY` in the folder that TOKENIZER_DIR names.
+
+    `END_OF_TEXT` gets the first free number.
+    """
     if vocabulary_file is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("pass a vocabulary file, or set TOKENIZER_DIR to a folder of them")
         vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     lines = map(bytes.split, Path(vocabulary_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    name = Path(vocabulary_file).stem
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        Path(vocabulary_file).stem,
+        pat_str=pattern,
+        mergeable_ranks=ranks,
+        special_tokens={END_OF_TEXT: max(ranks.values()) + 1},
+    )
 
 
 def count_tokens(text: Column | str, vocabulary_file: str | None = None) -> Column:
@@ -39,8 +53,34 @@ def count_tokens(text: Column | str, vocabulary_file: str | None = None) -> Colu
     return text_function(lambda texts: _count(encoding, texts), "long", 8 * MEGABYTE)(text)
 
 
+def encode_tokens(text: Column | str, vocabulary_file: str | None = None) -> Column:
+    """The tokens that `count_tokens` counts, followed by `END_OF_TEXT`."""
+    encoding = read_encoding(vocabulary_file)
+    return text_function(lambda texts: _encode(encoding, texts), "array<int>", 8 * MEGABYTE)(text)
+
+
 def _count(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
-    """Encode each distinct chunk once. No token crosses the space that stands before a word."""
+    distinct, chunk, firsts = _chunks(texts)
+    lengths = np.fromiter(map(len, map(encoding.encode_ordinary, distinct)), int)
+    return pa.array(np.diff(np.append(0, np.cumsum(lengths[chunk]))[firsts]))
+
+
+def _encode(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+    distinct, chunk, firsts = _chunks(texts)
+    encoded = list(map(encoding.encode_ordinary, distinct))
+    lengths = np.fromiter(map(len, encoded), int)
+    spelled = np.fromiter(chain.from_iterable(encoded), np.int32)
+    tokens = spelled[ranges((np.cumsum(lengths) - lengths)[chunk], lengths[chunk])]
+    offsets = np.append(0, np.cumsum(lengths[chunk]))[firsts]
+    ended = np.insert(tokens, offsets[1:], encoding.eot_token)
+    return pa.ListArray.from_arrays((offsets + np.arange(len(offsets))).astype(np.int32), ended)
+
+
+def _chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct chunks, which of them each chunk is, and the first chunk of each text.
+
+    No token crosses the space that stands before a word, so each distinct chunk is encoded once.
+    """
     raw = as_bytes(texts)
     origins = np.cumsum([0, *map(len, raw)])
     data = np.frombuffer(b"".join([*raw, b"\0"]), np.uint8)
@@ -53,6 +93,4 @@ def _count(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
 
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    encoded = map(encoding.encode_ordinary, as_strings(chunks.dictionary))
-    lengths = np.fromiter(map(len, encoded), int)[chunks.indices.to_numpy()]
-    return pa.array(np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, origins)]))
+    return as_strings(chunks.dictionary), chunks.indices.to_numpy(), np.searchsorted(cuts, origins)

@@ -5,9 +5,12 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewatch.llm.packing.tokens import END_OF_TEXT, read_encoding
 from forewatch.sources.literal import small_table
 
 ODD_TEXTS = [

@@ -1,6 +1,7 @@
 """Token counts, bucket boundaries and batches."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,9 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forewatch.llm.packing import count_tokens, optimal_boundaries, pack_batches
-from forewatch.llm.packing.tokens import read_encoding
-from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order
+from forewatch.llm.packing import (
+    count_tokens,
+    encode_tokens,
+    optimal_boundaries,
+    pack_batches,
+    pack_texts,
+)
+from forewatch.llm.packing.tokens import SPLIT_PATTERN, read_encoding
+from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, unpacked_texts
 from tests.support import tuples
 
 
@@ -32,9 +39,36 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
 def test_token_counts_equal_those_of_encoding_each_whole_text(spark):
     dice, bits = random.Random(0), [*"ab1'!\n\t\x1c\x85\u00a0\u2003\u3000é", " ", " ", "'s", "the"]
     texts = ODD_TEXTS + ["".join(dice.choices(bits, k=30)) for _ in range(500)] + ["<|endoftext|>"]
-    counted = in_order(documents(spark, texts).select("doc_id", count_tokens("text").alias("n")))
-    encoding = read_encoding()
-    assert [row.n for row in counted] == [len(encoding.encode_ordinary(t or "")) for t in texts]
+    texts += [f"a{blank * n}b" for blank in " \n\u3000" for n in (4_096, 4_097, 4_098, 9_000)]
+    both = count_tokens("text").alias("n"), encode_tokens("text").alias("tokens")
+    found = in_order(documents(spark, texts).select("doc_id", *both))
+    encoding = read_encoding(pattern=SPLIT_PATTERN)
+    expected = [encoding.encode_ordinary(text or "") for text in texts]
+    assert [row.n for row in found] == list(map(len, expected))
+    assert [row.tokens for row in found] == [[*tokens, encoding.eot_token] for tokens in expected]
+
+
+def test_blank_runs_of_five_megabytes_are_packed_whole(spark):
+    plain, blanks = read_encoding(pattern=SPLIT_PATTERN), ["    ", "\n\n\n\n", " \t\r\n"]
+
+    def n_tokens(blank, repeats):
+        """Every further repeat adds as many tokens as the one before."""
+        one, two = (len(plain.encode_ordinary(f"the start{blank * n}the end")) for n in (1, 2))
+        return one + (repeats - 1) * (two - one) + 1
+
+    docs = documents(spark, [f"the start{blank * 1_250_000}the end" for blank in blanks])
+    packed = pack_texts(docs).groupBy("doc_id").agg(F.sum("n_tokens"), F.sum(F.size("tokens")))
+    expected = [n_tokens(blank, 1_250_000) for blank in blanks]
+    assert tuples(packed) == [(number, n, n) for number, n in enumerate(expected)]
+
+
+def test_packed_tokens_spell_every_copy_of_every_text(spark):
+    rows = [*enumerate(ODD_TEXTS), (None, "nameless"), (4, "same id"), *[(99, "a flood")] * 200]
+    packed = pack_texts(identified(spark, rows), max_length=500, token_budget=2_000).toPandas()
+    assert (packed.tokens.map(len) == packed.n_tokens).all()
+    assert not packed.duplicated(["batch_id", "slot"]).any()
+    assert Counter(unpacked_texts(packed)) == Counter(text or "" for _, text in rows)
+    assert pack_texts(documents(spark, [])).count() == 0
 
 
 def pack(docs):
