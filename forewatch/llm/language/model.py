@@ -21,6 +21,7 @@ _GRAM_BITS = 17
 _NO_GRAM = 1 << _GRAM_BITS
 _FIRST_SCRIPT_CELL = _NO_GRAM + 1
 _N_CELLS = _FIRST_SCRIPT_CELL + OTHER_SCRIPT + 1
+_GRAM_SCORES_AT_ONCE = 1 << 23
 # The part of each language's n-gram distribution that is uniform, for n-grams it has not shown.
 _UNSEEN_SHARE = 0.01
 # In nats, the most that spelling can count against a language in one word, such as a name.
@@ -42,9 +43,15 @@ class LanguageModel:
         no language uses says nothing: all its scores are 0.
         """
         grams, starts = _grams(forms)
-        by_place = sum(self.gram_scores.take(cells, axis=0) for cells in grams)
+        scores = np.zeros((len(starts), len(self.languages)), np.float32)
+        at_once = _GRAM_SCORES_AT_ONCE // len(self.languages)
+        for begin in range(0, len(grams[0]), at_once):
+            end = begin + at_once
+            by_place = sum(self.gram_scores.take(cells[begin:end], axis=0) for cells in grams)
+            met = slice(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end))
+            scores[met] += np.add.reduceat(by_place, np.maximum(starts[met] - begin, 0), axis=0)
         # Every letter is seen by n-grams of each length, which would overstate the evidence.
-        scores = np.add.reduceat(by_place, starts, axis=0) / np.float32(_LONGEST_GRAM)
+        scores /= _LONGEST_GRAM
         candidates = self.writes[forms.script]
         best = np.where(candidates, scores, -np.inf).max(axis=1, keepdims=True)
         relative = np.where(candidates, np.maximum(scores - best, -_MAX_WORD_EVIDENCE), -np.inf)
@@ -61,7 +68,8 @@ def fit_languages(
 
     A language is a candidate for the scripts that hold `min_script_share` of its words. Rows with a
     null language or without a letter are ignored, and repeated rows count each time. With no usable
-    row the model has no languages. More than `MAX_LANGUAGES` labels are an error.
+    row the model has no languages. More than `MAX_LANGUAGES` labels are an error. Texts of any
+    length are read whole, and other columns are ignored whatever their names.
     """
     language = F.col(language_column).cast("string").alias("language")
     labelled = docs.select(language, F.col(text_column).alias("text")).dropna(subset="language")

@@ -1,6 +1,7 @@
 """Labelling every word with a language by Viterbi's algorithm, and summing up the spans."""
 
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from forewatch.llm.support.recurrence import unroll
 
 UNDETERMINED = "und"
 
+_SCORES_AT_ONCE = 1 << 21
 _RESULT = "struct<lang:string, score:double, spans:array<struct<start:int, end:int, lang:string>>>"
 
 
@@ -36,16 +38,18 @@ def identify_language(
 
     A text that is null or has no letter is `und`, with score 0 and no spans; so is every text if
     the model has no languages. A text in a script that no language uses goes to the most used
-    language, with a score of one over the number of languages. Texts of any length are read whole.
+    language, with a score of one over the number of languages. Texts of any length are read whole,
+    a stretch of words at a time, so memory does not grow with their length times the languages.
     """
     piece_bytes = 8 * MEGABYTE // max(len(model.languages), 4)
     return text_function(partial(_identify, model, switch_penalty), _RESULT, piece_bytes)(text)
 
 
-def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
-    """The best label of each word, from scores by label and word; `first` marks where texts begin.
+def best_labels(stretches: Iterable[np.ndarray], first: np.ndarray, penalty: float) -> np.ndarray:
+    """The best label of each word, from consecutive stretches of scores by label and word.
 
-    On a tie the path keeps its label, or else takes the lowest one.
+    `first` marks where texts begin. On a tie the path keeps its label, or else takes the lowest
+    one. Of a stretch that has been passed, only one bit per label and word is held.
     """
 
     def forward(previous: np.ndarray, score: np.ndarray, restart: np.ndarray) -> np.ndarray:
@@ -55,10 +59,42 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     def backward(following: np.ndarray, stays: np.ndarray, leader: np.ndarray) -> np.ndarray:
         return np.where(np.take_along_axis(stays, following[None], axis=0)[0], following, leader)
 
-    behind_leader = unroll(forward, np.zeros(len(scores), scores.dtype), scores, first)
-    can_stay = (behind_leader >= -penalty) & ~np.roll(first, -1)
-    leaders = behind_leader.argmax(axis=0)
-    return unroll(backward, np.zeros((), int), can_stay[:, ::-1], leaders[::-1])[::-1]
+    goes_on, passed, entering = ~np.roll(first, -1), [], 0
+    for words, scores in _placed(stretches):
+        initial = np.zeros(len(scores), scores.dtype) + entering
+        behind_leader = unroll(forward, initial, scores, first[words])
+        can_stay = (behind_leader >= -penalty) & goes_on[words]
+        passed.append((np.packbits(can_stay, axis=1), behind_leader.argmax(axis=0)))
+        entering = behind_leader[:, -1]
+
+    labels = [np.zeros(1, int)]
+    for bits, leaders in reversed(passed):
+        can_stay = np.unpackbits(bits, axis=1, count=len(leaders)).view(bool)
+        labels.append(unroll(backward, np.array(labels[-1][-1]), can_stay[:, ::-1], leaders[::-1]))
+    return np.concatenate(labels[1:])[::-1]
+
+
+def _placed(stretches: Iterable[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    stop = 0
+    for scores in stretches:
+        start, stop = stop, stop + scores.shape[1]
+        yield slice(start, stop), scores
+
+
+def _certainties(
+    stretches: Iterable[np.ndarray], labels: np.ndarray, begins_span: np.ndarray
+) -> np.ndarray:
+    """For each span, the probability of its label given all its words."""
+    ends_span, found, carried = np.roll(begins_span, -1), [], 0
+    for words, scores in _placed(stretches):
+        first = np.flatnonzero(np.append(True, begins_span[words][1:]))
+        summed = np.add.reduceat(scores, first, axis=1, dtype=float)
+        summed[:, 0] += carried
+        ended, unfinished = np.hsplit(summed, [ends_span[words].sum()])
+        own = ended[labels[words][ends_span[words]], np.arange(ended.shape[1])]
+        found.append(np.exp(own - np.logaddexp.reduce(ended, axis=0)))
+        carried = unfinished.sum(axis=1)
+    return np.concatenate(found)
 
 
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:
@@ -66,15 +102,22 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array
     words = find_words(as_strings(texts))
     if not n_languages or not len(words.form):
         return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * n_texts)
-    scores = np.ascontiguousarray(model.word_scores(words.forms).T).take(words.form, axis=1)
+    starts = range(0, len(words.form), max(_SCORES_AT_ONCE // n_languages, 1))
+
+    # Only a very long text has several stretches, and these are scored again rather than held.
+    @lru_cache(maxsize=1)
+    def scores_from(start: int) -> np.ndarray:
+        forms, form = words.forms.used_by(words.form[start : start + starts.step])
+        return np.ascontiguousarray(model.word_scores(forms).T).take(form, axis=1)
+
     begins_text = run_starts(words.text)
-    labels = best_labels(scores, begins_text, penalty)
+    labels = best_labels(map(scores_from, starts), begins_text, penalty)
+    begins_span = begins_text | run_starts(labels)
+    certainty = _certainties(map(scores_from, starts), labels, begins_span)
 
-    first = np.flatnonzero(begins_text | run_starts(labels))
+    first = np.flatnonzero(begins_span)
     last = np.append(first[1:], len(labels)) - 1
     owner, label = words.text[first], labels[first]
-    summed = np.add.reduceat(scores, first, axis=1, dtype=float)
-    certainty = np.exp(summed[label, np.arange(len(first))] - np.logaddexp.reduce(summed, axis=0))
     letters = np.add.reduceat(words.end - words.start, first)
 
     support = np.zeros((n_texts, n_languages))

@@ -1,11 +1,13 @@
 """Words as runs of letters of one script, with their places in the text."""
 
 import unicodedata
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
+from forewatch.llm.support.batches import ranges
+
 # The Unicode ranges of the common scripts. All remaining letters count as one further script.
 SCRIPT_RANGES = {
     "Latin": [(0x0041, 0x036F), (0x1D00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF)],
@@ -46,6 +48,14 @@ class Forms(NamedTuple):
     length: np.ndarray
     script: np.ndarray
 
+    def used_by(self, form: np.ndarray) -> tuple[Self, np.ndarray]:
+        """Only the forms that some words have, and the words' numbers among these."""
+        is_used = np.bincount(form, minlength=len(self.start)) > 0
+        length = self.length[is_used]
+        letters = self.letters[ranges(self.start[is_used], length)]
+        used = self._make([letters, np.cumsum(length) - length, length, self.script[is_used]])
+        return used, (np.cumsum(is_used) - 1)[form]
+
 
 class Words(NamedTuple):
     """Word i is form `form[i]`, at code points `start[i]` to before `end[i]` of text `text[i]`."""

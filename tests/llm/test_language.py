@@ -1,15 +1,18 @@
 """Language identification on made-up languages."""
 
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forewatch.llm.language import fit_languages, identify_language
+from forewatch.llm.language import fit_languages, identify_language, spans
+from forewatch.llm.language.model import MAX_LANGUAGES, LanguageModel
 from forewatch.llm.language.spans import best_labels
 from forewatch.sources.literal import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 SYLLABLES = {
     "ka": "ta ke mi no su ra",
@@ -35,12 +38,14 @@ def identify(spark, model, texts):
     return [row.found for row in in_order(documents(spark, texts).select("doc_id", found))]
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("n_stretches", [1, 37])
+def test_viterbi_finds_the_best_of_all_labellings(n_stretches):
     dice, penalty = np.random.default_rng(0), 1.5
     lengths = dice.integers(1, 7, 120)
     scores = dice.integers(-3, 1, (3, lengths.sum())).astype(np.float32)
     starts = np.cumsum(lengths) - lengths
-    labels = best_labels(scores, np.isin(np.arange(lengths.sum()), starts), penalty)
+    stretches = np.array_split(scores, n_stretches, axis=1)
+    labels = best_labels(stretches, np.isin(np.arange(lengths.sum()), starts), penalty)
     for start, length in zip(starts, lengths):
 
         def worth(path):
@@ -81,5 +86,36 @@ def test_odd_texts_have_defined_results(spark, model):
     assert identify(spark, model, []) == []
 
 
+def test_results_do_not_depend_on_how_much_is_scored_at_once(model, monkeypatch):
+    dice = random.Random(2)
+    parts = [prose(dice, dice.randint(1, 30), SYLLABLES[lang]) for lang in list(SYLLABLES) * 9]
+    texts = pa.array([" ".join(dice.sample(parts, 6)) for _ in range(5)] + ["", "take" * 50])
+    whole = spans._identify(model, 10.0, texts).to_pylist()
+    monkeypatch.setattr(spans, "_SCORES_AT_ONCE", 3 * 7)
+    monkeypatch.setattr("forewatch.llm.language.model._GRAM_SCORES_AT_ONCE", 3 * 11)
+    in_parts = spans._identify(model, 10.0, texts).to_pylist()
+    assert in_parts == [result | {"score": pytest.approx(result["score"])} for result in whole]
+
+
+def test_a_long_text_in_many_languages_takes_bounded_memory(model):
+    many = LanguageModel(
+        model.languages * 40, np.tile(model.gram_scores, 40), np.tile(model.writes, 40)
+    )
+    text = f"{LONG_TEXT} {'take' * 100_000}"
+    tracemalloc.start()
+    [found] = spans._identify(many, 10.0, pa.array([text])).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["spans"][-1]["end"] == len(text)
+    # One score per word and language alone would take 360 MB.
+    assert peak < 250e6
+
+
+def test_too_many_languages_are_refused(spark):
+    rows = [("take", str(number)) for number in range(MAX_LANGUAGES + 1)]
+    with pytest.raises(ValueError, match="more than 256 languages"):
+        fit_languages(labelled(spark, rows))
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     assert identify(spark, fit_languages(labelled(spark, [])), ["take"])[0].lang == "und"
