@@ -11,7 +11,7 @@ from forewatch.llm.jaccard import drop_near_duplicates
 from forewatch.llm.jobs import SOURCE_WEIGHTS
 from forewatch.llm.language import fit_languages, identify_language
 from forewatch.llm.mixing import mix_sources, repeat_documents
-from forewatch.llm.packing import count_tokens, pack_batches
+from forewatch.llm.packing import pack_texts
 from forewatch.llm.secret_scan import fit_secret_forest, scan_secrets, starter_findings
 from forewatch.llm.tables import read_corpus_table
 from forewatch.sources.scratch import keeps_only_result, materialize
@@ -68,11 +68,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every copy of a document its place in a batch.
+    """Give every sequence of every copy of a document its place in a batch, and its `tokens`.
 
-    A null or empty text is one end-of-text token, and a long one is cut into several sequences.
+    These spell the cleaned text, so training needs no other table. A null or empty text is one
+    end-of-text token, and a long one is cut into several sequences.
     """
-    return pack_batches(docs, count_tokens("text"))
+    return pack_texts(docs)
 
 
 STAGES = [
