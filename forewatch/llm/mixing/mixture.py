@@ -56,7 +56,9 @@ def mix_sources(
     One row per input row: the id, `size`, `copies` (0 to `max_epochs`) and `uses`, which gives each
     of its sources' `source`, `source_size`, `target` and `copies`. Null is a source like any other,
     and an empty array stands for it. A source without a weight gets nothing. A null size counts as
-    0, and documents of size 0 are never taken. Repeated rows are separate documents.
+    0, and documents of size 0 are never taken. Repeated rows are separate documents. Texts of any
+    length are sized whole, other columns are ignored, and an empty table gives no rows. More than
+    `MAX_PATTERNS` distinct sets of sources are an error.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")

@@ -68,6 +68,9 @@ def learn_decision_list(
     Each rule is grown on two thirds of the uncovered rows by information gain, and cut back to what
     does best on the other third. Of the three ways to choose that third, the best rule stays.
     Learning ends when it would cover under `min_covered` bad rows or miss `min_precision`.
+
+    Equal values are never parted. Ties go to the lower threshold, the earlier statistic, the
+    shorter rule and the earlier third. Without bad rows the list is empty.
     """
     rules, remaining = [], np.arange(len(is_bad))
     while is_bad[remaining].any():

@@ -36,7 +36,8 @@ def top_inner_products(
     integers. Scores are exact longs if both sides hold integers, else doubles. Rows whose id or
     vector is null, or that hold a null or non-finite component, take no part. A shorter vector is
     padded with zeros. Every pair of rows counts, so a repeated row fills a rank each time, and
-    queries that share an id share one ranking.
+    queries that share an id share one ranking. Other columns are ignored whatever their names, and
+    if either table is empty there are no rows.
 
     Candidates are hashed into shards and queries into blocks, of about `tile_values` components
     each, so no task holds more than one of each and nothing is broadcast. The k-th scores of one

@@ -19,7 +19,7 @@ from forewatch.llm.support.letters import Words, find_words
 from forewatch.llm.support.seeded import labelled_texts
 from forewatch.llm.toxicity.crf import minimise
 from forewatch.llm.toxicity.cues import mark_toxic_words
-from forewatch.llm.toxicity.tagger import Tagger, fit_tagger
+from forewatch.llm.toxicity.tagger import MAX_PASSAGES, Tagger, fit_tagger
 from forewatch.sources.scratch import materialize, scratch_scope
 
 _RESULT = "struct<score:double, spans:array<struct<start:int, end:int, probability:double>>>"
@@ -45,19 +45,21 @@ def fit_toxicity(
     max_labelled_rows: int = 40_000,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_passages: int = MAX_PASSAGES,
 ) -> ToxicityModel:
     """Learn from documents that are labelled 0 or 1 as a whole.
 
     At most `max_labelled_rows` labels are drawn, by a hash of their ids. The words that explain
-    them are marked, the tagger is fitted to those words, and its summary to the document labels.
-    Equal texts count once; null texts, ids and labels are ignored. If no word stands out in the
-    toxic documents, for instance because there are none, all texts score about 0.
+    them are marked, the tagger is fitted to at most `max_passages` of those words, and its summary
+    to the document labels. Equal texts count once; null texts, ids and labels are ignored, and so
+    are other columns. If no word stands out in the toxic documents, for instance because there are
+    none, all texts score about 0.
     """
     sample = labelled_texts(docs, labels, label_column, max_labelled_rows, id_column, text_column)
     with scratch_scope(docs.sparkSession):
         examples = materialize(sample.dropna().distinct())
         # Stored, so that marking and cutting do not take two Python workers per task.
-        tagger = fit_tagger(materialize(mark_toxic_words(examples)))
+        tagger = fit_tagger(materialize(mark_toxic_words(examples)), max_passages)
         if not tagger.weights.any():
             return ToxicityModel(tagger)
         summary = text_function(partial(_summary_lists, tagger), "array<double>")("text")

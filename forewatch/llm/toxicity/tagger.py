@@ -25,6 +25,7 @@ from forewatch.llm.toxicity.traits import STEM, WHOLE_WORD, word_traits
 from forewatch.sources.scratch import materialize, scratch_scope
 
 PASSAGE_WORDS = 12
+MAX_PASSAGES = 24_000
 
 _FEATURE_BITS = 20
 _STEPS = 60
@@ -45,7 +46,7 @@ class Tagger:
         return marginals(emission, self.coupling, first).word
 
 
-def fit_tagger(marked: DataFrame, max_passages: int = 24_000, ridge: float = 0.5) -> Tagger:
+def fit_tagger(marked: DataFrame, max_passages: int = MAX_PASSAGES, ridge: float = 0.5) -> Tagger:
     """Maximise the conditional likelihood of the tags that `text` and `spans` give the words.
 
     A span is a struct of `start` and `end` code points, and a word is toxic if it begins inside

@@ -87,3 +87,9 @@ def test_odd_rows_and_empty_tables(spark):
     repeated = repeat_documents(docs, mix)
     assert (repeated.columns, repeated.count()) == (docs.columns, 2 * sum(n > 0 for n in sizes))
     assert mix_sources(sourced(spark, []), {}).count() == 0
+
+
+def test_too_many_patterns_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("forewatch.llm.mixing.mixture.MAX_PATTERNS", 2)
+    with pytest.raises(ValueError, match="more than 2 combinations"):
+        mix_sources(sourced(spark, [(1, "text", source) for source in "abc"]), {"a": 1})

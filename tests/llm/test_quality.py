@@ -1,11 +1,14 @@
 """Text statistics against plain loops, and learned rules on held-out texts."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from forewatch.llm.quality import (
     DecisionList,
@@ -13,8 +16,9 @@ from forewatch.llm.quality import (
     judge_quality,
     learn_decision_list,
 )
+from forewatch.llm.quality.decision_list import Condition, _best_cut, _prune
 from forewatch.sources.literal import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, prose, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, identified, in_order, prose, words_of
 
 
 def plain_counts(text):
@@ -72,3 +76,39 @@ def test_odd_rows_and_empty_tables(spark):
     assert rules.rules == () and judge_quality(empty, rules).count() == 0
     judged = judge_quality(identified(spark, [(1, "a b"), (1, "a b"), (None, None)]), rules)
     assert [(row.doc_id, row.n_words) for row in in_order(judged)] == [(1, 2), (1, 2), (None, 0)]
+
+
+LABELLED_VALUES = st.lists(st.tuples(st.integers(0, 6), st.booleans()), min_size=1, max_size=25)
+
+
+@settings(deadline=None)
+@given(LABELLED_VALUES, st.booleans())
+def test_no_other_threshold_gains_more(rows, above):
+    column, is_bad = map(np.array, zip(*[(level / 7, bad) for level, bad in rows], (0.5, True)))
+
+    def gain(covered):
+        n_bad = is_bad[covered].sum()
+        return n_bad * math.log(n_bad / covered.sum() / is_bad.mean()) if n_bad else 0
+
+    most = max(gain((column > level) == above) for level in column)
+    found = _best_cut("x", above, column, is_bad)
+    assert (gain(found[1].holds({"x": column})) if found else 0) == pytest.approx(most)
+
+
+@settings(deadline=None)
+@given(LABELLED_VALUES, LABELLED_VALUES)
+def test_no_other_beginning_of_a_rule_does_better_on_unseen_rows(rows, cuts):
+    conditions = [Condition("x", above, level + 0.5) for level, above in cuts[:4]]
+
+    def worth(length):
+        covered = (bad for x, bad in rows if all((x > n) == above for n, above in cuts[:length]))
+        return sum(1 if bad else -1 for bad in covered) if length else 0
+
+    column, is_bad = map(np.array, zip(*rows))
+    kept = _prune(conditions, {"x": column}, is_bad, np.arange(len(rows)))
+    assert list(kept) == conditions[: max(range(len(conditions) + 1), key=worth)]
+
+
+def test_a_text_of_megabytes_is_counted_whole(spark):
+    [row] = judge_quality(documents(spark, [LONG_TEXT]), DecisionList(())).collect()
+    assert (row.n_words, row.n_repeat_words, row.kept) == (750_000, 750_000, False)
