@@ -9,6 +9,8 @@ from forewatch.functions.clock import HOUR
 from forewatch.functions.scores import is_alert
 from forewatch.operators.alerts import DEFAULT_NOTICE, match_tickets, merge_episodes
 from forewatch.operators.score_log import PREDICTION
+from forewatch.sources.buckets import bucket_count, key_bucket
+from forewatch.sources.store import StoredTable
 from forewatch.streaming.base import SettlingJob, StatefulJob, Step, StreamJob, without_repeats
 
 
@@ -54,15 +56,18 @@ class AlertTicketMatch(StreamJob):
     """One row per alert with the first ticket that starts within `notice` after it.
 
     Tickets are typed in by hand at any later time, so no watermark could close a stream-stream
-    join. Both sides are stored by day instead, and a batch rematches only its own assets, on the
-    days that it touches.
+    join. Both sides are stored by day and bucket of assets instead. A batch reads and rewrites only
+    the partitions that it touches, and rematches only its own assets in them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, notice: timedelta = DEFAULT_NOTICE):
         super().__init__(spark, folder)
         self.notice = notice
-        self._tickets = self.table("tickets", F.col("day"))
-        self._matches = self.table("matches", F.to_date("ts"))
+        layout = StoredTable(spark, f"{folder}/tickets").properties()
+        self._n_buckets = layout.get("buckets", bucket_count(spark))
+        bucket = key_bucket(["asset_id"], self._n_buckets)
+        self._tickets = self.table("tickets", F.concat_ws("_", "day", bucket))
+        self._matches = self.table("matches", F.concat_ws("_", F.to_date("ts"), bucket))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Alerts under their own `day`, and tickets under every day whose alerts they may match."""
@@ -75,22 +80,22 @@ class AlertTicketMatch(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Store the new tickets, then rewrite the matches of the days concerned."""
+        """Store the new tickets, then rewrite the matches of the partitions concerned."""
         if batch in self._matches.batches():
             return
         new_tickets = rows.select("ticket_id", "asset_id", "started_at", "day").dropna()
-        self._tickets.upsert(new_tickets, ["ticket_id", "day"], batch)
+        self._tickets.upsert(new_tickets, ["ticket_id", "day"], batch, buckets=self._n_buckets)
 
-        days = self._tickets.partitions_of(rows)
+        parts = self._tickets.partitions_of(rows)
         alerts = rows.select(*PREDICTION).dropna()
-        stored = self._matches.read(days, or_like=alerts)
+        stored = self._matches.read(parts, or_like=alerts)
         touched = rows.select("asset_id").distinct()
         earlier = stored.join(touched, "asset_id", "left_semi").select(*PREDICTION)
-        tickets = self._tickets.read(days).join(touched, "asset_id", "left_semi")
+        tickets = self._tickets.read(parts).join(touched, "asset_id", "left_semi")
         matches = match_tickets(alerts.union(earlier).distinct(), tickets, self.notice).unionByName(
             stored.join(touched, "asset_id", "left_anti"), allowMissingColumns=True
         )
-        self._matches.replace_partitions(self._matches.clustered(matches), days, batch)
+        self._matches.replace_partitions(self._matches.clustered(matches), parts, batch)
 
     def result(self) -> DataFrame:
         """Every alert so far with its best match so far."""

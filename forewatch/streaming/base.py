@@ -34,6 +34,12 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = threading.Lock()
+_BATCH_PREFIX = "batch-"
+
+
+def batch_number(batch: str) -> int:
+    """The number that Spark gave the micro-batch of this name."""
+    return int(batch.removeprefix(_BATCH_PREFIX))
 
 
 class StreamJob(ABC):
@@ -80,7 +86,7 @@ class StreamJob(ABC):
         for table in self._tables.values():
             table.prune()
         with scratch_scope(self.spark):
-            self.process(rows, f"batch-{batch_id}")
+            self.process(rows, f"{_BATCH_PREFIX}{batch_id}")
 
 
 class StatefulJob(StreamJob):
@@ -134,6 +140,10 @@ class SettlingJob(StreamJob):
         """Store elsewhere what the next batch need not see, and return the rest; by default all."""
         return carry
 
+    def recall(self, pieces: DataFrame, batch: str) -> DataFrame:
+        """Add to the pieces what earlier batches have put aside for them; by default nothing."""
+        return pieces
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Only the rows that are on time."""
         return super().prepare(*streams).where(F.col(self.arrival) <= F.col("ts") + self.lateness)
@@ -153,7 +163,7 @@ class SettlingJob(StreamJob):
             self.table("out_of_order").append(rows.where(~expected), batch)
 
         pieces = self.pieces(rows.where(expected))
-        pieces = pieces.unionByName(carry.read(or_like=pieces))
+        pieces = self.recall(pieces.unionByName(carry.read(or_like=pieces)), batch)
         before, now = from_micros(F.lit(previous)), from_micros(F.lit(settled))
         step = self.step(pieces, before, now)
         settled_in = F.when(step.is_final, batch).otherwise(self._OPEN)

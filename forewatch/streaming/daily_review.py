@@ -93,7 +93,8 @@ class DailyReview(ForwardOnlyJob):
         self._examples.append(self._closed_windows(accepted), batch)
         logged = self._log.properties()
         standing = _Standing(*logged.get("standing", self._first))
-        days = self._measure(standing.terms, date.fromisoformat(logged.get("day", str(date.min))))
+        since = F.lit(logged.get("day", str(date.min))).cast("date")
+        days = self._measure(standing.terms, F.col("batch_date") >= since)
         for day in sorted(days):
             decision, successor, days = self._decide(day, standing, days)
             record = small_table(self.spark, [decision], _LOG_SCHEMA)
@@ -117,9 +118,9 @@ class DailyReview(ForwardOnlyJob):
         features, keep = feature_function(spec.sensors), ["batch_date", "label"]
         return slide(rows, spec.sensors, spec.window, features, at=closed, keep=keep)
 
-    def _measure(self, terms: Sequence[Term], since: date) -> dict[date, _Day]:
-        """How a model does on each day from `since` on, in one job."""
-        windows = self._examples.read().where(F.col("batch_date") >= F.lit(str(since)).cast("date"))
+    def _measure(self, terms: Sequence[Term], chosen: Column) -> dict[date, _Day]:
+        """How a model does on each of the chosen days, in one job."""
+        windows = self._examples.read().where(chosen)
         points = operating_points(LinearModel(terms).transform(windows), ["batch_date"])
         size, band = F.col("positives") + F.col("negatives"), score_band(F.col("score"))
         bands = F.array(*(F.sum(F.when(band == n, size).otherwise(0)) for n in range(N_BANDS)))
@@ -141,10 +142,11 @@ class DailyReview(ForwardOnlyJob):
             earlier = self._examples.read().where(F.col("batch_date") < day)
             challenger = fit_model(earlier, self._features)
         if challenger is not None:
-            its_days = self._measure(challenger.terms, day)
-            n_train, challenger_auc = standing.n_earlier, its_days[day].roc_auc
+            [trial] = self._measure(challenger.terms, F.col("batch_date") == day).values()
+            n_train, challenger_auc = standing.n_earlier, trial.roc_auc
             if challenger_auc > today.roc_auc:
-                promoted, days, number = challenger.terms, its_days, standing.number + 1
-                successor = _Standing(number, promoted, days[day].bands, successor.n_earlier)
+                promoted, number = challenger.terms, standing.number + 1
+                successor = _Standing(number, promoted, trial.bands, successor.n_earlier)
+                days = self._measure(promoted, F.col("batch_date") > day)
         measured = day, n_windows, today.n_positive, standing.number, today.roc_auc, psi, reason
         return (*measured, n_train, challenger_auc, successor.number, promoted), successor, days

@@ -11,11 +11,11 @@ from forewatch.operators.groups import latest_rows, top_rows
 from forewatch.operators.ordered import OrderedRows
 from forewatch.operators.series import clean_values, intake
 from forewatch.operators.sliding import slide
+from forewatch.sources.buckets import BucketedParquet
 from forewatch.sources.scratch import materialize
 from forewatch.sources.tables import READINGS
 from forewatch.spec import SeriesSpec
-from forewatch.streaming.base import SettlingJob, Step, StreamJob
-from forewatch.streaming.state import KeyedRows
+from forewatch.streaming.base import SettlingJob, Step, StreamJob, batch_number
 
 
 class LiveFeatures(SettlingJob):
@@ -32,7 +32,7 @@ class LiveFeatures(SettlingJob):
     ):
         super().__init__(spark, folder, lateness)
         self.spec = spec
-        self._history = KeyedRows(self.table("history"), spec.keys)
+        self._history = BucketedParquet(spark, f"{folder}/history", spec.keys)
 
     def pieces(self, rows: DataFrame) -> DataFrame:
         """The readings themselves."""
@@ -43,7 +43,7 @@ class LiveFeatures(SettlingJob):
 
         A series without new or unsettled rows is therefore not touched.
         """
-        series = intake(pieces.unionByName(self._history.read(pieces)), self.spec)
+        series = intake(pieces, self.spec)
         time, history = F.col("ts"), self.spec.window - 1
         marked = series.ordered.with_neighbours(
             0, history, lambda rows: {"_last_used": F.lead(time, history).over(rows)}
@@ -57,9 +57,15 @@ class LiveFeatures(SettlingJob):
 
     def put_aside(self, carry: DataFrame, settled: Column, batch: str) -> DataFrame:
         """Moves the settled rows to the history."""
-        self._history.write(carry.where(F.col("ts") < settled), batch)
+        touched = self._history.touched_by(carry, batch_number(batch))
+        self._history.replace(touched, carry.where(F.col("ts") < settled))
         return carry.where(F.col("ts") >= settled)
 
+    def recall(self, pieces: DataFrame, batch: str) -> DataFrame:
+        """Adds the history of the series that have a piece."""
+        touched = self._history.touched_by(pieces, batch_number(batch))
+        return pieces.union(self._history.rows_of(touched, pieces))
+
 
 class FeatureStore(StreamJob):
     """One row per series with the features of its newest window. Rows may come in any order.
@@ -72,18 +78,16 @@ class FeatureStore(StreamJob):
         self.spec = spec
         self._features = feature_names(spec.sensors)
         self._held = [spec.time, spec.version, *spec.sensors]
-        self._store = KeyedRows(self.table("features"), spec.keys)
+        self._store = BucketedParquet(spark, f"{folder}/features", spec.keys)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Write the series that have a reading in this batch, and no others."""
-        if batch in self._store.table.batches():
-            return
+        """Work out anew the series that have a reading in this batch, and no others."""
         keys = list(self.spec.keys)
-        readings = clean_values(rows, self.spec).select(*keys, *self._held)
-        if self._store.table.exists():
-            held = self._store.read(readings).select(*keys, F.inline("readings"))
-            readings = readings.unionByName(held)
-        self._store.write(self._current(self._newest(readings)), batch)
+        fresh = clean_values(rows, self.spec).select(*keys, *self._held)
+        touched = self._store.touched_by(fresh, batch_number(batch))
+        listed = fresh.select(*keys, F.array(F.struct(*self._held)).alias("readings"))
+        held = self._store.rows_of(touched, listed).select(*keys, F.inline("readings"))
+        self._store.replace(touched, self._current(self._newest(fresh.union(held))))
 
     def result(self) -> DataFrame:
         """The store; features are null while a series is shorter than a window."""

@@ -11,10 +11,10 @@ from forewatch.operators.features import scoring_features
 from forewatch.operators.ordered import OrderedRows, Over, running_max, running_min
 from forewatch.operators.series import Series, clean_values
 from forewatch.operators.windows import horizon_label, is_labelled
+from forewatch.sources.buckets import BucketedParquet
 from forewatch.sources.tables import READINGS
 from forewatch.spec import SeriesSpec
-from forewatch.streaming.base import StreamJob
-from forewatch.streaming.state import KeyedRows
+from forewatch.streaming.base import StreamJob, batch_number
 
 
 class ForwardOnlyJob(StreamJob):
@@ -28,7 +28,7 @@ class ForwardOnlyJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, spec: SeriesSpec = READINGS):
         super().__init__(spark, folder)
         self.spec = spec
-        self._carry = KeyedRows(self.table("carry"), spec.keys)
+        self._carry = BucketedParquet(spark, f"{folder}/carry", spec.keys)
 
     def period(self) -> Column:
         """If the feed comes period by period and only within each by id, a new row's period."""
@@ -36,26 +36,25 @@ class ForwardOnlyJob(StreamJob):
 
     @abstractmethod
     def emit(self, accepted: Series, batch: str) -> None:
-        """Store results from the accepted rows.
+        """Store results from the accepted rows, once even if the batch is run again.
 
         `is_new` tells this batch's rows from carried ones, and `serial` counts a series' accepted
         rows from its very first. Only new rows have a `period`.
         """
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Emit, then store the carry, whose commit completes the batch."""
-        if batch in self._carry.table.batches():
-            return
+        """Emit, then store the rows that the next batch needs."""
         spec = self.spec
         columns = [*spec.keys, spec.time, spec.version, *spec.sensors, spec.label, "serial"]
         fresh = clean_values(rows, spec).withColumn("serial", F.lit(None).cast("long"))
-        carried = self._carry.read(fresh.select(columns))
+        touched = self._carry.touched_by(fresh, batch_number(batch))
+        carried = self._carry.rows_of(touched, fresh.select(columns))
         fresh = fresh.select(*columns, self.period().alias("period"))
         candidates = fresh.unionByName(carried, allowMissingColumns=True)
         with self._accept(candidates).cached() as accepted:
             self.emit(accepted, batch)
             needed = F.col("n_rows") - F.col("pos") < spec.span
-            self._carry.write(accepted.rows().where(needed).select(columns), batch)
+            self._carry.replace(touched, accepted.rows().where(needed).select(columns))
 
     def _accept(self, rows: DataFrame) -> Series:
         spec, time, serial = self.spec, F.col(self.spec.time), F.col("serial")

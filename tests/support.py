@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forewatch.operators.chunks import CHUNK_ROWS_SETTING
+from forewatch.sources.buckets import BucketedParquet, Touched
 from forewatch.sources.files import FileSystem
 from forewatch.sources.tables import SCHEMAS
 
@@ -61,6 +62,20 @@ def stopping_at(batch: str, *tables: str):
     return patch.object(FileSystem, "create_text", create_or_stop)
 
 
+def stopping_after(batch: int, *tables: str):
+    """Fail once per bucketed table: with the batch written, but not yet in the checkpoint."""
+    replace, waiting = BucketedParquet.replace, set(tables)
+
+    def replace_and_stop(table: BucketedParquet, touched: Touched, rows: DataFrame) -> None:
+        replace(table, touched, rows)
+        for name in list(waiting):
+            if table.path.endswith(f"/{name}") and touched.batch == batch:
+                waiting.remove(name)
+                raise Stopped(f"stopped at batch-{batch}")
+
+    return patch.object(BucketedParquet, "replace", replace_and_stop)
+
+
 @contextmanager
 def started_together(
     request: pytest.FixtureRequest, work: Callable[[str], Any]

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from forewatch import LinearModel, StoredTable
+from forewatch import LinearModel
+from forewatch.functions.scores import DRIFT_LIMIT
 from forewatch.ml.linear import Term
 from forewatch.plans import streams, streams_sql
 from forewatch.plans.common import FEATURES, Output, stored_model
+from forewatch.sources.buckets import BUCKETS_SETTING, BucketedParquet, key_bucket
 from forewatch.sources.literal import small_table
 from forewatch.sources.replay import replay
 from forewatch.sources.tables import read_arrivals
@@ -21,15 +23,21 @@ from forewatch.streaming.ingest import SeriesIngest
 from forewatch.streaming.monitoring import ScoreMonitor, ThresholdMetrics
 from forewatch.streaming.retraining import AdaptiveScoring, RetrainingPolicy
 from forewatch.streaming.scoring import LiveLabels, LiveScoring
-from forewatch.streaming.state import KeyedRows
 from tests.brute_force import logistic_scores, roc_auc, window_table
 from tests.compare import assert_same_rows, run_sql
-from tests.support import started_together, stopping_at, tuples, write_table
+from tests.support import (
+    setting,
+    started_together,
+    stopping_after,
+    stopping_at,
+    tuples,
+    write_table,
+)
 
 # The awkward tables are stored shuffled, so in this order rows and their repeats come any time.
 ANY = "_metadata.row_index"
 
-# The job, the order of its feeds, and the table whose commit fails.
+# The job, the order of its feeds, and the table at whose write it crashes.
 CRASHES = {
     "series_ingest": (SeriesIngest, {"readings": ANY}, "quarantine"),
     "feature_store": (FeatureStore, {"readings": ANY}, "features"),
@@ -69,7 +77,11 @@ def resumed(request, spark, awkward_tables, tmp_path_factory):
         return run(name)
 
     failing = [f"{name}/{table}" for name, (_, _, table) in CRASHES.items()]
-    with stopping_at("batch-1", *failing), started_together(request, crash_and_resume) as started:
+    with (
+        stopping_at("batch-1", *failing),
+        stopping_after(1, *failing),
+        started_together(request, crash_and_resume) as started,
+    ):
         yield started
 
 
@@ -194,27 +206,88 @@ def test_daily_decisions_match_direct_fits_though_deliveries_cut_the_days(spark,
         (LiveLabels, "carry"), (FeatureStore, "features"), (LiveFeatures, "history")
     ]
 )
-def test_a_batch_writes_only_the_state_of_its_own_assets(spark, tmp_path, kind, state):
+def test_a_batch_neither_reads_nor_writes_idle_buckets(spark, tmp_path, kind, state):
     idle = [(asset, asset, *reading(0, 0)[2:]) for asset in range(2, 200)]
     job = kind(spark, str(tmp_path / "job"))
     deliver(job, tmp_path / "inbox", "readings", [*idle, reading(300, 120)])
-    deliver(job, tmp_path / "inbox", "readings", [reading(301, 240)])
-    layers = [
-        spark.read.parquet(folder).select("asset_id") for folder in job.table(state).folders()
-    ]
-    assert layers[0].count() >= len(idle) and set(tuples(layers[1])) == {(1,)}
-
+    [busy] = spark.range(1, 2).select(key_bucket(["id"], 8)).first()
+    table = tmp_path / "job" / state / "buckets=8"
+    assert len(list(table.glob("bucket=*/batch=0"))) == 8
+    for file in set(table.glob("*/batch=0/*.parquet")) - set(table.glob(f"bucket={busy}/*/*")):
+        # Corrupted on purpose, so that reading the file would fail.
+        file.write_text("not Parquet")
 
-def test_layers_of_state_are_merged_now_and_then(spark, tmp_path):
-    state = KeyedRows(StoredTable(spark, str(tmp_path)), ["key"], max_layers=2)
-    schema = "key int, x int"
-    for number, rows in enumerate(
-        [[(1, 0), (1, 1), (2, 0), (None, 0)], [(1, 2)], [(None, 3)], [(2, 4)]]
-    ):
-        state.write(small_table(spark, rows, schema), f"batch-{number}")
-    assert set(map(tuple, state.read().collect())) == {(1, 2), (2, 4), (None, 3)}
-    assert tuples(state.read(small_table(spark, [(None, 9)], schema))) == [(None, 3)]
-    assert len(state.table.folders()) == 2
+    deliver(job, tmp_path / "inbox", "readings", [reading(301, 240)])
+    assert list(table.glob("*/batch=1")) == [table / f"bucket={busy}/batch=1"]
+    before, after = (
+        set(tuples(spark.read.parquet(f"{table}/bucket={busy}/batch={n}").select("asset_id")))
+        for n in range(2)
+    )
+    assert after == before | {(1,)} and len(after) > 10
+
+
+def test_buckets_keep_each_keys_newest_rows_through_repeats_and_restarts(spark, tmp_path):
+    def run(table, number, rows):
+        rows = small_table(spark, rows, "key int, x int")
+        touched = table.touched_by(rows, number)
+        found = {row.x for row in table.rows_of(touched, rows).collect()}
+        table.replace(touched, rows)
+        return found
+
+    with setting(spark, BUCKETS_SETTING, 1):
+        first = BucketedParquet(spark, str(tmp_path), ["key"])
+    assert run(first, 0, [(1, 0), (1, 1), (2, 2), (None, 3)]) == set()
+    restarted = BucketedParquet(spark, str(tmp_path), ["key"])
+    assert run(restarted, 1, [(1, 4)]) == {0, 1}
+    assert run(restarted, 2, [(None, 5)]) == run(restarted, 2, [(None, 5)]) == {3}
+    assert run(restarted, 10, [(1, 6)]) == {4}
+    assert sorted(restarted.read().collect(), key=lambda row: row.x) == [(2, 2), (None, 5), (1, 6)]
+    left = {folder.name for folder in tmp_path.glob("buckets=1/bucket=0/*")}
+    assert left == {"batch=0", "batch=2", "batch=10"}
+
+
+def test_a_late_ticket_rewrites_only_its_own_bucket_of_matches(spark, tmp_path):
+    def run(number, alerts, tickets):
+        feeds = {"score_log": alerts, "incident_tickets": tickets}
+        for table, rows in feeds.items():
+            (tmp_path / table / str(number)).mkdir(parents=True)
+            write_table(tmp_path / table / str(number), table, rows)
+        job = AlertTicketMatch(spark, str(tmp_path / "job"))
+        job.start(*(read_arrivals(spark, str(tmp_path / t), t) for t in feeds)).awaitTermination()
+        return job, set(job.table("matches").folders())
+
+    _, before = run(0, [(n, "m", n, START, 0.9, None, START) for n in range(100)], [])
+    with setting(spark, BUCKETS_SETTING, 3):
+        job, after = run(1, [], [(5, 7, START + MINUTE, None, None, None)])
+    assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+    assert tuples(job.result().select("asset_id", "ticket_id").dropna()) == [(7, 5)]
+
+
+def test_scores_that_move_but_still_rank_well_count_as_drift(spark, tmp_path):
+    recalibrated = [(*row[:3], row[3] + 3, *row[4:]) for row in stretch(1_440, 400, 0)]
+    rows = stretch(0, 400, 0) + recalibrated
+    job = DailyReview(spark, str(tmp_path / "job"), LinearModel(SUPPLIED))
+    deliver(job, tmp_path / "inbox", "readings", rows)
+    calm, drifted = sorted(job.result().collect())
+
+    scores = 1 / (1 + np.exp(8 - 2 * np.array([row[3] for row in rows])))
+    counts = [np.histogram(day, 10, (0, 1))[0] for day in (scores[29:390], scores[390:790])]
+    assert (calm.reason, drifted.reason, drifted.n_train) == ("none", "drift", 361)
+    assert drifted.roc_auc > 0.85
+    first, second = ((bands + 0.5) / (bands.sum() + 5) for bands in counts)
+    assert drifted.psi == pytest.approx(((second - first) * np.log(second / first)).sum())
+
+
+def test_the_changing_feed_is_reviewed_by_the_rules(spark, small_tables):
+    log = sorted(streams.retraining_decisions(spark, small_tables).collect())
+    for number, row in enumerate(log):
+        poor = row.roc_auc is not None and row.roc_auc < 0.85
+        assert row.reason == ("quality" if poor else "drift" if row.psi > DRIFT_LIMIT else "none")
+        assert row.n_train in (None, sum(earlier.n_windows for earlier in log[:number]))
+        assert row.serving_model == (log[number - 1].next_model if number else 0)
+        promoted = row.challenger_auc is not None and row.challenger_auc > row.roc_auc
+        assert row.next_model == row.serving_model + promoted
+    assert {"drift", "quality"} <= {row.reason for row in log} and log[-1].next_model > 0
 
 
 def test_replaced_results_are_removed_one_batch_later(spark, tmp_path):
