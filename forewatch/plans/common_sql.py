@@ -86,6 +86,13 @@ FINITE_SENSORS = each("if(isfinite($), $, NULL) AS $")
 SERIES = series_of("readings")
 WINDOWS = f"{SERIES}, {windows_of()}"
 
+# The series without the readings that do not advance its time when they arrive.
+LIVE_SERIES = series_of("""(
+    SELECT * FROM (SELECT DISTINCT * FROM readings)
+    QUALIFY ts > coalesce(max(ts) OVER (PARTITION BY asset_id ORDER BY reading_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                          '-infinity'))""")
+
 SENSOR_VALUES = f"""sensor_values AS (
     SELECT * FROM series UNPIVOT INCLUDE NULLS (value FOR sensor IN ({SENSOR_COLUMNS})))"""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD, check_thresholds
 from forewatch.operators import metrics, policies
+from forewatch.operators.jackknife import jackknife_intervals
 from forewatch.operators.ranking import curves, operating_points
 from forewatch.operators.score_log import (
     MODEL,
@@ -110,3 +111,16 @@ def threshold_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for each model and team the threshold with the least cost of misses and false alarms."""
     settings = read_table(spark, data_dir, "alert_policies")
     return policies.cheapest_threshold(_points(spark, data_dir), MODEL, settings)
+
+
+@keeps_only_result
+def quality_confidence_intervals(
+    spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Give each model's precision, recall, F1 and ROC-AUC an interval of 95 percent confidence.
+
+    Assets count as the independent cases, since the windows of one asset overlap.
+    """
+    scored = labelled_scores(read_table(spark, data_dir, "score_log"), "asset_id")
+    intervals = jackknife_intervals(scored, MODEL, "asset_id", threshold)
+    return intervals.withColumnRenamed("n_units", "n_assets")

@@ -118,3 +118,32 @@ SELECT model_name, least(9, floor(10 * score))::INT AS band, count(*) AS n_windo
        count(*) FILTER (label = 1) AS n_positive, avg(score) AS mean_score,
        avg(label) AS observed_rate, avg((score - label) ** 2) AS brier
 FROM scored GROUP BY ALL"""
+
+# Every metric is worked out again without each asset, and with all of them under a null asset.
+QUALITY_CONFIDENCE_INTERVALS = f"""
+WITH {SCORED},
+remaining AS (
+    SELECT scored.model_name, left_out, score, label, score >= 0.5 AS raised
+    FROM scored JOIN (SELECT DISTINCT model_name, unnest([asset_id, NULL]) AS left_out FROM scored)
+         USING (model_name)
+    WHERE asset_id IS DISTINCT FROM left_out),
+{ranks_of("remaining", "model_name, left_out")},
+counts AS (SELECT model_name, left_out, {OUTCOMES} FROM remaining GROUP BY ALL),
+measured AS (
+    SELECT model_name, left_out, unnest(['precision', 'recall', 'f1']) AS metric, unnest([
+               {share("true_positives", "true_positives + false_positives")},
+               {share("true_positives", "true_positives + false_negatives")},
+               {share("true_positives", "true_positives + (false_positives + false_negatives) / 2")}
+           ]) AS value
+    FROM counts
+    UNION ALL SELECT model_name, left_out, 'roc_auc', won / nullif(pairs, 0) FROM ranks),
+errors AS (
+    SELECT model_name, metric, greatest(count(left_out), 1) AS n_assets,
+           max(value) FILTER (left_out IS NULL) AS estimate,
+           if(n_assets > 1 AND count(value) = count(*),
+              stddev_pop(value) FILTER (left_out IS NOT NULL) * sqrt(n_assets - 1), NULL)
+               AS std_error
+    FROM measured GROUP BY model_name, metric)
+SELECT *, if(std_error IS NULL, NULL, greatest(estimate - 1.96 * std_error, 0)) AS ci_low,
+       if(std_error IS NULL, NULL, least(estimate + 1.96 * std_error, 1)) AS ci_high
+FROM errors"""

@@ -10,6 +10,7 @@ from forewatch.ml import calibration
 from forewatch.ml.attribution import explain_scores
 from forewatch.ml.training import RiskModel
 from forewatch.operators.features import scoring_features
+from forewatch.operators.reconciliation import reconcile_alerts
 from forewatch.operators.score_log import MODEL, labelled_scores
 from forewatch.operators.windows import with_steps_to_incident
 from forewatch.plans.common import (
@@ -39,6 +40,27 @@ def stored_model_scoring(
     return Output(spark, out_dir).publish("scores", scores)
 
 
+@clears_scratch
+def live_alert_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Audit the stored model's live alerts against the history with late rows and corrections.
+
+    Stores the withdrawn and missed alerts as `changed_alerts`, and counts causes and verdicts.
+    """
+    output, score = Output(spark, out_dir), stored_model(spark, data_dir).probability()
+    readings = read_table(spark, data_dir, "readings")
+    audit = output.publish("reconciliation", reconcile_alerts(readings, READINGS, score, threshold))
+    counts = audit.groupBy("cause", "verdict").agg(F.count("*").alias("n_windows"))
+    changed = audit.where(F.col("verdict").isin("withdrawn", "missed"))
+    output.publish("changed_alerts", changed, {"causes_and_verdicts": counts})
+    return audit
+
+
 def alert_explanations(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """Name the features that push hardest toward each alert of the stored linear model."""
     windows = scoring_features(asset_series(spark, data_dir))

@@ -1,6 +1,16 @@
 """What the jobs in `scoring` that use the stored model return, in DuckDB SQL."""
 
-from forewatch.plans.common_sql import CONTRIBUTIONS, WINDOWS
+from forewatch.plans.common_sql import CONTRIBUTIONS, LIVE_SERIES, SERIES, WINDOWS, windows_of
+
+
+def _scores_with_contents(series: str) -> str:
+    return f"""(
+    WITH {series}, {windows_of()}, {CONTRIBUTIONS}
+    SELECT asset_id, ts, score, list(ts) OVER past AS times,
+           list(series.reading_id) OVER past AS reading_ids
+    FROM series LEFT JOIN model_scores USING (asset_id, ts)
+    WINDOW past AS (PARTITION BY asset_id ORDER BY ts ROWS 29 PRECEDING) QUALIFY pos >= 29)"""
+
 
 STORED_MODEL_SCORING = f"""
 WITH {WINDOWS}, {CONTRIBUTIONS}
@@ -24,3 +34,12 @@ leads AS (
 SELECT steps_to_incident, count(*) AS n_windows, count(*) FILTER (score >= 0.5) AS n_alerts,
        n_alerts / n_windows AS alert_rate, avg(score) AS mean_score
 FROM leads JOIN model_scores USING (asset_id, ts) GROUP BY steps_to_incident"""
+
+LIVE_ALERT_RECONCILIATION = f"""
+SELECT asset_id, ts, live.score AS live_score, settled.score AS settled_score,
+       CASE WHEN live.times IS NULL THEN 'unscored' WHEN live.times <> settled.times THEN 'late'
+            WHEN live.reading_ids <> settled.reading_ids THEN 'corrected' ELSE 'same' END AS cause,
+       CASE WHEN live_score >= 0.5 THEN if(settled_score >= 0.5, 'confirmed', 'withdrawn')
+            ELSE if(settled_score >= 0.5, 'missed', 'quiet') END AS verdict
+FROM {_scores_with_contents(SERIES)} settled
+     LEFT JOIN {_scores_with_contents(LIVE_SERIES)} live USING (asset_id, ts)"""

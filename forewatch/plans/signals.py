@@ -1,16 +1,20 @@
 """Jobs on the sensor signals themselves: filters, faults, outliers and how the sensors relate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forewatch.functions.clock import HOUR
+from forewatch.functions.scores import is_alert
+from forewatch.ml import failure_modes
 from forewatch.ml.isolation import flag_most_unusual
 from forewatch.operators.long_range import trailing_means
+from forewatch.operators.offsets import level_shifts, remove_shifts
 from forewatch.operators.runs import fault_runs
 from forewatch.operators.sensors import lag_correlations, onset_profile, zscore_outliers
-from forewatch.operators.series import clean_rows
+from forewatch.operators.series import clean_rows, intake
 from forewatch.operators.signals import decayed_sums
-from forewatch.plans.common import asset_series
-from forewatch.sources.scratch import keeps_only_result
+from forewatch.plans.common import Output, asset_series, clears_scratch, stored_model
+from forewatch.sources.scratch import keeps_only_result, materialize
 from forewatch.sources.tables import READINGS, SENSORS, read_table
 
 # The sensor that the others follow.
@@ -55,3 +59,43 @@ def isolation_forest_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     series = clean_rows(read_table(spark, data_dir, "readings"), READINGS)
     readings = series.select("reading_id", "asset_id", "ts", *SENSORS)
     return flag_most_unusual(readings, SENSORS, "reading_id").drop(*SENSORS)
+
+
+@clears_scratch
+def sensor_offset_correction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the changing feed with each sensor's lasting change of level taken out.
+
+    A recalibrated sensor would otherwise look to a model like an incident that never comes. The
+    incident flag stays as it was sent, and every shift is reported with its time and size.
+    """
+    readings = read_table(spark, data_dir, "drifting_readings")
+    series = intake(readings.withColumn("sent_flag", F.col("incident")), READINGS)
+    offsets, flag = [f"{name}__offset" for name in SENSORS], F.col("sent_flag").alias("incident")
+    with series.cached():
+        shifts = materialize(level_shifts(series))
+        corrected = remove_shifts(series.rows(), READINGS, shifts)
+        table = corrected.select("asset_id", "ts", *SENSORS, *offsets, flag)
+        return Output(spark, out_dir).publish("corrected_series", table, {"shifts": shifts})
+
+
+@clears_scratch
+def failure_mode_discovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_modes: int = 3
+) -> DataFrame:
+    """Group the changing feed's incidents into kinds, by the sensors' slopes before them.
+
+    Reports each kind's size, slopes and share that the stored model warned of, and its daily count.
+    """
+    series = intake(read_table(spark, data_dir, "drifting_readings"), READINGS)
+    columns = ["asset_id", "ts", *failure_modes.slope_names(READINGS)]
+    warned = is_alert(stored_model(spark, data_dir).probability()).alias("warned")
+    onsets = materialize(failure_modes.lead_ups(series).select(*columns, warned))
+    modes = failure_modes.with_failure_modes(onsets, READINGS, n_modes)
+    reports = {
+        "mode_profiles": failure_modes.mode_profiles(modes, READINGS),
+        "daily_onsets": failure_modes.daily_onsets(modes, READINGS),
+    }
+    table = modes.select(*columns, "failure_mode", "distance", "warned")
+    return Output(spark, out_dir).publish("failure_modes", table, reports)

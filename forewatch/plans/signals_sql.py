@@ -1,6 +1,6 @@
 """What the jobs in `signals` return, in DuckDB SQL."""
 
-from forewatch.plans.common_sql import SENSOR_VALUES, SERIES, each
+from forewatch.plans.common_sql import SENSOR_VALUES, SERIES, each, series_of
 
 RECURSIVE_FILTER = f"""
 WITH RECURSIVE {SERIES.replace(" AS (", " AS MATERIALIZED (", 1)},
@@ -63,3 +63,31 @@ judged AS (
     QUALIFY count(value) OVER baseline >= 20
         AND min(value) OVER baseline < max(value) OVER baseline)
 SELECT *, (value - baseline_mean) / baseline_std AS zscore FROM judged WHERE abs(zscore) > 4"""
+
+SENSOR_OFFSET_CORRECTION = f"""
+WITH {series_of("drifting_readings")}, {SENSOR_VALUES},
+calm AS (
+    SELECT * FROM sensor_values
+    QUALIFY value IS NOT NULL AND 0 = max(incident) OVER (
+        PARTITION BY asset_id, sensor ORDER BY ts ROWS BETWEEN CURRENT ROW AND 50 FOLLOWING)),
+cuts AS (
+    SELECT asset_id, sensor, ts, avg(value) OVER later - avg(value) OVER earlier AS shift,
+           count(*) OVER earlier AS n_earlier, count(*) OVER later AS n_later,
+           (n_earlier * var_pop(value) OVER earlier + n_later * var_pop(value) OVER later)
+               / (n_earlier + n_later) AS unexplained,
+           count(DISTINCT value) OVER (PARTITION BY asset_id, sensor) AS n_distinct
+    FROM calm
+    WINDOW own AS (PARTITION BY asset_id, sensor ORDER BY ts),
+           earlier AS (own ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           later AS (own ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+shifts AS (
+    SELECT asset_id, sensor, ts AS since, shift FROM cuts WHERE least(n_earlier, n_later) >= 30
+    QUALIFY row_number() OVER (PARTITION BY asset_id, sensor ORDER BY unexplained, ts) = 1
+        AND n_distinct > 1 AND abs(shift) > sqrt(unexplained)),
+offsets AS (
+    SELECT reading_id,
+           {each("coalesce(max(shift) FILTER (sensor = '$' AND ts >= since), 0) AS $__offset")}
+    FROM series LEFT JOIN shifts USING (asset_id) GROUP BY reading_id)
+SELECT asset_id, ts, {each("$ - $__offset AS $")}, {each("$__offset")}, sent.incident
+FROM series JOIN offsets USING (reading_id)
+     JOIN (SELECT DISTINCT reading_id, incident FROM drifting_readings) sent USING (reading_id)"""

@@ -4,6 +4,7 @@ from forewatch.plans.common_sql import (
     CONTRIBUTIONS,
     FEATURE_COLUMNS,
     FINITE_SENSORS,
+    LIVE_SERIES,
     OUTCOMES,
     SCORED,
     SENSOR_VALUES,
@@ -17,12 +18,6 @@ from forewatch.plans.common_sql import (
 
 _ON_TIME = series_of("(SELECT * FROM readings WHERE received_at <= ts + INTERVAL 1 HOUR)")
 
-_ACCEPTED = series_of("""(
-    SELECT * FROM (SELECT DISTINCT * FROM readings)
-    QUALIFY ts > coalesce(max(ts) OVER (PARTITION BY asset_id ORDER BY reading_id
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                          '-infinity'))""")
-
 STREAM_SERIES_INGEST = f"""
 SELECT DISTINCT reading_id,
        CASE WHEN ts IS NULL THEN 'no_ts' WHEN received_at > ts + INTERVAL 1 HOUR THEN 'late'
@@ -47,11 +42,11 @@ SELECT asset_id, sensor, date_trunc('hour', ts) - to_hours(back) AS period_start
 FROM sensor_values, range(8) hours_back(back) WHERE value IS NOT NULL GROUP BY ALL"""
 
 STREAM_SCORING_ALERTS = f"""
-WITH {_ACCEPTED}, {windows_of()}, {CONTRIBUTIONS}
+WITH {LIVE_SERIES}, {windows_of()}, {CONTRIBUTIONS}
 SELECT reading_id, asset_id, ts, score, (score >= 0.5)::INT AS alert FROM model_scores"""
 
 STREAM_HORIZON_LABELS = f"""
-WITH {_ACCEPTED}, {windows_of()}
+WITH {LIVE_SERIES}, {windows_of()}
 SELECT w.asset_id, window_idx, w.ts, label, closing.reading_id AS closed_by
 FROM windows w JOIN series closing ON closing.asset_id = w.asset_id AND closing.pos = w.pos + 10"""
 

@@ -99,6 +99,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
             (6, None, None, None, None, 1),
             (7, "broken", math.nan, math.nan, 1, None),
         ],
+        "drifting_readings": _drifting_readings(random.Random(seed)),
     }
     for name, rows in tables.items():
         write_table(folder, name, dice.sample(rows, len(rows)))
@@ -122,6 +123,21 @@ def _numbered_with_copies(dice: random.Random, rows: list[tuple]) -> list[tuple]
     return numbered + dice.sample(numbered, 25) + [numbered[len(numbered) // 2]] * 200
 
 
+def _drifting_readings(dice: random.Random) -> list[tuple]:
+    """Levels that move much, hardly or never, in series around the shortest that can be cut."""
+    start = datetime(2024, 3, 9, 23)
+    rows = [(1, None, 1.0, 2.0, 3.0, 4.0, 1, start)]
+    for asset, length in {1: 700, 2: 260, 3: 62, 4: 59, 5: 1}.items():
+        for n in range(length):
+            time, moved, phase = start + n * MINUTE, n >= length / 2, n % 170
+            for _ in range(2 if dice.random() < 0.04 else 1):
+                a = _value(dice, 5 * moved + 0.3 * max(phase - 140, 0))
+                c, d = _value(dice, 1e5 - 9 * moved), None if asset == 2 else _value(dice)
+                flag = dice.choice([1, 2] if phase > 164 else [0] * 20 + [None, -1])
+                rows.append((asset, time, a, 0.1, c, d, flag, time + _delay(dice)))
+    return _numbered_with_copies(dice, rows)
+
+
 def _readings(dice: random.Random) -> list[tuple]:
     rows = [(asset, None, 1.0, 2.0, 3.0, 4.0, 1, datetime(2024, 3, 4)) for asset in (1, 1, 7)]
     for asset, (start, length, step) in SERIES.items():
