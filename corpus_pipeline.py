@@ -13,6 +13,7 @@ from forewatch.llm.language import fit_languages, identify_language
 from forewatch.llm.mixing import mix_sources, repeat_documents
 from forewatch.llm.packing import pack_texts
 from forewatch.llm.secret_scan import fit_secret_forest, scan_secrets, starter_findings
+from forewatch.llm.support.batches import restores_batch_size
 from forewatch.llm.tables import read_corpus_table
 from forewatch.sources.scratch import keeps_only_result, materialize
 
@@ -85,6 +86,7 @@ STAGES = [
 ]
 
 
+@restores_batch_size
 @keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each reads what the one before it stored."""

@@ -14,6 +14,7 @@ from forewatch.llm.packing import count_tokens, pack_batches
 from forewatch.llm.quality import fit_quality_rules, judge_quality
 from forewatch.llm.search import top_inner_products
 from forewatch.llm.secret_scan import fit_secret_forest, scan_secrets, starter_findings
+from forewatch.llm.support.batches import restores_batch_size
 from forewatch.llm.tables import read_corpus_table
 from forewatch.llm.toxicity import detect_toxicity, fit_toxicity
 from forewatch.sources.scratch import keeps_only_result
@@ -21,6 +22,8 @@ from forewatch.sources.scratch import keeps_only_result
 SOURCE_WEIGHTS = cyclic_weights(1, 2, 3)
 
 
+@restores_batch_size
+@keeps_only_result
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and language spans, learned from three quarters of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -30,6 +33,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@restores_batch_size
+@keeps_only_result
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, learned from four fifths of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -39,11 +44,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.score", predicted, "found.spans")
 
 
+@restores_batch_size
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and slot of every sequence of every document."""
     return pack_batches(read_corpus_table(spark, data_dir, "documents"), count_tokens("text"))
 
 
+@restores_batch_size
 @keeps_only_result
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a class model of four fifths of the corpus."""
@@ -55,8 +62,9 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@restores_batch_size
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and link count. Links share nine tenths of the three-word shingles."""
+    """Each document's group and one of its links, which share 90% of the three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard_components(docs, shingle_words=3, threshold=0.9)
 

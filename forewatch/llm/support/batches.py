@@ -1,6 +1,7 @@
 """Handling Arrow batches of texts inside tasks, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -71,6 +72,21 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def restores_batch_size(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose result is stored: lift the limit on Arrow batches that it set, if it did."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        was_unset = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            if was_unset:
+                spark.conf.unset(BATCH_BYTES_SETTING)
+
+    return run
+
+
 def split_tokens(texts: pa.Array) -> Tokens:
     """Lower-case A to Z and split at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
