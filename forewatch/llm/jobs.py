@@ -96,7 +96,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(findings: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(F.col(findings).label)), ",")
 
-    return scanned.withColumn("base", F.filter("findings", lambda finding: finding.exact)).select(
+    def is_base(finding: Column) -> Column:
+        return finding.label.isin([phrase.label for phrase in PHRASES])
+
+    return scanned.withColumn("base", F.filter("findings", is_base)).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),

@@ -1,7 +1,7 @@
 """Weighing the templates' words by their rarity in the corpus, and indexing the rarest."""
 
 import math
-import re
+import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewatch.llm.licenses.templates import NOTICES, PHRASES, Template
-from forewatch.llm.support.expressions import matches, or_empty
+from forewatch.llm.support.expressions import constant, or_empty
 
-# A word is a run of digits, small ASCII letters and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by all ASCII characters but letters and digits. Translating these to spaces and
+# splitting there is several times faster than a pattern.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
 
 TEMPLATES_TYPE = (
     "array<struct<label:string, exact:boolean, slack:int, needed:long, total:long, "
@@ -24,15 +26,19 @@ POSTINGS_TYPE = "map<string, array<struct<template:int, offset:int>>>"
 
 @dataclass(frozen=True)
 class LicenseIndex:
-    """Weighted templates, and for each anchor word the templates and offsets where it stands."""
+    """Weighted templates, and for each anchor word the templates and offsets where it stands.
+
+    A match holds two anchors, and so one of the `leads`: a template's anchors but its commonest.
+    """
 
     templates: list[dict]
     postings: dict[str, list[dict]]
+    leads: list[str]
 
 
 def license_words(text: Column | str) -> Column:
-    """The words of a text, in lower case; none for null."""
-    return matches(F.lower(or_empty(text)), WORD)
+    """The words of a text, with A to Z in lower case; none for null."""
+    return F.array_remove(F.split(F.translate(or_empty(text), *_FOLDING), " "), "")
 
 
 def build_license_index(
@@ -55,7 +61,7 @@ def build_license_index(
     vocabulary = sorted({word for words in wordings for word in words})
     weights = _weights(docs.select(license_words(text_column).alias("words")), vocabulary)
 
-    entries, postings = [], defaultdict(list)
+    entries, postings, leads = [], defaultdict(list), set()
     for number, (template, words) in enumerate(zip(templates, wordings, strict=True)):
         exact, by_place = not template.key_phrases, [weights[word] for word in words]
         total = sum(by_place)
@@ -71,18 +77,20 @@ def build_license_index(
                 "key_phrases": [f" {' '.join(_words(phrase))} " for phrase in template.key_phrases],
             }
         )
-        for offset in _anchors(by_place, needed):
+        anchors = _anchors(by_place, needed)
+        leads.update(words[offset] for offset in anchors[:-1])
+        for offset in anchors:
             postings[words[offset]].append({"template": number, "offset": offset})
-    return LicenseIndex(entries, dict(postings))
+    return LicenseIndex(entries, dict(postings), sorted(leads))
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.lower())
+    return list(filter(None, text.translate(str.maketrans(*_FOLDING)).split(" ")))
 
 
 def _weights(texts: DataFrame, vocabulary: Sequence[str]) -> Mapping[str, int]:
     """Smoothed IDF in thousandths. The empty word stands for the document itself."""
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
+    present = F.array_intersect("words", constant(vocabulary, "array<string>"))
     listed = texts.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = defaultdict(int, listed.groupBy("word").count().collect())
     return {w: round(1000 * (1 + math.log((counts[""] + 1) / (counts[w] + 1)))) for w in vocabulary}

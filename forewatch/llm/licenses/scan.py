@@ -1,5 +1,7 @@
 """Matching templates within each row, by built-in functions and without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,30 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: the id, `n_words` and the `findings`, in the order of their places.
 
-    Every anchor word in the text votes for where each of its templates would start. Where two votes
-    agree, the template's words are weighed and its key phrases must stand there. A finding has the
-    `first_word` (from 0), the `label`, whether its template is `exact`, and as `score` the share of
-    the template's weight that was found. Every place of an exact template is a finding of its own.
+    Every anchor word in the text votes for where each of its templates would start. At every start
+    on which two votes agree, the key phrases must stand and the template's words are weighed. That
+    finds just what trying every template at every place would. A finding has the `first_word` (from
+    0), the `label`, whether its template is `exact`, and as `score` the share of the template's
+    weight that was found. Every place of an exact template is a finding of its own. Of matches that
+    place one notice slightly apart, the heaviest counts, then the best aligned, then the first.
 
     A null or empty text has no words and no findings. Rows are scanned each by itself, even if
-    their ids are null or repeat, and texts of any length are read whole.
+    their ids are null or repeat, and texts of any length are read whole. Other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), license_words(text_column).alias("words"))
     words, templates = F.col("words"), constant(index.templates, TEMPLATES_TYPE)
 
     def findings(known: Column) -> Column:
-        agreed = bind(_votes(words, index), lambda votes: _agreeing(votes, known))
-        checked = F.transform(agreed, lambda vote: _checked(words, vote, known[vote.template]))
+        agreed = bind(_votes(words, index), lambda votes: _agreed_starts(votes, known))
+        checked = F.transform(agreed, lambda place: _checked(words, place, known[place.template]))
         return bind(F.array_compact(checked), lambda found: _reported(found, known))
 
+    has_lead = F.arrays_overlap(words, constant(index.leads, "array<string>"))
     return texts.select(
         F.col("id").alias(id_column),
         F.size(words).cast("long").alias("n_words"),
-        bind(templates, findings).alias("findings"),
+        F.when(has_lead, bind(templates, findings)).otherwise(F.array()).alias("findings"),
     )
 
 
@@ -54,53 +60,69 @@ def _votes(words: Column, index: LicenseIndex) -> Column:
     return F.sort_array(F.flatten(F.array_compact(F.transform(words, implied))))
 
 
-def _near(earlier: Column, later: Column, templates: Column) -> Column:
-    """Whether two places of one template can belong to the same match."""
-    close = later.start - earlier.start <= 2 * templates[earlier.template].slack
-    return earlier.template.eqNullSafe(later.template) & close
+def _agreed_starts(votes: Column, templates: Column) -> Column:
+    """Each `template` and `start` within the slack of two votes, once and in ascending order."""
 
+    def with_previous(vote: Column, n: Column) -> Column:
+        slack = templates[vote.template].slack
 
-def _agreeing(votes: Column, templates: Column) -> Column:
-    def seconded(vote: Column, n: Column) -> Column:
-        before, after = F.get(votes, n - 1), F.get(votes, n + 1)
-        return _near(before, vote, templates) | _near(vote, after, templates)
+        def reach(back: int) -> Column:
+            earlier = F.get(votes, n - back)
+            return F.when(earlier.template == vote.template, earlier.start + slack)
 
-    return F.filter(
-        votes, lambda vote, n: ~vote.eqNullSafe(F.get(votes, n - 1)) & seconded(vote, n)
-    )
+        # What the vote before the previous one reaches has been listed already.
+        first, last = F.greatest(vote.start - slack, reach(2) + 1), reach(1)
+        starts = F.when(first <= last, F.sequence(first, last))
+        return F.transform(starts, lambda start: vote.withField("start", start))
 
+    return F.flatten(F.array_compact(F.transform(votes, with_previous)))
 
-def _checked(words: Column, vote: Column, template: Column) -> Column:
-    """The vote with its `score` if the template matches there, else null."""
+
+def _checked(words: Column, place: Column, template: Column) -> Column:
+    """The place with its `merit` if the template matches there, else null."""
 
     def around(offset: Column | int, length: Column | int) -> Column:
-        low = F.greatest(vote.start + offset - template.slack, F.lit(0))
-        high = F.greatest(vote.start + offset + length + template.slack, low)
+        low = F.greatest(place.start + offset - template.slack, F.lit(0))
+        high = F.greatest(place.start + offset + length + template.slack, low)
         return F.slice(words, low + 1, high - low)
 
-    def found_weight(term: Column, offset: Column) -> Column:
-        return F.when(F.array_contains(around(offset, 1), term.word), term.weight).otherwise(0)
+    def weight_of(is_found: Callable[[Column, Column], Column]) -> Column:
+        def counted(term: Column, offset: Column) -> Column:
+            return F.when(is_found(term.word, offset), term.weight).otherwise(0)
+
+        return array_total(F.transform(template.terms, counted))
 
     def verdict(weight: Column) -> Column:
-        passage = F.concat_ws(" ", F.lit(""), around(0, F.size(template.terms)), F.lit(""))
-        intact = F.forall(template.key_phrases, lambda phrase: passage.contains(phrase))
-        scored = vote.withField("score", weight / template.total)
-        return F.when((weight >= template.needed) & intact, scored)
+        aligned = weight_of(lambda word, offset: F.get(words, place.start + offset) == word)
+        merit = F.struct(weight.alias("weight"), aligned, -place.start)
+        return F.when(weight >= template.needed, place.withField("merit", merit))
 
-    return bind(array_total(F.transform(template.terms, found_weight)), verdict)
+    passage = F.concat_ws(" ", F.lit(""), around(0, F.size(template.terms)), F.lit(""))
+    intact = F.forall(template.key_phrases, lambda phrase: passage.contains(phrase))
+    nearby = weight_of(lambda word, offset: F.array_contains(around(offset, 1), word))
+    return F.when(intact, bind(nearby, verdict))
 
 
 def _reported(matches: Column, templates: Column) -> Column:
     """The matches as findings, with one for those that place the same notice slightly apart."""
 
+    def is_best(match: Column, n: Column) -> Column:
+        reach = 2 * templates[match.template].slack
+
+        def beats(rival: Column) -> Column:
+            near = (rival.template == match.template) & (F.abs(rival.start - match.start) <= reach)
+            return near & (rival.merit > match.merit)
+
+        rivals = F.slice(matches, F.greatest(n - reach, F.lit(0)) + 1, 2 * reach + 1)
+        return ~F.exists(rivals, beats)
+
     def finding(match: Column) -> Column:
         template = templates[match.template]
         return F.struct(
             F.greatest(match.start, F.lit(0)).cast("long").alias("first_word"),
             template.label.alias("label"),
             template.exact.alias("exact"),
-            match.score.alias("score"),
+            (match.merit.weight / template.total).alias("score"),
         )
 
-    distinct = F.filter(matches, lambda match, n: ~_near(F.get(matches, n - 1), match, templates))
-    return F.sort_array(F.transform(distinct, finding))
+    return F.sort_array(F.transform(F.filter(matches, is_best), finding))

@@ -42,10 +42,33 @@ _CREATIVE_COMMONS_TERMS = {
     "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-# The standard notices and telling sentences of common licences, under their SPDX names.
+# The names by which licences are cited, under their SPDX identifiers.
+_TITLES = {
+    "mit": ("MIT License", "MIT Licence"),
+    "apache-2.0": ("Apache License Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "bsd-2-clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "bsd-3-clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "isc": ("ISC License",),
+    "mpl-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License 2.0"),
+    "epl-2.0": ("Eclipse Public License v 2.0", "Eclipse Public License 2.0"),
+    "bsl-1.0": ("Boost Software License",),
+    "unlicense": ("The Unlicense",),
+    "zlib": ("zlib License",),
+    "cc0-1.0": ("Creative Commons Zero",),
+    **{
+        label: (f"{name} {version}", f"{name} {version.replace('version ', 'v')}")
+        for label, (name, version) in _GNU_LICENSES.items()
+    },
+}
+_TAG = "SPDX-License-Identifier"
+
+# The tags, titles, standard notices and telling sentences of common licences.
 NOTICES = (
-    Template("mit", "under the MIT License", ("MIT License",)),
+    # A tag need not be exact, so that it also finds the second licence of "A OR B".
+    *(Template(label, f"{_TAG}: {label}", (_TAG, label)) for label in _TITLES),
+    *(Template(label, title) for label, titles in _TITLES.items() for title in titles),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -101,8 +124,10 @@ NOTICES = (
         for wording in _GNU_WORDINGS
     ),
     *(
-        Template(f"cc-{short}-4.0", name, (name,))
+        Template(f"cc-{short}-{version}", f"{name} {version}")
         for short, terms in _CREATIVE_COMMONS_TERMS.items()
-        for name in (f"CC {short} 4.0", f"Creative Commons {terms} 4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for spelled in [terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")]
+        for name in (f"CC {short}", f"Creative Commons {spelled}")
     ),
 )

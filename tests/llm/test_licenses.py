@@ -1,4 +1,4 @@
-"""Licence notices: exact phrases against a plain search, and reworded notices by hand."""
+"""Licence notices: against trying every template at every place, and by hand."""
 
 import random
 import re
@@ -6,7 +6,7 @@ import re
 import pytest
 
 from forewatch.llm.licenses import NOTICES, PHRASES, Template, build_license_index, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, prose, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, identified, in_order, prose, words_of
 
 
 def scan(spark, texts):
@@ -15,18 +15,81 @@ def scan(spark, texts):
 
 
 def notices(row):
-    return {finding.label for finding in row.findings if not finding.exact}
+    return {finding.label for finding in row.findings} - {phrase.label for phrase in PHRASES}
+
+
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))
+
+
+def tried_everywhere(words, template):
+    """The findings of one of an index's templates, without anchors or votes."""
+    terms, slack, merits = template["terms"], template["slack"], {}
+
+    def around(start, length, slack):
+        return words[max(start - slack, 0) : max(start + length + slack, 0)]
+
+    def weight(start, slack):
+        found = (t for n, t in enumerate(terms, start) if t["word"] in around(n, 1, slack))
+        return sum(term["weight"] for term in found)
+
+    for start in range(-len(terms) - slack, len(words) + slack):
+        passage = f" {' '.join(around(start, len(terms), slack))} "
+        intact = all(phrase in passage for phrase in template["key_phrases"])
+        if intact and weight(start, slack) >= template["needed"]:
+            merits[start] = weight(start, slack), weight(start, 0), -start
+    return [
+        (max(start, 0), template["label"], template["exact"], merit[0] / template["total"])
+        for start, merit in merits.items()
+        if merit == max(m for other, m in merits.items() if abs(other - start) <= 2 * slack)
+    ]
+
+
+def test_the_index_finds_what_trying_every_place_does(spark):
+    dice = random.Random(2)
+    wordings = [plain_words(notice.text) for notice in NOTICES if notice.key_phrases]
+    wordings += [plain_words(notice.text) for notice in dice.sample(NOTICES, 20)]
+
+    def edited():
+        words = list(dice.choice(wordings))
+        for _ in range(dice.randint(0, 4)):
+            at, added = dice.randrange(len(words) + 1), dice.choice([["and", "x", "so"], *wordings])
+            words[at : at + dice.randint(0, 2)] = dice.choices(added, k=dice.randint(0, 5))
+        return " ".join(words)
+
+    texts = [" ".join(edited() for _ in range(dice.randint(1, 3))) for _ in range(250)]
+    docs = documents(spark, texts)
+    index = build_license_index(docs)
+    found = [list(map(tuple, row.findings)) for row in in_order(scan_licenses(docs, index))]
+    for words, findings in zip(map(plain_words, texts), found, strict=True):
+        assert findings == sorted(f for t in index.templates for f in tried_everywhere(words, t))
+    assert sum(score < 1 for findings in found for *_, score in findings) > 15
+
+
+def test_tags_and_titles(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "SPDX-License-Identifier: GPL-2.0-only OR MIT": {"gpl-2.0", "mit"},
+        "MIT License": {"mit"},
+        "Apache License\n  Version 2.0, January 2004": {"apache-2.0"},
+        "Creative Commons Attribution-ShareAlike 3.0": {"cc-by-sa-3.0"},
+        "GNU Lesser General Public License v3.0": {"lgpl-3.0"},
+        "SPDX-License-Identifier: Proprietary": set(),
+        "She studied at MIT and lost her driving license": set(),
+    }
+    assert list(map(notices, scan(spark, cases))) == list(cases.values())
 
 
 def test_every_place_of_a_phrase_is_found(spark):
     dice = random.Random(0)
     bits = ["CC", "by", "all rights", "Reserved", "general_public", "LICENSE", "byé", "lİcense"]
-    texts = ODD_TEXTS + [
+    texts = [*ODD_TEXTS, f"{LONG_TEXT} CC\x00by"] + [
         "".join(dice.choice(bits) + dice.choice(" -\n.\u00a0") for _ in range(25))
         for _ in range(200)
     ]
     for text, row in zip(texts, scan(spark, texts), strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))
+        words = plain_words(text)
         expected = [
             (start, label)
             for start in range(len(words))
@@ -54,7 +117,7 @@ def test_rewording_is_allowed_but_key_phrases_are_mandatory(spark):
     rows = scan(spark, [reworded, last, forbidden, older, "mit der license"])
     assert list(map(notices, rows)) == [{"bsd"}, {"mit"}, set(), set(), set()]
     assert [0.7 <= finding.score < 1 for finding in rows[0].findings] == [True]
-    assert [tuple(finding) for finding in rows[1].findings] == [(30_000, "mit", False, 1)]
+    assert [tuple(finding) for finding in rows[1].findings] == [(30_002, "mit", True, 1)]
 
 
 def test_odd_rows_and_empty_tables(spark):
