@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forewatch.llm.support.expressions import or_empty
 from forewatch.operators.joins import join_on_keys
-from forewatch.operators.lookups import look_up, salted_join
+from forewatch.operators.lookups import look_up
 from forewatch.sources.scratch import keeps_only_result, materialize
 
 # What tells documents apart even if ids repeat, and the two halves of a line's 128-bit hash.
@@ -47,9 +47,8 @@ def drop_common_lines(
     own_text = or_empty(F.col("row")[text_column])
     dropped = _dropped_places(_hashed_lines(rows, own_text, min_length), min_documents)
     if (dropped.agg(F.sum(F.size("places"))).first()[0] or 0) <= broadcast_lines:
-        marked = join_on_keys(rows, F.broadcast(dropped), _DOCUMENT, "left")
-    else:
-        marked = salted_join(rows, dropped, _DOCUMENT, "left")
+        dropped = F.broadcast(dropped)
+    marked = join_on_keys(rows, dropped, _DOCUMENT, "left")
 
     lines, places = F.col("lines"), F.col("places")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
