@@ -29,7 +29,7 @@ def spark():
 
 def standard_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
@@ -43,6 +43,11 @@ def medium_tables():
     return standard_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return standard_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
