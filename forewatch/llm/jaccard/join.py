@@ -28,24 +28,26 @@ def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    count_links: bool = True,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     chunk_documents: int = 400,
 ) -> DataFrame:
-    """One row per input row: the id, `n_shingles`, `component_id` and, if counted, `n_links`.
+    """One row per input row: the id, `n_shingles`, `component_id` and one of its links.
 
     Words are split at ASCII white space, with A to Z in lower case. Two documents link if the
     Jaccard index of their shingle sets reaches `threshold`; nothing is sampled or estimated.
-    `component_id` is the smallest id that links reach, and `n_links` the number of linked rows.
+    `component_id` is the smallest id that links reach, and `representative_id` the smallest with
+    the very same set. `linked_id` represents another set that links with this one, if any does.
 
     A text of fewer words than a shingle is one shingle. A null text or one without words has none
-    and links with nothing. Repeated rows are separate documents. A row with a null id takes part,
-    but gives its id to a component only if no member has another.
+    and links with nothing. Texts of any length are compared whole. Repeated rows are separate
+    documents. A row with a null id takes part, but gives its id to a component only if no member
+    has another. Other columns are ignored whatever their names, and an empty table gives no rows.
 
-    Counting links has to decide every pair within a group of near copies, in tiles of about
-    `chunk_documents` a side. Without `count_links`, members that are already connected are not
-    compared, so even a huge group costs time in proportion to its size.
+    Members that are already connected are not compared, so even a huge group of near copies costs
+    in proportion to its size. `count_links` adds `n_links`, the number of linked rows. That has to
+    decide every pair within such a group, in tiles of about `chunk_documents` a side.
     """
     similarity = Similarity(shingle_words, threshold)
     texts = docs.select(_key(id_column, text_column), F.col(text_column).alias("text"))
@@ -54,6 +56,8 @@ def jaccard_components(
         F.col("key.id").alias(id_column),
         "n_shingles",
         F.col("first.id").alias("component_id"),
+        F.col("representative.id").alias("representative_id"),
+        F.col("linked.id").alias("linked_id"),
         *(["n_links"] if count_links else []),
     )
 
@@ -96,40 +100,46 @@ def _key(id_column: str, text_column: str) -> Column:
 def _group(
     texts: DataFrame, similarity: Similarity, count_links: bool, chunk_documents: int
 ) -> DataFrame:
-    """Each row's `key`, `n_shingles`, the `first` key of its component, and `n_links`."""
+    """Each row's `key`, `n_shingles`, `n_links`, and keys `first`, `representative`, `linked`."""
     documents = materialize(rare_prefixes(texts, similarity))
     worded = documents.where(F.col("n_shingles") > 0)
     nodes = _distinct_sets(worded)
     seats = assign_chunks(_block_members(nodes), chunk_documents)
     partners = all_open_pairs() if count_links else neighbouring_chunks()
     found = search_tiles(texts, seats, partners, similarity, count_links)
-    labels = connected_components(found.drop("n_links"))
+    labels = connected_components(found.select("node", "other"))
     if not count_links and not (rest := _unfinished(seats, labels)).isEmpty():
         seats = assign_chunks(rest, chunk_documents)
         found = found.union(search_tiles(texts, seats, all_open_pairs(), similarity, False))
-        labels = connected_components(found.drop("n_links"))
+        labels = connected_components(found.select("node", "other"))
 
-    linked = materialize(labels.join(nodes.select("node", "key"), "node"))
-    firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
-    named = salted_join(linked.drop("key"), firsts, ["component"])
-    links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    connected = materialize(labels.join(nodes.select("node", "key"), "node"))
+    firsts = connected.groupBy("component").agg(F.min("key").alias("first"))
+    named = salted_join(connected.drop("key"), firsts, ["component"])
+    links = found.groupBy("node").agg(
+        F.sum("n_links").alias("n_links"), F.min("linked").alias("linked")
+    )
     by_set = nodes.join(named, "node", "left").join(links, "node", "left").select(
         "fingerprint",
         F.coalesce("first", "key").alias("first"),
+        F.col("key").alias("representative"),
+        "linked",
         (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
     )
     grouped = salted_join(worded, by_set, ["fingerprint"])
     wordless = documents.where(F.col("n_shingles") == 0)
-    alone = wordless.withColumns({"first": F.col("key"), "n_links": F.lit(0)})
-    columns = ["key", "n_shingles", "first", *(["n_links"] if count_links else [])]
+    itself = dict.fromkeys(("first", "representative"), F.col("key"))
+    alone = wordless.withColumns(itself | {"linked": F.lit(None), "n_links": F.lit(0)})
+    columns = ["key", "n_shingles", *itself, "linked", *(["n_links"] if count_links else [])]
     return grouped.select(columns).union(alone.select(columns))
 
 
 def _distinct_sets(documents: DataFrame) -> DataFrame:
     """One numbered `node` for all `copies` of a set, under the first of their keys."""
     shared = (F.first(name).alias(name) for name in ("n_shingles", "prefix"))
+    longest = F.max("n_bytes").alias("n_bytes")
     sets = documents.groupBy("fingerprint").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), *shared
+        F.min("key").alias("key"), F.count("*").alias("copies"), longest, *shared
     )
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -138,13 +148,16 @@ def _block_members(nodes: DataFrame) -> DataFrame:
     """Put all nodes that have a prefix token into the block of the first of them.
 
     Similar nodes thus meet in a block, yet a node is in few blocks, as its tokens agree on them.
+    A node stays away if even the token's smallest holder is too large for it. That keeps out the
+    crowds of texts that are alike but each too much edited to link.
     """
-    postings = nodes.select("node", F.explode("prefix").alias("token"))
-    lists = postings.groupBy("token").agg(F.min("node").alias("block"), F.max("node").alias("last"))
+    postings = nodes.select("node", "n_shingles", F.inline("prefix"))
+    ends = F.min("node").alias("block"), F.max("node").alias("last")
+    lists = postings.groupBy("token").agg(*ends, F.min("n_shingles").alias("smallest"))
     shared = lists.where(F.col("block") != F.col("last"))
-    listed = salted_join(postings, shared, ["token"])
+    listed = salted_join(postings, shared, ["token"]).where("smallest <= largest_partner")
     blocks = listed.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    described = blocks.join(nodes.select("node", "key", "copies", "n_shingles"), "node")
+    described = blocks.join(nodes.drop("fingerprint", "prefix"), "node")
     members = described.select("*", F.posexplode("blocks").alias("place", "block"))
     added = {"earlier_blocks": F.slice("blocks", 1, F.col("place")), "settled": F.lit(False)}
     return materialize(members.withColumns(added).drop("blocks", "place"))

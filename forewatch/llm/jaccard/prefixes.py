@@ -2,20 +2,20 @@
 
 Two similar sets share a shingle among the rarest few of each. Knowing which those are takes the
 frequency of every shingle in the corpus. To keep that exchange small, a batch of documents asks
-each shard once per distinct shingle, in packed arrays, and gets one byte back. A shingle that a
-third of all documents hold thus costs its shard one entry per batch.
+once per distinct shingle, in packed arrays, and gets one byte back. A shingle that a third of all
+documents hold thus costs one entry per batch, and a batch sends a bounded number of messages.
 
 Here a shingle goes by a short hash, its token. Shingles that share a token only look more frequent
 than they are, which can add candidates but never lose one.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from forewatch.llm.jaccard.shingles import Similarity
 from forewatch.llm.support.batches import (
     MEGABYTE,
-    as_bytes,
+    Batches,
     lists_by_owner,
     map_texts,
+    packed,
     pieces,
     place_in_run,
     ranges,
-    run_starts,
+    run_bounds,
     structs,
+    unpacked,
 )
+from forewatch.llm.support.tallies import MESSAGE, Shards, key_columns, keys_of, reply_with_sums
 from forewatch.operators.chunks import shuffle_partitions
 
 # The amount of text whose shingles one batch holds, and one shard counts.
@@ -41,94 +44,79 @@ _RARITY_STEPS_PER_DOUBLING = 4
 
 
 def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row of `key` and `text`: `key`, `n_shingles`, `fingerprint` and `prefix`.
+    """For each row of `key` and `text`: `key`, `n_shingles`, `n_bytes`, `fingerprint`, `prefix`.
 
     Equal sets have equal fingerprints. The prefix lists the tokens of the rarest shingles, without
     those that no other document has. It is empty for most documents, which rules them out.
+    If a `token` is the first that two sets share, only those after it can add to their overlap, so
+    each comes with the size of the `largest_partner` that it can lead to.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), 4 * shuffle_partitions(texts.sparkSession))
+    shards = Shards.at_least(n_shards, lambda tokens: tokens >> 16)
     key_type = texts.schema["key"].dataType.simpleString()
-    document = f"key {key_type}, n_shingles long, fingerprint string"
-    message = (
-        "shard long, batch long, tokens binary, n_holders binary, frequencies binary, "
-        f"holders binary, documents array<struct<{document}>>"
-    )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answer(questions)
+    document = f"key {key_type}, n_shingles long, n_bytes long, fingerprint string"
+    question = f"{MESSAGE}, holders binary, documents array<struct<{document}>>"
 
     def choose(answers: pa.Table) -> pa.Table:
         return _choose_prefixes(similarity, answers)
 
     # A retried task must form the same batches, so it must see its rows in the same order.
     ordered = texts.sortWithinPartitions("key")
-    asked = map_texts(ordered, partial(_ask, similarity, n_shards), message)
-    answered = asked.groupBy("shard").applyInArrow(answer, message)
-    return answered.groupBy("batch").applyInArrow(choose, f"{document}, prefix array<long>")
+    asked = map_texts(ordered, partial(_ask, similarity, shards), question)
+    answered = reply_with_sums(asked, shards, _answer, f"{question}, frequencies binary")
+    prefix = "prefix array<struct<token:long, largest_partner:long>>"
+    return answered.groupBy("sender").applyInArrow(choose, f"{document}, {prefix}")
 
 
-def _ask(
-    similarity: Similarity, n_shards: int, rows: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One message per batch and shard. One of them also carries who holds which of the tokens."""
+def _ask(similarity: Similarity, shards: Shards, rows: Batches) -> Batches:
+    """A batch's messages, and an empty one that carries its documents and who holds which token."""
     batches = (some[piece] for some in rows for piece in pieces(some["text"], _BATCH_BYTES))
     for number, batch in zip(count(TaskContext.get().partitionId() << 32), batches):
         sets = similarity.sets(batch["text"])
         sizes = np.array([len(shingles) for shingles in sets])
-        fingerprints = pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string())
-        documents = structs(key=batch["key"], n_shingles=sizes, fingerprint=fingerprints)
-
+        documents = structs(
+            key=batch["key"],
+            n_shingles=sizes,
+            n_bytes=pc.binary_length(batch["text"]).cast(pa.int64()),
+            fingerprint=pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string()),
+        )
         holder = np.repeat(np.arange(len(sets), dtype=np.uint64), sizes)
         postings = np.sort(np.concatenate(sets) >> 16 << 16 | holder)
-        first = np.flatnonzero(run_starts(postings >> 16))
-        shard_of = ((postings[first] >> 32) * n_shards >> 32).view(np.int64)
-        carrier = xxhash.xxh3_64_intdigest(str(number)) % n_shards
-        shards = np.union1d(shard_of[run_starts(shard_of)], [carrier])
-        cuts = np.append(np.searchsorted(shard_of, shards), len(first))
-        carries = np.where(shards == carrier, 0, 1)
-        yield pa.record_batch(
-            {
-                "shard": shards,
-                "batch": np.full(len(shards), number),
-                "tokens": _packed((postings[first] >> 16).astype(np.uint32), cuts),
-                "n_holders": _packed(np.diff(first, append=len(postings)).astype(np.uint16), cuts),
-                "frequencies": pa.nulls(len(shards), pa.binary()),
-                "holders": pa.array([postings.astype(np.uint16).tobytes(), b""]).take(carries),
-                "documents": lists_by_owner(documents, np.zeros(len(sets)), 2).take(carries),
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
+        bounds = run_bounds(postings >> 16)
+        questions = shards.messages(number, postings[bounds[:-1]] >> 16, np.diff(bounds))
+        carrier = {
+            "sender": [number],
+            "shard": [xxhash.xxh3_64_intdigest(str(number)) % shards.fan_out],
+            "holders": [postings.astype(np.uint16).tobytes()],
+            "documents": lists_by_owner(documents, np.zeros(len(sets)), 1),
+        }
+        both = map(pa.table, (questions, carrier))
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+
+def _answer(questions: pa.Table, n_holders: np.ndarray) -> pa.Table:
     """Give every token its frequency on a log scale, 0 for one holder; drop those tokens."""
-    tokens, cuts = _unpacked(questions["tokens"], np.uint32)
-    n_holders, _ = _unpacked(questions["n_holders"], np.uint16)
-    by_token = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
-    order, group = by_token.astype(np.uint32), np.cumsum(run_starts(by_token >> 32)) - 1
-    frequencies = np.empty(len(tokens), np.uint8)
-    scaled = np.log2(np.bincount(group, n_holders[order])) * _RARITY_STEPS_PER_DOUBLING
-    frequencies[order] = scaled.astype(np.uint8)[group]
-
+    tokens, cuts = keys_of(questions)
+    frequencies = (np.log2(n_holders) * _RARITY_STEPS_PER_DOUBLING).astype(np.uint8)
     shared = np.flatnonzero(frequencies)
-    columns = dict(zip(questions.column_names, questions.columns, strict=True))
-    columns["tokens"] = _packed(tokens[shared], np.searchsorted(shared, cuts))
-    columns["frequencies"] = _packed(frequencies, cuts)
-    return pa.table(columns)
+    kept = {name: questions[name] for name in ("sender", "shard", "counts", "holders", "documents")}
+    returned = key_columns(tokens[shared], np.searchsorted(shared, cuts))
+    return pa.table(kept | returned | {"frequencies": packed(frequencies, cuts)})
 
 
 def _choose_prefixes(similarity: Similarity, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
     documents = pa.Table.from_struct_array(answers["documents"].combine_chunks().flatten())
-    holders, _ = _unpacked(answers["holders"], np.uint16)
-    frequencies, _ = _unpacked(answers["frequencies"], np.uint8)
-    n_holders = _unpacked(answers["n_holders"], np.uint16)[0].astype(int)
-    tokens, cuts = _unpacked(answers["tokens"], np.uint32)
-    tokens = np.repeat(answers["shard"].to_numpy(), np.diff(cuts)) << 32 | tokens
+    holders, _ = unpacked(answers["holders"], np.uint16)
+    frequencies, _ = unpacked(answers["frequencies"], np.uint8)
+    n_holders, _ = unpacked(answers["counts"], np.int64)
+    tokens = keys_of(answers)[0].view(np.int64)
 
     starts, shared = np.cumsum(n_holders) - n_holders, frequencies > 0
     n_unique = np.bincount(holders[starts[~shared]], minlength=len(documents))
-    n_wanted = similarity.prefix_length(documents["n_shingles"].to_numpy()) - n_unique
+    sizes = documents["n_shingles"].to_numpy()
+    n_wanted = similarity.prefix_length(sizes) - n_unique
     holder = holders[ranges(starts[shared], n_holders[shared])]
     entry = np.repeat(np.arange(len(tokens)), n_holders[shared])[n_wanted[holder] > 0]
     holder = holder[n_wanted[holder] > 0]
@@ -136,15 +124,8 @@ def _choose_prefixes(similarity: Similarity, answers: pa.Table) -> pa.Table:
     order = np.lexsort((tokens[entry], frequencies[shared][entry], holder))
     holder, token = holder[order], tokens[entry[order]]
     chosen = place_in_run(holder) < n_wanted[holder]
-    prefixes = lists_by_owner(pa.array(token[chosen]), holder[chosen], len(documents))
-    return documents.append_column("prefix", prefixes)
-
-
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.array([values[start:stop].tobytes() for start, stop in pairwise(cuts)], pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    parts = as_bytes(column.combine_chunks())
-    values = np.frombuffer(b"".join(parts), kind)
-    return values, np.cumsum([0, *map(len, parts)]) // values.itemsize
+    holder, token = holder[chosen], token[chosen]
+    remaining = (sizes - n_unique)[holder] - place_in_run(holder)
+    largest = similarity.largest_partner(sizes[holder], remaining)
+    listed = structs(token=token, largest_partner=largest)
+    return documents.append_column("prefix", lists_by_owner(listed, holder, len(documents)))

@@ -47,6 +47,11 @@ class Similarity:
         top, bottom = self._ratio()
         return -(-top * (size + other_sizes) // (top + bottom))
 
+    def largest_partner(self, sizes: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        """The size of the largest set that can be similar by so many common shingles."""
+        top, bottom = self._ratio()
+        return overlaps * (top + bottom) // top - sizes
+
     def prefix_length(self, sizes: np.ndarray) -> np.ndarray:
         """So many first shingles, in any common order, always include one of a similar set's."""
         top, bottom = self._ratio()

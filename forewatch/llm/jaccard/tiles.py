@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +18,15 @@ from forewatch.operators.chunks import shuffle_partitions
 from forewatch.operators.lookups import broadcast_if_few, salted_join
 from forewatch.sources.scratch import materialize
 
-# In a chunk, a short document takes as much room as one of so many shingles.
+# In a chunk, a short document takes as much room as one of so many shingles, and so many bytes of
+# a long but repetitive text take the room of one shingle.
 _LEAST_ROOM = 1_000
+_BYTES_PER_SHINGLE = 16
 
 
 def assign_chunks(members: DataFrame, chunk_documents: int) -> DataFrame:
     """Add `chunk`, `n_open` and `n_chunks`: the chunks of `settled` members come last."""
-    room = F.greatest(F.col("n_shingles"), F.lit(_LEAST_ROOM))
+    room = F.greatest("n_shingles", F.col("n_bytes") / _BYTES_PER_SHINGLE, F.lit(_LEAST_ROOM))
 
     def chunks_for(chosen: Column) -> Column:
         needed = F.ceil(F.sum(F.when(chosen, room)) / (_LEAST_ROOM * chunk_documents))
@@ -55,13 +58,16 @@ def neighbouring_chunks() -> Column:
 def search_tiles(
     texts: DataFrame, seats: DataFrame, partners: Column, similarity: Similarity, count_links: bool
 ) -> DataFrame:
-    """Rows of `node`, `other` (a node that it is connected to) and `n_links` found in one tile."""
+    """What each tile found for each `node` that has a link in it.
+
+    That is an `other` node to which it is connected, its `n_links`, and the least `linked` key.
+    """
     seat = F.struct("block", "earlier_blocks", "chunk", partners.alias("partners"))
     by_node = seats.groupBy("key", "node", "copies").agg(F.collect_list(seat).alias("seats"))
     digests = seats.select(F.col("key.digest").alias("digest"))
     wanted = texts.join(broadcast_if_few(digests), texts.key.digest == digests.digest, "semi")
     seated = wanted.dropDuplicates(["key"]).join(by_node, "key")
-    rows = seated.select("node", "copies", "text", F.inline("seats"))
+    rows = seated.select("key", "node", "copies", "text", F.inline("seats"))
     rows = rows.withColumn("partner", F.explode("partners"))
     tile = {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
     rows = rows.withColumns(tile).drop("partner", "partners")
@@ -71,10 +77,9 @@ def search_tiles(
 
     # Searching a tile costs far more than its bytes suggest, so the task count is fixed.
     tiles = rows.repartition(shuffle_partitions(texts.sparkSession), "block", *tile)
-    found = tiles.groupBy("block", *tile).applyInArrow(
-        search, "node long, other long, n_links long"
-    )
-    return materialize(found)
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"node long, other long, n_links long, linked {key_type}"
+    return materialize(tiles.groupBy("block", *tile).applyInArrow(search, schema))
 
 
 def _search_tile(members: pa.Table, similarity: Similarity, count_links: bool) -> pa.Table:
@@ -91,6 +96,10 @@ def _search_tile(members: pa.Table, similarity: Similarity, count_links: bool) -
         for block in blocks:
             also_in[block][member] = True
 
+    keys = members["key"].combine_chunks()
+    keys = pa.StructArray.from_arrays(keys.flatten(), keys.type.names)
+    by_key = pc.sort_indices(keys, [(name, "ascending") for name in keys.type.names]).to_numpy()
+    rank, least_linked = np.argsort(by_key), np.full(len(nodes), len(nodes))
     root, n_links = np.arange(len(nodes)), np.zeros(len(nodes), int)
     for query in np.flatnonzero(reach).tolist():
         others = slice(reach[query])
@@ -103,7 +112,10 @@ def _search_tile(members: pa.Table, similarity: Similarity, count_links: bool) -
         if len(linked):
             n_links[query] += copies[linked].sum()
             n_links[linked] += copies[query]
+            least_linked[query] = rank[linked].min()
+            least_linked[linked] = np.minimum(least_linked[linked], rank[query])
             joins = np.bincount(root[linked], minlength=len(nodes)) > 0
             root[query] = root[joins[root]] = root[linked].min()
     found = np.flatnonzero(n_links)
-    return pa.table({"node": nodes[found], "other": nodes[root[found]], "n_links": n_links[found]})
+    connected = {"node": nodes[found], "other": nodes[root[found]], "n_links": n_links[found]}
+    return pa.table(connected | {"linked": keys.take(by_key[least_linked[found]])})

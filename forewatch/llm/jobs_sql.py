@@ -30,6 +30,7 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, train_tokens
 """
 
+# In a very large group the job may name another of a document's links than the smallest.
 SIMILAR_DOCUMENT_GROUPS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS words FROM documents
@@ -42,19 +43,22 @@ WITH RECURSIVE texts AS (
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (
-    SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+    SELECT a.doc_id, b.doc_id AS other, 2 * count(*) = a.size + b.size AS is_equal
+    FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
 ), reached AS (
     SELECT doc_id, doc_id AS member FROM sets
     UNION
     SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = member
-), degrees AS (
-    SELECT doc_id, count(*) AS n_links FROM links WHERE doc_id <> other GROUP BY doc_id
+), nearest AS (
+    SELECT doc_id, min(other) FILTER (is_equal) AS equal_id,
+           min(other) FILTER (NOT is_equal) AS linked_id
+    FROM links GROUP BY doc_id
 )
-SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(member) AS component_id,
-       coalesce(any_value(n_links), 0) AS n_links
-FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
+SELECT doc_id, len(shingles) AS n_shingles, min(member) AS component_id,
+       coalesce(equal_id, doc_id) AS representative_id, linked_id
+FROM sets JOIN reached USING (doc_id) LEFT JOIN nearest USING (doc_id) GROUP BY ALL
 """
 
 TEXT_COUNTS = f"""

@@ -23,6 +23,7 @@ from forewatch.sources.scratch import materialize
 MAX_FAN_OUT = 4_096
 # The halves of the keys travel apart, because the upper ones repeat and then compress well.
 MESSAGE = "sender long, shard long, high binary, low binary, counts binary"
+_ADDRESS_AND_KEYS = ["sender", "shard", "high", "low"]
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def reply_with_sums(
 
     def to_relay(received: pa.Table, sums: np.ndarray) -> pa.Table:
         _, cuts = unpacked(received["counts"], np.int64)
-        return received.drop_columns("counts").append_column("counts", packed(sums, cuts))
+        return received.select(_ADDRESS_AND_KEYS).append_column("counts", packed(sums, cuts))
 
     def to_senders(received: pa.Table, answers: pa.Table) -> pa.Table:
         keys, sums = _added_up(answers)
@@ -137,7 +138,7 @@ def _relayed(messages: DataFrame, shards: Shards, level: int) -> DataFrame:
         relay = received["relay"][0].as_py()
         return pa.table(shards.messages(relay, *_added_up(received), level + 1))
 
-    plain = messages.select("sender", "shard", "high", "low", "counts")
+    plain = messages.select(*_ADDRESS_AND_KEYS, "counts")
     return _by_relay(plain, shards, level).applyInArrow(forward, MESSAGE)
 
 

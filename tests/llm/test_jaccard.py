@@ -9,16 +9,21 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from forewatch.llm.jaccard import drop_near_duplicates, jaccard_components
+from forewatch.llm.jaccard import drop_near_duplicates, jaccard_components, join
 from forewatch.llm.jaccard.components import connected_components
 from forewatch.llm.jaccard.divide_skip import InvertedIndex, merge_skip
+from forewatch.llm.jaccard.prefixes import rare_prefixes
+from forewatch.llm.jaccard.shingles import Similarity
+from forewatch.llm.jaccard.tiles import search_tiles
+from forewatch.llm.support import tallies
 from forewatch.sources.literal import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, prose, words_of
 
 
 def all_pairs_result(rows, width, threshold):
-    """Each row's id, number of shingles, component id and number of links."""
+    """Each row's id, number of shingles, component, representative, partners and link count."""
     sets = []
     for words in (words_of(text) for _, text in rows):
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
@@ -29,10 +34,15 @@ def all_pairs_result(rows, width, threshold):
     np.fill_diagonal(linked, True)
     reached = np.linalg.matrix_power(linked, len(rows))
     ids = np.array([number for number, _ in rows])
-    smallest = [
-        min((n for n in ids[members] if n is not None), default=None) for members in reached
-    ]
-    return list(zip(ids, map(len, sets), smallest, linked.sum(axis=1) - 1))
+
+    def smallest(members):
+        return min((n for n in ids[members] if n is not None), default=None)
+
+    equal = linked & np.array([[a == b for b in sets] for a in sets])
+    representatives = np.array(list(map(smallest, equal)))
+    partners = [frozenset(representatives[others]) for others in linked & ~equal]
+    groups = map(smallest, reached), representatives
+    return list(zip(ids, map(len, sets), *groups, partners, linked.sum(axis=1) - 1))
 
 
 @pytest.fixture(scope="module")
@@ -90,11 +100,42 @@ def test_the_join_matches_all_pairs(spark, rows, width, threshold, count_links,
     docs = identified(spark, rows)
     found = jaccard_components(
         docs, width, float(threshold), count_links, chunk_documents=chunk_documents
-    )
+    ).collect()
     expected = all_pairs_result(rows, width, Fraction(threshold))
-    assert Counter(map(tuple, found.collect())) == Counter(
-        row[: 3 + count_links] for row in expected
+    assert Counter(row[:4] + row[5:] for row in found) == Counter(
+        row[:4] + row[5 : 5 + count_links] for row in expected
     )
+    partners = {row[:4]: row[4] or {None} for row in expected}
+    assert all(row.linked_id in partners[row[:4]] for row in found)
+
+
+def test_relayed_frequencies_give_the_same_prefixes(spark, rows, monkeypatch):
+    texts = documents(spark, [text for _, text in rows]).selectExpr("doc_id AS key", "text")
+    direct = sorted(rare_prefixes(texts, Similarity(3, 0.9)).collect())
+    monkeypatch.setattr(tallies, "MAX_FAN_OUT", 4)
+    assert sorted(rare_prefixes(texts, Similarity(3, 0.9)).collect()) == direct
+    assert any(row.prefix for row in direct)
+
+
+def test_four_times_the_near_copies_send_four_times_the_texts(spark, monkeypatch):
+    words, sent = prose(random.Random(3), 200).split(), []
+
+    def counted(texts, seats, partners, *others):
+        sent[-1] += seats.agg(F.sum(F.size(partners))).first()[0]
+        return search_tiles(texts, seats, partners, *others)
+
+    def edited(number):
+        """Even ones all link; odd ones are alike too, but just miss the threshold."""
+        n_own = 15 if number % 2 else 1
+        return " ".join(words[:-n_own] + [f"{number}-{n}" for n in range(n_own)])
+
+    monkeypatch.setattr(join, "search_tiles", counted)
+    for size in (600, 2_400):
+        sent.append(0)
+        docs = documents(spark, map(edited, range(size)))
+        found = in_order(jaccard_components(docs, 3, 0.9, chunk_documents=10))
+        assert [row.component_id for row in found] == [n * (n % 2) for n in range(size)]
+    assert sent[0] <= 3 * 300 and sent[1] < 4.2 * sent[0]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
