@@ -12,7 +12,7 @@ from forewatch.llm.class_lm import fit_class_model, score_texts
 from forewatch.llm.class_lm.exchange import exchange_gains, log_likelihood
 from forewatch.llm.class_lm.model import UNKNOWN_MASS
 from forewatch.llm.support import tallies
-from tests.llm.corpus import ODD_TEXTS, documents, identified, in_order, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, identified, in_order, words_of
 
 ROLES = [["the", "a", "one"], ["cat", "dog", "hen", "fox"], ["runs", "sits", "eats"]]
 
@@ -58,7 +58,8 @@ def test_words_of_different_roles_get_different_classes(model):
 
 @pytest.mark.parametrize("broadcast_words", [0, 1_000], ids=["joined", "broadcast"])
 def test_scores_match_direct_counting(spark, model, training, broadcast_words):
-    texts = [*ODD_TEXTS, "The cat runs a dog sits", "runs cat the sits dog a", "new words only"]
+    texts = [*ODD_TEXTS, LONG_TEXT]
+    texts += ["The cat runs a dog sits", "runs cat the sits dog a", "new words only"]
     found = in_order(score_texts(documents(spark, texts), model, broadcast_words))
 
     counts = Counter(token for text in training for token in [*words_of(text), ""])

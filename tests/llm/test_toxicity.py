@@ -56,7 +56,7 @@ def test_held_out_documents_are_told_apart(spark, model):
 
 
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
-    long_text = prose(random.Random(2), 20_000)
+    long_text = prose(random.Random(2), 500_000)
     clean, toxic = detect(spark, model, [long_text, f"{long_text} GROBNIK!"])
     assert clean.score < 0.5 <= toxic.score
     assert [span.start for span in toxic.spans] == [len(long_text) + 1]
