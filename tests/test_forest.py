@@ -69,6 +69,16 @@ def test_the_smallest_leaf_is_five_rows_at_any_size(spark):
     assert fits == [(5, 50_000)]
 
 
+def test_finer_bins_resolve_what_coarse_ones_blur(spark):
+    stripes = spark.range(1_500).selectExpr("double(id) AS x", "int(id div 50 % 2) AS label")
+
+    def accuracy(max_bins):
+        forest = BalancedForest(["x"], ForestSettings(n_trees=3, max_bins=max_bins)).fit(stripes)
+        return forest.transform(stripes).where("prediction = label").count() / 1_500
+
+    assert accuracy(4) < 0.6 and accuracy(128) > 0.9
+
+
 def test_the_training_bound_draws_from_all_rows(spark):
     rows = spark.range(20_000)
     drawn = [number for (number,) in tuples(at_most(rows, 400, F.xxhash64("id")))]
