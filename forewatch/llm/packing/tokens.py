@@ -21,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLOCKWISE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 # The first UTF-8 bytes of the white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Larger pieces repeat more words, but a piece takes about thirty times its size in memory.
+_PIECE_BYTES = 2 * MEGABYTE
 
 
 def read_encoding(
@@ -50,13 +52,13 @@ def count_tokens(text: Column | str, vocabulary_file: str | None = None) -> Colu
     The vocabulary travels with the job, so only the calling process needs the file.
     """
     encoding = read_encoding(vocabulary_file)
-    return text_function(lambda texts: _count(encoding, texts), "long", 8 * MEGABYTE)(text)
+    return text_function(lambda texts: _count(encoding, texts), "long", _PIECE_BYTES)(text)
 
 
 def encode_tokens(text: Column | str, vocabulary_file: str | None = None) -> Column:
     """The tokens that `count_tokens` counts, followed by `END_OF_TEXT`."""
     encoding = read_encoding(vocabulary_file)
-    return text_function(lambda texts: _encode(encoding, texts), "array<int>", 8 * MEGABYTE)(text)
+    return text_function(lambda texts: _encode(encoding, texts), "array<int>", _PIECE_BYTES)(text)
 
 
 def _count(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
