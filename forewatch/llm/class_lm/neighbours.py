@@ -26,7 +26,7 @@ SIDES = ("following", "preceding")
 _LISTS = "unit int, " + ", ".join(f"{side} struct<slots:binary, counts:binary>" for side in SIDES)
 # How many bigrams a task adds up before it sends them, and how many a shard gets at most.
 _POOLED_BIGRAMS = 1 << 22
-_SHARD_BIGRAMS = 1 << 20
+_SHARD_BIGRAMS = 1 << 19
 
 
 class Surroundings(NamedTuple):

@@ -35,11 +35,11 @@ from forewatch.llm.support.batches import (
     structs,
     unpacked,
 )
-from forewatch.llm.support.tallies import MESSAGE, Shards, key_columns, keys_of, reply_with_sums
+from forewatch.llm.support.tallies import MESSAGE, Shards, reply_with_sums
 from forewatch.operators.chunks import shuffle_partitions
 
 # The amount of text whose shingles one batch holds, and one shard counts.
-_BATCH_BYTES = _SHARD_BYTES = 8 * MEGABYTE
+_BATCH_BYTES = _SHARD_BYTES = 4 * MEGABYTE
 _RARITY_STEPS_PER_DOUBLING = 4
 
 
@@ -53,18 +53,21 @@ def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), 4 * shuffle_partitions(texts.sparkSession))
-    shards = Shards.at_least(n_shards, lambda tokens: tokens >> 16)
+    # A batch's counts fit in 16 bits. A relay's may not, but any common order of tokens is right.
+    narrow = {"high_type": np.uint16, "count_type": np.uint16}
+    shards = Shards.at_least(n_shards, lambda tokens: tokens >> 16, **narrow)
     key_type = texts.schema["key"].dataType.simpleString()
     document = f"key {key_type}, n_shingles long, n_bytes long, fingerprint string"
     question = f"{MESSAGE}, holders binary, documents array<struct<{document}>>"
 
     def choose(answers: pa.Table) -> pa.Table:
-        return _choose_prefixes(similarity, answers)
+        return _choose_prefixes(similarity, shards, answers)
 
     # A retried task must form the same batches, so it must see its rows in the same order.
     ordered = texts.sortWithinPartitions("key")
     asked = map_texts(ordered, partial(_ask, similarity, shards), question)
-    answered = reply_with_sums(asked, shards, _answer, f"{question}, frequencies binary")
+    answer = f"{question}, frequencies binary"
+    answered = reply_with_sums(asked, shards, partial(_answer, shards), answer)
     prefix = "prefix array<struct<token:long, largest_partner:long>>"
     return answered.groupBy("sender").applyInArrow(choose, f"{document}, {prefix}")
 
@@ -95,23 +98,23 @@ def _ask(similarity: Similarity, shards: Shards, rows: Batches) -> Batches:
         yield from pa.concat_tables(both, promote_options="default").to_batches()
 
 
-def _answer(questions: pa.Table, n_holders: np.ndarray) -> pa.Table:
+def _answer(shards: Shards, questions: pa.Table, n_holders: np.ndarray) -> pa.Table:
     """Give every token its frequency on a log scale, 0 for one holder; drop those tokens."""
-    tokens, cuts = keys_of(questions)
+    tokens, cuts = shards.keys_of(questions)
     frequencies = (np.log2(n_holders) * _RARITY_STEPS_PER_DOUBLING).astype(np.uint8)
     shared = np.flatnonzero(frequencies)
     kept = {name: questions[name] for name in ("sender", "shard", "counts", "holders", "documents")}
-    returned = key_columns(tokens[shared], np.searchsorted(shared, cuts))
+    returned = shards.key_columns(tokens[shared], np.searchsorted(shared, cuts))
     return pa.table(kept | returned | {"frequencies": packed(frequencies, cuts)})
 
 
-def _choose_prefixes(similarity: Similarity, answers: pa.Table) -> pa.Table:
+def _choose_prefixes(similarity: Similarity, shards: Shards, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
     documents = pa.Table.from_struct_array(answers["documents"].combine_chunks().flatten())
     holders, _ = unpacked(answers["holders"], np.uint16)
     frequencies, _ = unpacked(answers["frequencies"], np.uint8)
-    n_holders, _ = unpacked(answers["counts"], np.int64)
-    tokens = keys_of(answers)[0].view(np.int64)
+    n_holders = shards.counts_of(answers)
+    tokens = shards.keys_of(answers)[0].view(np.int64)
 
     starts, shared = np.cumsum(n_holders) - n_holders, frequencies > 0
     n_unique = np.bincount(holders[starts[~shared]], minlength=len(documents))

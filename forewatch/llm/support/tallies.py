@@ -25,34 +25,61 @@ MAX_FAN_OUT = 4_096
 MESSAGE = "sender long, shard long, high binary, low binary, counts binary"
 _ADDRESS_AND_KEYS = ["sender", "shard", "high", "low"]
 
+Position = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shards:
-    """`fan_out ** levels` equal ranges of `position`, which spreads keys evenly over 32 bits."""
+    """`fan_out ** levels` equal ranges of `position`, which spreads keys evenly over 32 bits.
+
+    Messages hold the upper halves of keys as `high_type`, and counts as `count_type`. A count that
+    is sent stops at the largest value of that type.
+    """
 
-    position: Callable[[np.ndarray], np.ndarray]
+    position: Position
     fan_out: int
     levels: int
+    high_type: type = np.uint32
+    count_type: type = np.int64
 
     @classmethod
-    def at_least(cls, count: int, position: Callable[[np.ndarray], np.ndarray]) -> Self:
+    def at_least(cls, count: int, position: Position, **types: type) -> Self:
         """So many shards, reached in as few levels as possible."""
         levels = 1
         while MAX_FAN_OUT**levels < count:
             levels += 1
-        return cls(position, min(math.ceil(count ** (1 / levels)), MAX_FAN_OUT), levels)
+        return cls(position, min(math.ceil(count ** (1 / levels)), MAX_FAN_OUT), levels, **types)
 
     def messages(
         self, sender: int, keys: np.ndarray, counts: np.ndarray, level: int = 1
     ) -> pa.RecordBatch:
         """One `MESSAGE` for each shard that the keys fall into, in the order of the shards."""
         shard = (self.position(keys) * self.fan_out**level >> 32).view(np.int64)
-        order = np.argsort((shard % self.fan_out).astype(np.uint16), kind="stable")
-        shard = shard[order]
+        if (shard[1:] < shard[:-1]).any():
+            order = np.argsort((shard % self.fan_out).astype(np.uint16), kind="stable")
+            shard, keys, counts = shard[order], keys[order], counts[order]
         cuts = run_bounds(shard)
         address = {"sender": np.full(len(cuts) - 1, sender), "shard": shard[cuts[:-1]]}
-        content = {"counts": packed(counts[order].astype(np.int64), cuts)}
-        return pa.record_batch(address | key_columns(keys[order], cuts) | content)
+        content = self.key_columns(keys, cuts) | {"counts": self.count_column(counts, cuts)}
+        return pa.record_batch(address | content)
+
+    def key_columns(self, keys: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+        """The columns in which messages hold the keys from each cut to the next."""
+        high, low = (keys >> 32).astype(self.high_type), keys.astype(np.uint32)
+        return {"high": packed(high, cuts), "low": packed(low, cuts)}
+
+    def keys_of(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The reverse of `key_columns`."""
+        high, cuts = unpacked(messages["high"], self.high_type)
+        return pair_keys(high, unpacked(messages["low"], np.uint32)[0]), cuts
+
+    def count_column(self, counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The column in which messages hold the counts."""
+        return packed(counts.clip(max=np.iinfo(self.count_type).max).astype(self.count_type), cuts)
+
+    def counts_of(self, messages: pa.Table) -> np.ndarray:
+        """The reverse of `count_column`."""
+        return unpacked(messages["counts"], self.count_type)[0].astype(np.int64, copy=False)
 
 
 def add_up(
@@ -66,7 +93,7 @@ def add_up(
         messages = _relayed(messages, shards, level)
 
     def on_shard(received: pa.Table) -> pa.Table:
-        return pa.table(finish(received["shard"][0].as_py(), *_added_up(received)))
+        return pa.table(finish(received["shard"][0].as_py(), *_added_up(received, shards)))
 
     return _grouped(messages, "shard").applyInArrow(on_shard, schema)
 
@@ -81,16 +108,16 @@ def reply_with_sums(
     """What `reply` makes of some whole messages and of the overall sum of each of their keys."""
     if level == shards.levels:
         return _grouped(messages, "shard").applyInArrow(
-            lambda received: reply(received, _sum_of_each(received)), schema
+            lambda received: reply(received, _sum_of_each(received, shards)), schema
         )
 
     def to_relay(received: pa.Table, sums: np.ndarray) -> pa.Table:
-        _, cuts = unpacked(received["counts"], np.int64)
-        return received.select(_ADDRESS_AND_KEYS).append_column("counts", packed(sums, cuts))
+        counts = shards.count_column(sums, shards.keys_of(received)[1])
+        return received.select(_ADDRESS_AND_KEYS).append_column("counts", counts)
 
     def to_senders(received: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, sums = _added_up(answers)
-        return reply(received, sums[np.searchsorted(keys, keys_of(received)[0])])
+        keys, sums = _added_up(answers, shards)
+        return reply(received, sums[np.searchsorted(keys, shards.keys_of(received)[0])])
 
     stored = materialize(messages)
     relayed = _relayed(stored, shards, level)
@@ -99,18 +126,6 @@ def reply_with_sums(
     return by_relay.applyInArrow(to_senders, schema)
 
 
-def key_columns(keys: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
-    """The columns in which messages hold the keys from each cut to the next."""
-    halves = {"high": keys >> 32, "low": keys}
-    return {name: packed(half.astype(np.uint32), cuts) for name, half in halves.items()}
-
-
-def keys_of(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of `key_columns`."""
-    (high, cuts), (low, _) = (unpacked(messages[name], np.uint32) for name in ("high", "low"))
-    return pair_keys(high, low), cuts
-
-
 def pair_keys(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """One key for each pair of numbers that are not negative and fit in 32 bits."""
     return high.astype(np.uint64) << 32 | low.astype(np.uint64)
@@ -122,8 +137,8 @@ def key_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grouped(messages: DataFrame, by: str) -> GroupedData:
-    # Packed entries cost more than their bytes suggest, so the task count is fixed.
-    return messages.repartition(shuffle_partitions(messages.sparkSession), by).groupBy(by)
+    # Unpacked, entries are far larger than in the shuffle, so the task count is fixed and high.
+    return messages.repartition(2 * shuffle_partitions(messages.sparkSession), by).groupBy(by)
 
 
 def _by_relay(messages: DataFrame, shards: Shards, level: int) -> GroupedData:
@@ -136,26 +151,26 @@ def _by_relay(messages: DataFrame, shards: Shards, level: int) -> GroupedData:
 def _relayed(messages: DataFrame, shards: Shards, level: int) -> DataFrame:
     def forward(received: pa.Table) -> pa.Table:
         relay = received["relay"][0].as_py()
-        return pa.table(shards.messages(relay, *_added_up(received), level + 1))
+        return pa.table(shards.messages(relay, *_added_up(received, shards), level + 1))
 
     plain = messages.select(*_ADDRESS_AND_KEYS, "counts")
     return _by_relay(plain, shards, level).applyInArrow(forward, MESSAGE)
 
 
-def _sorted_entries(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, counts = keys_of(messages)[0], unpacked(messages["counts"], np.int64)[0]
+def _sorted_entries(messages: pa.Table, shards: Shards) -> tuple[np.ndarray, ...]:
+    keys, counts = shards.keys_of(messages)[0], shards.counts_of(messages)
     order = np.argsort(keys)
     return order, keys[order], counts[order]
 
 
-def _added_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    _, keys, counts = _sorted_entries(messages)
+def _added_up(messages: pa.Table, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
+    _, keys, counts = _sorted_entries(messages, shards)
     first = np.flatnonzero(run_starts(keys))
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _sum_of_each(messages: pa.Table) -> np.ndarray:
-    order, keys, counts = _sorted_entries(messages)
+def _sum_of_each(messages: pa.Table, shards: Shards) -> np.ndarray:
+    order, keys, counts = _sorted_entries(messages, shards)
     bounds, sums = run_bounds(keys), np.empty_like(counts)
     sums[order] = np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds))
     return sums

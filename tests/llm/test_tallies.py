@@ -7,14 +7,7 @@ import pyarrow as pa
 import pytest
 
 from forewatch.llm.support.batches import packed, scramble, unpacked
-from forewatch.llm.support.tallies import (
-    MAX_FAN_OUT,
-    MESSAGE,
-    Shards,
-    add_up,
-    keys_of,
-    reply_with_sums,
-)
+from forewatch.llm.support.tallies import MAX_FAN_OUT, MESSAGE, Shards, add_up, reply_with_sums
 
 
 def test_packed_values_come_back_from_any_slice():
@@ -43,7 +36,7 @@ def test_sums_are_exact_at_the_shards_and_back_at_the_senders(spark, levels):
         return pa.record_batch({"key": keys.view(np.int64), "n": sums >> 40})
 
     def replied(received, sums):
-        return pa.table(listed(None, keys_of(received)[0], sums))
+        return pa.table(listed(None, shards.keys_of(received)[0], sums))
 
     assert sorted(add_up(messages, shards, listed, "key long, n long").collect()) == sorted(
         totals.items()
