@@ -12,9 +12,12 @@ from forewatch.functions.scores import (
     DEFAULT_THRESHOLDS,
     alert,
     check_thresholds,
+    is_probability,
     predicted_class,
     score_band,
 )
+from forewatch.operators.groups import for_each_option
+from forewatch.operators.ordered import Over, as_of, running_sum
 from forewatch.operators.ranking import roc_auc, rounded_roc_auc
 from forewatch.sources.scratch import materialize
 
@@ -148,6 +151,37 @@ def threshold_table(
     return rates.select(*keys, "threshold", "n_windows", *QUALITY_COLUMNS)
 
 
+def threshold_sweep(points: DataFrame, keys: Sequence[str], thresholds: DataFrame) -> DataFrame:
+    """The `threshold_table` for a table of any length, with one `threshold` in (0, 1] a row.
+
+    Thresholds and scores are sorted into one sequence, so the work grows with the sum of their
+    numbers and not with the product, and the thresholds stay distributed.
+    """
+    points, score = materialize(points), F.col("score")
+    positives, negatives = F.col("positives"), F.col("negatives")
+    groups = points.groupBy(*keys).agg(
+        total_of(positives).alias("all_positives"),
+        total_of(negatives).alias("all_negatives"),
+        rounded_roc_auc().alias("roc_auc"),
+    )
+    cuts = for_each_option(thresholds.select("threshold"), materialize(groups))
+    usable = points.where(is_probability(score))
+    caught = as_of(
+        cuts.withColumn("_descending", -F.col("threshold")),
+        usable.select(*keys, (-score).alias("_descending"), positives, negatives),
+        keys,
+        "_descending",
+        true_positives=running_sum(positives, Over.EARLIER),
+        false_positives=running_sum(negatives, Over.EARLIER),
+    )
+    silent = {
+        "false_negatives": F.col("all_positives") - F.col("true_positives"),
+        "true_negatives": F.col("all_negatives") - F.col("false_positives"),
+    }
+    rates = with_rates(caught.withColumns(silent))
+    return rates.select(*keys, "threshold", "n_windows", *QUALITY_COLUMNS)
+
+
 def chosen_and_compared(
     points: DataFrame, keys: Sequence[str], threshold: float
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from forewatch.functions.scores import DEFAULT_THRESHOLD
 from forewatch.operators.groups import for_each_option
-from forewatch.operators.metrics import threshold_table
+from forewatch.operators.metrics import threshold_sweep, threshold_table
+
+# Each threshold adds two sums to the aggregation, and Spark compiles no more than a hundred.
+_MAX_INLINE_THRESHOLDS = 40
 
 
 def is_share(name: str) -> Column:
@@ -18,11 +21,16 @@ def is_share(name: str) -> Column:
 def quality_by_policy(points: DataFrame, keys: Sequence[str], policies: DataFrame) -> DataFrame:
     """Alert quality at the threshold of each policy that has a usable one.
 
-    One aggregation judges all distinct thresholds; only its result meets the policies.
+    One aggregation judges the distinct thresholds if they are few, and else one sorted sweep.
+    Only the result meets the policies.
     """
     usable = policies.where(is_share("threshold")).select("policy_id", "threshold")
-    thresholds = [threshold for (threshold,) in usable.select("threshold").distinct().collect()]
-    quality = threshold_table(points, keys, thresholds or [DEFAULT_THRESHOLD])
+    thresholds = usable.select("threshold").distinct()
+    listed = [threshold for (threshold,) in thresholds.take(_MAX_INLINE_THRESHOLDS + 1)]
+    if len(listed) <= _MAX_INLINE_THRESHOLDS:
+        quality = threshold_table(points, keys, listed or [DEFAULT_THRESHOLD])
+    else:
+        quality = threshold_sweep(points, keys, thresholds)
     measures = ["precision", "recall", "f1", "roc_auc", "n_alerts", "n_positive"]
     return quality.join(usable, "threshold").select(*keys, "policy_id", "threshold", *measures)
 

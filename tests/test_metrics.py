@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from forewatch import alert_breakdown, operating_points, threshold_table
 from forewatch.functions.numeric import rounded_ratio
 from forewatch.functions.scores import alert, predicted_class
-from forewatch.operators.metrics import holdout_metrics, per_class_metrics
+from forewatch.operators.metrics import holdout_metrics, per_class_metrics, threshold_sweep
+from forewatch.operators.policies import quality_by_policy
 from forewatch.operators.ranking import accumulate
 from forewatch.sources.literal import small_table
 from tests.support import tuples
@@ -38,6 +39,29 @@ def test_without_positives_rates_are_zero_and_the_area_is_null(spark, rows):
     assert (row.n_windows, row.recall, row.miss_rate, row.roc_auc) == (len(rows), 0, 0, None)
 
 
+def test_a_sweep_equals_the_aggregation_with_ties_and_unusable_scores(spark, any_chunking):
+    points = operating_points(scored(spark, [*NEGATIVES, *POSITIVES, (1, 99.0), (0, -1.0)]))
+    thresholds = [0.05, 0.3, 0.4, 0.5, 0.5, 0.9, 1.0]
+    listed = small_table(spark, [(cut,) for cut in thresholds], "threshold double")
+    expected = threshold_table(points, [], thresholds)
+    assert tuples(threshold_sweep(points, [], listed)) == tuples(expected)
+
+
+def test_thousands_of_policies_are_each_judged_at_their_own_threshold(spark):
+    models = {"both": NEGATIVES + POSITIVES, None: NEGATIVES}
+    rows = [(model, *row) for model, own in models.items() for row in own]
+    log = small_table(spark, rows, "model string, label int, score double")
+    policy_id = F.col("id").alias("policy_id")
+    policies = spark.range(2_002).select(policy_id, (F.col("id") / 2_000).alias("threshold"))
+    judged = quality_by_policy(operating_points(log, ["model"]), ["model"], policies).collect()
+    assert len(judged) == 4_000
+    assert {(row.model, row.policy_id): (row.n_alerts, row.roc_auc) for row in judged} == {
+        (model, n): (sum(score >= n / 2_000 for _, score in own), 0.875 if model else None)
+        for model, own in models.items()
+        for n in range(1, 2_001)
+    }
+
+
 def test_class_measures_count_an_even_chance_as_negative(spark):
     summary = holdout_metrics(operating_points(scored(spark))).first()
     assert tuple(summary) == pytest.approx((0.875, 1, 1 / 2, 2 / 3, 4))
