@@ -36,16 +36,21 @@ def build_tree(vectors: np.ndarray, leaf_size: int, members: np.ndarray | None =
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Scores by query and vector. Those of integers are exact, and saturate at 64 bits."""
-    left, right = queries.astype(float), vectors.astype(float)
-    scores = left @ right.T
     if queries.dtype.kind == "f":
-        return scores
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0) < _EXACT_IN_DOUBLES:
-        return scores.astype(np.int64)
+        return queries @ vectors.T
+    left, right = queries.astype(float), vectors.astype(float)
+    if _fit_in_doubles(left, right):
+        return (left @ right.T).astype(np.int64)
     exact = queries.astype(object) @ vectors.astype(object).T
     return np.clip(exact, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
 
 
+def _fit_in_doubles(queries: np.ndarray, vectors: np.ndarray) -> bool:
+    """Whether these whole numbers are so small that no sum of their products is rounded."""
+    largest = np.abs(queries).sum(axis=1).max(initial=0) * np.abs(vectors).max(initial=0)
+    return largest < _EXACT_IN_DOUBLES
+
+
 class Search:
     """The best `k` vectors of each query: their numbers in `found` (-1: none) and their `scores`.
 
@@ -64,11 +69,15 @@ class Search:
 
     def run(self, vectors: np.ndarray, root: Ball) -> None:
         """Search the tree that was built over `vectors`."""
-        everyone = np.arange(len(self._queries))
+        everyone, points = np.arange(len(self._queries)), vectors.astype(float)
+        # Settled once for the whole tree, this spares every leaf a test and two conversions.
+        if _fit_in_doubles(self._directions, points):
+            vectors = points
         self._visit(vectors, root, everyone, self._bounds(root, everyone))
 
     def _bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
-        return self._directions[asking] @ ball.centre + self._norms[asking] * ball.radius
+        directions = self._directions.take(asking, axis=0)
+        return directions @ ball.centre + self._norms[asking] * ball.radius
 
     def _needed(self, asking: np.ndarray) -> np.ndarray:
         return np.maximum(self.scores[asking, -1], self._floor[asking])
@@ -91,14 +100,21 @@ class Search:
         self._visit(vectors, left, asking[~left_first], on_left[~left_first])
 
     def _scan(self, vectors: np.ndarray, members: np.ndarray, asking: np.ndarray) -> None:
-        scores = inner_products(self._queries[asking], vectors[members])
+        queries = self._directions if vectors.dtype.kind == "f" else self._queries
+        scores = inner_products(queries.take(asking, axis=0), vectors[members])
+        useful = scores >= self._needed(asking)[:, None]
+        improving = np.flatnonzero(useful.any(axis=1))
+        if not len(improving):
+            return
+        asking, scores = asking[improving], scores[improving].astype(self.scores.dtype)
         is_own = (self._own[0, asking, None] <= members) & (members < self._own[1, asking, None])
-        useful = (scores >= self._needed(asking)[:, None]) & ~is_own
-        improving = useful.any(axis=1)
-        asking, scores, useful = asking[improving], scores[improving], useful[improving]
+        useful = useful[improving] & ~is_own
+        # Few vectors of a leaf are of use to one query, so only those are sorted.
+        few = np.argsort(~useful, axis=1, kind="stable")[:, : useful.sum(axis=1).max()]
+        scores, useful = (np.take_along_axis(both, few, axis=1) for both in (scores, useful))
 
         scores = np.hstack([self.scores[asking], np.where(useful, scores, self._lowest)])
-        numbers = np.hstack([self.found[asking], np.where(useful, members, -1)])
+        numbers = np.hstack([self.found[asking], np.where(useful, members[few], -1)])
         best = np.lexsort((-numbers, scores))[:, : -self.found.shape[1] - 1 : -1]
         self.scores[asking] = np.take_along_axis(scores, best, axis=1)
         self.found[asking] = np.take_along_axis(numbers, best, axis=1)

@@ -76,3 +76,14 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
         return sum(len(call.args[0]) * len(call.args[1]) for call in scoring.call_args_list)
 
     assert pairs_scored(best - 1e-9) < pairs_scored(np.full(20, -np.inf)) < 0.15 * 20 * 4_000
+
+
+@pytest.mark.parametrize("offset", [0, 2**29], ids=["within_doubles", "beyond_doubles"])
+def test_integer_scores_are_exact_to_the_last_digit(offset):
+    points = np.random.default_rng(2).integers(-9, 10, (300, 6)) + offset
+    own = np.array([np.arange(30), np.arange(30) + 1])
+    search = ball_tree.Search(points[:30], own, np.full(30, -np.inf), 5)
+    search.run(points, ball_tree.build_tree(points, 16))
+    found = [(q, r + 1, search.found[q, r], search.scores[q, r]) for q, r in np.ndindex(30, 5)]
+    rows = list(enumerate(points.tolist()))
+    assert found == every_pair(rows[:30], rows, 5)
