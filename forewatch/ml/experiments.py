@@ -27,7 +27,6 @@ from forewatch.operators.splits import (
     training_count,
 )
 from forewatch.sources.literal import small_table
-from forewatch.sources.scratch import materialize
 
 # What a window is to a trial.
 _ROLES = _TRAINING, _TEST, _UNLABELLED = range(3)
@@ -40,38 +39,48 @@ class Trial(NamedTuple):
     test_parts: Collection[int]
     tags: Sequence[Any]
 
-    def sizes(self) -> Column:
-        """Aggregates the numbers of training, test and positive test windows."""
-        trains, tests = (F.col("_part").isin(*p) for p in (self.training.parts, self.test_parts))
-        positive = F.col(self.training.columns[-1]) == 1
-        return F.array(F.count_if(trains), F.count_if(tests), F.count_if(tests & positive))
+    @property
+    def test(self) -> Selection:
+        """The same columns of the test windows."""
+        return self.training._replace(parts=self.test_parts)
 
 
 def run_trials(
     windows: DataFrame, part: Column, trials: Sequence[Trial], tag_schema: str
 ) -> DataFrame:
     """Each trial's tags, window counts and test ROC-AUC; null if a side lacks a class."""
-    windows = materialize(windows.withColumn("_part", part))
-    areas = _test_areas(windows, trials)
-    sizes = windows.agg(*(trial.sizes() for trial in trials)).first()
+    columns = sorted({name for trial in trials for name in trial.training.columns})
+    with Blocks(windows, columns, part) as blocks:
+        sizes, areas = _sizes(blocks, trials), _test_areas(blocks, trials)
     rows = [(*trial.tags, *sizes[n], areas.get(n)) for n, trial in enumerate(trials)]
     schema = f"{tag_schema}, n_train bigint, n_test bigint, n_test_positive bigint, roc_auc double"
     return small_table(windows.sparkSession, rows, schema)
 
 
-def _test_areas(windows: DataFrame, trials: Sequence[Trial]) -> dict[int, float | None]:
+def _sizes(blocks: Blocks, trials: Sequence[Trial]) -> list[tuple[int, int, int]]:
+    """Each trial's numbers of training, test and positive test windows."""
+    sides = [side for trial in trials for side in (trial.training, trial.test)]
+    labels = (side._replace(columns=side.columns[-1:]) for side in sides)
+    found = blocks.ask({n: Question(label, _count) for n, label in enumerate(labels)}, np.add)
+    counts = [found[n].tolist() if n in found else [0, 0] for n in range(len(sides))]
+    return [(n_train, *test) for (n_train, _), test in zip(counts[::2], counts[1::2], strict=True)]
+
+
+def _count(labels: np.ndarray) -> np.ndarray:
+    return np.array([len(labels), np.count_nonzero(labels == 1)])
+
+
+def _test_areas(blocks: Blocks, trials: Sequence[Trial]) -> dict[int, float | None]:
     """The ROC-AUC of each trial that can be fitted, by its number."""
     trainings = list(dict.fromkeys(trial.training for trial in trials))
-    columns = sorted({name for training in trainings for name in training.columns})
-    with Blocks(windows, columns, F.col("_part")) as blocks:
-        fitted = dict(zip(trainings, fit_terms(blocks, trainings), strict=True))
-        tests = {
-            number: Question(training._replace(parts=test_parts), partial(_label_and_score, terms))
-            for number, (training, test_parts, _) in enumerate(trials)
-            if (terms := fitted[training])
-        }
-        points = operating_points(blocks.derive(tests, ["label", "score"]), ["id"])
-        return dict(points.groupBy("id").agg(roc_auc()).collect())
+    fitted = dict(zip(trainings, fit_terms(blocks, trainings), strict=True))
+    tests = {
+        number: Question(trial.test, partial(_label_and_score, terms))
+        for number, trial in enumerate(trials)
+        if (terms := fitted[trial.training])
+    }
+    points = operating_points(blocks.derive(tests, ["label", "score"]), ["id"])
+    return dict(points.groupBy("id").agg(roc_auc()).collect())
 
 
 def _label_and_score(terms: Sequence[Term], rows: np.ndarray) -> np.ndarray:
