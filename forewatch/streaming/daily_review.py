@@ -89,16 +89,24 @@ class DailyReview(ForwardOnlyJob):
         """Keep the newly closed windows, and decide each day from the last logged one on.
 
         A decision is committed with the standing before it, so it can be made again at any time.
+        That is done only if its day has gained windows since.
         """
         self._examples.append(self._closed_windows(accepted), batch)
         logged = self._log.properties()
         standing = _Standing(*logged.get("standing", self._first))
         since = F.lit(logged.get("day", str(date.min))).cast("date")
-        days = self._measure(standing.terms, F.col("batch_date") >= since)
+        undecided = F.col("batch_date") >= since
+        if "successor" in logged:
+            successor = _Standing(*logged["successor"])
+            n_windows = self._examples.read().where(F.col("batch_date") == since).count()
+            if standing.n_earlier + n_windows == successor.n_earlier:
+                standing, undecided = successor, F.col("batch_date") > since
+        days = self._measure(standing.terms, undecided)
         for day in sorted(days):
             decision, successor, days = self._decide(day, standing, days)
             record = small_table(self.spark, [decision], _LOG_SCHEMA)
-            self._log.replace_partitions(record, (), day=str(day), standing=list(standing))
+            standings = {"standing": list(standing), "successor": list(successor)}
+            self._log.replace_partitions(record, (), day=str(day), **standings)
             standing = successor
 
     def _logged(self) -> DataFrame:

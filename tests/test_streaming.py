@@ -1,6 +1,7 @@
 """Streaming results depend neither on batch boundaries nor on a crash in the middle of a batch."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -278,6 +279,15 @@ def test_scores_that_move_but_still_rank_well_count_as_drift(spark, tmp_path):
     assert drifted.psi == pytest.approx(((second - first) * np.log(second / first)).sum())
 
 
+def test_a_day_that_gained_no_windows_is_not_decided_again(spark, tmp_path):
+    for day in range(2):
+        job = DailyReview(spark, str(tmp_path / "job"), LinearModel(SUPPLIED))
+        with patch.object(job, "_decide", wraps=job._decide) as decide:
+            deliver(job, tmp_path / "inbox", "readings", stretch(1_440 * day, 400, 0))
+        assert decide.call_count == 1
+    assert [row.n_windows for row in sorted(job.result().collect())] == [361, 400]
+
+
 def test_the_changing_feed_is_reviewed_by_the_rules(spark, small_tables):
     log = sorted(streams.retraining_decisions(spark, small_tables).collect())
     for number, row in enumerate(log):
