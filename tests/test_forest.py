@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from forewatch import ForestSettings, RiskModel, SeriesSpec, run_early_warning, train
@@ -69,6 +70,20 @@ def test_the_smallest_leaf_is_five_rows_at_any_size(spark):
     assert fits == [(5, 50_000)]
 
 
+def test_many_rows_lie_in_few_partitions_with_similar_ones_together(spark):
+    def note(learner, examples):
+        high = (vector_to_array("_vector")[0] > 0).alias("high")
+        layouts.append(examples.select(F.spark_partition_id().alias("task"), high).toPandas())
+        return Mock()
+
+    layouts, rows = [], spark.range(450_000).selectExpr("sin(id) AS x", "int(id % 20 = 0) AS label")
+    with patch.object(RandomForestClassifier, "fit", note):
+        BalancedForest(["x"], ForestSettings(n_trees=1)).fit(rows)
+    [layout] = layouts
+    assert (len(layout), layout.task.nunique()) == (450_000, 3)
+    assert layout.groupby("task").high.is_monotonic_increasing.all()
+
+
 def test_finer_bins_resolve_what_coarse_ones_blur(spark):
     stripes = spark.range(1_500).selectExpr("double(id) AS x", "int(id div 50 % 2) AS label")
 
