@@ -4,18 +4,27 @@ A sliding range frame costs as much per row as it holds rows, and a difference o
 loses every digit after one huge value. So time is cut into periods one span long. A row's span is
 then the beginning of its own period and the end of the period before: two running sums that hold
 no value from outside the span, at the same cost however long it is.
+
+A series that fits in a task gets both sums as its sorted rows pass by. Only the rows of a longer
+one are copied into their periods, so that many tasks can share it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from forewatch.functions.arrow import as_matrix
 from forewatch.functions.clock import MICROSECOND, to_micros
 from forewatch.functions.numeric import flag
 from forewatch.operators.ordered import OrderedRows, Over, running_sum
 from forewatch.operators.series import Series
+from forewatch.operators.sliding import double_fields
 from forewatch.sources.scratch import materialize
 from forewatch.spec import SeriesSpec
 
@@ -30,9 +39,10 @@ def trailing_means(series: Series, spans: Mapping[str, timedelta]) -> DataFrame:
     period, order = [*spec.keys, "_length", "_period"], ["_phase", "_own", "pos"]
 
     def of_whole(rows: DataFrame) -> DataFrame:
-        # The periods of a series that fits in a task are already there, so nothing is shuffled.
-        periods = OrderedRows(period, order, _in_periods(rows.select(columns), spec, lengths))
-        return _means(periods, spec, lengths)
+        series_by_series = OrderedRows(spec.keys, series.ordered.order, rows).neighbourhoods(
+            0, 0, lambda in_order: {"_rank": F.row_number().over(in_order)}
+        )
+        return _means_in_passing(series_by_series, spec, lengths)
 
     def of_split(rows: DataFrame) -> DataFrame:
         placed = _in_periods(materialize(rows.select(columns)), spec, lengths)
@@ -41,6 +51,78 @@ def trailing_means(series: Series, spans: Mapping[str, timedelta]) -> DataFrame:
     return series.ordered.map_parts(of_whole, of_split).rows()
 
 
+def _means_in_passing(rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]) -> DataFrame:
+    """For whole series that lie in order, each with a `_rank` that counts its rows from 1."""
+    kept, width, spans = [*spec.keys, spec.time], len(spec.sensors), list(lengths.values())
+    counts = [StructField(f"n_{span}", LongType()) for span in lengths]
+    means = double_fields(f"{sensor}__mean_{span}" for sensor in spec.sensors for span in lengths)
+    schema = StructType([*rows.select(kept).schema, *counts, *means])
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _complete_series(batches):
+            at, rank = batch["_at"].to_numpy(), batch["_rank"].to_numpy()
+            values = as_matrix(batch["_values"], width)
+            by_span = [_span_columns(at, rank, values, length) for length in spans]
+            columns = [*batch.select(kept).columns, *chain(*zip(*by_span, strict=True))]
+            yield pa.record_batch(columns, schema.names)
+
+    at, values = to_micros(F.col(spec.time)).alias("_at"), F.array(*spec.sensors).alias("_values")
+    return rows.select(*kept, "_rank", at, values).mapInArrow(evaluate, schema)
+
+
+def _complete_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end where a series does."""
+    waiting = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["_rank"].to_numpy() == 1)
+        if len(starts) and (waiting or starts[-1]):
+            yield pa.concat_batches([*waiting, batch.slice(0, starts[-1])])
+            waiting, batch = [], batch.slice(starts[-1])
+        if batch.num_rows:
+            waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _rows_within(at: np.ndarray, rank: np.ndarray, length: int) -> np.ndarray:
+    """How many rows of its series each row's span holds: a binary search for all at once."""
+    row, sizes = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for bit in reversed(range(int(rank.max()).bit_length())):
+        wider = sizes + (1 << bit)
+        fits = (wider <= rank) & (at - at.take(row - wider + 1, mode="clip") < length)
+        sizes += fits * (1 << bit)
+    return sizes
+
+
+def _span_columns(
+    at: np.ndarray, rank: np.ndarray, values: np.ndarray, length: int
+) -> list[pa.Array]:
+    """The number of rows in each row's span, and then each sensor's mean over them."""
+    sizes, period, present = _rows_within(at, rank, length), at // length, ~np.isnan(values)
+    oldest, addends = np.arange(len(at)) + 1 - sizes, np.where(present, values, 0.0)
+    starts = (rank == 1) | (period != np.roll(period, 1))
+    seen = present.cumsum(axis=0)
+    counts = seen - (seen - present)[oldest]
+    with np.errstate(all="ignore"):
+        to_end = _running_sums(addends[::-1], np.roll(starts, -1)[::-1])[::-1]
+        older = np.where((period[oldest] < period)[:, None], to_end[oldest], 0.0)
+        means = (_running_sums(addends, starts) + older) / counts
+    by_sensor = zip(means.T, counts.T, strict=True)
+    return [pa.array(sizes), *(pa.array(mean, mask=count == 0) for mean, count in by_sensor)]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums down the rows that begin anew at each start. Runs of similar size are taken together."""
+    first, sums = np.flatnonzero(starts), np.empty(values.shape)
+    sizes = np.diff(first, append=len(starts))
+    magnitudes = np.ceil(np.log2(sizes))
+    for chosen in (magnitudes == magnitude for magnitude in np.unique(magnitudes)):
+        steps = np.arange(sizes[chosen].max())
+        places, inside = first[chosen, None] + steps, steps < sizes[chosen, None]
+        sums[places[inside]] = values.take(places, axis=0, mode="clip").cumsum(axis=1)[inside]
+    return sums
+
+
 def _in_periods(rows: DataFrame, spec: SeriesSpec, lengths: Mapping[str, int]) -> DataFrame:
     """For every span, each row in its own period and, at the same phase, in the next one."""
     at, length = to_micros(F.col(spec.time)), F.col("_length")

@@ -83,3 +83,23 @@ def test_trailing_means_depend_only_on_the_values_in_their_span(spark, any_chunk
         values = [x for x in inside if x is not None]
         mean = pytest.approx(math.fsum(values) / len(values), 1e-13, 0) if values else None
         assert (row[f"n_{name}"], row[f"x__mean_{name}"]) == (len(inside), mean)
+
+
+def test_trailing_means_of_ordinary_series_copy_no_rows_and_sort_once(spark, capsys):
+    # Long enough for series to begin inside one Arrow batch and end in another.
+    rows = spark.range(36_000).selectExpr(
+        "id % 3 AS key",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id div 3 * INTERVAL 1 SECOND AS ts",
+        "double(id div 3) AS x",
+        "0 AS incident",
+    )
+    series = intake(rows, SeriesSpec(sensors=["x"], keys=["key"]))
+    means = trailing_means(series, {"1h": timedelta(hours=1)})
+    means.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Generate"), plan.count("Sort [")) == (0, 1)
+
+    found = means.toPandas()
+    second = (found.ts - datetime(2024, 1, 1)).dt.total_seconds()
+    assert len(found) == 36_000 and (found.n_1h == (second + 1).clip(upper=3_600)).all()
+    assert (found.x__mean_1h == second - (found.n_1h - 1) / 2).all()
