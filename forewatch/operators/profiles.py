@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from forewatch.functions.numeric import flag, to_decimals
 from forewatch.operators.blocks import Blocks, Selection
+from forewatch.operators.column_ranking import column_points
 from forewatch.operators.quantiles import exact_quantiles, summarise_columns
-from forewatch.operators.ranking import ks_distance, operating_points, roc_auc
+from forewatch.operators.ranking import ks_distance, roc_auc
 from forewatch.operators.splits import is_test
 from forewatch.sources.literal import small_table
 
@@ -85,12 +86,9 @@ def _compare_classes(
     measures: dict[str, Column],
 ) -> DataFrame:
     """Aggregate every feature's operating points; one without values still gets its row."""
-    values = windows.select(
-        label.alias("label"), F.posexplode(F.array(*features)).alias("number", "score")
-    )
-    values = values.dropna().withColumn("score", to_decimals(F.col("score"), _RANKING_DECIMALS))
+    values = [to_decimals(F.col(name), _RANKING_DECIMALS) for name in features]
     aggregates = (column.alias(name) for name, column in (counts | measures).items())
-    measured = operating_points(values, ["number"]).groupBy("number").agg(*aggregates)
+    measured = column_points(windows, values, label).groupBy("number").agg(*aggregates)
     named = _numbered(windows, features).join(measured, "number", "left")
     return named.fillna(dict.fromkeys(counts, 0)).drop("number")
 
