@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forewatch.operators.features import feature_function, feature_names
 from forewatch.operators.joins import join_on_keys
+from forewatch.operators.ordered import OWN
 from forewatch.operators.series import clean_rows, intake, with_finite_sensors
 from forewatch.operators.sliding import slide
 from forewatch.operators.windows import horizon_label, is_labelled
@@ -15,6 +16,9 @@ from forewatch.sources.scratch import materialize, scratch_path
 from forewatch.sources.store import StoredTable
 from forewatch.spec import SeriesSpec
 
+# Up to so many days, each task writes its own file for each; more are shuffled together first.
+_DAYS_WRITTEN_IN_PLACE = 32
+
 
 def merge_daily_arrivals(
     spark: SparkSession, path: str, readings: DataFrame, spec: SeriesSpec, arrival: str
@@ -93,10 +97,11 @@ class FeatureTable:
         if self._windows.exists():
             self._take_in(readings, batch, name)
             return
-        self._series.replace(self._series.clustered(self._stamped(readings, batch)), name)
+        days = self._days_of(readings)
+        self._series.replace(self._laid_out(self._stamped(readings, batch), days), name)
         self._day_sizes.replace(self._count_days(self._series.read(), batch), name)
-        windows = self._affected_windows(self._series.read(), batch)
-        self._windows.replace(self._windows.clustered(windows), name)
+        rows = self._marked(self._series.read().withColumn("created_in", F.lit(batch)), batch)
+        self._windows.replace(self._laid_out(self._affected_windows(rows, batch), days), name)
 
     def refresh(self, readings: DataFrame, batch: str) -> None:
         """Take in further readings and recompute only the windows that hold or foresee one.
@@ -122,16 +127,32 @@ class FeatureTable:
     def _take_in(self, readings: DataFrame, batch: str, name: str) -> None:
         if name in self._windows.batches():
             return
-        days = self._series.partitions_of(readings.dropna(subset=[self._spec.time]))
+        days = self._days_of(readings)
         merged = self._keep_winners(self._series.read(days), self._stamped(readings, batch))
-        self._series.replace_partitions(self._series.clustered(merged), days, name)
+        self._series.replace_partitions(self._laid_out(merged, days), days, name)
 
         other_days = self._day_sizes.read().where(~F.col("day").isin(days))
         recounted = self._count_days(self._series.read(days), batch)
         self._day_sizes.replace(recounted.unionByName(other_days), name)
 
-        windows = self._affected_windows(self._rows_near_changes(batch), batch)
-        self._windows.merge(windows, self._keep_origin, name)
+        self._merge_windows(self._marked(self._rows_near_changes(batch), batch), batch, name)
+
+    def _merge_windows(self, marked: DataFrame, batch: str, name: str) -> None:
+        """Put the affected windows in place of their stored versions.
+
+        Features are several times as wide as readings, so only the new windows' keys are joined.
+        """
+        affected = materialize(marked.where(F.col(OWN) & F.col("_affected")).select(self._identity))
+        days = self._windows.partitions_of(affected)
+        kept = join_on_keys(self._windows.read(days), affected, self._identity, "left_anti")
+        merged = self._affected_windows(marked, batch).unionByName(kept)
+        self._windows.replace_partitions(self._laid_out(merged, days), days, name)
+
+    def _days_of(self, readings: DataFrame) -> set[str]:
+        return self._series.partitions_of(readings.dropna(subset=[self._spec.time]))
+
+    def _laid_out(self, rows: DataFrame, days: set[str]) -> DataFrame:
+        return rows if len(days) <= _DAYS_WRITTEN_IN_PLACE else self._series.clustered(rows)
 
     def _stamped(self, readings: DataFrame, batch: str) -> DataFrame:
         spec = self._spec
@@ -144,11 +165,6 @@ class FeatureTable:
         winner = F.when(wins, offered).otherwise(held).alias("winner")
         return self._paired(stored, new).select(winner).select("winner.*")
 
-    def _keep_origin(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        origin = F.coalesce("held.created_in", "offered.created_in")
-        winner = F.coalesce("offered", "held").withField("created_in", origin).alias("winner")
-        return self._paired(stored, new).select(winner).select("winner.*")
-
     def _paired(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """For each series and time, the whole stored row as `held` and the new as `offered`."""
         held = stored.select(*self._identity, F.struct(*new.columns).alias("held"))
@@ -165,6 +181,7 @@ class FeatureTable:
         """The days of each series that lie within one window span of a day the batch changed.
 
         Days in between are left out. Windows that seem to bridge them hold no changed row.
+        `created_in` is the batch that first stored the window ending on a row, or else this one.
         """
         keys, size, end = self._spec.keys, F.col("n_rows"), F.col("end")
         changed = F.col("changed_in") == batch
@@ -179,12 +196,15 @@ class FeatureTable:
             .where(F.col("rows_between") < self._spec.span - 1)
             .select(*keys, "day")
         )
-        rows = self._series.read({day for (day,) in near.select("day").distinct().collect()})
-        dated = rows.withColumn("day", self._day.cast("string"))
-        return materialize(join_on_keys(dated, near, near.columns, "left_semi").drop("day"))
-
-    def _affected_windows(self, rows: DataFrame, batch: str) -> DataFrame:
-        """The windows that have a row of the batch in their history or horizon."""
+        days = {day for (day,) in near.select("day").distinct().collect()}
+        dated = self._series.read(days).withColumn("day", self._day.cast("string"))
+        rows = join_on_keys(dated, near, near.columns, "left_semi").drop("day")
+        origins = self._windows.read(days).select(*self._identity, "created_in")
+        rows = join_on_keys(rows, origins, self._identity, "left")
+        return materialize(rows.fillna({"created_in": batch}))
+
+    def _marked(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Rows laid out for windows; `_affected` if theirs holds or foresees a row of the batch."""
         spec = replace(self._spec, version=None)
         behind, changed = spec.window - 1, F.col("loaded_in") == batch
 
@@ -195,12 +215,13 @@ class FeatureTable:
                 "_last_change": F.max(F.when(changed, F.col("pos"))).over(until_horizon),
             }
 
-        windows = slide(
-            intake(rows, spec).ordered.neighbourhoods(behind, spec.horizon, marks),
-            spec.sensors,
-            spec.window,
-            feature_function(spec.sensors),
-            at=is_labelled(spec) & (F.col("_last_change") >= F.col("pos") - behind),
-            keep=[*self._identity, "label"],
-        )
-        return windows.withColumns({"created_in": F.lit(batch), "updated_in": F.lit(batch)})
+        laid_out = intake(rows, spec).ordered.neighbourhoods(behind, spec.horizon, marks)
+        affected = is_labelled(spec) & (F.col("_last_change") >= F.col("pos") - behind)
+        return laid_out.withColumn("_affected", affected)
+
+    def _affected_windows(self, marked: DataFrame, batch: str) -> DataFrame:
+        spec, keep = self._spec, [*self._identity, "label", "created_in"]
+        features, affected = feature_function(spec.sensors), F.col("_affected")
+        windows = slide(marked, spec.sensors, spec.window, features, at=affected, keep=keep)
+        values = ["label", *feature_names(spec.sensors), "created_in"]
+        return windows.select(*self._identity, *values, F.lit(batch).alias("updated_in"))

@@ -149,6 +149,24 @@ def test_a_refresh_reaches_exactly_one_span_across_sparse_days(spark, tmp_path):
     assert sorted(updated) == [*range(4, 9), *range(19, 24)]
 
 
+def test_new_features_of_a_few_days_are_written_without_a_shuffle(spark, tmp_path, capsys):
+    spec = SeriesSpec(sensors=["x"], keys=["key"], version="version", window=3, horizon=2)
+    rows = [(None, datetime(2024, 1, 1, hour), 1, hour, 0) for hour in range(12)]
+    schema = "key int, ts timestamp_ntz, version int, x double, incident int"
+    readings, table = small_table(spark, rows, schema), FeatureTable(spark, str(tmp_path), spec)
+    with patch.object(table._windows, "_write", wraps=table._windows._write) as write:
+        table.build(readings.where("x < 8"))
+        table.refresh(readings.where("x >= 7").withColumn("version", F.lit(2)), "later")
+
+    changes = [change for _, change in tuples(table.read("later").select("ts", "change"))]
+    assert changes == ["unchanged"] * 3 + ["updated"] + ["inserted"] * 4
+    assert write.call_count == 2
+    for call in write.call_args_list:
+        call.args[0].explain()
+        later_steps, computed, _ = capsys.readouterr().out.partition("MapInArrow")
+        assert computed and "Exchange" not in later_steps
+
+
 def test_labels_are_filled_in_as_readings_arrive(spark, awkward_tables, tmp_path):
     early, out_dir = str(tmp_path / "early"), str(tmp_path / "out")
     for name, kept in {"readings": "reading_id < 200", "score_log": "score_id < 500"}.items():
