@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forewatch.functions.arrow import as_matrix, in_lists
 from forewatch.functions.numeric import flag
+from forewatch.functions.sql_text import sql_name
 from forewatch.ml.base import SmallModel
-from forewatch.ml.linear import LinearModel
+from forewatch.ml.linear import Term
 from forewatch.ml.logistic import fit_terms
 from forewatch.operators.blocks import Blocks, Selection
 
@@ -24,21 +28,38 @@ class HazardModel(SmallModel):
     """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def chained(risks: Column, hazard: Column) -> Column:
-            so_far = F.zeroifnull(F.try_element_at(risks, F.lit(-1)))
-            return F.array_append(risks, so_far + (1 - so_far) * hazard)
+        steps = [e if isinstance(e, float) else [Term(*t) for t in e] for e in self._entries()]
+        names = sorted({t.feature for s in steps if not isinstance(s, float) for t in s[:-1]})
 
-        hazards = [
-            F.lit(entry) if isinstance(entry, float) else LinearModel(entry).probability()
-            for entry in self._entries()
-        ]
-        none_yet = F.array().cast("array<double>")
-        forecast = dataset.withColumn("risk", F.aggregate(F.array(*hazards), none_yet, chained))
-        risks = [F.lit(0.0), *(F.col("risk")[index] for index in range(len(hazards)))]
+        # As one column expression, the terms of all steps are too many for Spark to compile well.
+        @F.arrow_udf("array<double>")
+        def chained(features: pa.Array) -> pa.Array:
+            columns = as_matrix(features, len(names)).T.copy() if names else ()
+            values = dict(zip(names, columns, strict=True))
+            risk = np.zeros((len(features), len(steps) + 1))
+            for n, step in enumerate(steps):
+                risk[:, n + 1] = risk[:, n] + (1 - risk[:, n]) * _hazard(step, values)
+            return in_lists(pa.array(risk[:, 1:].ravel()), len(steps))
+
+        features = F.array(*map(sql_name, names)).cast("array<double>")
+        forecast = dataset.withColumn("risk", chained(features))
+        risks = [F.lit(0.0), *(F.col("risk")[index] for index in range(len(steps)))]
         weighted = sum(step * (risks[step] - risks[step - 1]) for step in range(1, len(risks)))
         return forecast.withColumn("expected_steps", F.try_divide(weighted, risks[-1]))
 
 
+def _hazard(step: float | Sequence[Term], values: dict[str, np.ndarray]) -> float | np.ndarray:
+    if isinstance(step, float):
+        return step
+    *terms, intercept = step
+    log_odds = intercept.weight + sum(
+        weight * (np.where(np.isnan(values[name]), fill, values[name]) - centre) / (spread or 1)
+        for name, fill, centre, spread, weight in terms
+    )
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
 class StepHazards(Estimator):
     """Fits one logistic model per step to `steps_to_incident`, all in the same passes.
 
