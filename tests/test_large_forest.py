@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forewatch import ForestSettings
 from forewatch.ml import forest, growing
 from forewatch.ml.forest import BalancedForest, at_most
-from forewatch.ml.trees import GrownTree, SplitRule
+from forewatch.ml.trees import GrownTree, SplitRule, leaves
 from tests.support import tuples
 
 FEATURES = ["signal", "helper", "noise", "coarse"]
@@ -83,6 +83,35 @@ def test_trees_equal_those_of_plain_recursion(spark, table, max_bins, max_depth)
         assert nested(tree) == plain_tree(rule, number, *drawn)
 
 
+@pytest.mark.parametrize(("width", "max_bins"), [(4, 16), (9, 32), (24, 8), (4, 200)])
+def test_branches_of_many_and_of_few_rows_equal_plain_recursion(width, max_bins):
+    random = np.random.default_rng(2)
+    inputs = random.normal(size=(6_000, width))
+    labels = 1 * (inputs[:, :3].sum(axis=1) + random.normal(size=len(inputs)) > 2)
+    draws = random.integers(1, 4, len(inputs))
+    rule = SplitRule(growing.bin_edges(inputs, max_bins), (0.57, 3.91), 5, 5, seed=7)
+    codes = 2 * np.array(list(map(np.searchsorted, rule.edges, inputs.T))) + labels
+    columns = np.vstack([codes, draws]).astype(rule.code_type)
+
+    tree = rule.finished(rule.branches(3, {1: np.arange(len(inputs))}, columns))
+    assert nested(tree) == plain_tree(rule, 3, inputs.repeat(draws, axis=0), labels.repeat(draws))
+
+
+def test_small_nodes_share_a_task_up_to_the_size_of_a_branch():
+    sizes = np.array([10, 100, 60, 5, 40, 55, 30])
+    nodes = leaves(np.arange(8, 15), np.column_stack([sizes - 1, np.ones(7)]))
+    assert np.bincount(growing._bundles(nodes, 100), sizes).tolist() == [100, 100, 100]
+
+
+def test_the_trees_do_not_depend_on_the_size_of_bundles_or_the_number_of_groves(spark, table):
+    rows, settings = spark.createDataFrame(table), ForestSettings(n_trees=3, max_depth=5)
+    with any_size_is_large():
+        usual = BalancedForest(FEATURES, settings).fit(rows)
+        with patch.multiple(growing, _GROVES=1, _DRAWS_PER_BRANCH=150):
+            other = BalancedForest(FEATURES, settings).fit(rows)
+    assert list(map(nested, usual.trees())) == list(map(nested, other.trees()))
+
+
 def test_each_node_tries_four_of_24_features_evenly():
     rule = SplitRule(np.zeros((24, 32)), (1, 1), 5, 30, seed=42)
     first, second = (rule.candidates(tree, np.arange(1, 24_001)) for tree in (0, 1))
