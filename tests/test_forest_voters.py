@@ -1,5 +1,7 @@
 """Scoring with ranked thresholds gives what comparing the values themselves gives."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -37,3 +39,15 @@ def test_values_on_between_and_beyond_thresholds_reach_the_right_leaves(width):
     expected = [sum(leaf_value(tree, row) for tree in trees) / len(trees) for row in rows]
     assert voters.mean(rows).tolist() == expected
     assert voters.mean(rows[:0]).tolist() == []
+
+
+def test_a_stored_forest_is_scored_without_unpacking_all_its_trees():
+    random = np.random.default_rng(0)
+    packed_trees, n_nodes = [random_tree(random, 5_000, 24).packed()] * 100, 100 * 10_001
+    tracemalloc.start()
+    try:
+        Voters(packed_trees, 24).mean(random.normal(size=(100, 24)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * n_nodes
